@@ -1,0 +1,114 @@
+"""Ordinary least squares in one pass over the training rows.
+
+The indicators of a feature add up to the intercept, so many weights fit equally well, and they price an
+unseen category differently. MLlib's solvers stop at an arbitrary one; this takes the smallest.
+"""
+
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
+from itertools import accumulate
+from typing import Any, ClassVar, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorebook.premium.features import CODES, NUMBERS, Preprocessor
+from scorebook.premium.policies import LABEL, PREDICTION
+
+# The matrix of cross products has the square of this many cells, 128 MB at most.
+MAX_FEATURES = 4096
+
+# Variation below this share of the whole is taken for floating-point noise.
+_NOISE = 1e-11
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """An intercept, a weight per number, and for each categorical feature a weight per category."""
+
+    kind: ClassVar[str] = "linear"
+
+    intercept: float
+    number_weights: list[float]
+    category_weights: list[list[float]]
+
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """Add ``prediction`` as one column expression, which works on streams as well."""
+        numbers = [weight * F.get(NUMBERS, index) for index, weight in enumerate(self.number_weights)]
+        categories = [
+            F.get(F.lit([0.0, *weights]), F.get(CODES, index)) for index, weights in enumerate(self.category_weights)
+        ]
+        return encoded.withColumn(PREDICTION, sum(numbers + categories, F.lit(self.intercept)))
+
+    def export(self, folder: str) -> dict[str, Any]:
+        """The model as JSON values; it needs no files of its own."""
+        return asdict(self)
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> Self:
+        """The model that :meth:`export` described."""
+        return cls(**saved)
+
+
+def _cross_products(encoded: DataFrame, starts: list[int]) -> np.ndarray:
+    """The sums of products of every two among 1, the features and the label.
+
+    ``starts`` has the number of features before each block of indicators, and lastly that of all features.
+    """
+    width = starts[-1] + 2
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        products = np.zeros((width, width))
+        for batch in batches:
+            design = np.zeros((len(batch), width))
+            design[:, 0] = 1
+            design[:, 1 : 1 + starts[0]] = batch[NUMBERS].flatten().to_numpy().reshape(len(batch), starts[0])
+            codes = batch[CODES].flatten().to_numpy().reshape(len(batch), len(starts) - 1)
+            np.put_along_axis(design, codes + np.array(starts[:-1], dtype=int), 1, axis=1)
+            design[:, -1] = batch[LABEL].to_numpy()
+            products += design.T @ design
+        cells = np.flatnonzero(products)
+        yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
+
+    partial = encoded.select(NUMBERS, CODES, LABEL).mapInArrow(multiply, "cell BIGINT, product DOUBLE")
+    summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
+    products = np.zeros(width * width)
+    products[summed["cell"].to_numpy()] = summed["product"].to_numpy()
+    return products.reshape(width, width)
+
+
+def _smallest_solution(products: np.ndarray) -> tuple[float, np.ndarray]:
+    """The least-squares intercept and weights; of all that fit best, the weights with the smallest norm."""
+    means = products[0, 1:] / products[0, 0]
+    centred = products[1:, 1:] - np.outer(products[0, 1:], means)
+    varies = np.flatnonzero(np.diag(centred)[:-1] > _NOISE * np.diag(products)[1:-1])
+    # Rank is judged on correlations, so that a feature with a tiny spread is not mistaken for redundant.
+    scale = np.sqrt(np.diag(centred)[varies])
+    strengths, axes = np.linalg.eigh(centred[np.ix_(varies, varies)] / np.outer(scale, scale))
+    real = strengths > _NOISE * strengths.max(initial=0.0)
+    directions = axes / scale[:, None]
+    fitted = directions[:, real] @ (directions[:, real].T @ centred[varies, -1] / strengths[real])
+    redundant, _ = np.linalg.qr(directions[:, ~real])
+
+    weights = np.zeros(len(means) - 1)
+    weights[varies] = fitted - redundant @ (redundant.T @ fitted)
+    return float(means[-1] - weights @ means[:-1]), weights
+
+
+@dataclass(frozen=True)
+class LeastSquares:
+    """Linear regression with an intercept and no penalty."""
+
+    def fit(self, encoded: DataFrame, preprocessor: Preprocessor) -> LinearModel:
+        """Fit to the encoded rows that ``preprocessor`` was learned from."""
+        starts = list(accumulate(preprocessor.category_sizes, initial=len(preprocessor.numeric_features)))
+        if starts[-1] > MAX_FEATURES:
+            raise ValueError(f"least squares takes up to {MAX_FEATURES} features, not {starts[-1]}")
+        products = _cross_products(encoded, starts)
+        if not products[0, 0]:
+            raise ValueError("there are no training rows")
+        intercept, weights = _smallest_solution(products)
+        numbers, *categories = (block.tolist() for block in np.split(weights, starts[:-1]))
+        return LinearModel(intercept, numbers, categories)

@@ -1,0 +1,14 @@
+"""Regression trees, forests and boosting in few Spark jobs.
+
+MLlib runs one job per level of every tree and exchanges a full histogram for every node, however small.
+For 500 boosted trees that is over 4,000 jobs, and for a deep forest gigabytes of nearly empty histograms.
+Here only large nodes are split by distributed histograms; the rows of each small node are shuffled to a
+task that finishes its subtree (Panda et al., "PLANET", VLDB 2009).
+"""
+
+from pyspark import cloudpickle
+
+from scorebook.premium.trees import splits
+
+# The worker code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(splits)

@@ -1,0 +1,100 @@
+"""A fitted set of trees. Its nodes stay in a table, because a tree of unlimited depth grows with the data."""
+
+from dataclasses import asdict, dataclass
+from typing import Any, ClassVar, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorebook.operators.frames import union_all
+from scorebook.premium.features import CODES, NUMBERS
+from scorebook.premium.policies import PREDICTION
+from scorebook.premium.trees.growing import NODES, collect_trees
+from scorebook.premium.trees.splits import LEAF, Grid, route
+from scorebook.session import checkpoint
+
+# The most nodes that are sent to every executor, 140 MB. A hundred full trees of depth 15 fit.
+MAX_BROADCAST_NODES = 7_000_000
+
+_LEAF_SUM = "_leaf_sum"
+
+
+@dataclass(frozen=True)
+class TreeEnsemble:
+    """Predicts ``base`` plus ``scale`` times the sum of a row's leaves, kept within any ``bounds``."""
+
+    kind: ClassVar[str] = "trees"
+
+    nodes: DataFrame
+    grid: Grid
+    base: float = 0.0
+    scale: float = 1.0
+    bounds: tuple[float, float] | None = None
+
+    def predict(self, encoded: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES) -> DataFrame:
+        """Add ``prediction``. A model that is too large to broadcast is joined instead, but not to a stream."""
+        if self.nodes.count() <= max_broadcast_nodes:
+            summed = self._sum_in_memory(encoded)
+        else:
+            summed = self._sum_by_joins(encoded, max_broadcast_nodes)
+        prediction = self.base + self.scale * F.col(_LEAF_SUM)
+        if self.bounds:
+            prediction = F.least(F.greatest(prediction, F.lit(self.bounds[0])), F.lit(self.bounds[1]))
+        return summed.withColumn(PREDICTION, prediction).drop(_LEAF_SUM)
+
+    def _sum_in_memory(self, encoded: DataFrame) -> DataFrame:
+        grid = self.grid
+        trees = encoded.sparkSession.sparkContext.broadcast(list(collect_trees(self.nodes).values()))
+
+        @F.arrow_udf("double")
+        def leaf_sum(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            cells = grid.locate(numbers, codes)
+            leaves = (tree["value"][route(grid, tree, cells)] for tree in trees.value)
+            return pa.array(sum(leaves, np.zeros(len(cells))))
+
+        return encoded.withColumn(_LEAF_SUM, leaf_sum(NUMBERS, CODES))
+
+    def _sum_by_joins(self, encoded: DataFrame, max_broadcast_nodes: int) -> DataFrame:
+        """Pass the crowded upper levels in memory, then walk down with one join per level."""
+        grid, spark = self.grid, encoded.sparkSession
+        n_levels = max(1, (max_broadcast_nodes // self.nodes.select("tree").distinct().count()).bit_length() - 1)
+        cut = F.when(F.col("node") < 2 ** (n_levels - 1), F.col("cell")).otherwise(LEAF)
+        upper = self.nodes.where(F.col("node") < 2**n_levels).withColumn("cell", cut)
+        tops = spark.sparkContext.broadcast(collect_trees(upper))
+
+        @F.arrow_udf("array<bigint>")
+        def locate(numbers: pa.Array, codes: pa.Array) -> pa.Array:
+            return pa.array(list(grid.locate(numbers, codes)), pa.list_(pa.int64()))
+
+        def descend(batches):
+            for batch in batches:
+                cells = batch["_cells"].flatten().to_numpy().reshape(len(batch), len(grid.starts) - 1)
+                for tree, top in tops.value.items():
+                    reached = top["node"][route(grid, top, cells)]
+                    yield pa.record_batch({"_cells": batch["_cells"], "tree": np.full(len(cells), tree), "node": reached})
+
+        located = encoded.withColumn("_cells", locate(NUMBERS, CODES))
+        walkers = located.select("_cells").distinct().mapInArrow(descend, "_cells ARRAY<BIGINT>, tree BIGINT, node BIGINT")
+        range_start = F.get(F.lit(grid.range_start.tolist()), "cell")
+        goes_left = F.exists("_cells", lambda cell: cell.between(range_start, F.col("cell")))
+        child = 2 * F.col("node") + (~goes_left).cast("int")
+        arrived = [walkers.limit(0).withColumn("value", F.lit(0.0))]
+        while not walkers.isEmpty():
+            step = checkpoint(walkers.join(self.nodes, ["tree", "node"]))
+            arrived.append(step.where(F.col("cell") == LEAF).drop("cell"))
+            walkers = step.where(F.col("cell") != LEAF).select("_cells", "tree", child.alias("node"))
+        leaf_sums = union_all(arrived).groupBy("_cells").agg(F.sum("value").alias(_LEAF_SUM))
+        return located.join(checkpoint(leaf_sums), "_cells").drop("_cells")
+
+    def export(self, folder: str) -> dict[str, Any]:
+        """Write the nodes under ``folder``, and return the rest of the model as JSON values."""
+        self.nodes.write.parquet(f"{folder}/nodes")
+        return {"grid": asdict(self.grid), "base": self.base, "scale": self.scale, "bounds": self.bounds}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> Self:
+        """The model that :meth:`export` wrote and described."""
+        nodes = spark.read.schema(NODES).parquet(f"{folder}/nodes")
+        return cls(nodes, Grid(**saved["grid"]), saved["base"], saved["scale"], saved["bounds"])

@@ -1,0 +1,223 @@
+"""Grow many trees at once over training rows that are spread across the cluster."""
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from typing import Any
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorebook.functions.measures import sums
+from scorebook.operators.quantiles import column_quantiles
+from scorebook.premium.features import CODES, NUMBERS, Preprocessor
+from scorebook.premium.policies import ID, LABEL, with_row_number
+from scorebook.premium.trees.splits import (
+    LEAF,
+    NODE,
+    ROOT,
+    Grid,
+    Sampling,
+    best_splits,
+    finish_subtree,
+    histogram,
+    route,
+)
+from scorebook.session import checkpoint, run_concurrently
+
+# The most rows that one task is given for finishing a subtree, about 10 MB.
+MAX_TASK_ROWS = 250_000
+
+# Heap numbers of deeper nodes would not fit in 64 bits.
+MAX_DEPTH = 61
+
+NODES = "tree BIGINT, node BIGINT, cell INT, value DOUBLE"
+
+Trees = Mapping[int, np.ndarray]
+
+
+@dataclass(frozen=True)
+class BinnedRows:
+    """Training rows, packed as ``Grid.row_type`` into binary ``blocks`` of one Arrow batch each."""
+
+    blocks: DataFrame
+    grid: Grid
+    n_rows: int
+    label_mean: float
+    label_range: tuple[float, float]
+
+    def map_blocks(self, step: Callable[[np.ndarray], Iterable[Mapping[str, Any]]], schema: str) -> DataFrame:
+        """Run ``step`` on the rows of each block. It yields columns by name, as ``schema`` lists them."""
+        row_type = self.grid.row_type
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for block in batch["rows"]:
+                    yield from map(pa.record_batch, step(np.frombuffer(block.as_buffer(), row_type)))
+
+        return self.blocks.mapInArrow(run, schema)
+
+
+def bin_rows(encoded: DataFrame, preprocessor: Preprocessor, n_bins: int, centre: bool = False) -> BinnedRows:
+    """Cut each number into about ``n_bins`` equally full cells, and pack the rows for repeated passes.
+
+    A row's target is its label, or with ``centre`` the label's distance from the mean.
+    """
+    spark = encoded.sparkSession
+    numbers = {name: F.get(NUMBERS, index) for index, name in enumerate(preprocessor.numeric_features)}
+    quantiles, numbered, (n_rows, mean, lowest, highest) = run_concurrently(
+        spark,
+        lambda: column_quantiles(encoded, numbers, [step / n_bins for step in range(n_bins)]),
+        lambda: with_row_number(encoded.select(ID, LABEL, NUMBERS, CODES), "number"),
+        lambda: encoded.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first(),
+    )
+    if not n_rows:
+        raise ValueError("there are no training rows")
+    grid = Grid([sorted(set(quantiles[name])) for name in numbers], preprocessor.category_sizes)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.empty(len(batch), grid.row_type)
+            rows["number"] = batch["number"].to_numpy()
+            rows["target"] = batch[LABEL].to_numpy() - (mean if centre else 0.0)
+            rows["cells"] = grid.locate(batch[NUMBERS], batch[CODES])
+            yield pa.record_batch({"rows": [rows.tobytes()]})
+
+    blocks = numbered.repartition(_n_tasks(spark, n_rows)).mapInArrow(pack, "rows BINARY")
+    return BinnedRows(checkpoint(blocks), grid, n_rows, mean, (lowest, highest))
+
+
+def _n_tasks(spark: SparkSession, n_rows: float) -> int:
+    """Enough tasks for all cores, unless they would get only a few thousand rows each."""
+    for_cores = min(spark.sparkContext.defaultParallelism, max(2, math.ceil(n_rows / 10_000)))
+    return max(for_cores, math.ceil(n_rows / (16 * MAX_TASK_ROWS)))
+
+
+def _node_table(trees: Trees) -> pa.Table:
+    nodes = np.concatenate([np.empty(0, NODE), *trees.values()])
+    owners = np.repeat(np.array(list(trees), dtype=np.int64), [len(tree) for tree in trees.values()])
+    return pa.table({"tree": owners, **{name: nodes[name].copy() for name in NODE.names}})
+
+
+def trees_to_frame(spark: SparkSession, trees: Trees) -> DataFrame:
+    """Trees in memory as a table of nodes."""
+    return spark.createDataFrame(_node_table(trees))
+
+
+def collect_trees(nodes: DataFrame) -> dict[int, np.ndarray]:
+    """A table of nodes, which the caller knows to be small, as trees in memory."""
+    table = nodes.toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+    packed = np.empty(len(table), NODE)
+    for name in NODE.names:
+        packed[name] = table[name].to_numpy()
+    owners, firsts = np.unique(table["tree"].to_numpy(), return_index=True)
+    return dict(zip(owners.tolist(), np.split(packed, firsts[1:])))
+
+
+def _rows_at(
+    grid: Grid, sampling: Sampling, tops: Trees, ends: list[tuple[int, int]]
+) -> Callable[[np.ndarray], Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+    """A function that gives, per tree, a block's sampled rows that reach one of the (tree, node) ``ends``.
+
+    It yields their indexes into ``ends``, the rows and their weights.
+    """
+    slots = {tree: np.full(len(tops[tree]), -1) for tree in {tree for tree, _ in ends}}
+    for slot, (tree, node) in enumerate(ends):
+        slots[tree][np.searchsorted(tops[tree]["node"], node)] = slot
+
+    def select(rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        for tree, slot_of_node in slots.items():
+            weight = sampling.weights(tree, rows["number"])
+            slot = slot_of_node[route(grid, tops[tree], rows["cells"])]
+            if len(chosen := np.flatnonzero((slot >= 0) & (weight > 0))):
+                yield slot[chosen], rows.take(chosen), weight[chosen]
+
+    return select
+
+
+def _split_large_nodes(data: BinnedRows, sampling: Sampling, tops: Trees, ends: list[tuple[int, int]]) -> list:
+    """Choose one split per node from histograms. They are summed before the shuffle, so no rows move."""
+    grid, select = data.grid, _rows_at(data.grid, sampling, tops, ends)
+    columns = ("slot", "cell", "weight", "total")
+
+    def count(block: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+        for slot, rows, weight in select(block):
+            yield dict(zip(columns, histogram(grid, slot, rows["cells"], weight, rows["target"])))
+
+    def choose(counts: pa.Table) -> pa.Table:
+        ordered = counts.sort_by("cell")
+        cell, sizes, means = best_splits(grid, *[ordered[name].to_numpy() for name in columns])
+        return pa.table({"slot": counts["slot"][:1], "cell": cell, "sizes": list(sizes), "means": list(means)})
+
+    return (
+        data.map_blocks(count, "slot BIGINT, cell BIGINT, weight DOUBLE, total DOUBLE")
+        .groupBy("slot", "cell")
+        .agg(*sums("weight", "total"))
+        .groupBy("slot")
+        .applyInArrow(choose, "slot BIGINT, cell BIGINT, sizes ARRAY<DOUBLE>, means ARRAY<DOUBLE>")
+        .collect()
+    )
+
+
+def _finish_small_nodes(
+    data: BinnedRows, sampling: Sampling, tops: Trees, sizes: Mapping[tuple[int, int], float], max_depth: int
+) -> DataFrame:
+    """Shuffle each small node's rows to a task, which grows the node's whole subtree."""
+    grid, ends = data.grid, list(sizes)
+    select = _rows_at(grid, sampling, tops, ends)
+
+    def send(block: np.ndarray) -> Iterator[dict[str, Any]]:
+        for slot, rows, _ in select(block):
+            order = np.argsort(slot, kind="stable")
+            slots, firsts = np.unique(slot[order], return_index=True)
+            yield {"slot": slots, "rows": [part.tobytes() for part in np.split(rows.take(order), firsts[1:])]}
+
+    def finish(parts: pa.Table) -> pa.Table:
+        tree, root = ends[parts["slot"][0].as_py()]
+        rows = np.frombuffer(b"".join(parts["rows"].to_pylist()), grid.row_type)
+        nodes = finish_subtree(grid, root, rows, sampling.weights(tree, rows["number"]), max_depth)
+        return pa.table({"tree": np.full(len(nodes), tree), **{name: nodes[name].copy() for name in NODE.names}})
+
+    n_tasks = min(len(ends), _n_tasks(data.blocks.sparkSession, sum(sizes.values())))
+    parts = data.map_blocks(send, "slot BIGINT, rows BINARY").withColumn("slot", F.col("slot").cast("int"))
+    return parts.repartitionById(n_tasks, "slot").groupBy("slot").applyInArrow(finish, NODES)
+
+
+def grow_trees(
+    data: BinnedRows, trees: range, sampling: Sampling, max_depth: int, max_task_rows: int = MAX_TASK_ROWS
+) -> DataFrame:
+    """The nodes of the numbered trees, each fitted to the targets of its own sample.
+
+    Nodes of more than ``max_task_rows`` rows are split one level per job, for all trees together. That
+    also goes on until there are subtrees for several tasks, so even one tree is not grown in one place.
+    A tree whose sample is empty has no nodes.
+    """
+    if not 1 <= max_depth <= MAX_DEPTH:
+        raise ValueError(f"max_depth must be from 1 to {MAX_DEPTH}, not {max_depth}")
+    task_rows = min(max_task_rows, max(1.0, data.n_rows * len(trees) / 3))
+    known: dict[int, dict[int, tuple[int, float]]] = {tree: {} for tree in trees}
+    sizes = {(tree, ROOT): float(data.n_rows) for tree in trees}
+
+    def assemble(unfinished: Iterable[tuple[int, int]]) -> Trees:
+        nodes = {tree: [(node, *content) for node, content in found.items()] for tree, found in known.items()}
+        for tree, node in unfinished:
+            nodes[tree].append((node, LEAF, 0.0))
+        return {tree: np.array(sorted(found), NODE) for tree, found in nodes.items()}
+
+    while large := [end for end, size in sizes.items() if size > task_rows]:
+        chosen = _split_large_nodes(data, sampling, assemble(sizes), large)
+        sizes = {end: size for end, size in sizes.items() if size <= task_rows}
+        for split in chosen:
+            tree, node = large[split.slot]
+            known[tree][node] = (split.cell, split.means[0])
+            children = () if split.cell == LEAF else (2 * node, 2 * node + 1)
+            for child, size, mean in zip(children, split.sizes[1:], split.means[1:]):
+                if node.bit_length() == max_depth:
+                    known[tree][child] = (LEAF, mean)
+                else:
+                    sizes[tree, child] = size
+
+    upper = trees_to_frame(data.blocks.sparkSession, assemble(()))
+    return upper.unionByName(_finish_small_nodes(data, sampling, assemble(sizes), sizes, max_depth)) if sizes else upper

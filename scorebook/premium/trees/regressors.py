@@ -1,0 +1,133 @@
+"""The three tree regressors. All reduce squared error and may split on any feature."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from scorebook.premium.features import Preprocessor
+from scorebook.premium.policies import SEED
+from scorebook.premium.trees.ensemble import TreeEnsemble
+from scorebook.premium.trees.growing import (
+    MAX_DEPTH,
+    MAX_TASK_ROWS,
+    BinnedRows,
+    Trees,
+    bin_rows,
+    collect_trees,
+    grow_trees,
+    trees_to_frame,
+)
+from scorebook.premium.trees.splits import Sampling, route
+from scorebook.session import checkpoint, scratch_folder
+from scorebook.sources.tables import write_table
+
+
+@dataclass(frozen=True, kw_only=True)
+class _TreeSettings:
+    n_bins: int = 64
+    max_task_rows: int = MAX_TASK_ROWS
+    seed: int = SEED
+
+
+def _averaged(data: BinnedRows, grown: DataFrame) -> TreeEnsemble:
+    """The mean of the trees. The bounds only stop rounding from taking it past the training labels."""
+    nodes = write_table(grown, scratch_folder(grown.sparkSession, "tree-nodes"))
+    n_trees = nodes.select("tree").distinct().count()
+    return TreeEnsemble(nodes, data.grid, scale=1 / max(n_trees, 1), bounds=data.label_range)
+
+
+@dataclass(frozen=True, kw_only=True)
+class DecisionTree(_TreeSettings):
+    """One tree on all rows, split until its leaves are pure."""
+
+    max_depth: int = MAX_DEPTH
+
+    def fit(self, encoded: DataFrame, preprocessor: Preprocessor) -> TreeEnsemble:
+        """Fit to encoded training rows."""
+        data = bin_rows(encoded, preprocessor, self.n_bins)
+        return _averaged(data, grow_trees(data, range(1), Sampling(self.seed), self.max_depth, self.max_task_rows))
+
+
+@dataclass(frozen=True, kw_only=True)
+class RandomForest(_TreeSettings):
+    """The mean of trees that each see their own resample of the rows, drawn with replacement."""
+
+    n_trees: int = 100
+    max_depth: int = 15
+
+    def fit(self, encoded: DataFrame, preprocessor: Preprocessor) -> TreeEnsemble:
+        """Fit to encoded training rows."""
+        data, sampling = bin_rows(encoded, preprocessor, self.n_bins), Sampling(self.seed, bootstrap=True)
+        return _averaged(data, grow_trees(data, range(self.n_trees), sampling, self.max_depth, self.max_task_rows))
+
+
+def _leaf_means(data: BinnedRows, sampling: Sampling, wave: Trees) -> DataFrame:
+    """Per ``tree`` and ``leaf`` index: the ``mean`` of what the wave's earlier trees leave of its sample."""
+    grid = data.grid
+
+    def tally(rows: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+        remainder = rows["target"].copy()
+        for number, tree in wave.items():
+            leaf, weight = route(grid, tree, rows["cells"]), sampling.weights(number, rows["number"])
+            weights, totals = np.bincount(leaf, weight), np.bincount(leaf, weight * remainder)
+            used = np.flatnonzero(weights)
+            yield {"tree": np.full(len(used), number), "leaf": used, "weight": weights[used], "total": totals[used]}
+            remainder -= tree["value"][leaf]
+
+    tallies = data.map_blocks(tally, "tree BIGINT, leaf BIGINT, weight DOUBLE, total DOUBLE")
+    return tallies.groupBy("tree", "leaf").agg((F.sum("total") / F.sum("weight")).alias("mean"))
+
+
+def _subtract(data: BinnedRows, wave: Trees) -> BinnedRows:
+    """The rows with the wave's predictions taken off their targets."""
+    grid = data.grid
+
+    def update(rows: np.ndarray) -> Iterator[dict[str, list[bytes]]]:
+        updated = rows.copy()
+        for tree in wave.values():
+            updated["target"] -= tree["value"][route(grid, tree, rows["cells"])]
+        yield {"rows": [updated.tobytes()]}
+
+    return replace(data, blocks=checkpoint(data.map_blocks(update, "rows BINARY")))
+
+
+@dataclass(frozen=True, kw_only=True)
+class BoostedTrees(_TreeSettings):
+    """Gradient boosting from the mean label; each tree sees a random ``subsample`` of the rows.
+
+    One tree after another would take several passes over the data per tree. But at a small learning rate
+    the residuals change slowly, so the splits of ``trees_per_wave`` trees are searched at once, on the
+    residuals at the start of their wave. A second pass then sets each tree's leaves from the residuals
+    that the trees before it leave. With one tree per wave this is exactly the classical algorithm.
+    """
+
+    n_trees: int = 500
+    learning_rate: float = 0.01
+    max_depth: int = 8
+    subsample: float = 0.8
+    trees_per_wave: int = 25
+
+    def fit(self, encoded: DataFrame, preprocessor: Preprocessor) -> TreeEnsemble:
+        """Fit to encoded training rows."""
+        data, sampling = bin_rows(encoded, preprocessor, self.n_bins, centre=True), Sampling(self.seed, self.subsample)
+        trees: dict[int, np.ndarray] = {}
+        wave: Trees = {}
+        for first in range(0, self.n_trees, self.trees_per_wave):
+            data = _subtract(data, wave) if wave else data
+            wave = self._grow_wave(data, sampling, range(first, min(first + self.trees_per_wave, self.n_trees)))
+            trees.update(wave)
+        return TreeEnsemble(trees_to_frame(encoded.sparkSession, trees), data.grid, base=data.label_mean)
+
+    def _grow_wave(self, data: BinnedRows, sampling: Sampling, numbers: range) -> Trees:
+        wave = collect_trees(grow_trees(data, numbers, sampling, self.max_depth, self.max_task_rows))
+        # A first guess for the second pass: each tree removes its share of what similar trees have left.
+        for earlier, tree in enumerate(wave.values()):
+            tree["value"] *= self.learning_rate * (1 - self.learning_rate) ** earlier
+        if len(wave) > 1:
+            owner, leaf, mean = (column.to_numpy() for column in _leaf_means(data, sampling, wave).toArrow())
+            for number, tree in wave.items():
+                tree["value"][leaf[owner == number]] = self.learning_rate * mean[owner == number]
+        return wave

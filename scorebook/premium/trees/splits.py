@@ -1,0 +1,150 @@
+"""The NumPy steps that tasks run on a bounded block of rows: binning, sampling, splitting and routing.
+
+Every feature is cut into cells, numbered across all features, and a row is the list of its cells. A split
+sends left the rows whose cell of one feature lies in a range: from the lowest cell up for a number, a
+single cell for a category. Nodes are numbered as in a heap, so that subtrees grown apart fit together.
+"""
+
+import math
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+ROOT = 1
+LEAF = -1
+
+# ``cell`` is the last cell that goes left, or LEAF.
+NODE = np.dtype([("node", np.int64), ("cell", np.int32), ("value", np.float64)])
+
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(copies) for copies in range(16)])
+
+
+@dataclass(frozen=True)
+class Grid:
+    """The upper edges of each number's cells, and the number of categories of each other feature."""
+
+    edges: list[list[float]]
+    category_sizes: list[int]
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """Each feature's first cell, and lastly the number of cells. One cell of each is for the rest."""
+        return np.cumsum([0, *[size + 1 for size in (*map(len, self.edges), *self.category_sizes)]])
+
+    @cached_property
+    def feature(self) -> np.ndarray:
+        """The feature of each cell."""
+        return np.repeat(np.arange(len(self.starts) - 1), np.diff(self.starts))
+
+    @cached_property
+    def range_start(self) -> np.ndarray:
+        """For a split at each cell, the first cell that goes left."""
+        return np.where(self.feature < len(self.edges), self.starts[self.feature], np.arange(self.starts[-1]))
+
+    @cached_property
+    def row_type(self) -> np.dtype:
+        """A training row: its number, which seeds its sampling, the value to fit, and its cells."""
+        cells = ("cells", np.min_scalar_type(self.starts[-1]), (len(self.starts) - 1,))
+        return np.dtype([("number", np.uint64), ("target", np.float64), cells])
+
+    def locate(self, numbers: pa.Array, codes: pa.Array) -> np.ndarray:
+        """The cells of encoded rows."""
+        values = numbers.flatten().to_numpy().reshape(len(numbers), len(self.edges))
+        bins = [np.searchsorted(edges, column) for edges, column in zip(self.edges, values.T)]
+        categories = codes.flatten().to_numpy().reshape(len(codes), len(self.category_sizes))
+        return np.column_stack([*bins, categories]) + self.starts[:-1]
+
+    def goes_right(self, cells: np.ndarray, rows: np.ndarray, split: np.ndarray) -> np.ndarray:
+        """Whether each of the chosen rows goes right at its split."""
+        cell = cells[rows, self.feature[split]]
+        return (cell > split) | (cell < self.range_start[split])
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """Which rows a tree sees: a ``share`` of them, or with ``bootstrap`` a resample with replacement."""
+
+    seed: int
+    share: float = 1.0
+    bootstrap: bool = False
+
+    def weights(self, tree: int, row_numbers: np.ndarray) -> np.ndarray:
+        """How often the tree sees each row. It is a hash (SplitMix64), so every task and retry agrees."""
+        state = row_numbers * np.uint64(0x9E3779B97F4A7C15) + np.random.PCG64([self.seed, tree]).random_raw()
+        state = (state ^ (state >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+        state = (state ^ (state >> 27)) * np.uint64(0x94D049BB133111EB)
+        draw = (state >> 11) / 2.0**53
+        return (np.searchsorted(_POISSON_STEPS, draw) if self.bootstrap else draw < self.share).astype(float)
+
+
+def histogram(grid: Grid, slot: np.ndarray, cells: np.ndarray, weight: np.ndarray, target: np.ndarray):
+    """The slot, cell, weight and weighted target of each occupied pair of node slot and cell, in order."""
+    n_cells = grid.starts[-1]
+    keys = (slot[:, None] * n_cells + cells).ravel()
+    is_sparse = slot.max(initial=0) * n_cells > 8 * len(keys)
+    labels, keys = np.unique(keys, return_inverse=True) if is_sparse else (None, keys)
+    weights, totals = (np.bincount(keys, np.repeat(x, cells.shape[1])) for x in (weight, weight * target))
+    occupied = np.flatnonzero(weights > 0)
+    return *np.divmod(labels if is_sparse else occupied, n_cells), weights[occupied], totals[occupied]
+
+
+def best_splits(grid: Grid, slot: np.ndarray, cell: np.ndarray, weight: np.ndarray, total: np.ndarray):
+    """Per node of a histogram: the split that lowers squared error most, or LEAF if none does.
+
+    Also returns the weights and the mean targets of each node, its left child and its right child.
+    """
+    opens_node = np.diff(slot, prepend=-1) != 0
+    firsts, owner, position = np.flatnonzero(opens_node), np.cumsum(opens_node) - 1, np.arange(len(slot))
+    opens_range = opens_node | (np.diff(grid.range_start[cell], prepend=-1) != 0)
+    range_first = np.maximum.accumulate(position * opens_range)
+
+    def left_sum(amount: np.ndarray) -> np.ndarray:
+        running = np.cumsum(amount)
+        return running - (running - amount)[range_first]
+
+    # Every row is in the histogram once per feature.
+    counted = np.add.reduceat(weight, firsts)
+    size, mean = counted / (len(grid.starts) - 1), np.add.reduceat(total, firsts) / counted
+    left, excess = left_sum(weight), left_sum(total - weight * mean[owner])
+    balance = left * (size[owner] - left)
+    gain = np.divide(excess**2, balance, out=np.zeros(len(slot)), where=balance > 0)
+
+    # Near ties go to the first cell, so that the order in which sums were added cannot change a tree.
+    best = np.maximum.reduceat(gain, firsts)
+    chosen = np.minimum.reduceat(np.where(gain >= best[owner] * (1 - 1e-9), position, len(slot)), firsts)
+    sizes = np.column_stack([size, left[chosen], size - left[chosen]])
+    means = mean[:, None] + excess[chosen, None] * [0, 1, -1] / np.maximum(sizes, 1)
+    return np.where(best > 1e-20 * mean**2, cell[chosen], LEAF), sizes, means
+
+
+def finish_subtree(grid: Grid, root: int, rows: np.ndarray, weight: np.ndarray, max_depth: int) -> np.ndarray:
+    """Grow everything below a node from all of its rows, level by level."""
+    cells, target = np.ascontiguousarray(rows["cells"]), rows["target"].copy()
+    active, slot = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+    levels = [np.array([(root, LEAF, 0.0)], NODE)]
+    for _ in range(root.bit_length() - 1, max_depth):
+        counts = histogram(grid, slot, cells.take(active, axis=0), weight[active], target[active])
+        split, _, means = best_splits(grid, *counts)
+        parents, is_split = levels[-1], split != LEAF
+        parents["cell"], parents["value"] = split, means[:, 0]
+        if not is_split.any():
+            break
+        children = np.full(2 * is_split.sum(), np.array((0, LEAF, 0.0), NODE))
+        children["node"] = (2 * parents["node"][is_split, None] + [0, 1]).ravel()
+        children["value"] = means[is_split, 1:].ravel()
+        levels.append(children)
+        active, slot = active[is_split[slot]], slot[is_split[slot]]
+        slot = 2 * (np.cumsum(is_split) - 1)[slot] + grid.goes_right(cells, active, split[slot])
+    return np.concatenate(levels)
+
+
+def route(grid: Grid, tree: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """For each row, the index of its leaf in a tree whose nodes are in ascending order."""
+    split, left_child = tree["cell"].copy(), np.searchsorted(tree["node"], 2 * tree["node"])
+    at, moving = np.zeros(len(cells), dtype=np.int64), np.arange(len(cells))
+    while len(moving := moving[split[at[moving]] != LEAF]):
+        here = at[moving]
+        at[moving] = left_child[here] + grid.goes_right(cells, moving, split[here])
+    return at
