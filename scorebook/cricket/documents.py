@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from scorebook import schemas
 from scorebook.cricket import layouts
 from scorebook.functions import json
-from scorebook.functions.measures import BALLS_PER_OVER
+from scorebook.functions.measures import innings_length
 from scorebook.functions.nested import all_of, array_sum, let, or_empty, record
 from scorebook.functions.text import file_stem, leading_date
 
@@ -67,7 +67,7 @@ def _totalled(innings: Column, header: Column) -> Column:
         bowling_team=F.when(batting_team.eqNullSafe(team1), team2).otherwise(team1),
         runs=array_sum(balls, lambda ball: ball["runs_total"]).try_cast("int"),
         wickets=F.size(wickets),
-        overs=(last_known("overs") + last_known("ball") / BALLS_PER_OVER).try_cast("decimal(5,2)"),
+        overs=innings_length(last_known("overs"), last_known("ball")),
         balls=balls,
         well_formed=innings["well_formed"] & F.forall(wickets, lambda wicket: wicket["well_formed"]),
     )

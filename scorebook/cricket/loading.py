@@ -26,6 +26,9 @@ log = logging.getLogger(__name__)
 # How many documents a sample load takes from each archive.
 DEFAULT_SAMPLE_SIZE = 4
 
+# What the columns that identify a document mean if it came from an archive.
+AS_ARCHIVE_MEMBER = {"file_id": "archive_id", "path": "member"}
+
 
 class LoadStopped(Exception):
     """A load was asked to stop halfway through a batch. Nothing of that batch is visible."""
@@ -159,3 +162,11 @@ def load_archive_folder(
     load_unpacked(warehouse, unpack_archive_folder(spark, folder, sample_size))
     warehouse.create_views()
     return warehouse
+
+
+def member_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What became of each archive member that was offered to the warehouse."""
+    outcomes = warehouse.document_outcomes().withColumnsRenamed({**AS_ARCHIVE_MEMBER, "delivery_runs": "total_runs"})
+    return outcomes.select(
+        "archive_id", "member", "status", "reason", "match_id", "innings_rows", "delivery_rows", "total_runs"
+    )

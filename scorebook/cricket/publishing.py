@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from scorebook.cricket import dashboard, reports
 from scorebook.cricket.loading import load_unpacked
 from scorebook.cricket.warehouse import Warehouse
-from scorebook.session import map_concurrently
+from scorebook.session import map_concurrently, run_concurrently
 from scorebook.sources.store import Store
 
 
@@ -52,11 +52,19 @@ def publish_dashboard(deliveries: DataFrame, headers: DataFrame, output: str) ->
     return _publish(Store(deliveries.sparkSession, output), results)
 
 
+def publish_all(warehouse: Warehouse, output: str) -> None:
+    """Publish one state of the warehouse to ``<output>/reports`` and ``<output>/dashboard``."""
+    deliveries, headers = warehouse.table("deliveries"), warehouse.table("match_headers")
+    run_concurrently(
+        warehouse.spark,
+        lambda: publish_reports(deliveries, headers, f"{output}/reports"),
+        lambda: publish_dashboard(deliveries, headers, f"{output}/dashboard"),
+    )
+
+
 def load_and_publish(unpacked: DataFrame, output: str) -> Warehouse:
     """The whole workflow: unpacked archives to ``<output>/warehouse``, ``/reports`` and ``/dashboard``."""
     warehouse = Warehouse(unpacked.sparkSession, f"{output}/warehouse")
     load_unpacked(warehouse, unpacked)
-    deliveries, headers = warehouse.table("deliveries"), warehouse.table("match_headers")
-    publish_reports(deliveries, headers, f"{output}/reports")
-    publish_dashboard(deliveries, headers, f"{output}/dashboard")
+    publish_all(warehouse, output)
     return warehouse

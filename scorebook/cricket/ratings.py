@@ -11,6 +11,7 @@ from scorebook.functions.nested import record
 from scorebook.operators.frames import small_frame
 from scorebook.operators.linear_system import both_ways, solve_sparse
 from scorebook.session import checkpoint
+from scorebook.sources.tables import scratch_table
 
 _MAX_NEWTON_STEPS = 100
 
@@ -57,11 +58,8 @@ def _log_strengths_sparse(results: DataFrame, tolerance: float) -> DataFrame:
     )
     largest = 1.0
     for _ in range(_MAX_NEWTON_STEPS):
-        pairs = checkpoint(
-            results.join(levels.toDF("a", "level_a"), "a")
-            .join(levels.toDF("b", "level_b"), "b")
-            .withColumn("weight", -F.col("wins") * upset * (1 - upset))
-        )
+        rated = results.join(levels.toDF("a", "level_a"), "a").join(levels.toDF("b", "level_b"), "b")
+        pairs = scratch_table(rated.withColumn("weight", -F.col("wins") * upset * (1 - upset)), "team-pairs")
         equations = (
             pairs.select(F.inline(sides), "weight")
             .groupBy("node", "level")
@@ -73,7 +71,7 @@ def _log_strengths_sparse(results: DataFrame, tolerance: float) -> DataFrame:
         step = solve_sparse(equations, both_ways(pairs), tolerance=max(min(largest, 1) ** 2, tolerance) / 1e4)
         largest = step.agg(F.max(F.abs("solution"))).first()[0]
         moved = F.col("level") + _safe_fraction(largest) * F.col("solution")
-        levels = checkpoint(levels.join(step, "node").select("node", moved.alias("level")))
+        levels = scratch_table(levels.join(step, "node").select("node", moved.alias("level")), "team-levels")
         if largest <= tolerance:
             return levels
     raise ArithmeticError("team strengths did not converge")

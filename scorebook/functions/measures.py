@@ -56,6 +56,12 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def innings_length(last_over: Column, last_ball: Column) -> Column:
+    """Overs as a true fraction: over 19, ball 7 gives 20.17. Null counts as 0, and 1,000 or more gives null."""
+    length = F.coalesce(last_over, F.lit(0)) + F.coalesce(last_ball, F.lit(0)) / BALLS_PER_OVER
+    return length.try_cast("decimal(5,2)")
+
+
 def _rate(scale: float, amount: Column | str, base: Column | str) -> Column:
     return F.try_divide(F.try_multiply(F.lit(float(scale)), amount), base)
 

@@ -5,9 +5,24 @@ Each takes ``(spark, data_dir)`` and returns a DataFrame. Those that write table
 result, a ``.sql`` file of the same name lies beside it, in DuckDB's dialect, and the tests compare the two.
 """
 
-from importlib import resources
+import inspect
+from collections.abc import Callable
+from importlib import import_module, resources
 
-_AREAS = ("analytics", "ingest", "warehouse", "premium")
+from pyspark.sql import DataFrame, SparkSession
+
+_AREAS = ("ingest", "warehouse", "analytics", "premium")
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every area's ``queries`` module, by name."""
+    modules = [import_module(f"{__name__}.{area}.queries") for area in _AREAS]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
 
 
 def equivalent_sql() -> dict[str, str]:

@@ -54,6 +54,11 @@ def top_run_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_run_scorers(_deliveries(spark, data_dir))
 
 
+def top_batters_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten leading batters by ``runs``, as a first look at a new load beside the leading bowlers."""
+    return top_run_scorers(spark, data_dir).withColumnRenamed("total_runs", "runs")
+
+
 def top_wicket_takers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten bowlers with the most dismissals."""
     return reports.top_wicket_takers(_deliveries(spark, data_dir))

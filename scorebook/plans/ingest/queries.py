@@ -5,24 +5,12 @@ from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.cricket import landing, rows
-from scorebook.cricket.documents import parse_documents
 from scorebook.cricket.loading import DEFAULT_SAMPLE_SIZE
-from scorebook.operators.frames import spread
+from scorebook.plans.inputs import parsed_files, unpacked_archives
 from scorebook.session import scratch_folder
 from scorebook.sources import archives
 from scorebook.sources.store import Store
-from scorebook.sources.tables import read_table, write_table
-
-
-def unpacked_archives(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
-    """The archives of ``match_archives``, unpacked."""
-    return archives.unpack_archives(spread(read_table(spark, data_dir, "match_archives")), sample_size)
-
-
-def parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of ``match_files``, parsed. A repeated ``file_id`` counts once."""
-    files = read_table(spark, data_dir, "match_files")
-    return parse_documents(spread(files.dropDuplicates(["file_id"]), files))
+from scorebook.sources.tables import write_table
 
 
 def archive_sample(spark: SparkSession, data_dir: str, sample_size: int = DEFAULT_SAMPLE_SIZE) -> DataFrame:
@@ -39,6 +27,11 @@ def raw_landing_sink(spark: SparkSession, data_dir: str, output: str | None = No
     return archives.with_digest(landed.select("file_name", "match_format", "archive_id", "member", "content"))
 
 
+def match_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the load: each document's layout, match and row counts, or why it would be rejected."""
+    return rows.outcome_rows(parsed_files(spark, data_dir), "file_id", "path", "match_format", "layout")
+
+
 def ingest_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Set aside each document that cannot be loaded, with its bytes, and list the reasons."""
     output = output or scratch_folder(spark, "quarantine")
@@ -81,5 +74,4 @@ def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write one line per document, and sum the lines up per format and overall."""
     output = output or scratch_folder(spark, "load-report")
-    lines = rows.outcome_rows(parsed_files(spark, data_dir), "file_id", "path", "match_format")
-    return rows.summarise_outcomes(write_table(lines, f"{output}/documents"))
+    return rows.summarise_outcomes(write_table(match_json_scan(spark, data_dir), f"{output}/documents"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.functions.nested import record
-from scorebook.premium import features, profiling, quotes, training
+from scorebook.plans.inputs import registered_linear_model
+from scorebook.premium import features, profiling, quotes
 from scorebook.premium.evaluation import cross_validate, score_logged_runs
 from scorebook.premium.linear import LeastSquares
 from scorebook.premium.manifest import write_manifest
@@ -71,6 +72,11 @@ def iqr_filter(spark: SparkSession, data_dir: str, output: str | None = None) ->
     return write_table(clean_policies(_policies(spark, data_dir)), _path(spark, output, "cleaned"))
 
 
+def feature_label_projection(spark: SparkSession, data_dir: str, n_rows: int = 5) -> DataFrame:
+    """A preview of what the models learn from: the inputs and premium of the first cleaned rows by id."""
+    return clean_policies(_policies(spark, data_dir)).orderBy(ID).limit(n_rows).drop(ID)
+
+
 def train_validation_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the training and the validation rows to a folder each, and list each policy's side."""
     written = write_table(_split_policies(spark, data_dir), _path(spark, output, "splits"), partition_by=SPLIT)
@@ -132,7 +138,7 @@ def feature_assemble(spark: SparkSession, data_dir: str, output: str | None = No
     return preprocessor.encode(rows.distinct()).select(ID, SPLIT, preprocessor.dense_features(), LABEL)
 
 
-def validation_predictions(
+def _validation_predictions(
     spark: SparkSession, data_dir: str, regressor: Regressor, output: str | None = None
 ) -> DataFrame:
     """Fit a model to the training policies, save it, and predict the validation policies with the saved copy."""
@@ -144,22 +150,22 @@ def validation_predictions(
 
 def linear_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The validation premiums as predicted by least squares."""
-    return validation_predictions(spark, data_dir, LeastSquares(), output)
+    return _validation_predictions(spark, data_dir, LeastSquares(), output)
 
 
 def decision_tree(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The validation premiums as predicted by one fully grown tree."""
-    return validation_predictions(spark, data_dir, DecisionTree(), output)
+    return _validation_predictions(spark, data_dir, DecisionTree(), output)
 
 
 def random_forest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The validation premiums as predicted by a forest of 100 trees."""
-    return validation_predictions(spark, data_dir, RandomForest(), output)
+    return _validation_predictions(spark, data_dir, RandomForest(), output)
 
 
 def boosted_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The validation premiums as predicted by 500 boosted trees."""
-    return validation_predictions(spark, data_dir, BoostedTrees(), output)
+    return _validation_predictions(spark, data_dir, BoostedTrees(), output)
 
 
 def cross_validate_rmse(spark: SparkSession, data_dir: str, regressor: Regressor | None = None) -> DataFrame:
@@ -201,15 +207,7 @@ def quote_conform(spark: SparkSession, data_dir: str, output: str | None = None)
     return quotes.conform_requests(requests, inputs)
 
 
-def registered_linear_model(spark: SparkSession, data_dir: str, output: str | None = None) -> PremiumModel:
-    """Train least squares on the policies, register it, and load it back from the registry."""
-    registry = Registry(spark, _path(spark, output, "registry"))
-    rows = clean_policies(_policies(spark, data_dir))
-    registry.register(training.run_candidates(rows, registry, {"Linear Regression": LeastSquares()}))
-    return registry.load_production_model(training.EXPERIMENT)
-
-
 def quote_batch_scoring(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Price every acceptable quote request with the registered model."""
-    model = registered_linear_model(spark, data_dir, output)
+    model = registered_linear_model(spark, data_dir, _path(spark, output, "registry"))
     return quotes.publish_prices(read_table(spark, data_dir, "quote_requests"), model, _path(spark, output, "quotes"))

@@ -11,18 +11,12 @@ from scorebook.cricket.exploration import format_summary
 from scorebook.cricket.export import export_warehouse
 from scorebook.cricket.publishing import load_and_publish
 from scorebook.cricket.warehouse import Warehouse
-from scorebook.plans.ingest.queries import parsed_files, unpacked_archives
+from scorebook.plans.inputs import parsed_files, stored_tables, unpacked_archives
 from scorebook.session import scratch_folder
 from scorebook.sources.database import Database, in_process_database
 from scorebook.sources.store import Store
 from scorebook.sources.tables import read_table, staged, write_table
 
-_AS_ARCHIVE_MEMBER = {"file_id": "archive_id", "path": "member"}
-
-
-def _stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return {name: read_table(spark, data_dir, name) for name in schemas.WAREHOUSE}
-
 
 def _open(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse(spark, output or scratch_folder(spark, "warehouse"))
@@ -36,12 +30,13 @@ def _matches(warehouse: Warehouse) -> DataFrame:
     return warehouse.match_contents().join(warehouse.table("match_headers"), "match_id", "left")
 
 
-def member_outcomes(warehouse: Warehouse) -> DataFrame:
-    """What became of each archive member that was offered to the warehouse."""
-    outcomes = warehouse.document_outcomes().withColumnsRenamed({**_AS_ARCHIVE_MEMBER, "delivery_runs": "total_runs"})
-    return outcomes.select(
-        "archive_id", "member", "status", "reason", "match_id", "innings_rows", "delivery_rows", "total_runs"
-    )
+def warehouse_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Start a warehouse from the stored tables, create its SQL views, and count each table through its view."""
+    warehouse = _open(spark, output)
+    warehouse.adopt(stored_tables(spark, data_dir))
+    warehouse.create_views()
+    counts = [f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM {name}" for name in schemas.WAREHOUSE]
+    return spark.sql(" UNION ALL ".join(counts))
 
 
 def archive_sample_load(
@@ -51,7 +46,7 @@ def archive_sample_load(
     warehouse = _open(spark, output)
     loading.load_unpacked(warehouse, unpacked_archives(spark, data_dir, sample_size))
     header = ("match_type", "match_date", "team1", "team2", "winner")
-    matches = _matches(warehouse).withColumnsRenamed(_AS_ARCHIVE_MEMBER)
+    matches = _matches(warehouse).withColumnsRenamed(loading.AS_ARCHIVE_MEMBER)
     return matches.select("match_id", "archive_id", "member", *header, "innings_rows", "delivery_rows")
 
 
@@ -65,7 +60,7 @@ def warehouse_merge_load(spark: SparkSession, data_dir: str, output: str | None
     """Merge the documents into a copy of the stored tables, and tell what happened to each match."""
     warehouse = _open(spark, output)
     if not warehouse.store.n_batches:
-        warehouse.adopt(_stored_tables(spark, data_dir))
+        warehouse.adopt(stored_tables(spark, data_dir))
     loading.load_documents(warehouse, read_table(spark, data_dir, "match_files"))
     action = F.when(F.col("file_id").isNull(), "kept").when(F.col("replaced"), "replaced").otherwise("inserted")
     totals = ("innings_rows", "delivery_rows", F.col("delivery_runs").alias("total_runs"))
@@ -95,7 +90,7 @@ def warehouse_database_export(
 ) -> DataFrame:
     """Export the stored tables and profile the copy. Without a ``database``, a passing in-process one is used."""
     with nullcontext(database) if database else in_process_database(spark) as target:
-        return export_warehouse(_stored_tables(spark, data_dir), target, output or scratch_folder(spark, "export"))
+        return export_warehouse(stored_tables(spark, data_dir), target, output or scratch_folder(spark, "export"))
 
 
 def teams_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -144,7 +139,7 @@ def player_totals_incremental(spark: SparkSession, data_dir: str, output: str |
 
 def integrity_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every breach of the stored tables' keys and text limits."""
-    return _write(audit.integrity_violations(_stored_tables(spark, data_dir)), output, "violations")
+    return _write(audit.integrity_violations(stored_tables(spark, data_dir)), output, "violations")
 
 
 def innings_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,6 +147,11 @@ def innings_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.reconcile_innings(read_table(spark, data_dir, "innings"), read_table(spark, data_dir, "deliveries"))
 
 
+def innings_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every innings' totals as its stored balls give them, with reloaded copies left out."""
+    return audit.rebuild_innings(audit.drop_reloaded_copies(read_table(spark, data_dir, "deliveries")))
+
+
 def deliveries_reload_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the deliveries without the copies that reloads appended, and report the effect per match."""
     stored = read_table(spark, data_dir, "deliveries")

@@ -21,8 +21,8 @@ from scorebook.premium.trees.growing import (
     trees_to_frame,
 )
 from scorebook.premium.trees.splits import Sampling, route
-from scorebook.session import checkpoint, scratch_folder
-from scorebook.sources.tables import write_table
+from scorebook.session import checkpoint
+from scorebook.sources.tables import scratch_table
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -34,7 +34,7 @@ class _TreeSettings:
 
 def _averaged(data: BinnedRows, grown: DataFrame) -> TreeEnsemble:
     """The mean of the trees. The bounds only stop rounding from taking it past the training labels."""
-    nodes = write_table(grown, scratch_folder(grown.sparkSession, "tree-nodes"))
+    nodes = scratch_table(grown, "tree-nodes")
     n_trees = nodes.select("tree").distinct().count()
     return TreeEnsemble(nodes, data.grid, scale=1 / max(n_trees, 1), bounds=data.label_range)
 

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook import schemas
+from scorebook.session import scratch_folder
 from scorebook.sources import files
 
 _DECLARED = {**schemas.WAREHOUSE, **schemas.FEEDS}
@@ -27,6 +28,15 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None) -> Da
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Cut the lineage with a table in the shared folder.
+
+    Unlike a checkpoint, which inherits the planner's estimate, the table has its true size. Loops need that,
+    because every join multiplies estimates until nothing is broadcast and planning itself stalls.
+    """
+    return write_table(df, scratch_folder(df.sparkSession, purpose))
+
+
 @contextmanager
 def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Compute ``df`` once for the steps of a block, each of which then reads only the columns it needs."""
