@@ -116,30 +116,28 @@ def _first_fault() -> Column:
     )
 
 
-def _v2_outline(text: Column) -> Column:
-    """The outline of a v2 document with sound containers, as most are, from a single pass; else null."""
+def _outline(text: Column) -> Column:
+    """A JSON object's layout, ``info`` and, unless it is sound v2, innings ``entries`` as JSON; else null.
 
-    def describe(parsed: Column) -> Column:
-        first = F.get(parsed["innings"], 0)
-        outline = record(
+    The first pass expects v2 with sound containers, as most documents are, and for those it is the only one.
+    """
+
+    def from_first_pass(parsed: Column) -> Column:
+        return record(
             layout=F.lit("v2"),
             n_entries=F.size(parsed["innings"]),
             info=parsed["info"],
             fits=F.lit(True),
             has_v2_types=layouts.has_v2_types(text, parsed["innings"]),
             entries=F.lit(None).cast("array<string>"),
+            quoted_brace=F.lit(False),
         )
-        return F.when(first["team"].isNotNull() & first["overs"].isNotNull(), outline)
-
-    return let(json.parse_whole(text, f"{_INFO}, {layouts.V2_TYPES}"), describe)
 
+    def from_second_pass(found: Column) -> Column:
+        parsed, quoted_brace = found["parsed"], found["quoted_brace"]
 
-def _any_outline(text: Column) -> Column:
-    """The outline of any other JSON object, with the JSON of its innings ``entries``; else null."""
-
-    def describe(parsed: Column) -> Column:
         def with_entries(entries: Column) -> Column:
-            is_v2 = json.has_keys(F.get(entries, 0), "team", "overs")
+            is_v2 = found["may_be_v2"] & json.has_keys(F.get(entries, 0), "team", "overs")
             return record(
                 layout=F.when(F.size(entries) == 0, "none").when(is_v2, "v2").otherwise("v1"),
                 n_entries=F.size(entries),
@@ -147,22 +145,28 @@ def _any_outline(text: Column) -> Column:
                 fits=json.fits(parsed),
                 has_v2_types=F.lit(False),
                 entries=entries,
+                quoted_brace=quoted_brace,
             )
 
-        objects = json.object_elements(text, parsed, "innings", json.has_quoted_brace(text))
-        return let(or_empty(objects), with_entries)
+        return let(or_empty(json.object_elements(text, parsed, "innings", quoted_brace)), with_entries)
 
-    parsed = json.parse_object(text, f"{_INFO}, innings ARRAY<STRING>")
-    return F.when(json.is_one_object(text), let(parsed, describe))
+    def choose(whole: Column) -> Column:
+        first = F.get(whole["innings"], 0)
+        second_pass = record(
+            parsed=json.parse_object(text, f"{_INFO}, innings ARRAY<STRING>"),
+            quoted_brace=json.has_quoted_brace(text),
+            may_be_v2=whole.isNull() | first["team"].isNotNull(),
+        )
+        return F.when(first["team"].isNotNull() & first["overs"].isNotNull(), from_first_pass(whole)).when(
+            whole.isNotNull() | json.is_one_object(text), let(second_pass, from_second_pass)
+        )
+
+    return let(json.parse_whole(text, f"{_INFO}, {layouts.V2_TYPES}"), choose)
 
 
 @cache
 def _outline_steps() -> dict[str, Column]:
-    text = F.col("_text")
-    return {
-        "_text": F.try_validate_utf8(F.col("content").cast("string")),
-        "_outline": F.coalesce(_v2_outline(text), _any_outline(text)),
-    }
+    return {"_text": F.try_validate_utf8(F.col("content").cast("string")), "_outline": _outline(F.col("_text"))}
 
 
 @cache
@@ -170,7 +174,7 @@ def _parse_steps() -> dict[str, Column]:
     """The columns of a full parse, each building on the earlier ones. They are large, so built only once."""
     text, outline, header, innings, fault = map(F.col, ("_text", "_outline", "_header", "_innings", "_fault"))
     v2 = layouts.read_v2(text, outline["has_v2_types"])
-    v1 = let(json.has_quoted_brace(text), lambda quoted: layouts.read_v1(outline["entries"], quoted))
+    v1 = layouts.read_v1(outline["entries"], outline["quoted_brace"])
     either = F.when(outline["layout"] == "v2", v2).otherwise(v1)
     accepted = fault.isNull()
     return {

@@ -13,6 +13,7 @@ from scorebook.session import checkpoint
 
 SEASON = ("match_type", "match_year")
 _INNINGS = ("match_id", "inning_number")
+_QUARTILES = {"q1": 0.25, "median_runs": 0.5, "q3": 0.75}
 
 
 def match_seasons(headers: DataFrame) -> DataFrame:
@@ -43,31 +44,27 @@ def season_leaders(deliveries: DataFrame, headers: DataFrame, k: int = 10) -> Da
 
 def match_total_distribution(deliveries: DataFrame, headers: DataFrame, fence: float = 1.5) -> DataFrame:
     """The spread of match totals per format; outliers lie over ``fence`` interquartile ranges outside."""
-    quartile_names = {"q1": 0.25, "median_runs": 0.5, "q3": 0.75}
     totals = checkpoint(match_totals(deliveries, headers).select("match_type", "total_runs"))
-    picks = [
-        F.max(F.when(F.col("probability") == p, F.col("quantile"))).alias(name)
-        for name, p in quartile_names.items()
-    ]
-    quartiles = (
-        exact_quantiles(totals, ["match_type"], "total_runs", list(quartile_names.values()))
-        .groupBy("match_type")
-        .agg(*picks)
-    )
     runs, q1, q3 = F.col("total_runs"), F.col("q1"), F.col("q3")
-    reach = fence * (q3 - q1)
-    return (
-        join_null_safe(totals, quartiles, ["match_type"], "left")
-        .groupBy("match_type")
-        .agg(
-            F.count("*").alias("n_matches"),
-            F.min(runs).alias("min_runs"),
-            *[F.max(name).alias(name) for name in quartile_names],
-            F.max(runs).alias("max_runs"),
-            F.avg(runs).alias("mean_runs"),
-            F.stddev_samp(runs).alias("stddev_runs"),
-            F.count_if(~runs.between(q1 - reach, q3 + reach)).alias("outliers"),
-        )
+    moments = totals.groupBy("match_type").agg(
+        F.count("*").alias("n_matches"),
+        F.min(runs).alias("min_runs"),
+        F.max(runs).alias("max_runs"),
+        F.avg(runs).alias("mean_runs"),
+        F.stddev_samp(runs).alias("stddev_runs"),
+    )
+    picks = [F.max(F.when(F.col("probability") == p, F.col("quantile"))).alias(name) for name, p in _QUARTILES.items()]
+    quantiles = exact_quantiles(totals, ["match_type"], "total_runs", list(_QUARTILES.values()))
+    # Distinct totals meet the quartiles, rather than all matches of the dominant format.
+    frequencies = totals.groupBy("match_type", "total_runs").count()
+    is_inside = runs.between(q1 - fence * (q3 - q1), q3 + fence * (q3 - q1))
+    spreads = (
+        join_null_safe(frequencies, quantiles.groupBy("match_type").agg(*picks), ["match_type"])
+        .groupBy("match_type", *_QUARTILES)
+        .agg(F.sum(F.when(is_inside, 0).otherwise(F.col("count"))).alias("outliers"))
+    )
+    return join_null_safe(moments, spreads, ["match_type"]).select(
+        "match_type", "n_matches", "min_runs", *_QUARTILES, "max_runs", "mean_runs", "stddev_runs", "outliers"
     )
 
 

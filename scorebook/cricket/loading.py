@@ -6,7 +6,7 @@ an older version never displaces a newer one, so loads may be repeated, split or
 
 import logging
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,10 @@ class LoadStopped(Exception):
 
 @dataclass(frozen=True)
 class LoadSummary:
-    """What one batch did. ``attempted`` counts its new documents, the ``rejected`` ones included."""
+    """What one batch did. ``attempted`` counts its new documents, the ``rejected`` ones included.
+
+    It is returned, logged, and kept in the batch's marker.
+    """
 
     attempted: int
     rejected: int
@@ -101,6 +104,7 @@ def _store(
         last_innings_id=last_innings_id + summary.innings_rows,
         last_delivery_id=last_delivery_id + summary.delivery_rows,
         replaced_matches=store.fact("replaced_matches", 0) + summary.replaced_matches,
+        summary=asdict(summary),
     )
     log.info("batch %d of %s: %s", store.n_batches, store.root, summary)
     return summary

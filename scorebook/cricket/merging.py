@@ -54,7 +54,8 @@ def documents_of(parsed: DataFrame, versions: DataFrame) -> DataFrame:
 
 def numbered_innings(documents: DataFrame) -> DataFrame:
     """The warehouse's innings rows for the output of :func:`documents_of`."""
-    innings = rows.innings_rows(documents.withColumn("numbers", F.col("innings.inning_number")), "innings_base", "numbers")
+    listed = documents.withColumn("numbers", F.col("innings.inning_number"))
+    innings = rows.innings_rows(listed, "innings_base", "numbers")
     new_id = F.col("innings_base") + F.array_position("numbers", F.col("inning_number"))
     return innings.withColumn("id", new_id).select(*schemas.INNINGS.names)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.functions.nested import record
+from scorebook.operators.frames import spread
 from scorebook.plans.inputs import registered_linear_model
 from scorebook.premium import features, profiling, quotes
 from scorebook.premium.evaluation import cross_validate, score_logged_runs
@@ -145,7 +146,8 @@ def _validation_predictions(
     train, validation = train_and_validation(_split_policies(spark, data_dir))
     folder = _path(spark, output, "model")
     PremiumModel.fit(train, regressor).save(spark, folder)
-    return PremiumModel.load(spark, folder).predict(validation.distinct()).select(ID, LABEL, PREDICTION)
+    held_out = spread(validation.distinct(), validation)
+    return PremiumModel.load(spark, folder).predict(held_out).select(ID, LABEL, PREDICTION)
 
 
 def linear_regression(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

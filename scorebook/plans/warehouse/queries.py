@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook import schemas
-from scorebook.cricket import audit, loading, merging, players, rows
+from scorebook.cricket import audit, loading, merging, players
 from scorebook.cricket.exploration import format_summary
 from scorebook.cricket.export import export_warehouse
 from scorebook.cricket.publishing import load_and_publish

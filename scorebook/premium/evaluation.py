@@ -10,7 +10,8 @@ from scorebook.operators.frames import small_frame
 from scorebook.premium.features import Preprocessor
 from scorebook.premium.model import PremiumModel, Regressor
 from scorebook.premium.policies import FOLD, ID, LABEL, PREDICTION, clean_policies, with_folds
-from scorebook.session import checkpoint, map_concurrently
+from scorebook.session import map_concurrently
+from scorebook.sources.tables import staged
 
 _FOLD_ERRORS = "model STRING, fold INT, n_rows BIGINT, min_id BIGINT, max_id BIGINT, rmse DOUBLE"
 
@@ -36,8 +37,8 @@ def cross_validate(rows: DataFrame, regressors: Mapping[str, Regressor], n_folds
     spark, n_rows = rows.sparkSession, rows.count()
     errors = []
     if n_rows >= n_folds:
-        folded = checkpoint(with_folds(rows, n_rows, n_folds))
-        by_fold = map_concurrently(spark, lambda fold: _test_fold(folded, fold, regressors), range(1, n_folds + 1))
+        with staged(with_folds(rows, n_rows, n_folds), "folds") as folded:
+            by_fold = map_concurrently(spark, lambda fold: _test_fold(folded, fold, regressors), range(1, n_folds + 1))
         errors = [error for fold_errors in by_fold for error in fold_errors]
     mean_error = F.avg("rmse").over(Window.partitionBy("model"))
     return small_frame(spark, errors, _FOLD_ERRORS).withColumn("rmse_cv", mean_error)

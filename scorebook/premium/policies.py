@@ -103,8 +103,8 @@ def train_and_validation(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def with_row_number(policies: DataFrame, name: str) -> DataFrame:
     """Number the rows from 1 by id, the same way whatever order they come in."""
-    # Copies are told apart arbitrarily, so that even a huge group of them can be spread over tasks.
-    tie_breaks = {"_content": F.xxhash64(*policies.columns), "_copy": F.monotonically_increasing_id()}
+    # Copies are told apart by their place in their input partition, so that a huge group can be sliced too.
+    tie_breaks = {"_content": F.xxhash64(*policies.columns), "_copy": F.monotonically_increasing_id() % 2**33}
     return number_rows(policies.withColumns(tie_breaks), [ID, *tie_breaks], name).drop(*tie_breaks)
 
 

@@ -1,5 +1,6 @@
 """A fitted set of trees. Its nodes stay in a table, because a tree of unlimited depth grows with the data."""
 
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from typing import Any, ClassVar, Self
 
@@ -13,11 +14,12 @@ from scorebook.premium.features import CODES, NUMBERS
 from scorebook.premium.policies import PREDICTION
 from scorebook.premium.trees.growing import NODES, collect_trees
 from scorebook.premium.trees.splits import LEAF, Grid, route
-from scorebook.session import checkpoint
+from scorebook.sources.tables import scratch_table
 
 # The most nodes that are sent to every executor, 140 MB. A hundred full trees of depth 15 fit.
 MAX_BROADCAST_NODES = 7_000_000
 
+_CELLS = "_cells"
 _LEAF_SUM = "_leaf_sum"
 
 
@@ -57,36 +59,42 @@ class TreeEnsemble:
         return encoded.withColumn(_LEAF_SUM, leaf_sum(NUMBERS, CODES))
 
     def _sum_by_joins(self, encoded: DataFrame, max_broadcast_nodes: int) -> DataFrame:
-        """Pass the crowded upper levels in memory, then walk down with one join per level."""
-        grid, spark = self.grid, encoded.sparkSession
-        n_levels = max(1, (max_broadcast_nodes // self.nodes.select("tree").distinct().count()).bit_length() - 1)
-        cut = F.when(F.col("node") < 2 ** (n_levels - 1), F.col("cell")).otherwise(LEAF)
-        upper = self.nodes.where(F.col("node") < 2**n_levels).withColumn("cell", cut)
-        tops = spark.sparkContext.broadcast(collect_trees(upper))
+        """Walk each distinct row down the trees: the upper levels in memory, then one join per level."""
+        grid = self.grid
 
         @F.arrow_udf("array<bigint>")
         def locate(numbers: pa.Array, codes: pa.Array) -> pa.Array:
             return pa.array(list(grid.locate(numbers, codes)), pa.list_(pa.int64()))
 
-        def descend(batches):
+        located = encoded.withColumn(_CELLS, locate(NUMBERS, CODES))
+        walkers = self._pass_upper_levels(located.select(_CELLS).distinct(), max_broadcast_nodes)
+        range_start = F.get(F.lit(grid.range_start.tolist()), "cell")
+        goes_left = F.exists(_CELLS, lambda cell: cell.between(range_start, F.col("cell")))
+        child = 2 * F.col("node") + (~goes_left).cast("int")
+        arrived = []
+        while not arrived or not walkers.isEmpty():
+            step = scratch_table(walkers.join(self.nodes, ["tree", "node"]), "tree-level")
+            arrived.append(step.where(F.col("cell") == LEAF))
+            walkers = step.where(F.col("cell") != LEAF).select(_CELLS, "tree", child.alias("node"))
+        leaf_sums = union_all(arrived).groupBy(_CELLS).agg(F.sum("value").alias(_LEAF_SUM))
+        return located.join(scratch_table(leaf_sums, "leaf-sums"), _CELLS).drop(_CELLS)
+
+    def _pass_upper_levels(self, rows: DataFrame, max_broadcast_nodes: int) -> DataFrame:
+        """The ``node`` that each row reaches in each ``tree``. Joining on these crowded levels would be skewed."""
+        grid, n_trees = self.grid, self.nodes.select("tree").distinct().count()
+        n_levels = max(1, (max_broadcast_nodes // n_trees).bit_length() - 1)
+        cut = F.when(F.col("node") < 2 ** (n_levels - 1), F.col("cell")).otherwise(LEAF)
+        upper = self.nodes.where(F.col("node") < 2**n_levels).withColumn("cell", cut)
+        tops = rows.sparkSession.sparkContext.broadcast(collect_trees(upper))
+
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                cells = batch["_cells"].flatten().to_numpy().reshape(len(batch), len(grid.starts) - 1)
+                cells = batch[_CELLS].flatten().to_numpy().reshape(len(batch), len(grid.starts) - 1)
                 for tree, top in tops.value.items():
                     reached = top["node"][route(grid, top, cells)]
-                    yield pa.record_batch({"_cells": batch["_cells"], "tree": np.full(len(cells), tree), "node": reached})
+                    yield pa.record_batch({_CELLS: batch[_CELLS], "tree": np.full(len(cells), tree), "node": reached})
 
-        located = encoded.withColumn("_cells", locate(NUMBERS, CODES))
-        walkers = located.select("_cells").distinct().mapInArrow(descend, "_cells ARRAY<BIGINT>, tree BIGINT, node BIGINT")
-        range_start = F.get(F.lit(grid.range_start.tolist()), "cell")
-        goes_left = F.exists("_cells", lambda cell: cell.between(range_start, F.col("cell")))
-        child = 2 * F.col("node") + (~goes_left).cast("int")
-        arrived = [walkers.limit(0).withColumn("value", F.lit(0.0))]
-        while not walkers.isEmpty():
-            step = checkpoint(walkers.join(self.nodes, ["tree", "node"]))
-            arrived.append(step.where(F.col("cell") == LEAF).drop("cell"))
-            walkers = step.where(F.col("cell") != LEAF).select("_cells", "tree", child.alias("node"))
-        leaf_sums = union_all(arrived).groupBy("_cells").agg(F.sum("value").alias(_LEAF_SUM))
-        return located.join(checkpoint(leaf_sums), "_cells").drop("_cells")
+        return rows.mapInArrow(descend, f"{_CELLS} ARRAY<BIGINT>, tree BIGINT, node BIGINT")
 
     def export(self, folder: str) -> dict[str, Any]:
         """Write the nodes under ``folder``, and return the rest of the model as JSON values."""

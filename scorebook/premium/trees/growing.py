@@ -26,6 +26,7 @@ from scorebook.premium.trees.splits import (
     route,
 )
 from scorebook.session import checkpoint, run_concurrently
+from scorebook.sources.tables import staged
 
 # The most rows that one task is given for finishing a subtree, about 10 MB.
 MAX_TASK_ROWS = 250_000
@@ -67,31 +68,35 @@ def bin_rows(encoded: DataFrame, preprocessor: Preprocessor, n_bins: int, centre
     """
     spark = encoded.sparkSession
     numbers = {name: F.get(NUMBERS, index) for index, name in enumerate(preprocessor.numeric_features)}
-    quantiles, numbered, (n_rows, mean, lowest, highest) = run_concurrently(
-        spark,
-        lambda: column_quantiles(encoded, numbers, [step / n_bins for step in range(n_bins)]),
-        lambda: with_row_number(encoded.select(ID, LABEL, NUMBERS, CODES), "number"),
-        lambda: encoded.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first(),
-    )
-    if not n_rows:
-        raise ValueError("there are no training rows")
-    grid = Grid([sorted(set(quantiles[name])) for name in numbers], preprocessor.category_sizes)
-
+    with staged(encoded.select(ID, LABEL, NUMBERS, CODES), "encoded-policies") as rows:
+        quantiles, numbered, (n_rows, mean, lowest, highest) = run_concurrently(
+            spark,
+            lambda: column_quantiles(rows, numbers, [step / n_bins for step in range(n_bins)]),
+            lambda: with_row_number(rows, "number"),
+            rows.agg(F.count("*"), F.avg(LABEL), F.min(LABEL), F.max(LABEL)).first,
+        )
+        if not n_rows:
+            raise ValueError("there are no training rows")
+        grid = Grid([sorted(set(quantiles[name])) for name in numbers], preprocessor.category_sizes)
+        blocks = _pack(numbered.repartition(_n_tasks(spark, n_rows)), grid, mean if centre else 0.0)
+        return BinnedRows(checkpoint(blocks), grid, n_rows, mean, (lowest, highest))
+
+
+def _pack(numbered: DataFrame, grid: Grid, origin: float) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = np.empty(len(batch), grid.row_type)
             rows["number"] = batch["number"].to_numpy()
-            rows["target"] = batch[LABEL].to_numpy() - (mean if centre else 0.0)
+            rows["target"] = batch[LABEL].to_numpy() - origin
             rows["cells"] = grid.locate(batch[NUMBERS], batch[CODES])
             yield pa.record_batch({"rows": [rows.tobytes()]})
 
-    blocks = numbered.repartition(_n_tasks(spark, n_rows)).mapInArrow(pack, "rows BINARY")
-    return BinnedRows(checkpoint(blocks), grid, n_rows, mean, (lowest, highest))
+    return numbered.mapInArrow(pack, "rows BINARY")
 
 
 def _n_tasks(spark: SparkSession, n_rows: float) -> int:
     """Enough tasks for all cores, unless they would get only a few thousand rows each."""
-    for_cores = min(spark.sparkContext.defaultParallelism, max(2, math.ceil(n_rows / 10_000)))
+    for_cores = min(spark.sparkContext.defaultParallelism, max(2, math.ceil(n_rows / 5_000)))
     return max(for_cores, math.ceil(n_rows / (16 * MAX_TASK_ROWS)))
 
 

@@ -69,9 +69,9 @@ def _leaf_means(data: BinnedRows, sampling: Sampling, wave: Trees) -> DataFrame:
     grid = data.grid
 
     def tally(rows: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
-        remainder = rows["target"].copy()
+        cells, remainder = rows["cells"].copy(), rows["target"].copy()
         for number, tree in wave.items():
-            leaf, weight = route(grid, tree, rows["cells"]), sampling.weights(number, rows["number"])
+            leaf, weight = route(grid, tree, cells), sampling.weights(number, rows["number"])
             weights, totals = np.bincount(leaf, weight), np.bincount(leaf, weight * remainder)
             used = np.flatnonzero(weights)
             yield {"tree": np.full(len(used), number), "leaf": used, "weight": weights[used], "total": totals[used]}
@@ -86,9 +86,8 @@ def _subtract(data: BinnedRows, wave: Trees) -> BinnedRows:
     grid = data.grid
 
     def update(rows: np.ndarray) -> Iterator[dict[str, list[bytes]]]:
-        updated = rows.copy()
-        for tree in wave.values():
-            updated["target"] -= tree["value"][route(grid, tree, rows["cells"])]
+        cells, updated = rows["cells"].copy(), rows.copy()
+        updated["target"] -= sum(tree["value"][route(grid, tree, cells)] for tree in wave.values())
         yield {"rows": [updated.tobytes()]}
 
     return replace(data, blocks=checkpoint(data.map_blocks(update, "rows BINARY")))

@@ -56,11 +56,6 @@ class Grid:
         categories = codes.flatten().to_numpy().reshape(len(codes), len(self.category_sizes))
         return np.column_stack([*bins, categories]) + self.starts[:-1]
 
-    def goes_right(self, cells: np.ndarray, rows: np.ndarray, split: np.ndarray) -> np.ndarray:
-        """Whether each of the chosen rows goes right at its split."""
-        cell = cells[rows, self.feature[split]]
-        return (cell > split) | (cell < self.range_start[split])
-
 
 @dataclass(frozen=True)
 class Sampling:
@@ -79,18 +74,28 @@ class Sampling:
         return (np.searchsorted(_POISSON_STEPS, draw) if self.bootstrap else draw < self.share).astype(float)
 
 
-def histogram(grid: Grid, slot: np.ndarray, cells: np.ndarray, weight: np.ndarray, target: np.ndarray):
+def histogram(
+    grid: Grid, slot: np.ndarray, cells: np.ndarray, weight: np.ndarray, target: np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The slot, cell, weight and weighted target of each occupied pair of node slot and cell, in order."""
     n_cells = grid.starts[-1]
-    keys = (slot[:, None] * n_cells + cells).ravel()
-    is_sparse = slot.max(initial=0) * n_cells > 8 * len(keys)
-    labels, keys = np.unique(keys, return_inverse=True) if is_sparse else (None, keys)
-    weights, totals = (np.bincount(keys, np.repeat(x, cells.shape[1])) for x in (weight, weight * target))
-    occupied = np.flatnonzero(weights > 0)
-    return *np.divmod(labels if is_sparse else occupied, n_cells), weights[occupied], totals[occupied]
-
-
-def best_splits(grid: Grid, slot: np.ndarray, cell: np.ndarray, weight: np.ndarray, total: np.ndarray):
+    offset, n_keys, labels = slot * n_cells, (slot.max() + 1) * n_cells, None
+    keys = (offset + column for column in cells.T)
+    if n_keys > 8 * cells.size:
+        # Most pairs are empty, so only the occupied ones get a counter.
+        labels, ranks = np.unique(list(keys), return_inverse=True)
+        keys, n_keys = ranks.reshape(cells.T.shape), len(labels)
+    # As one complex number, weight and weighted target are summed in a single sweep.
+    sums, amount = np.zeros(n_keys, complex), weight * (1 + 1j * target)
+    for key in keys:
+        np.add.at(sums, key, amount)
+    occupied = np.flatnonzero(sums.real > 0)
+    return *np.divmod(occupied if labels is None else labels, n_cells), sums.real[occupied], sums.imag[occupied]
+
+
+def best_splits(
+    grid: Grid, slot: np.ndarray, cell: np.ndarray, weight: np.ndarray, total: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Per node of a histogram: the split that lowers squared error most, or LEAF if none does.
 
     Also returns the weights and the mean targets of each node, its left child and its right child.
@@ -121,12 +126,10 @@ def best_splits(grid: Grid, slot: np.ndarray, cell: np.ndarray, weight: np.ndarr
 
 def finish_subtree(grid: Grid, root: int, rows: np.ndarray, weight: np.ndarray, max_depth: int) -> np.ndarray:
     """Grow everything below a node from all of its rows, level by level."""
-    cells, target = np.ascontiguousarray(rows["cells"]), rows["target"].copy()
-    active, slot = np.arange(len(rows)), np.zeros(len(rows), dtype=np.int64)
+    cells, target, slot = rows["cells"].copy(), rows["target"].copy(), np.zeros(len(rows), dtype=np.int64)
     levels = [np.array([(root, LEAF, 0.0)], NODE)]
     for _ in range(root.bit_length() - 1, max_depth):
-        counts = histogram(grid, slot, cells.take(active, axis=0), weight[active], target[active])
-        split, _, means = best_splits(grid, *counts)
+        split, _, means = best_splits(grid, *histogram(grid, slot, cells, weight, target))
         parents, is_split = levels[-1], split != LEAF
         parents["cell"], parents["value"] = split, means[:, 0]
         if not is_split.any():
@@ -135,16 +138,25 @@ def finish_subtree(grid: Grid, root: int, rows: np.ndarray, weight: np.ndarray,
         children["node"] = (2 * parents["node"][is_split, None] + [0, 1]).ravel()
         children["value"] = means[is_split, 1:].ravel()
         levels.append(children)
-        active, slot = active[is_split[slot]], slot[is_split[slot]]
-        slot = 2 * (np.cumsum(is_split) - 1)[slot] + grid.goes_right(cells, active, split[slot])
+        if not is_split.all():
+            going_on = np.flatnonzero(is_split[slot])
+            cells, target, weight, slot = (array.take(going_on, axis=0) for array in (cells, target, weight, slot))
+        cell = cells.take(np.arange(len(slot)) * cells.shape[1] + grid.feature[split][slot])
+        goes_right = (cell < grid.range_start[split][slot]) | (cell > split[slot])
+        slot = (2 * np.cumsum(is_split) - 2)[slot] + goes_right
     return np.concatenate(levels)
 
 
 def route(grid: Grid, tree: np.ndarray, cells: np.ndarray) -> np.ndarray:
     """For each row, the index of its leaf in a tree whose nodes are in ascending order."""
-    split, left_child = tree["cell"].copy(), np.searchsorted(tree["node"], 2 * tree["node"])
-    at, moving = np.zeros(len(cells), dtype=np.int64), np.arange(len(cells))
-    while len(moving := moving[split[at[moving]] != LEAF]):
-        here = at[moving]
-        at[moving] = left_child[here] + grid.goes_right(cells, moving, split[here])
+    # A leaf is treated as its own left child, with every cell going left.
+    is_leaf = tree["cell"] == LEAF
+    left = np.where(is_leaf, np.arange(len(tree)), np.searchsorted(tree["node"], 2 * tree["node"]))
+    low = np.where(is_leaf, 0, grid.range_start[tree["cell"]]).astype(cells.dtype)
+    high = np.where(is_leaf, grid.starts[-1], tree["cell"]).astype(cells.dtype)
+    feature, flat, row_start = grid.feature[tree["cell"]], cells.ravel(), np.arange(len(cells)) * cells.shape[1]
+    at = np.zeros(len(cells), dtype=np.int64)
+    for _ in range(int(tree["node"][-1]).bit_length() - 1):
+        cell = flat.take(row_start + feature.take(at))
+        at = left.take(at) + ((cell < low.take(at)) | (cell > high.take(at)))
     return at

@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Match documents are small files; at the default cost of 4 MB each, a task would take only 32 of them.
+    "spark.sql.files.openCostInBytes": "256k",
+    # Recording the Python line of every column expression makes large plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,7 +8,7 @@ from scorebook.cricket.dashboard import evaluate_measures
 from scorebook.functions import measures
 from scorebook.operators.keyed import latest_per_key
 from scorebook.sources.store import BATCH_NO, Store
-from scorebook.streaming.feeds import store_sink
+from scorebook.streaming.feeds import first_sightings, store_sink
 
 FORMAT_KPIS = "format_kpis"
 BATTER_TOTALS = "batter_totals"
@@ -48,7 +48,8 @@ def track_batter_totals(feed: DataFrame, output: str) -> DataStreamWriter:
     sight of each batter in each match, and the state remembers those pairs.
     """
     balls = feed.select("batter", "runs_batter", F.lit(True).alias("is_ball"))
-    debuts = feed.select("batter", "match_id").distinct().select("batter", F.lit(False).alias("is_ball"))
+    pair = ["batter", "match_id"]
+    debuts = first_sightings(feed.select(pair), pair).select("batter", F.lit(False).alias("is_ball"))
     totals = (
         balls.unionByName(debuts, allowMissingColumns=True)
         .groupBy("batter")

@@ -4,8 +4,10 @@ Every job returns a ``DataStreamWriter`` that is ready to start. It keeps its pr
 ``<output>/_progress``, so starting it again on the same output resumes it.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -20,6 +22,26 @@ def read_feed(
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def thin_repeats(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per key in each Arrow batch, ahead of an exact deduplication.
+
+    Deduplicating a stream shuffles every row, so without this all copies of a common key would meet in one task.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(len(batch))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].to_numpy())
+
+    return stream.mapInArrow(thin, stream.schema)
+
+
+def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key. There is no watermark, since a repeat must be known at any age."""
+    return thin_repeats(stream, keys).dropDuplicates(keys)
+
+
 def store_sink(
     stream: DataFrame, output: str, apply: Callable[[Store, DataFrame, str], object], mode: str = "append"
 ) -> DataStreamWriter:

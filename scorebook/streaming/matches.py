@@ -10,7 +10,7 @@ from scorebook.cricket.warehouse import Warehouse
 from scorebook.sources import archives
 from scorebook.sources.store import Store
 from scorebook.sources.tables import staged
-from scorebook.streaming.feeds import store_sink
+from scorebook.streaming.feeds import first_sightings, store_sink
 
 RAW_MEMBERS = "raw_members"
 ARCHIVES = "archives"
@@ -53,10 +53,10 @@ def load_matches(feed: DataFrame, output: str) -> DataStreamWriter:
 def report_daily_loads(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep ``daily_report`` current: documents, rejects, bytes and balls per publication day and format.
 
-    No watermark is set, since a repeat must be known at any age; the state is one id per document.
+    A late document counts in its own day. The state is one id per document and one row per day and format.
     """
     counts = (
-        parse_documents(feed.dropDuplicates(["file_id"]))
+        parse_documents(first_sightings(feed, ["file_id"]))
         .groupBy(F.col("published_at").cast("date").alias("published_day"), "match_format")
         .agg(
             F.count("*").alias("attempted"),

@@ -8,7 +8,7 @@ from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import PREDICTION
 from scorebook.premium.quotes import BAD_COLUMN, REQUEST_ID, conform_requests
 from scorebook.sources.store import Store
-from scorebook.streaming.feeds import store_sink
+from scorebook.streaming.feeds import store_sink, thin_repeats
 
 ANSWERS = "answers"
 
@@ -24,7 +24,8 @@ def answer_requests(feed: DataFrame, model: PremiumModel, output: str) -> DataSt
         priced = model.predict(requests).select(REQUEST_ID, "requested_at", BAD_COLUMN, price)
         store.begin(name).write_all({ANSWERS: priced}).commit()
 
-    return store_sink(conform_requests(feed, model.preprocessor.inputs, "requested_at"), output, answer)
+    conformed = conform_requests(thin_repeats(feed, [REQUEST_ID]), model.preprocessor.inputs, "requested_at")
+    return store_sink(conformed, output, answer)
 
 
 def answers(store: Store) -> DataFrame:

@@ -99,4 +99,5 @@ def simple_match(match_id: str, runs: Iterable[int], winner: str = "Reds") -> by
     """A sound document of one over, with the given runs off the bat."""
     balls = [{"batter": "Ash", "bowler": "Kim", "runs": {"batter": amount}} for amount in runs]
     info = {"match_id": match_id, "match_type": "T20", "teams": ["Reds", "Blues"], "outcome": {"winner": winner}}
-    return json.dumps({"info": info, "innings": [{"team": "Reds", "overs": [{"over": 0, "deliveries": balls}]}]}).encode()
+    innings = [{"team": "Reds", "overs": [{"over": 0, "deliveries": balls}]}]
+    return json.dumps({"info": info, "innings": innings}).encode()

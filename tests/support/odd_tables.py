@@ -21,7 +21,12 @@ Rows = list[dict[str, Any]]
 
 CSV_HEADER = ["id", *[name.replace("_", " ").title() for name in schemas.POLICIES.names[1:]]]
 
-_DECLARED = {**schemas.WAREHOUSE, **schemas.FEEDS, "policies": schemas.POLICIES, "quote_requests": schemas.QUOTE_REQUESTS}
+_DECLARED = {
+    **schemas.WAREHOUSE,
+    **schemas.FEEDS,
+    "policies": schemas.POLICIES,
+    "quote_requests": schemas.QUOTE_REQUESTS,
+}
 _PLAYERS = [None, "", "Åsh", "ASH", "Ash ", "𝔸sh", "ｚed", *[f"Player {n}" for n in range(14)], *["Ash"] * 10]
 _SIDES = [*TEAMS, None, "T" * 256]
 _START_DATES = [
@@ -144,7 +149,8 @@ def _export(rng: random.Random, policies: Rows) -> str:
     writer.writerow(CSV_HEADER)
     for policy in policies:
         fields = [rng.choice(["", "NA", "null"]) if value is None else value for value in policy.values()]
-        faulty = [fields[:12], fields[:1], [*fields, ""], [*fields, "a,b", "c"], ["", *fields[1:]], [fields[0], "4.5"], []]
+        wrong_length = [fields[:12], fields[:1], [*fields, ""], [*fields, "a,b", "c"]]
+        faulty = [*wrong_length, ["", *fields[1:]], [fields[0], "4.5"], []]
         writer.writerow(rng.choice(faulty) if rng.random() < 0.1 else fields)
     return text.getvalue().rstrip(rng.choice(["", "\r\n"]))
 
@@ -163,7 +169,8 @@ def _insurance(rng: random.Random) -> dict[str, Rows]:
         }
         for number in range(150)
     ]
-    params = [None, [], [{"name": name, "value": value} for name, value in (("a", "1"), ("a", None), ("model", "x"), (None, "y"))]]
+    listed = [("a", "1"), ("a", None), ("model", "x"), (None, "y")]
+    params = [None, [], [{"name": name, "value": value} for name, value in listed]]
     runs = [
         {
             "run_id": f"run{number}",
@@ -177,18 +184,31 @@ def _insurance(rng: random.Random) -> dict[str, Rows]:
     ]
     spoilers = {0: None, 1: math.nan, 2: -1.0, 3: math.inf}
     predictions = [
-        {"policy_id": policy, "run_id": f"run{run}", "prediction": spoilers.get(run, 1.0) if policy < 9 else 700.0 + policy}
+        {
+            "policy_id": policy,
+            "run_id": f"run{run}",
+            "prediction": spoilers.get(run, 1.0) if policy < 9 else 700.0 + policy,
+        }
         for run in (*range(14), 99)
         for policy in (range(1, 2) if run == 99 else (*range(30), 9999))
     ]
     versions = [
-        {"experiment": name, "version": version, "run_id": "run4", "model_name": "Old", "stage": stage, "created_at": _moment(rng)}
+        {
+            "experiment": name,
+            "version": version,
+            "run_id": "run4",
+            "model_name": "Old",
+            "stage": stage,
+            "created_at": _moment(rng),
+        }
         for name, version, stage in (("base", 2, None), ("base", 10, "Production"), ("gone", 1, "Staging"))
     ]
     exports = [policies[:300], policies[300:], policies[5:9], []]
     return {
         "policies": policies + policies[20:21] * 120 + policies[:15],
-        "policy_files": [{"file_id": n, "file_name": "e.csv", "content": _export(rng, part)} for n, part in enumerate(exports)],
+        "policy_files": [
+            {"file_id": n, "file_name": "e.csv", "content": _export(rng, part)} for n, part in enumerate(exports)
+        ],
         "quote_requests": requests + requests[:1] * 70,
         "model_runs": runs,
         "run_predictions": predictions + predictions[::3],

@@ -76,7 +76,8 @@ def _played(layout: str, entries: list) -> Iterator[tuple[int, Row, list[Row]]]:
             yield number, body, [_position(key) | _facts(event) for _, key, event in keyed]
         return
     for number, body in enumerate(entries, 1):
-        overs = [(_optional(_expect(one, dict), "over", int), one) for one in _not_null(_expect(body, dict), "overs", list)]
+        listed = _not_null(_expect(body, dict), "overs", list)
+        overs = [(_optional(_expect(one, dict), "over", int), one) for one in listed]
         yield number, body, [
             {"ball_key": None, "overs": over, "ball": place} | _facts(event)
             for over, one in overs
@@ -114,17 +115,19 @@ def _tables(document: Row, layout: str, path: str) -> Row:
     for number, body, balls in _played(layout, _optional(document, "innings", list) or []):
         batting = _optional(body, "team")
         bowling = {header["team1"]: header["team2"]}.get(batting, header["team1"])
-        shared = {"match_id": header["match_id"], "inning_number": number, "batting_team": batting, "bowling_team": bowling}
+        shared = dict(match_id=header["match_id"], inning_number=number, batting_team=batting, bowling_team=bowling)
         over, ball = ([0, *[one[name] for one in balls if one[name] is not None]][-1] for name in ("overs", "ball"))
         length = round(over + Decimal(ball) / 6, 2)
         if abs(length) >= 1000:
             raise Rejected("shape")
         runs = _expect(sum(one["runs_total"] for one in balls), int)
-        innings.append(shared | {"runs": runs, "wickets": sum(one["fallen"] for one in balls), "overs": length, "delivery_rows": len(balls)})
+        wickets = sum(one["fallen"] for one in balls)
+        innings.append(shared | {"runs": runs, "wickets": wickets, "overs": length, "delivery_rows": len(balls)})
         deliveries += [shared | one | {"seq": seq} for seq, one in enumerate(balls, 1)]
     header["match_date"] = _match_date(info)
     for row in (header, *innings, *deliveries):
-        if any(type(value) is str and name != "ball_key" and len(value) > schemas.text_limit(name) for name, value in row.items()):
+        texts = {name: value for name, value in row.items() if type(value) is str and name != "ball_key"}
+        if any(len(value) > schemas.text_limit(name) for name, value in texts.items()):
             raise Rejected("length")
     return header | {
         "innings": innings,
@@ -168,7 +171,8 @@ def files(data_dir: str) -> list[Row]:
 def unzip(content: bytes) -> dict[str, bytes] | None:
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        return {entry.filename: archive.read(entry) for entry in archive.infolist() if re.search(r"(?i)\.json\Z", entry.filename)}
+        entries = [entry for entry in archive.infolist() if re.search(r"(?i)\.json\Z", entry.filename)]
+        return {entry.filename: archive.read(entry) for entry in entries}
     except zipfile.BadZipFile:
         return None
 
@@ -178,7 +182,9 @@ def members(data_dir: str, sample_size: int | None = None) -> list[Row]:
     """The JSON members of the readable archives, read, in load order."""
     ordered = sorted(table_rows(data_dir, "match_archives"), key=lambda row: (row["fetched_at"], row["archive_id"]))
     return [
-        archive | {"member": name, "n_bytes": len(data), "sha256": hashlib.sha256(data).hexdigest()} | read_document(data, name)
+        archive
+        | {"member": name, "n_bytes": len(data), "sha256": hashlib.sha256(data).hexdigest()}
+        | read_document(data, name)
         for archive in ordered
         for name, data in sorted((unzip(archive["content"]) or {}).items())[:sample_size]
     ]

@@ -43,8 +43,9 @@ def test_an_archive_unpacks_whole_or_not_at_all(spark, folder, split_bytes, samp
     unpacked = archives.unpack_archive_folder(spark, folder, sample_size, split_bytes)
     expected = [{"member": name, "content": data} for name, data in sorted(MEMBERS.items())[:sample_size]]
     assert_rows(archives.members(unpacked).select("member", "content"), expected)
-    outcomes = sorted((row["match_format"], row["error"] is None) for row in rows_of(archives.archive_outcomes(unpacked)))
-    assert outcomes == [("Test é", True), ("bare", True), *[(name, False) for name in ("cut", "empty", "flipped", "page")]]
+    outcomes = {row.match_format: row.error is None for row in archives.archive_outcomes(unpacked).collect()}
+    assert outcomes == {"Test é": True, "bare": True, "cut": False, "empty": False, "flipped": False, "page": False}
+    assert archives.archive_outcomes(unpacked).count() == len(outcomes)
 
 
 def test_the_inventory_reports_unreadable_archives(spark, folder, tmp_path):
@@ -71,6 +72,7 @@ def test_loose_documents_include_empty_files(spark, tmp_path):
     for name, content in {"a b.json": simple_match("1", [4]), "50% é.JSON": b"", "skip.txt": b"{}"}.items():
         (tmp_path / "T20" / name).write_bytes(content)
     os.utime(tmp_path / "T20" / "a b.json", (0, 86_400))
-    found = {row["path"].rpartition("/")[2]: row for row in rows_of(detect_layouts(read_document_folder(spark, str(tmp_path))))}
+    documents = detect_layouts(read_document_folder(spark, str(tmp_path)))
+    found = {row["path"].rpartition("/")[2]: row for row in rows_of(documents)}
     assert {name: row["layout"] for name, row in found.items()} == {"a b.json": "v2", "50% é.JSON": "unreadable"}
     assert (found["a b.json"]["match_format"], found["a b.json"]["published_at"]) == ("T20", datetime(1970, 1, 2))

@@ -109,7 +109,8 @@ def test_incremental_totals_equal_a_recount(spark, data_dir):
     totals = {}
     for state, balls in (("old", table_rows(data_dir, "deliveries")), ("new", kept + appended)):
         for ball in balls:
-            totals.setdefault(ball["batter"], Counter()).update({f"{state}_balls": 1, f"{state}_runs": ball["runs_batter"]})
+            amounts = {f"{state}_balls": 1, f"{state}_runs": ball["runs_batter"]}
+            totals.setdefault(ball["batter"], Counter()).update(amounts)
     changed = [
         {"batter": batter, **{name: sums[name] for name in ("old_balls", "new_balls", "old_runs", "new_runs")}}
         for batter, sums in totals.items()

@@ -28,12 +28,14 @@ def by_sql(name, data_dir):
 
 def split_rows(data_dir):
     sides = {row["id"]: row["split"] for row in by_sql("train_validation_split", data_dir)}
-    return [[row for row in by_sql("iqr_filter", data_dir) if sides[row["id"]] == side] for side in ("train", "validation")]
+    cleaned = by_sql("iqr_filter", data_dir)
+    return [[row for row in cleaned if sides[row["id"]] == side] for side in ("train", "validation")]
 
 
 def test_least_squares_equals_numpy(spark, data_dir):
     train, validation = split_rows(data_dir)
-    predicted = {row["id"]: row | {"prediction": p} for row, p in zip(validation, plain.least_squares(train)(validation))}
+    prices = plain.least_squares(train)(validation)
+    predicted = {row["id"]: row | {"prediction": price} for row, price in zip(validation, prices)}
     assert_rows(queries.linear_regression(spark, data_dir), predicted.values())
 
 
@@ -89,12 +91,13 @@ def test_preprocessing_of_rows_unlike_the_training_rows(spark):
 
 def test_the_manifest_lists_inputs_and_output(spark, data_dir, tmp_path):
     _, validation = split_rows(data_dir)
-    signature = sorted(rows_of(queries.feature_manifest(spark, data_dir, str(tmp_path))), key=lambda row: row["column_no"])
+    signature = rows_of(queries.feature_manifest(spark, data_dir, str(tmp_path)).orderBy("column_no"))
     inputs = plain.NUMERIC + plain.CATEGORICAL
     assert [row["column_name"] for row in signature] == [*inputs, "prediction"]
     assert [row["role"] for row in signature] == ["numeric"] * 7 + ["categorical"] * 6 + ["output"]
     assert [row["data_type"] for row in signature[-3:]] == ["string", "int", "double"]
-    assert [row["required"] for row in signature] == [*[all(r[name] is not None for r in validation) for name in inputs], True]
+    always_given = [all(row[name] is not None for row in validation) for name in inputs]
+    assert [row["required"] for row in signature] == [*always_given, True]
     assert (tmp_path / "manifest/training_columns.csv").read_text().split() == ["column_name", *inputs]
     assert json.loads((tmp_path / "manifest/signature.json").read_text()) == signature
     assert_rows(spark.read.parquet(f"{tmp_path}/manifest/examples"), sorted(validation, key=lambda row: row["id"])[:5])
@@ -127,7 +130,8 @@ def test_logging_twice_adds_nothing_and_promoting_twice_adds_versions(spark, odd
 def test_a_training_run_promotes_the_first_of_the_best(spark, odd_dir, tmp_path):
     candidates = {"Stump": DecisionTree(max_depth=1), "Line": LeastSquares(), "Also a line": LeastSquares()}
     folder = plain.write_exports(odd_dir, tmp_path / "in")
-    board = {row.model: row for row in training.train_from_exports(spark, folder, str(tmp_path), candidates=candidates).collect()}
+    leaderboard = training.train_from_exports(spark, folder, str(tmp_path), candidates=candidates)
+    board = {row.model: row for row in leaderboard.collect()}
     assert [name for name, row in board.items() if row.promoted] == ["Line"]
     assert all(row.mae <= row.rmse and row.rmse_cv > 0 for row in board.values())
 

@@ -54,7 +54,12 @@ def test_archives_land_once(stream, odd_dir):
     store = stream("match_archives", schemas.MATCH_ARCHIVES, matches.land_archives)
     assert_rows(archives.with_digest(store.read(matches.RAW_MEMBERS)), plain.members(odd_dir))
     expected = [
-        archive | {"readable": found is not None, "n_members": len(found or {}), "n_bytes": sum(map(len, (found or {}).values()))}
+        {
+            **archive,
+            "readable": found is not None,
+            "n_members": len(found or {}),
+            "n_bytes": sum(map(len, (found or {}).values())),
+        }
         for archive in table_rows(odd_dir, "match_archives")
         for found in [plain.unzip(archive["content"])]
     ]
@@ -74,8 +79,9 @@ def test_the_warehouse_follows_the_documents(stream, spark, odd_dir):
 def test_daily_report(stream, odd_dir):
     days = {}
     for one in plain.files(odd_dir):
-        figures = {"rejected": bool(one["reason"]), "n_bytes": len(one["content"]), "delivery_rows": one.get("delivery_rows", 0)}
-        days.setdefault((one["published_at"].date(), one["match_format"]), Counter(rejected=0)).update(figures, attempted=1)
+        day = days.setdefault((one["published_at"].date(), one["match_format"]), Counter(rejected=0))
+        day.update(attempted=1, rejected=bool(one["reason"]))
+        day.update(n_bytes=len(one["content"]), delivery_rows=one.get("delivery_rows", 0))
     expected = [{"published_day": day, "match_format": label, **figures} for (day, label), figures in days.items()]
     assert_rows(matches.daily_loads(stream("match_files", schemas.MATCH_FILES, matches.report_daily_loads)), expected)
 
@@ -107,4 +113,5 @@ def test_each_request_is_answered_once(stream, spark, odd_dir, regressor):
     store = stream("quote_requests", schemas.QUOTE_REQUESTS, lambda feed, out: quotes.answer_requests(feed, model, out))
     requests = read_table(spark, odd_dir, "quote_requests")
     conformed = batch_quotes.conform_requests(requests, model.preprocessor.inputs, "requested_at")
-    assert_rows(quotes.answers(store), rows_of(conformed.join(batch_quotes.price_requests(requests, model), "request_id", "left")))
+    expected = conformed.join(batch_quotes.price_requests(requests, model), "request_id", "left")
+    assert_rows(quotes.answers(store), rows_of(expected))

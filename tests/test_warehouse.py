@@ -23,14 +23,14 @@ from tests.support.documents import simple_match
 def documents(spark, *versions):
     """A feed from (file id, day of publication, content) triples."""
     rows = [
-        {"file_id": n, "match_format": "T20", "path": f"{n}.json", "published_at": datetime(2026, 1, day), "content": data}
+        dict(file_id=n, match_format="T20", path=f"{n}.json", published_at=datetime(2026, 1, day), content=data)
         for n, day, data in versions
     ]
     return small_frame(spark, rows, schemas.MATCH_FILES)
 
 
 def balls(warehouse):
-    return [tuple(row) for row in warehouse.table("deliveries").select("id", "match_id", "runs_batter").orderBy("id").collect()]
+    return warehouse.table("deliveries").select("id", "match_id", "runs_batter").orderBy("id").collect()
 
 
 def test_corrections_replace_and_late_versions_do_not(spark, tmp_path):
@@ -50,7 +50,8 @@ def test_corrections_replace_and_late_versions_do_not(spark, tmp_path):
     for _ in ("as loaded", "compacted"):
         reader = Warehouse(spark, str(tmp_path))
         assert balls(reader) == [(3, "b", 3), (5, "a", 6)]
-        assert dict(reader.table("match_headers").select("match_id", "winner").collect()) == {"a": "Greens", "b": "Reds", "c": None}
+        winners = dict(reader.table("match_headers").select("match_id", "winner").collect())
+        assert winners == {"a": "Greens", "b": "Reds", "c": None}
         statuses = dict(reader.document_outcomes().select("file_id", "status").collect())
         assert [statuses[n][0] for n in range(1, 8)] == list("slslsrl")
         assert integrity_violations(reader.tables()).isEmpty()
@@ -84,8 +85,9 @@ def test_loading_archives_and_loading_them_again(spark, data_dir, tmp_path):
     members, winning = plain.members(data_dir), plain.winners(plain.members(data_dir))
     nothing = dict.fromkeys(["innings_rows", "delivery_rows", "total_runs"])
     rejected = nothing | {"status": "rejected", "match_id": None}
+    loaded, superseded = {"status": "loaded"}, nothing | {"status": "superseded"}
     expected = [
-        one | (rejected if one["reason"] else {"status": "loaded"} if winning[one["match_id"]] is one else nothing | {"status": "superseded"})
+        one | (rejected if one["reason"] else loaded if winning[one["match_id"]] is one else superseded)
         for one in members
     ]
     unreadable = [one for one in table_rows(data_dir, "match_archives") if plain.unzip(one["content"]) is None]
@@ -146,13 +148,14 @@ def test_archives_to_reports(spark, data_dir, tmp_path):
     def summary(match_type):
         played = [one for one in matches if one["match_type"] == match_type]
         totals = [one["total_runs"] for one in played if one["deliveries"]]
+        mean = (Decimal(sum(totals)) / len(totals)).quantize(Decimal("1e-4"), ROUND_HALF_UP) if totals else None
         bowled, scores = [ball for one in played for ball in one["deliveries"]], Counter()
         for ball in bowled:
             scores[ball["batter"]] += ball["runs_batter"]
         return {
             "match_type": match_type,
             "match_count": len(played),
-            "avg_runs_per_match": (Decimal(sum(totals)) / len(totals)).quantize(Decimal("1e-4"), ROUND_HALF_UP) if totals else None,
+            "avg_runs_per_match": mean,
             "total_runs": sum(totals),
             "total_wickets": sum(ball["wicket_kind"] is not None for ball in bowled),
             "total_fours": sum(ball["runs_batter"] == 4 for ball in bowled),
