@@ -125,6 +125,12 @@ def merge_deliveries(deliveries: DataFrame, parsed: DataFrame, last_id: int) ->
     return replace_by_key(deliveries, versions.select("match_id"), fresh)
 
 
+def load_name(parsed: DataFrame) -> str:
+    """A name that two loads share if the same documents win in both."""
+    n_winners, digest = winning_versions(parsed).agg(F.count("*"), F.bit_xor(F.xxhash64(*LOAD_ORDER))).first()
+    return f"{n_winners}-documents-{digest}"
+
+
 def delivery_changes(deliveries: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored deliveries that the merge removes, and those that it adds, without ids."""
     versions = winning_versions(parsed)

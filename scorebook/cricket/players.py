@@ -65,10 +65,9 @@ def batter_totals(deliveries: DataFrame) -> DataFrame:
     return named.groupBy("batter").agg(measures.balls(), measures.player_runs().alias("runs"))
 
 
-def save_batter_totals(store: Store, deliveries: DataFrame) -> DataFrame:
-    """Count the batters' totals from scratch, store them and return the stored table."""
+def save_batter_totals(store: Store, deliveries: DataFrame) -> None:
+    """Count the batters' totals from scratch, and store them."""
     store.begin().write_all({BATTER_TOTALS: batter_totals(deliveries)}, replace=True).commit()
-    return store.read(BATTER_TOTALS)
 
 
 def update_batter_totals(store: Store, load_name: str, removed: DataFrame, added: DataFrame) -> DataFrame:

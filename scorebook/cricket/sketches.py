@@ -42,5 +42,9 @@ def season_player_sketches(deliveries: DataFrame, headers: DataFrame, log2_size:
 
 def player_counts(sketches: DataFrame) -> DataFrame:
     """Estimated players per format and year, per format and overall, from the season sketches alone."""
-    estimate = F.hll_sketch_estimate(F.hll_union_agg("players")).alias("players_estimate")
-    return sketches.rollup(*SEASON).agg(*measures.sums("balls"), estimate)
+    figures = [
+        F.coalesce(F.sum("balls"), F.lit(0)).alias("balls"),
+        F.hll_sketch_estimate(F.hll_union_agg("players")).alias("players_estimate"),
+    ]
+    per_format = sketches.groupingSets([SEASON, SEASON[:1]], *SEASON).agg(*figures)
+    return per_format.unionByName(sketches.agg(*figures), allowMissingColumns=True)

@@ -127,13 +127,18 @@ def deliveries_append(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def player_totals_incremental(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the batters' totals, update them from the loaded matches alone, and list those that changed."""
+    """Update the batters' totals from the loaded matches alone, and list those that changed.
+
+    The totals are first counted from the stored deliveries, unless ``output`` holds them already.
+    """
     store = Store(spark, output or scratch_folder(spark, "batter-totals"))
     stored = read_table(spark, data_dir, "deliveries")
-    before = players.save_batter_totals(store, stored)
+    if not store.has_table(players.BATTER_TOTALS):
+        players.save_batter_totals(store, stored)
+    before = store.read(players.BATTER_TOTALS)
     with staged(parsed_files(spark, data_dir), "parsed-documents") as parsed:
         removed, added = merging.delivery_changes(stored, parsed)
-        after = players.update_batter_totals(store, f"documents-after-{store.n_batches}", removed, added)
+        after = players.update_batter_totals(store, merging.load_name(parsed), removed, added)
     return players.changed_batter_totals(before, after)
 
 

@@ -17,13 +17,13 @@ def column_roles(records: DataFrame) -> DataFrame:
 
     ``records`` comes from ``policy_csv.read_records``. Whole numbers with gaps count as doubles.
     """
-    value = F.col("value")
-    cells = records.where(F.col("fault").isNull()).select(F.posexplode("fields").alias("index", "value"), "headings")
+    value, is_header = F.col("value"), F.col("is_header")
+    cells = records.where(F.col("fault").isNull()).select(F.posexplode("fields").alias("index", "value"), is_header)
     columns = cells.groupBy("index").agg(
-        F.min(F.get("headings", "index")).alias("column_name"),
+        F.min(F.when(is_header, value)).alias("column_name"),
         F.count_if(value.isNull()).alias("n_missing"),
-        F.bool_and(read_number(value, LongType()).isNotNull()).alias("all_whole"),
-        F.bool_and(value.isNull() | read_number(value, DoubleType()).isNotNull()).alias("all_numbers"),
+        F.bool_and(is_header | read_number(value, LongType()).isNotNull()).alias("all_whole"),
+        F.bool_and(is_header | value.isNull() | read_number(value, DoubleType()).isNotNull()).alias("all_numbers"),
     )
     name = column_name(F.col("column_name"))
     inferred_type = F.when(F.col("all_whole"), "bigint").when(F.col("all_numbers"), "double").otherwise("string")

@@ -31,8 +31,12 @@ class Store:
         self.spark = spark
         self.root = root.rstrip("/")
         self._markers: list[dict[str, Any]] = []
-        while files.exists(spark, path := self._marker_path(self.n_batches + 1)):
-            self._markers.append(files.read_json(spark, path))
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take in the batches that others have committed meanwhile."""
+        while files.exists(self.spark, path := self._marker_path(self.n_batches + 1)):
+            self._markers.append(files.read_json(self.spark, path))
 
     @property
     def n_batches(self) -> int:

@@ -27,13 +27,14 @@ def track_format_kpis(feed: DataFrame, headers: DataFrame, output: str) -> DataS
     A streaming aggregate would have to join every ball to its header. Here each batch is summed per match
     first, and then added to the figures of the previous commit.
     """
+    store = Store(feed.sparkSession, output)
 
-    def add(store: Store, deliveries: DataFrame, name: str) -> None:
+    def add(deliveries: DataFrame, name: str) -> None:
         arrived = evaluate_measures(deliveries, headers, ["match_type"]).select("match_type", *_KPIS)
         totals = arrived.unionByName(format_kpis(store)).groupBy("match_type").agg(*measures.sums(*_KPIS))
         store.begin(name).write_all({FORMAT_KPIS: totals}, replace=True).commit()
 
-    return store_sink(feed.select("match_id", "runs_batter", "runs_total", "wicket_kind"), output, add)
+    return store_sink(feed.select("match_id", "runs_batter", "runs_total", "wicket_kind"), store, add)
 
 
 def format_kpis(store: Store) -> DataFrame:
@@ -41,9 +42,10 @@ def format_kpis(store: Store) -> DataFrame:
     return store.read(FORMAT_KPIS, _schema("match_type", _KPIS))
 
 
-def track_batter_totals(feed: DataFrame, output: str) -> DataStreamWriter:
+def track_batter_totals(feed: DataFrame, output: str, rewrite_every: int = 50) -> DataStreamWriter:
     """Keep ``batter_totals`` current. Each batch appends the new totals of just the batters it touched.
 
+    Once in ``rewrite_every`` batches the whole table is written instead, which bounds what readers merge.
     Streams cannot count distinct values. So beside the balls, the aggregate gets one row for the first
     sight of each batter in each match, and the state remembers those pairs.
     """
@@ -61,11 +63,17 @@ def track_batter_totals(feed: DataFrame, output: str) -> DataStreamWriter:
             F.count_if(~F.col("is_ball")).alias("matches_played"),
         )
     )
+    store = Store(feed.sparkSession, output)
 
-    def append(store: Store, changed: DataFrame, name: str) -> None:
-        store.begin(name).write_all({BATTER_TOTALS: changed}).commit()
+    def update(changed: DataFrame, name: str) -> None:
+        is_rewrite = (store.n_batches + 1) % rewrite_every == 0
+        if is_rewrite:
+            held = batter_totals(store).withColumn("is_new", F.lit(False))
+            both = held.unionByName(changed.withColumn("is_new", F.lit(True)))
+            changed = latest_per_key(both, ["batter"], ["is_new"]).drop("is_new")
+        store.begin(name).write_all({BATTER_TOTALS: changed}, replace=is_rewrite).commit()
 
-    return store_sink(totals, output, append, mode="update")
+    return store_sink(totals, store, update, mode="update")
 
 
 def batter_totals(store: Store) -> DataFrame:

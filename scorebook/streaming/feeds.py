@@ -43,23 +43,23 @@ def first_sightings(stream: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def store_sink(
-    stream: DataFrame, output: str, apply: Callable[[Store, DataFrame, str], object], mode: str = "append"
+    stream: DataFrame, store: Store, apply: Callable[[DataFrame, str], object], mode: str = "append"
 ) -> DataStreamWriter:
-    """Call ``apply(store, rows, name)`` for each micro-batch; it must commit a batch of that name.
+    """Call ``apply(rows, name)`` for each micro-batch; it must commit a batch of that name to the store.
 
     Spark offers a micro-batch again if it stopped before noting the success. The name shows that the store
     has it already.
     """
 
     def apply_once(rows: DataFrame, batch_id: int) -> None:
-        store, name = Store(stream.sparkSession, output), f"stream-{batch_id}"
-        if store.has_batch(name):
+        store.refresh()
+        if store.has_batch(name := f"stream-{batch_id}"):
             # Stateful operators save their state only when all their output has been read.
             rows.write.format("noop").mode("append").save()
         else:
-            apply(store, rows, name)
+            apply(rows, name)
 
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/_progress")
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{store.root}/_progress")
     return writer.foreachBatch(apply_once)
 
 

@@ -1,5 +1,7 @@
 """Streams of match archives and match documents."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -19,13 +21,14 @@ DAILY_REPORT = "daily_report"
 
 def land_archives(feed: DataFrame, output: str) -> DataStreamWriter:
     """Append each new archive's members to ``raw_members``, and the archive with any error to ``archives``."""
+    store = Store(feed.sparkSession, output)
 
-    def land(store: Store, arrived: DataFrame, name: str) -> None:
+    def land(arrived: DataFrame, name: str) -> None:
         with staged(archives.unpack_archives(arrived), "unpacked") as unpacked:
             tables = {RAW_MEMBERS: archives.members(unpacked), ARCHIVES: archives.archive_outcomes(unpacked)}
             store.begin(name).write_all(tables).commit()
 
-    return store_sink(feed.dropDuplicates(["archive_id"]), output, land)
+    return store_sink(feed.dropDuplicates(["archive_id"]), store, land)
 
 
 def landed_archives(store: Store) -> DataFrame:
@@ -45,9 +48,8 @@ def load_matches(feed: DataFrame, output: str) -> DataStreamWriter:
     The warehouse itself knows which versions it holds, so the stream needs no state and no watermark, and
     a document counts however late it comes.
     """
-    return store_sink(
-        feed, output, lambda store, documents, name: load_documents(Warehouse(store.spark, output), documents, name)
-    )
+    warehouse = Warehouse(feed.sparkSession, output)
+    return store_sink(feed, warehouse.store, partial(load_documents, warehouse))
 
 
 def report_daily_loads(feed: DataFrame, output: str) -> DataStreamWriter:
@@ -65,11 +67,12 @@ def report_daily_loads(feed: DataFrame, output: str) -> DataStreamWriter:
             F.coalesce(F.sum("delivery_rows"), F.lit(0)).alias("delivery_rows"),
         )
     )
+    store = Store(feed.sparkSession, output)
 
-    def publish(store: Store, report: DataFrame, name: str) -> None:
+    def publish(report: DataFrame, name: str) -> None:
         store.begin(name).write_all({DAILY_REPORT: report}, replace=True).commit()
 
-    return store_sink(counts, output, publish, mode="complete")
+    return store_sink(counts, store, publish, mode="complete")
 
 
 def daily_loads(store: Store) -> DataFrame:

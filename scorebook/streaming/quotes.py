@@ -18,14 +18,15 @@ def answer_requests(feed: DataFrame, model: PremiumModel, output: str) -> DataSt
 
     No watermark is set, since a repeat must be known at any age; the state is one id per request.
     """
+    store = Store(feed.sparkSession, output)
 
-    def answer(store: Store, requests: DataFrame, name: str) -> None:
+    def answer(requests: DataFrame, name: str) -> None:
         price = F.when(F.col(BAD_COLUMN).isNull(), F.col(PREDICTION)).alias(PREDICTION)
         priced = model.predict(requests).select(REQUEST_ID, "requested_at", BAD_COLUMN, price)
         store.begin(name).write_all({ANSWERS: priced}).commit()
 
     conformed = conform_requests(thin_repeats(feed, [REQUEST_ID]), model.preprocessor.inputs, "requested_at")
-    return store_sink(conformed, output, answer)
+    return store_sink(conformed, store, answer)
 
 
 def answers(store: Store) -> DataFrame:

@@ -1,6 +1,7 @@
 """Streams give the results of their batch counterparts, whatever the batches and despite a crash."""
 
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -98,7 +99,7 @@ def test_format_cards(stream, spark, odd_dir):
 
 
 def test_batter_totals(stream, odd_dir):
-    store = stream("deliveries", schemas.DELIVERIES, deliveries.track_batter_totals)
+    store = stream("deliveries", schemas.DELIVERIES, partial(deliveries.track_batter_totals, rewrite_every=2))
     sql = """
         SELECT batter, count(*) AS balls, sum(runs_batter)::BIGINT AS total_runs,
                count(*) FILTER (runs_batter = 4) AS fours, count(*) FILTER (runs_batter = 6) AS sixes,
