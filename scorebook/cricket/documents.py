@@ -189,7 +189,8 @@ def _parse_steps() -> dict[str, Column]:
             detail=fault["detail"],
             content=F.when(~accepted, F.col("content")),
             header=F.when(accepted, header),
-            innings=F.when(accepted, innings),
+            innings=F.when(accepted, F.transform(innings, lambda one: one.dropFields("balls", "well_formed"))),
+            balls=F.when(accepted, innings["balls"]),
             innings_rows=F.when(accepted, F.size(innings).cast("long")),
             delivery_rows=F.when(accepted, array_sum(innings, lambda one: F.size(one["balls"]))),
         ),
@@ -217,9 +218,9 @@ def detect_layouts(documents: DataFrame) -> DataFrame:
 def parse_documents(documents: DataFrame) -> DataFrame:
     """Parse the bytes in ``content``, taking a missing match id from ``path``. Other columns pass through.
 
-    Every document gets its ``layout`` and ``n_bytes``. An accepted one gets its ``header``, ``innings``,
-    ``innings_rows`` and ``delivery_rows``. A rejected one gets a ``reason`` (encoding, json, shape, date
-    or length) and a ``detail`` instead, and only it keeps its ``content``.
+    Every document gets its ``layout`` and ``n_bytes``. An accepted one gets its ``header``, its ``innings``,
+    the ``balls`` of each of those, and their numbers as ``innings_rows`` and ``delivery_rows``. A rejected one
+    gets a ``reason`` (encoding, json, shape, date or length) and a ``detail``, and only it keeps its ``content``.
     """
     # Filters stop at a generator. Pushed any further, each would parse the document once more.
     unpacked = F.inline(F.array("_result"))

@@ -16,7 +16,7 @@ from scorebook.cricket.documents import parse_documents
 from scorebook.cricket.merging import LOAD_ORDER
 from scorebook.cricket.warehouse import LOAD_LOG, RAW_DOCUMENTS, REJECTS, VERSIONS, Warehouse
 from scorebook.operators.frames import spread
-from scorebook.session import checkpoint
+from scorebook.session import run_concurrently
 from scorebook.sources.archives import unpack_archive_folder
 from scorebook.sources.store import Batch
 from scorebook.sources.tables import staged
@@ -65,7 +65,8 @@ def _newer_than_stored(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
 
 
 def _summarise(parsed: DataFrame, versions: DataFrame) -> LoadSummary:
-    totals = parsed.select(*LOAD_ORDER, "reason").join(versions, list(LOAD_ORDER), "left").agg(
+    documents = parsed.select(*LOAD_ORDER, "reason").join(versions, list(LOAD_ORDER), "left")
+    totals = documents.agg(
         F.count("*").alias("attempted"),
         F.count("reason").alias("rejected"),
         F.count("match_id").alias("stored_matches"),
@@ -83,7 +84,7 @@ def _store(
     last_innings_id, last_delivery_id = store.fact("last_innings_id", 0), store.fact("last_delivery_id", 0)
     with staged(unstaged, "parsed-documents") as parsed:
         newer = _newer_than_stored(warehouse, merging.winning_versions(parsed))
-        versions = checkpoint(merging.allot_ids(newer, last_innings_id, last_delivery_id))
+        versions = merging.allot_ids(newer, last_innings_id, last_delivery_id)
         winners = merging.documents_of(parsed, versions)
         batch.write_all(
             {
@@ -96,10 +97,12 @@ def _store(
         )
         if should_stop and should_stop():
             raise LoadStopped(f"stopped before the innings and deliveries of batch {store.n_batches + 1}")
-        batch.write_all(
-            {"innings": merging.numbered_innings(winners), "deliveries": merging.numbered_deliveries(winners)}
+        *_, summary = run_concurrently(
+            warehouse.spark,
+            lambda: batch.write("deliveries", merging.numbered_deliveries(winners)),
+            lambda: batch.write("innings", merging.numbered_innings(winners)),
+            lambda: _summarise(parsed, versions),
         )
-        summary = _summarise(parsed, versions)
     batch.commit(
         last_innings_id=last_innings_id + summary.innings_rows,
         last_delivery_id=last_delivery_id + summary.delivery_rows,

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.cricket import rows
-from scorebook.functions.nested import array_sum, record
-from scorebook.operators.keyed import latest_per_key, replace_by_key
+from scorebook.functions.nested import record
+from scorebook.operators.frames import broadcast_if_small
+from scorebook.operators.keyed import latest_per_key
 from scorebook.operators.ordering import running_totals
+from scorebook.session import checkpoint
 
 # These columns identify a document and order its versions.
 LOAD_ORDER = ("published_at", "file_id", "path")
@@ -36,7 +38,7 @@ def highest_id(table: DataFrame) -> int:
 def allot_ids(versions: DataFrame, last_innings_id: int = 0, last_delivery_id: int = 0) -> DataFrame:
     """Give each document its ranges of ids, which start just above ``innings_base`` and ``delivery_base``.
 
-    Only documents are ordered. Each then numbers its own rows, so the balls are never sorted or shuffled.
+    Only documents are ordered. Each then numbers its own rows, so single balls are never sorted.
     """
     innings, deliveries = F.col("innings_rows"), F.col("delivery_rows")
     ends = running_totals(versions, LOAD_ORDER, {"innings_end": innings, "delivery_end": deliveries})
@@ -44,32 +46,28 @@ def allot_ids(versions: DataFrame, last_innings_id: int = 0, last_delivery_id: i
         "innings_base": F.col("innings_end") - innings + last_innings_id,
         "delivery_base": F.col("delivery_end") - deliveries + last_delivery_id,
     }
-    return ends.withColumns(bases).drop("innings_end", "delivery_end")
+    return checkpoint(ends.withColumns(bases).drop("innings_end", "delivery_end"))
 
 
 def documents_of(parsed: DataFrame, versions: DataFrame) -> DataFrame:
-    """The parsed documents that :func:`allot_ids` gave ranges to, with those ranges."""
-    return parsed.join(versions.select(*LOAD_ORDER, "innings_base", "delivery_base"), list(LOAD_ORDER))
+    """The parsed documents that :func:`allot_ids` gave ranges to, with those ranges.
+
+    If the ranges are too many to broadcast, the join shuffles on the documents' identity, which has no skew.
+    """
+    ranges = versions.select(*LOAD_ORDER, "innings_base", "delivery_base")
+    return parsed.join(broadcast_if_small(ranges), list(LOAD_ORDER))
 
 
 def numbered_innings(documents: DataFrame) -> DataFrame:
     """The warehouse's innings rows for the output of :func:`documents_of`."""
-    listed = documents.withColumn("numbers", F.col("innings.inning_number"))
-    innings = rows.innings_rows(listed, "innings_base", "numbers")
-    new_id = F.col("innings_base") + F.array_position("numbers", F.col("inning_number"))
-    return innings.withColumn("id", new_id).select(*schemas.INNINGS.names)
+    new_id = F.col("innings_base") + F.col("row_no")
+    return rows.innings_rows(documents, "innings_base").withColumn("id", new_id).select(*schemas.INNINGS.names)
 
 
 def numbered_deliveries(documents: DataFrame) -> DataFrame:
     """The warehouse's delivery rows for the output of :func:`documents_of`."""
-    bases = F.transform(
-        "innings",
-        lambda _, index: F.col("delivery_base")
-        + array_sum(F.slice("innings", 1, index), lambda earlier: F.size(earlier["balls"])),
-    )
-    based = documents.withColumn("bases", F.map_from_arrays("innings.inning_number", bases))
-    new_id = F.element_at("bases", F.col("inning_number")) + F.col("seq")
-    return rows.delivery_rows(based, "bases").withColumn("id", new_id).select(*schemas.DELIVERIES.names)
+    new_id = F.col("delivery_base") + F.col("row_no")
+    return rows.delivery_rows(documents, "delivery_base").withColumn("id", new_id).select(*schemas.DELIVERIES.names)
 
 
 def new_teams(parsed: DataFrame, teams: DataFrame) -> DataFrame:
@@ -112,17 +110,21 @@ def header_corrections(headers: DataFrame, parsed: DataFrame) -> DataFrame:
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 
+def _replace_matches(stored: DataFrame, versions: DataFrame, fresh: DataFrame) -> DataFrame:
+    kept = stored.join(broadcast_if_small(versions.select("match_id")), "match_id", "left_anti")
+    return kept.unionByName(fresh).select(*stored.columns)
+
+
 def merge_innings(innings: DataFrame, parsed: DataFrame, last_id: int) -> DataFrame:
     """The innings table after the merge. ``parsed`` is read twice, so stage it first."""
     versions = allot_ids(winning_versions(parsed), last_innings_id=last_id)
-    return replace_by_key(innings, versions.select("match_id"), numbered_innings(documents_of(parsed, versions)))
+    return _replace_matches(innings, versions, numbered_innings(documents_of(parsed, versions)))
 
 
 def merge_deliveries(deliveries: DataFrame, parsed: DataFrame, last_id: int) -> DataFrame:
     """The deliveries table after the merge. ``parsed`` is read twice, so stage it first."""
     versions = allot_ids(winning_versions(parsed), last_delivery_id=last_id)
-    fresh = numbered_deliveries(documents_of(parsed, versions))
-    return replace_by_key(deliveries, versions.select("match_id"), fresh)
+    return _replace_matches(deliveries, versions, numbered_deliveries(documents_of(parsed, versions)))
 
 
 def load_name(parsed: DataFrame) -> str:
@@ -133,6 +135,6 @@ def load_name(parsed: DataFrame) -> str:
 
 def delivery_changes(deliveries: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stored deliveries that the merge removes, and those that it adds, without ids."""
-    versions = winning_versions(parsed)
+    versions = broadcast_if_small(checkpoint(winning_versions(parsed)))
     added = rows.delivery_rows(parsed.join(versions, list(LOAD_ORDER), "left_semi"))
     return deliveries.join(versions, "match_id", "left_semi"), added

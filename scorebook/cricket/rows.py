@@ -7,7 +7,7 @@ new ones.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook import schemas
+from scorebook.functions.nested import array_sum
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -30,24 +30,30 @@ def header_rows(parsed: DataFrame, *carry: str) -> DataFrame:
     return accepted(parsed).select(*carry, "header.*")
 
 
-def _per_innings(parsed: DataFrame, carry: tuple[str, ...]) -> DataFrame:
-    return accepted(parsed).select(*carry, "header.match_id", F.explode("innings").alias("one"))
-
-
 def innings_rows(parsed: DataFrame, *carry: str) -> DataFrame:
-    """One row per innings, with its totals. An innings without balls has a row too."""
-    totals = [f"one.{name}" for name in schemas.INNINGS.names if name not in ("id", "match_id")]
-    return _per_innings(parsed, carry).select(*carry, "match_id", *totals)
+    """One row per innings, even one without balls. ``row_no`` numbers a document's rows from 1."""
+    innings = accepted(parsed).select(*carry, "header.match_id", F.posexplode("innings").alias("index", "one"))
+    return innings.select(*carry, "match_id", "one.*", (F.col("index") + 1).alias("row_no"))
 
 
 def delivery_rows(parsed: DataFrame, *carry: str) -> DataFrame:
-    """One row per ball. ``seq`` is its place in the innings, and ``ball_key`` its key in a v1 document."""
-    sides = ("inning_number", "batting_team", "bowling_team")
-    balls = _per_innings(parsed, carry).select(
-        *carry, "match_id", *[f"one.{name}" for name in sides], F.posexplode("one.balls").alias("index", "event")
+    """One row per ball, numbered from 1 by ``seq`` in its innings and by ``row_no`` in its document.
+
+    ``ball_key`` is the key that it has in a v1 document.
+    """
+    innings = accepted(parsed).select(
+        *carry,
+        "header.match_id",
+        F.transform("balls", F.size).alias("sizes"),
+        F.posexplode(F.arrays_zip("innings", "balls")).alias("n_earlier", "one"),
     )
-    columns = ("event.*", "event.wicket.wicket_kind", "event.wicket.player_out")
-    return balls.select(*carry, "match_id", *sides, (F.col("index") + 1).alias("seq"), *columns).drop("wicket")
+    sides = ("inning_number", "batting_team", "bowling_team")
+    offset = array_sum(F.slice("sizes", 1, "n_earlier"), lambda size: size).alias("offset")
+    placed = innings.select(*carry, "match_id", *[f"one.innings.{name}" for name in sides], offset, "one.balls")
+    balls = placed.select("*", F.posexplode("balls").alias("index", "event")).withColumn("seq", F.col("index") + 1)
+    facts = ("event.*", "event.wicket.wicket_kind", "event.wicket.player_out")
+    row_no = (F.col("offset") + F.col("seq")).alias("row_no")
+    return balls.select(*carry, "match_id", *sides, "seq", *facts, row_no).drop("wicket")
 
 
 def summarise_outcomes(outcomes: DataFrame) -> DataFrame:

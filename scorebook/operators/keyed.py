@@ -1,4 +1,4 @@
-"""Picking, matching and replacing rows by key."""
+"""Picking and matching rows by key."""
 
 from collections.abc import Sequence
 
@@ -18,9 +18,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
-
-
-def replace_by_key(stored: DataFrame, retired_keys: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The stored rows whose key is not among ``retired_keys``, followed by the ``fresh`` rows."""
-    kept = stored.join(retired_keys, retired_keys.columns, "left_anti")
-    return kept.unionByName(fresh).select(*stored.columns)

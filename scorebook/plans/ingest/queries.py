@@ -68,7 +68,7 @@ def deliveries_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def innings_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs, wickets and overs of every innings in the accepted documents."""
-    return rows.innings_rows(parsed_files(spark, data_dir), "file_id")
+    return rows.innings_rows(parsed_files(spark, data_dir), "file_id").drop("row_no")
 
 
 def load_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -113,7 +113,7 @@ def match_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 def innings_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the innings table with the latest documents' innings in place of those of the same matches."""
     stored = read_table(spark, data_dir, "innings")
-    with staged(parsed_files(spark, data_dir), "parsed-documents") as parsed:
+    with staged(parsed_files(spark, data_dir).drop("balls"), "parsed-documents") as parsed:
         return _write(merging.merge_innings(stored, parsed, merging.highest_id(stored)), output, "innings")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.measures import sums
+from scorebook.operators.frames import union_all
 from scorebook.operators.quantiles import column_quantiles
 from scorebook.premium.features import CODES, NUMBERS, Preprocessor
 from scorebook.premium.policies import ID, LABEL, with_row_number
@@ -95,20 +96,19 @@ def _pack(numbered: DataFrame, grid: Grid, origin: float) -> DataFrame:
 
 
 def _n_tasks(spark: SparkSession, n_rows: float) -> int:
-    """Enough tasks for all cores, unless they would get only a few thousand rows each."""
-    for_cores = min(spark.sparkContext.defaultParallelism, max(2, math.ceil(n_rows / 5_000)))
+    """Enough tasks for all cores, unless starting them would cost more than their work."""
+    for_cores = min(spark.sparkContext.defaultParallelism, max(2, math.ceil(n_rows / 12_000)))
     return max(for_cores, math.ceil(n_rows / (16 * MAX_TASK_ROWS)))
 
 
-def _node_table(trees: Trees) -> pa.Table:
-    nodes = np.concatenate([np.empty(0, NODE), *trees.values()])
-    owners = np.repeat(np.array(list(trees), dtype=np.int64), [len(tree) for tree in trees.values()])
-    return pa.table({"tree": owners, **{name: nodes[name].copy() for name in NODE.names}})
-
-
 def trees_to_frame(spark: SparkSession, trees: Trees) -> DataFrame:
-    """Trees in memory as a table of nodes."""
-    return spark.createDataFrame(_node_table(trees))
+    """Trees in memory as a table of nodes. They are handed over as one row each, and unnested by Spark."""
+    fields = {
+        name: pa.array([tree[name].copy() for tree in trees.values()], pa.list_(pa.from_numpy_dtype(NODE[name])))
+        for name in NODE.names
+    }
+    packed = spark.createDataFrame(pa.table({"tree": pa.array(list(trees), pa.int64()), **fields}))
+    return packed.select("tree", F.inline(F.arrays_zip(*NODE.names)))
 
 
 def collect_trees(nodes: DataFrame) -> dict[int, np.ndarray]:
@@ -224,5 +224,7 @@ def grow_trees(
                 else:
                     sizes[tree, child] = size
 
-    upper = trees_to_frame(data.blocks.sparkSession, assemble(()))
-    return upper.unionByName(_finish_small_nodes(data, sampling, assemble(sizes), sizes, max_depth)) if sizes else upper
+    parts = [_finish_small_nodes(data, sampling, assemble(sizes), sizes, max_depth)] if sizes else []
+    if any(known.values()) or not parts:
+        parts.append(trees_to_frame(data.blocks.sparkSession, assemble(())))
+    return union_all(parts)

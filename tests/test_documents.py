@@ -151,5 +151,9 @@ def test_randomly_damaged_documents_agree_with_plain_python(spark, damages):
     assert_rows(parsed.select("file_id", "reason"), expected)
     assert_rows(rows.header_rows(parsed, "file_id"), good)
     for table, flatten in (("innings", rows.innings_rows), ("deliveries", rows.delivery_rows)):
-        children = [row | {"file_id": one["file_id"]} for one in good for row in one[table]]
+        children = [
+            row | {"file_id": one["file_id"], "row_no": row_no}
+            for one in good
+            for row_no, row in enumerate(one[table], 1)
+        ]
         assert_rows(flatten(parsed, "file_id"), children)
