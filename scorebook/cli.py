@@ -8,11 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scorebook import schemas
 from scorebook.cricket import audit, loading, publishing
 from scorebook.cricket.export import export_warehouse
 from scorebook.cricket.warehouse import REJECTS, Warehouse
 from scorebook.plans import named_queries
 from scorebook.premium import quotes, training
+from scorebook.premium.profiling import infer_export_schema
 from scorebook.premium.registry import Registry
 from scorebook.session import build_session
 from scorebook.sources.archives import unpack_archive_folder
@@ -39,7 +41,7 @@ def load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Publish a warehouse's reports and dashboard datasets."""
-    publishing.publish_all(Warehouse(spark, args.warehouse), args.output)
+    publishing.publish_all(Warehouse.existing(spark, args.warehouse), args.output)
 
 
 def workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -49,30 +51,31 @@ def workflow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run Spark SQL over a warehouse's teams, matches, innings and deliveries."""
-    Warehouse(spark, args.warehouse).create_views()
+    Warehouse.existing(spark, args.warehouse).create_views()
     return spark.sql(args.statement)
 
 
 def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """List the breaches of a warehouse's keys and text limits."""
-    return audit.integrity_violations(Warehouse(spark, args.warehouse).tables())
+    return audit.integrity_violations(Warehouse.existing(spark, args.warehouse).tables())
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a warehouse's tables without the rows of replaced matches."""
-    Warehouse(spark, args.warehouse).compact()
+    Warehouse.existing(spark, args.warehouse).compact()
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a warehouse to a database. The connection is a JSON file of JDBC options: url, user and so on."""
     options = json.loads(Path(args.connection).read_text(encoding="utf-8"))
     database = Database(spark, options.pop("url"), options)
-    return export_warehouse(Warehouse(spark, args.warehouse).tables(), database, args.output)
+    return export_warehouse(Warehouse.existing(spark, args.warehouse).tables(), database, args.output)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and compare the premium models on a folder of CSV exports, and promote the best."""
-    return training.train_from_exports(spark, args.folder, args.output)
+    schema = infer_export_schema(spark, args.folder) if args.infer_schema else schemas.POLICIES
+    return training.train_from_exports(spark, args.folder, args.output, schema)
 
 
 def price(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -115,7 +118,9 @@ def _parser() -> argparse.ArgumentParser:
     add(check, "warehouse")
     add(compact, "warehouse")
     add(export, "warehouse", "connection", "output")
-    add(train, "folder", "output")
+    add(train, "folder", "output").add_argument(
+        "--infer-schema", action="store_true", help="take the features from the files instead of the standard columns"
+    )
     add(price, "registry", "requests", "output")
     add(query, "tables").add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     return parser

@@ -1,5 +1,6 @@
 """Shorthands for building and folding structs and arrays."""
 
+import json
 from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import and_, or_
@@ -13,6 +14,11 @@ def record(**fields: Column) -> Column:
     return F.struct(*[value.alias(name) for name, value in fields.items()])
 
 
+def array_literal(values: Iterable[str | float], element_type: str) -> Column:
+    """A constant array. Sent as one JSON text, it takes one call to the JVM instead of one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"ARRAY<{element_type}>")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of one or more conditions, evaluated in order."""
     return reduce(and_, conditions)

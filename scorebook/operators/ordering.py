@@ -39,6 +39,7 @@ def running_totals(
         # Adaptive execution found the rows few enough for one slice; declaring that saves a shuffle.
         return sliced.coalesce(1).withColumns(inside).drop(_SLICE)
 
+    # These two windows see one row per slice of a group.
     group = Window.partitionBy(*partition_by)
     earlier = group.orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
     carried = {name: f"_carried_{name}" for name in amounts}

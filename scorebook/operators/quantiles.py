@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.functions.nested import array_literal
 from scorebook.operators.ordering import running_totals
 
 
@@ -22,7 +23,7 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], column: str, probabilities
     position = F.col("position")
     low, high = F.min("value"), F.max("value")
     return (
-        ranked.withColumn("probability", F.explode(F.lit([float(p) for p in probabilities])))
+        ranked.withColumn("probability", F.explode(array_literal(probabilities, "DOUBLE")))
         .withColumn("position", F.col("probability") * (F.col("n") - 1))
         .where((F.col("end") - copies <= F.ceil(position)) & (F.floor(position) < F.col("end")))
         .groupBy(*by, "probability", "position")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField, StructType
 
-from scorebook.functions.nested import record
+from scorebook.functions.nested import array_literal, record
 from scorebook.functions.numbers import finite
 from scorebook.operators.quantiles import column_quantiles
 from scorebook.premium.policies import is_numeric, model_inputs
@@ -104,7 +104,7 @@ def filled_category(column: StructField, modes: Mapping[str, str]) -> Column:
 
 def category_code(value: Column, categories: Sequence[str]) -> Column:
     """The value's position among the categories, from 1; 0 if it is null or not among them."""
-    position = F.array_position(F.lit(list(categories)).cast("array<string>"), value.cast("string"))
+    position = F.array_position(array_literal(categories, "STRING"), value.cast("string"))
     return F.coalesce(position.cast("int"), F.lit(0))
 
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.nested import array_literal
 from scorebook.premium.features import CODES, NUMBERS, Preprocessor
 from scorebook.premium.policies import LABEL, PREDICTION
 
@@ -38,7 +39,8 @@ class LinearModel:
         """Add ``prediction`` as one column expression, which works on streams as well."""
         numbers = [weight * F.get(NUMBERS, index) for index, weight in enumerate(self.number_weights)]
         categories = [
-            F.get(F.lit([0.0, *weights]), F.get(CODES, index)) for index, weights in enumerate(self.category_weights)
+            F.get(array_literal([0.0, *weights], "DOUBLE"), F.get(CODES, index))
+            for index, weights in enumerate(self.category_weights)
         ]
         return encoded.withColumn(PREDICTION, sum(numbers + categories, F.lit(self.intercept)))
 
@@ -58,19 +60,20 @@ def _cross_products(encoded: DataFrame, starts: list[int]) -> np.ndarray:
     ``starts`` has the number of features before each block of indicators, and lastly that of all features.
     """
     width = starts[-1] + 2
+    always_present = [*range(1 + starts[0]), width - 1]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((width, width))
+        products = np.zeros(width * width)
         for batch in batches:
-            design = np.zeros((len(batch), width))
-            design[:, 0] = 1
-            design[:, 1 : 1 + starts[0]] = batch[NUMBERS].flatten().to_numpy().reshape(len(batch), starts[0])
+            numbers = batch[NUMBERS].flatten().to_numpy().reshape(len(batch), starts[0])
             codes = batch[CODES].flatten().to_numpy().reshape(len(batch), len(starts) - 1)
-            np.put_along_axis(design, codes + np.array(starts[:-1], dtype=int), 1, axis=1)
-            design[:, -1] = batch[LABEL].to_numpy()
-            products += design.T @ design
+            # Only the indicators that are 1 take part, so the work does not grow with the categories.
+            values = np.column_stack([np.ones(len(batch)), numbers, batch[LABEL], np.ones(codes.shape)])
+            columns = np.column_stack([np.tile(always_present, (len(batch), 1)), codes + starts[:-1]]).astype(int)
+            for column, value in zip(columns.T, values.T):
+                np.add.at(products, (column[:, None] * width + columns).ravel(), (value[:, None] * values).ravel())
         cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "product": products.ravel()[cells]})
+        yield pa.record_batch({"cell": cells, "product": products[cells]})
 
     partial = encoded.select(NUMBERS, CODES, LABEL).mapInArrow(multiply, "cell BIGINT, product DOUBLE")
     summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()

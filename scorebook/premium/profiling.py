@@ -2,14 +2,16 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from scorebook import schemas
 from scorebook.functions.nested import record
 from scorebook.functions.numbers import finite
 from scorebook.premium.policies import ID, LABEL, START_DATE, is_numeric, model_inputs, premium_fences
-from scorebook.sources.policy_csv import column_name, read_number
+from scorebook.sources.csv_records import read_csv_headings
+from scorebook.sources.policy_csv import column_name, read_number, read_records
 
 
 def column_roles(records: DataFrame) -> DataFrame:
@@ -43,6 +45,21 @@ def column_roles(records: DataFrame) -> DataFrame:
     )
 
 
+def infer_export_schema(spark: SparkSession, folder: str) -> StructType:
+    """The schema of policy exports with any features, typed as :func:`column_roles` infers.
+
+    Raises ValueError if they lack the id, the start date or the premium, which keep their standard types.
+    """
+    names = spark.range(1).select(F.transform(F.lit(read_csv_headings(spark, folder)), column_name)).first()[0]
+    standard = {name: schemas.POLICIES[name].dataType.simpleString() for name in (ID, START_DATE, LABEL)}
+    if missing := [name for name in standard if name not in names]:
+        raise ValueError(f"the exports lack the columns {', '.join(missing)}")
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    roles = column_roles(read_records(spark, folder, as_text)).orderBy("column_no").collect()
+    types = {name: role.inferred_type for name, role in zip(names, roles)} | standard
+    return StructType.fromDDL(", ".join(f"`{name}` {data_type}" for name, data_type in types.items()))
+
+
 def outlier_summary(policies: DataFrame, reach: float = 1.5) -> DataFrame:
     """One row: the number of finite premiums, their quartiles and fences, and how many lie outside."""
     fences, premium = premium_fences(policies, reach), finite(F.col(LABEL))

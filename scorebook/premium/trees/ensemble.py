@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.nested import array_literal
 from scorebook.operators.frames import union_all
 from scorebook.premium.features import CODES, NUMBERS
 from scorebook.premium.policies import PREDICTION
@@ -68,7 +69,7 @@ class TreeEnsemble:
 
         located = encoded.withColumn(_CELLS, locate(NUMBERS, CODES))
         walkers = self._pass_upper_levels(located.select(_CELLS).distinct(), max_broadcast_nodes)
-        range_start = F.get(F.lit(grid.range_start.tolist()), "cell")
+        range_start = F.get(array_literal(grid.range_start.tolist(), "BIGINT"), "cell")
         goes_left = F.exists(_CELLS, lambda cell: cell.between(range_start, F.col("cell")))
         child = 2 * F.col("node") + (~goes_left).cast("int")
         arrived = []

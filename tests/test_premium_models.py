@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql.types import StructType
 
 from scorebook import schemas
 from scorebook.operators.frames import small_frame
@@ -15,6 +16,7 @@ from scorebook.premium import features, quotes, training
 from scorebook.premium.evaluation import cross_validate
 from scorebook.premium.linear import LeastSquares
 from scorebook.premium.policies import model_inputs, with_folds
+from scorebook.premium.profiling import infer_export_schema
 from scorebook.premium.registry import Registry
 from scorebook.premium.trees.regressors import DecisionTree
 from scorebook.sources.tables import read_table
@@ -147,3 +149,17 @@ def test_a_training_run_promotes_the_first_of_the_best(spark, odd_dir, tmp_path)
     examples = spark.read.parquet(f"{registry.model_folder(board['Line'].run_id)}/examples")
     prices = registry.load_production_model(training.EXPERIMENT).predict(examples).select("prediction").collect()
     assert np.isfinite(prices).sum() == 5
+
+
+def test_exports_with_other_features_train_as_well(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    records = [f"{n % 9},{n},{'AB'[n % 2]},2024-01-01,{100 + 5 * (n % 9) + 20 * (n % 2)}\r\n" for n in range(60)]
+    header = "No. of Cars,id,Gear,Policy Start Date,Premium Amount\r\n"
+    (tmp_path / "in/cars.csv").write_text("".join([header, *records]))
+    schema = infer_export_schema(spark, f"{tmp_path}/in")
+    assert schema == StructType.fromDDL(
+        "no__of_cars BIGINT, id BIGINT, gear STRING, policy_start_date STRING, premium_amount DOUBLE"
+    )
+    line = {"Line": LeastSquares()}
+    leaderboard = training.train_from_exports(spark, f"{tmp_path}/in", str(tmp_path), schema, candidates=line)
+    assert leaderboard.select("rmse", "rmse_cv").first() == pytest.approx((0, 0), abs=1e-9)
