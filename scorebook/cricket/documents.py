@@ -16,6 +16,7 @@ from scorebook.functions import json
 from scorebook.functions.measures import innings_length
 from scorebook.functions.nested import all_of, array_sum, let, or_empty, record
 from scorebook.functions.text import file_stem, leading_date
+from scorebook.operators.frames import with_fields_computed_once
 
 _INFO = """info STRUCT<
     match_id VARIANT, match_type VARIANT, venue VARIANT, city VARIANT, country VARIANT,
@@ -222,6 +223,4 @@ def parse_documents(documents: DataFrame) -> DataFrame:
     the ``balls`` of each of those, and their numbers as ``innings_rows`` and ``delivery_rows``. A rejected one
     gets a ``reason`` (encoding, json, shape, date or length) and a ``detail``, and only it keeps its ``content``.
     """
-    # Filters stop at a generator. Pushed any further, each would parse the document once more.
-    unpacked = F.inline(F.array("_result"))
-    return _apply(documents, _parse_steps()).select(*documents.drop("content").columns, unpacked)
+    return with_fields_computed_once(_apply(documents, _parse_steps()), "_result", documents.drop("content").columns)

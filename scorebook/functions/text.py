@@ -4,7 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER = r"[+-]?[0-9]+"
-PLAIN_DECIMAL = rf"{INTEGER}(?:\.[0-9]+)?"
+# More than 308 digits before the point could overflow a double.
+PLAIN_DECIMAL = r"[+-]?[0-9]{1,308}(?:\.[0-9]+)?"
 SCIENTIFIC_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"

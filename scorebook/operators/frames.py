@@ -5,7 +5,7 @@ from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,6 +24,15 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def with_fields_computed_once(df: DataFrame, fields: Column | str, keep: Iterable[str]) -> DataFrame:
+    """The ``keep`` columns, followed by the fields of a costly struct.
+
+    Spark pushes a filter through a projection by copying the projected expressions into it. Filters stop at
+    a generator, so the fields are unnested from an array of one.
+    """
+    return df.select(*keep, F.inline(F.array(fields)))
+
+
 def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, if they were read in fewer tasks than that.
 

@@ -91,8 +91,10 @@ def with_split(policies: DataFrame, validation_share: float = 0.2, seed: int = S
 
     So it needs no shuffle, never changes with row order, and keeps the copies of a policy on one side.
     """
-    draw = F.conv(F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(ID).cast("string"))), 1, 8), 16, 10)
-    is_validation = draw.cast("long") < int(validation_share * 16**8)
+    if not 0 <= validation_share < 1:
+        raise ValueError(f"validation_share must be at least 0 and below 1, not {validation_share}")
+    draw = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(ID).cast("string"))), 1, 8)
+    is_validation = draw < f"{int(validation_share * 16**8):08x}"
     return policies.withColumn(SPLIT, F.when(is_validation, VALIDATION).otherwise(TRAIN))
 
 

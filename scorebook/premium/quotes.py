@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
 
-from scorebook.functions.numbers import finite
+from scorebook.functions.nested import record
 from scorebook.functions.text import INTEGER, PLAIN_DECIMAL, cast_matching
+from scorebook.operators.frames import with_fields_computed_once
 from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import PREDICTION, START_DATE, START_YEAR, is_numeric, start_year
 from scorebook.sources.store import Store
@@ -24,35 +25,37 @@ def _read_input(column: StructField) -> Column:
     if not is_numeric(column):
         return F.col(column.name).try_cast(column.dataType)
     pattern = INTEGER if isinstance(column.dataType, IntegralType) else PLAIN_DECIMAL
-    return finite(cast_matching(F.trim(column.name), pattern, column.dataType.simpleString()))
+    return cast_matching(F.trim(column.name), pattern, column.dataType.simpleString())
 
 
-def with_bad_column(requests: DataFrame, inputs: StructType) -> DataFrame:
-    """Add ``bad_column``: the first numeric input that is filled in but unreadable, or null if none is.
-
-    Raises ValueError if the requests lack a column that the inputs need.
-    """
+def _read_requests(requests: DataFrame, inputs: StructType) -> DataFrame:
+    """Add the struct ``_inputs``, and ``bad_column``: the first number that is filled in but unreadable."""
     needed = [START_DATE if name == START_YEAR else name for name in inputs.names]
     if missing := [name for name in needed if name not in requests.columns]:
         raise ValueError(f"the quote requests lack model inputs: {', '.join(missing)}")
+    typed = record(_inputs=record(**{column.name: _read_input(column) for column in inputs}))
     faults = [
-        F.when((F.trim(column.name) != "") & _read_input(column).isNull(), column.name)
+        F.when(F.isnull(f"_inputs.{column.name}") & (F.trim(column.name) != ""), column.name)
         for column in inputs
         if is_numeric(column)
     ]
-    return requests.withColumn(BAD_COLUMN, F.coalesce(*faults, F.lit(None).cast("string")))
+    first_fault = F.coalesce(*faults, F.lit(None).cast("string"))
+    return with_fields_computed_once(requests, typed, requests.columns).withColumn(BAD_COLUMN, first_fault)
 
 
 def conform_requests(requests: DataFrame, inputs: StructType, *carry: str) -> DataFrame:
-    """Each request once, as its id, the ``carry`` columns, the typed inputs and ``bad_column``."""
-    typed = [_read_input(column).alias(column.name) for column in inputs]
-    conformed = with_bad_column(requests, inputs).select(REQUEST_ID, *carry, *typed, BAD_COLUMN)
+    """Each request once, as its id, the ``carry`` columns, the typed inputs and any ``bad_column``.
+
+    Raises ValueError, naming the columns, if the requests lack any that the inputs need.
+    """
+    conformed = _read_requests(requests, inputs).select(REQUEST_ID, *carry, "_inputs.*", BAD_COLUMN)
     return conformed.dropDuplicates([REQUEST_ID])
 
 
 def refused_requests(requests: DataFrame, inputs: StructType) -> DataFrame:
     """Each request with a ``bad_column`` once, with its raw values."""
-    return with_bad_column(requests, inputs).where(F.col(BAD_COLUMN).isNotNull()).dropDuplicates([REQUEST_ID])
+    refused = _read_requests(requests, inputs).where(F.col(BAD_COLUMN).isNotNull())
+    return refused.drop("_inputs").dropDuplicates([REQUEST_ID])
 
 
 def price_requests(requests: DataFrame, model: PremiumModel) -> DataFrame:

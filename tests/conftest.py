@@ -8,14 +8,17 @@ from pyspark.sql import SparkSession
 from scorebook.session import build_session
 from tests.support.odd_tables import write_odd_tables
 
+# The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
+_QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     folder = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "8g",
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"{_QUICK_JVM} -Dderby.stream.error.file={folder}/derby.log",
         "spark.sql.warehouse.dir": f"{folder}/warehouse",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving, so that any dependence on the time zone shows.
