@@ -23,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` in full, with the scheme of the file system on which Spark would look for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_json(spark: SparkSession, path: str) -> Any:
     """The value held by a JSON file."""
     file_system, location = _locate(spark, path)
