@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 Built = TypeVar("Built")
 
 SLICE_BYTES = 2 << 20
+# A lookup scans the whole cache, so encoders take larger slices.
+ENCODING_SLICE_BYTES = 6 << 20
 
 
 class PerWorker(Generic[Built]):
@@ -29,26 +31,30 @@ class PerWorker(Generic[Built]):
 
 
 class PieceCache:
-    """Token ids of the short strings that a worker has met. It empties itself beyond ``capacity`` strings."""
+    """The token ids, as 32-bit blobs, of the strings that a worker has met. Beyond ``max_bytes`` it starts afresh."""
 
-    _LONGEST = 64
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
+        self._encode, self._max_bytes = encode, max_bytes
+        self._known: list[tuple[pa.Array, pa.Array]] = []
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], capacity: int = 600_000):
-        self._encode, self._capacity = encode, capacity
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The 32-bit ids of all pieces in a row, and the offsets of each piece's ids."""
+    def lookup(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. Only the distinct pieces that are new to the cache are encoded."""
         coded = pc.dictionary_encode(pieces)
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, distinct))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode([distinct[at] for at in missing])):
-            found[at] = ids
-        if len(self._known) > self._capacity:
-            self._known, missing = {}, range(len(distinct))
-        self._known.update((distinct[at], found[at]) for at in missing if len(distinct[at]) <= self._LONGEST)
-        return unpack(pa.array(found, pa.large_binary()).take(coded.indices), np.int32)
+        known = pa.chunked_array([strings for strings, _ in self._known], pieces.type)
+        places = pc.index_in(known, coded.dictionary).combine_chunks()
+        found = pa.chunked_array([ids for _, ids in self._known], pa.binary()).filter(places.is_valid())
+        row_of = np.full(len(coded.dictionary), -1)
+        row_of[places.drop_null().to_numpy()] = np.arange(len(found))
+        new = np.flatnonzero(row_of < 0)
+        row_of[new] = len(found) + np.arange(len(new))
+
+        strings = coded.dictionary.take(new)
+        ids = self._encode(strings)
+        if sum(column.nbytes for pair in self._known for column in pair) > self._max_bytes:
+            self._known.clear()
+        if len(new):
+            self._known.append((strings, ids))
+        return pa.concat_arrays([*found.chunks, ids]).cast(pa.large_binary()).take(row_of[coded.indices.to_numpy()])
 
 
 def bounded_slices(

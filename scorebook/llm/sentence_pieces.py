@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import corpus
-from scorebook.llm.batches import PerWorker, PieceCache, bounded_slices, pack, unpack
+from scorebook.llm.batches import ENCODING_SLICE_BYTES, PerWorker, PieceCache, bounded_slices, pack, unpack
 from scorebook.operators.frames import spread
 
 _NEVER = float("-inf")
@@ -35,7 +35,7 @@ def encode_documents(docs: DataFrame, model_path: str, add_end: bool = True, dec
     coder = PerWorker(docs.sparkSession, PieceCoder, Path(model_path).read_bytes())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches):
+        for batch in bounded_slices(batches, max_bytes=ENCODING_SLICE_BYTES):
             columns = {"doc_id": batch["doc_id"], "ids": coder.get().encode(batch["text"], add_end)}
             yield pa.record_batch({**columns, "decoded": coder.get().decode(columns["ids"])} if decoded else columns)
 
@@ -79,7 +79,7 @@ class PieceCoder:
                 self._joinable[data[:-1], data[1:]] = True
         self._automaton.make_automaton()
         self._compatible = lru_cache(1 << 18)(lambda left, right: self._merge(left + right) == [left, right])
-        self._cache = PieceCache(lambda stretches: map(self._encode_stretch, stretches))
+        self._cache = PieceCache(lambda new: pa.array(map(self._encode_stretch, new.to_pylist()), pa.binary()))
 
         probe = "".join(list(self._id)[:: max(1, len(self._id) // 200)])
         if self.encode(pa.array([probe]), add_end=False)[0].as_py() != library.encode(probe):
@@ -96,7 +96,7 @@ class PieceCoder:
         is_cut[1:-1] = ~self._joinable.ravel()[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        ids, id_offsets = self._cache.encode(pack(data, cuts).view(pa.string()))
+        ids, id_offsets = unpack(self._cache.lookup(pack(data, cuts).view(pa.string())), np.int32)
         bounds = id_offsets[np.searchsorted(cuts, offsets)]
         if add_end:
             ids, bounds = np.insert(ids, bounds[1:], self._model.eos_id()), bounds + np.arange(len(bounds))

@@ -11,7 +11,6 @@ The ``manifest`` table is written last, and lists only the files of task attempt
 """
 
 import uuid
-from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
@@ -23,17 +22,16 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from scorebook.llm import corpus
-from scorebook.llm.batches import PerWorker, PieceCache, bounded_slices, offsets_of
+from scorebook.llm.batches import ENCODING_SLICE_BYTES, PerWorker, bounded_slices, offsets_of
+from scorebook.llm.token_encoder import TokenEncoder
 from scorebook.operators.ordering import running_totals
 from scorebook.sources.files import qualified
 from scorebook.sources.tables import staged, write_table
 
 _FILE_SCHEMA = "part int, file string, n_documents long, n_tokens long, n_sequences long"
 _BATCH_TOKENS = 1 << 19
-_SPACING_PROBE = " It's  two\twords,\n\nthen\r\n3 .\x0b\x0cMore "
 
 
 def write_token_files(
@@ -44,11 +42,12 @@ def write_token_files(
     A null or empty text is just the end id. Repeats of a row are written one after the other. ``path`` must be
     on a file system that both Spark and PyArrow reach.
     """
-    encoder = PerWorker(docs.sparkSession, _Encoder, Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
+    encoder = PerWorker(docs.sparkSession, TokenEncoder, Path(tokenizer_path).read_text(encoding="utf-8"), end_id)
     folder = qualified(docs.sparkSession, path)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoded = ((b["doc_id"].to_numpy(), *encoder.get().encode(b["text"])) for b in bounded_slices(batches))
+        slices = bounded_slices(batches, max_bytes=ENCODING_SLICE_BYTES)
+        encoded = ((rows["doc_id"].to_numpy(), *encoder.get().encode(rows["text"])) for rows in slices)
         sequences = _sequence_batches(encoded, sequence_length)
         if (first := next(sequences, None)) is not None:
             part = TaskContext.get().partitionId()
@@ -126,32 +125,6 @@ class TokenFile:
             doc_ids, parts, start = doc_ids[whole:], parts[whole:], offsets[-1]
 
 
-class _Encoder:
-    """A ``tokenizers`` model. If it drops white space, texts are encoded word by word, each distinct word once."""
-
-    def __init__(self, definition: str, end_id: int):
-        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._dtype = np.uint16 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else np.uint32
-        self._by_word = b"".join(self._ids(_SPACING_PROBE.split())) == self._ids([_SPACING_PROBE])[0]
-        self._cache = PieceCache(self._ids)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts with their end ids, and where each text starts."""
-        if self._by_word:
-            words = pc.ascii_split_whitespace(texts)
-            ids, bounds = self._cache.encode(words.flatten())
-            bounds = bounds[offsets_of(pc.list_value_length(words).to_numpy())]
-        else:
-            ids, bounds = self._cache.encode(texts)
-        return np.insert(ids.astype(self._dtype), bounds[1:], self._end_id), bounds[:-1] + np.arange(len(texts))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("i", encoding.ids).tobytes() for encoding in encodings]
-
-
 def _sequence_batches(
     encoded: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]], length: int
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,8 @@
 """Token files hold the library's ids in order, and give any sequence without copying it."""
 
+import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from scorebook.llm import queries
+from scorebook.llm.batches import PieceCache
+from scorebook.llm.token_encoder import TokenEncoder
 from scorebook.llm.token_files import TokenFile, read_token_documents, write_token_files
 from tests.llm.support import awkward_rows, frame, numbered, prose
 from tests.support.compare import assert_rows
@@ -49,3 +53,24 @@ def test_random_access_across_batches_copies_nothing(spark, tmp_path):
             ids, mask = file[index]
             assert pa.total_allocated_bytes() <= allocated and not ids.flags.owndata and len(ids) == len(mask) == 1000
             assert ids[mask.to_pylist()].tolist() == stream[1000 * index :][:1000].tolist()
+
+
+def test_encoding_word_by_word_equals_encoding_whole_texts():
+    rng = random.Random(7)
+    parts = [*"aAJIsSſéÉßİΣ7.,!?'-< \t\n\x0b\x1c\x85\xa0\u030c\u0307\u2003漢", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    encoder = TokenEncoder(Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text(encoding="utf-8"), 1)
+    for _ in range(3):
+        texts = ["".join(rng.choices(parts, k=rng.randrange(7))) for _ in range(4000)]
+        texts += [f"{rng.choice('aA')}{chr(code)}!" for code in range(0x250)]
+        ids, starts = encoder.encode(pa.array(texts))
+        found = [document.astype("<u4").tobytes() for document in np.split(ids, starts[1:])]
+        assert found == [row["ids"] for row in by_library(numbered(texts))]
+
+
+@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
+def test_a_full_cache_starts_afresh(max_bytes):
+    encoded = []
+    cache = PieceCache(lambda new: encoded.extend(new.to_pylist()) or new.cast(pa.binary()), max_bytes)
+    for pieces in (["a", "b", "a"], ["c", "b"], ["a", "c", ""]):
+        assert cache.lookup(pa.array(pieces)).to_pylist() == [piece.encode() for piece in pieces]
+    assert encoded == (["a", "b", "c", ""] if max_bytes else ["a", "b", "c", "a", ""])
