@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 MAX_BROADCAST_BYTES = 64 << 20
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Stack one or more frames by column name."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """Stack one or more frames by column name; with ``allow_missing``, a frame has nulls in columns it lacks."""
+    return reduce(lambda above, below: above.unionByName(below, allow_missing), frames)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: StructType | str) -> DataFrame:
@@ -44,8 +44,11 @@ def spread(df: DataFrame, scan: DataFrame | None = None) -> DataFrame:
     return df.repartition(cores) if read_tasks < cores else df
 
 
+def measure_bytes(df: DataFrame) -> int:
+    """The size of a stored or checkpointed frame, written out as JSON."""
+    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+
+
 def broadcast_if_small(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure a stored or checkpointed frame and mark it for broadcast if it fits; else joins shuffle it."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    size = df.agg(F.sum(row_bytes)).first()[0] or 0
-    return F.broadcast(df) if size <= max_bytes else df
+    return F.broadcast(df) if measure_bytes(df) <= max_bytes else df

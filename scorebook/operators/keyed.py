@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.frames import MAX_BROADCAST_BYTES, measure_bytes
+
+_MAX_LISTED_KEYS = 10_000
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The last row of each key. As an aggregate, it reduces a key with many versions before the shuffle."""
@@ -18,3 +22,32 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """A null-safe join to a stored table with one row per key, however many of the stored ``rows`` share a key.
+
+    The lookup is broadcast if it measures at most ``max_bytes``. Otherwise the rows are salted, and each lookup row
+    is copied for the salts that its key has.
+    """
+    if measure_bytes(lookup) <= max_bytes:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), lookup, keys)
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def drop_repeats(df: DataFrame, keys: Sequence[str], max_listed: int = _MAX_LISTED_KEYS) -> DataFrame:
+    """One row per key, for bulky rows of which few repeat. The key columns show which, and only those are shuffled.
+
+    Up to ``max_listed`` repeated keys become a filter of the scan. With more, all rows are shuffled.
+    """
+    digest = F.xxhash64(*keys).alias("_digest")
+    repeated = df.groupBy(digest).count().where(F.col("count") > 1).limit(max_listed + 1).collect()
+    if len(repeated) > max_listed:
+        return df.dropDuplicates(list(keys))
+    may_repeat = F.xxhash64(*keys).isin([row[0] for row in repeated])
+    return df.where(~may_repeat).unionByName(df.where(may_repeat).dropDuplicates(list(keys)))

@@ -49,3 +49,17 @@ def column_quantiles(
         for slot, name in enumerate(columns)
         if (slot, probabilities[0]) in found
     }
+
+
+def order_statistics(df: DataFrame, columns: Sequence[str], n_parts: int) -> dict[str, list[float]]:
+    """For each column with any value: its least, and those at ranks ceil(k * n / ``n_parts``) up to its greatest."""
+    values = F.array(*columns).cast("array<double>")
+    counts = df.select(F.posexplode(values).alias("slot", "value")).dropna().groupBy("slot", "value").count()
+    ranked = running_totals(counts, ["value"], {"end": F.col("count")}, ["slot"], {"n": F.col("count")})
+    rank = F.greatest(F.expr(f"(k * n + {n_parts - 1}) div {n_parts}"), F.lit(1))
+    parts = ranked.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(n_parts))))
+    chosen = parts.where(rank.between(F.col("end") - F.col("count") + 1, F.col("end")))
+    found: dict[str, list[float]] = {}
+    for slot, value in sorted(chosen.select("slot", "value").collect()):
+        found.setdefault(columns[slot], []).append(value)
+    return found

@@ -58,6 +58,19 @@ def create_json(spark: SparkSession, path: str, value: Any) -> None:
     create_text(spark, path, json.dumps(value, indent=1))
 
 
+def usage(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files under a folder, and their bytes."""
+    file_system, location = _locate(spark, folder)
+    summary = file_system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself made in this run, under a new name."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     """A new folder inside the shared folder, which is removed again when the block ends."""
@@ -67,4 +80,4 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove_own_folder(spark, path)

@@ -7,11 +7,13 @@ them::
     <root>/_batches/<n>.json
 
 Readers open only what the markers list, so a batch that stops halfway is never seen, and the markers are
-the lasting record of finished work. Nothing is overwritten or deleted. A store has one writer at a time.
+the lasting record of finished work. Now and then a marker also sums up all before it, so opening a store
+reads only a few. Nothing is overwritten. A store has one writer at a time.
 """
 
 import uuid
-from collections.abc import Mapping
+from bisect import bisect
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +24,10 @@ from scorebook.session import map_concurrently
 from scorebook.sources import files
 
 BATCH_NO = "batch_no"
+SNAPSHOT_EVERY = 64
+
+# The table folders that this process wrote and committed, by store. It never removes any other.
+_made_here: dict[str, set[str]] = {}
 
 
 class Store:
@@ -30,31 +36,32 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._markers: list[dict[str, Any]] = []
+        self.n_batches = max(self._last_snapshot() - 1, 0)
+        self._names: set[str | None] = set()
+        self._facts: dict[str, Any] = {}
+        self._parts: dict[str, list[dict[str, Any]]] = {}
         self.refresh()
 
     def refresh(self) -> None:
         """Take in the batches that others have committed meanwhile."""
         while files.exists(self.spark, path := self._marker_path(self.n_batches + 1)):
-            self._markers.append(files.read_json(self.spark, path))
-
-    @property
-    def n_batches(self) -> int:
-        """How many batches have been committed."""
-        return len(self._markers)
+            self._take_in(files.read_json(self.spark, path))
 
     def has_batch(self, name: str) -> bool:
         """Whether a batch of this name has been committed."""
-        return any(marker["name"] == name for marker in self._markers)
+        return name in self._names
 
     def has_table(self, table: str) -> bool:
         """Whether any committed batch wrote the table."""
-        return bool(self._parts(table))
+        return table in self._parts
 
     def fact(self, name: str, default: Any = None) -> Any:
         """The value that a batch last recorded under ``name``."""
-        recorded = (marker["facts"][name] for marker in reversed(self._markers) if name in marker["facts"])
-        return next(recorded, default)
+        return self._facts.get(name, default)
+
+    def folders(self, table: str) -> list[str]:
+        """Where the table's rows are: what each batch wrote, from the last one that replaced it."""
+        return [f"{self.root}/{part['folder']}" for part in self._parts.get(table, ())]
 
     def read(self, table: str, empty_schema: StructType | str | None = None) -> DataFrame:
         """The table's rows. If it was never written, it is empty when a schema is given, else an error."""
@@ -64,12 +71,10 @@ class Store:
 
     def read_with_batch_no(self, table: str) -> DataFrame:
         """The table's rows, each with the number of the batch that wrote it."""
-        parts = self._parts(table)
-        if not parts:
+        if not self.has_table(table):
             raise LookupError(f"{self.root} has no table {table}")
-        reader = self.spark.read.schema(StructType.fromJson(parts[-1]["schema"]))
-        folders = [f"{self.root}/{part['folder']}" for part in parts]
-        return reader.option("basePath", f"{self.root}/{table}").parquet(*folders).drop("attempt")
+        reader = self.spark.read.schema(StructType.fromJson(self._parts[table][-1]["schema"]))
+        return reader.option("basePath", f"{self.root}/{table}").parquet(*self.folders(table)).drop("attempt")
 
     def begin(self, name: str | None = None) -> "Batch":
         """Start the next batch. A name lets a restarted job see that the batch is done."""
@@ -77,17 +82,46 @@ class Store:
 
     def record(self, number: int, marker: dict[str, Any]) -> None:
         """Create a batch's marker. This fails if another writer has taken the number meanwhile."""
+        if number % SNAPSHOT_EVERY == 0:
+            marker = {**marker, "before": {"names": list(self._names), "facts": self._facts, "parts": self._parts}}
         files.create_json(self.spark, self._marker_path(number), marker)
-        self._markers.append(marker)
+        self._take_in(marker)
+
+    def free(self, superseded: Iterable[str]) -> list[str]:
+        """Remove those of the superseded folders that this process itself wrote, and return the others.
+
+        A reader that opened the store before they were superseded fails on them, and must open it again.
+        """
+        unused = set(superseded) - {folder for table in self._parts for folder in self.folders(table)}
+        own = _made_here.get(self.root, set())
+        for folder in own & unused:
+            files.remove_own_folder(self.spark, folder)
+        return sorted(unused - own)
 
     def _marker_path(self, number: int) -> str:
         return f"{self.root}/_batches/{number:08d}.json"
 
-    def _parts(self, table: str) -> list[dict[str, Any]]:
-        """What each batch wrote to the table, from the last one that replaced it."""
-        parts = [marker["tables"][table] for marker in self._markers if table in marker["tables"]]
-        start = max((index for index, part in enumerate(parts) if part["replaces"]), default=0)
-        return parts[start:]
+    def _last_snapshot(self) -> int:
+        """The number of the last marker that sums up the earlier ones, found by doubling and halving; or 0."""
+
+        def is_missing(snapshot: int) -> bool:
+            return not files.exists(self.spark, self._marker_path(snapshot * SNAPSHOT_EVERY))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return SNAPSHOT_EVERY * bisect(range(1, beyond), False, key=is_missing)
+
+    def _take_in(self, marker: dict[str, Any]) -> None:
+        if before := marker.get("before"):
+            self._names, self._facts, self._parts = set(before["names"]), before["facts"], before["parts"]
+        self.n_batches += 1
+        self._names.add(marker["name"])
+        self._facts.update(marker["facts"])
+        for table, part in marker["tables"].items():
+            if part["replaces"]:
+                self._parts.pop(table, None)
+            self._parts.setdefault(table, []).append(part)
 
 
 class Batch:
@@ -99,20 +133,25 @@ class Batch:
         self._number = store.n_batches + 1
         self._attempt = f"a{uuid.uuid4().hex[:12]}"
         self._tables: dict[str, dict[str, Any]] = {}
+        self._paths: list[str] = []
+        self.written: dict[str, DataFrame] = {}
 
-    def write(self, table: str, df: DataFrame, replace: bool = False) -> DataFrame:
+    def write(self, table: str, df: DataFrame, replace: bool = False, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, or with ``replace`` supersede all its rows. Returns the rows as written."""
         folder = f"{table}/{BATCH_NO}={self._number}/attempt={self._attempt}"
         path = f"{self._store.root}/{folder}"
-        df.write.parquet(path)
+        df.write.parquet(path, partitionBy=partition_by)
+        self._paths.append(path)
         self._tables[table] = {"folder": folder, "replaces": replace, "schema": df.schema.jsonValue()}
-        return self._store.spark.read.schema(df.schema).parquet(path)
+        self.written[table] = self._store.spark.read.schema(df.schema).parquet(path)
+        return self.written[table]
 
-    def write_all(self, tables: Mapping[str, DataFrame], replace: bool = False) -> "Batch":
-        """Write several tables side by side."""
-        map_concurrently(self._store.spark, lambda table: self.write(table, tables[table], replace), tables)
+    def write_all(self, tables: Mapping[str, DataFrame], replace: bool = False, partition_by: str | None = None) -> "Batch":
+        """Write several tables side by side. ``written`` then has each as it was written."""
+        map_concurrently(self._store.spark, lambda name: self.write(name, tables[name], replace, partition_by), tables)
         return self
 
     def commit(self, **facts: Any) -> None:
         """Publish everything written, along with small JSON values that later batches need."""
         self._store.record(self._number, {"name": self._name, "tables": self._tables, "facts": facts})
+        _made_here.setdefault(self._store.root, set()).update(self._paths)

@@ -1,7 +1,8 @@
 """Plain Parquet tables."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +39,23 @@ def scratch_table(df: DataFrame, purpose: str) -> DataFrame:
 
 
 @contextmanager
-def staged(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+def staged(df: DataFrame, purpose: str, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Compute ``df`` once for the steps of a block, each of which then reads only the columns it needs."""
     with files.temporary_folder(df.sparkSession, purpose) as folder:
-        yield write_table(df, f"{folder}/rows")
+        yield write_table(df, f"{folder}/rows", partition_by)
+
+
+@contextmanager
+def successive_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that writes the next state as a table, and then removes the one before it."""
+    with files.temporary_folder(spark, purpose) as folder:
+        steps = count()
+
+        def advance(state: DataFrame) -> DataFrame:
+            step = next(steps)
+            written = write_table(state, f"{folder}/{step}")
+            if step:
+                files.remove_own_folder(spark, f"{folder}/{step - 1}")
+            return written
+
+        yield advance
