@@ -10,6 +10,8 @@ from scorebook.functions.nested import record
 from scorebook.operators.frames import spread
 from scorebook.plans.inputs import registered_linear_model
 from scorebook.premium import features, profiling, quotes
+from scorebook.premium.categories import Categories, count_categories, learn_modes
+from scorebook.premium.drift import drift_report
 from scorebook.premium.evaluation import cross_validate, score_logged_runs
 from scorebook.premium.linear import LeastSquares
 from scorebook.premium.manifest import write_manifest
@@ -27,7 +29,7 @@ from scorebook.premium.policies import (
     with_split,
 )
 from scorebook.premium.registry import Registry, best_runs
-from scorebook.premium.trees.regressors import BoostedTrees, DecisionTree, RandomForest
+from scorebook.premium.tree_models import BoostedTrees, DecisionTree, RandomForest
 from scorebook.session import checkpoint, scratch_folder
 from scorebook.sources import files
 from scorebook.sources.tables import read_table, write_table
@@ -109,7 +111,7 @@ def minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None)
 def mode_impute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The categorical features with their gaps filled by the commonest training values, which are saved."""
     rows = _split_policies(spark, data_dir)
-    modes = features.learn_modes(features.count_categories(_training_rows(rows)))
+    modes = learn_modes(count_categories(_training_rows(rows), features.categorical_inputs(rows)))
     files.create_json(spark, _path(spark, output, "modes.json"), modes)
     return _per_policy(rows, (features.filled_category(one, modes) for one in features.categorical_inputs(rows)))
 
@@ -117,18 +119,17 @@ def mode_impute(spark: SparkSession, data_dir: str, output: str | None = None) -
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each policy's categorical features as indicators over the training categories, which are saved."""
     rows = _split_policies(spark, data_dir)
-    counts = checkpoint(features.count_categories(_training_rows(rows)))
-    modes, categories = features.learn_modes(counts), features.learn_categories(counts)
-    files.create_json(spark, _path(spark, output, "categories.json"), {"modes": modes, "categories": categories})
+    inputs = features.categorical_inputs(rows)
+    categories = Categories.learn(count_categories(_training_rows(rows), inputs))
+    categories.save(_path(spark, output, "encoding"))
 
-    def encoded(name: str) -> Column:
-        known, value = categories.get(name, []), F.col(name).cast("string")
-        flags = features.indicators(features.category_code(value, known), len(known))
-        return record(feature=F.lit(name), category=value, indicators=flags)
+    def encoded(index: int, name: str) -> Column:
+        flags = features.indicators(F.col(features.CODES)[index], categories.size(name))
+        return record(feature=F.lit(name), category=F.col(name).cast("string"), indicators=flags)
 
-    inputs = features.categorical_inputs(rows)
-    filled = _per_policy(rows, (features.filled_category(one, modes) for one in inputs))
-    return filled.select(ID, F.inline(F.array(*[encoded(one.name) for one in inputs])))
+    filled = _per_policy(rows, (features.filled_category(one, categories.modes) for one in inputs))
+    coded = categories.with_codes(filled, features.CODES, {one.name: F.col(one.name) for one in inputs})
+    return coded.select(ID, F.inline(F.array(*[encoded(index, one.name) for index, one in enumerate(inputs)])))
 
 
 def feature_assemble(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -213,3 +214,9 @@ def quote_batch_scoring(spark: SparkSession, data_dir: str, output: str | None =
     """Price every acceptable quote request with the registered model."""
     model = registered_linear_model(spark, data_dir, _path(spark, output, "registry"))
     return quotes.publish_prices(read_table(spark, data_dir, "quote_requests"), model, _path(spark, output, "quotes"))
+
+
+def quote_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each input of the quote requests has moved from the training policies, month by month."""
+    train = _training_rows(_split_policies(spark, data_dir))
+    return drift_report(train, read_table(spark, data_dir, "quote_requests"))

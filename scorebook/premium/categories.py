@@ -1,0 +1,117 @@
+"""The training categories of each feature, kept as a table of any size and applied by joins."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
+
+from scorebook.functions.nested import record
+from scorebook.operators.ordering import running_totals
+from scorebook.sources import files
+from scorebook.sources.tables import scratch_table
+
+MAX_BROADCAST_FEATURE_BYTES = 8 << 20
+
+_SCHEMA = "feature STRING, value STRING, code INT, count BIGINT, n_rows BIGINT"
+_MAX_FREQUENT = 1000
+
+
+class Summary(NamedTuple):
+    """How many categories a feature has, the bytes they take, and the commonest."""
+
+    size: int
+    n_bytes: int
+    mode: str
+
+
+def count_categories(train: DataFrame, columns: Sequence[StructField]) -> DataFrame:
+    """The ``count`` of each ``feature``'s non-null ``value``, as text; ``number`` orders numeric values."""
+    cells = [
+        record(
+            feature=F.lit(column.name),
+            number=F.col(column.name) if isinstance(column.dataType, NumericType) else F.lit(0),
+            value=F.col(column.name).cast("string"),
+        )
+        for column in columns
+    ]
+    values = train.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
+    return values.groupBy("feature", "number", "value").count()
+
+
+def learn_modes(counts: DataFrame) -> dict[str, str]:
+    """Each feature's commonest value; among equally common ones, the smallest."""
+    commonest = F.min_by("value", F.struct(-F.col("count"), "number", "value"))
+    return dict(counts.groupBy("feature").agg(commonest).collect())
+
+
+@dataclass(frozen=True)
+class Categories:
+    """Each ``feature``'s every ``value``, however rare, with its ``code``: its place in ascending order, from 1."""
+
+    table: DataFrame
+    summaries: dict[str, Summary]
+
+    @classmethod
+    def learn(cls, counts: DataFrame) -> Self:
+        """Number the output of :func:`count_categories`. Only a summary per feature is collected."""
+        numbered = running_totals(counts, ["number", "value"], {"code": F.lit(1)}, ["feature"], {"n_rows": F.col("count")})
+        columns = ("feature", "value", F.col("code").cast("int"), "count", "n_rows")
+        table = scratch_table(numbered.select(*columns), "categories")
+        summaries = table.groupBy("feature").agg(
+            F.count("*"), F.sum(F.octet_length("value") + 32), F.min_by("value", F.struct(-F.col("count"), "code"))
+        )
+        return cls(table, {feature: Summary(*figures) for feature, *figures in summaries.collect()})
+
+    @property
+    def modes(self) -> dict[str, str]:
+        """Each feature's commonest value; among equally common ones, the smallest."""
+        return {feature: summary.mode for feature, summary in self.summaries.items()}
+
+    def size(self, feature: str) -> int:
+        """The feature's number of categories."""
+        return self.summaries[feature].size if feature in self.summaries else 0
+
+    def with_codes(
+        self, rows: DataFrame, name: str, values: Mapping[str, Column], max_bytes: int = MAX_BROADCAST_FEATURE_BYTES
+    ) -> DataFrame:
+        """Add an array with the code of each feature's value, or 0 if that is null or unseen. Works on streams.
+
+        Features within ``max_bytes`` are broadcast. Of a larger one only the frequent values are, so the join for
+        its other values has no hot key.
+        """
+        large = [feature for feature, summary in self.summaries.items() if summary.n_bytes > max_bytes]
+        is_near = ~F.col("feature").isin(large) | (F.col("count") * _MAX_FREQUENT > F.col("n_rows"))
+        entry = [_key(F.col("feature"), F.col("value")).alias("_key"), F.col("code").alias("_code")]
+        near, far = F.broadcast(self.table.where(is_near).select(entry)), self.table.where(~is_near)
+
+        codes = [f"_code_{index}" for index in range(len(values))]
+        for code, (feature, value) in zip(codes, values.items()):
+            key = _key(F.lit(feature), value.cast("string"))
+            rows = rows.join(near, key == F.col("_key"), "left").drop("_key").withColumnRenamed("_code", code)
+            if feature in large:
+                # Rows that have their code already take a key that matches nothing and spreads them evenly.
+                wanted = F.when(F.isnull(code), key).otherwise(F.xxhash64(*rows.columns).cast("string"))
+                rows = rows.join(far.where(F.col("feature") == feature).select(entry), wanted == F.col("_key"), "left")
+                rows = rows.withColumn(code, F.coalesce(code, "_code")).drop("_key", "_code")
+        found = F.array(*[F.coalesce(code, F.lit(0)) for code in codes]).cast("array<int>")
+        return rows.withColumn(name, found).drop(*codes)
+
+    def save(self, folder: str) -> None:
+        """Write the table ``<folder>/categories`` and its summaries."""
+        self.table.write.parquet(f"{folder}/categories")
+        files.create_json(self.table.sparkSession, f"{folder}/categories.json", self.summaries)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """Read what :meth:`save` wrote."""
+        saved = files.read_json(spark, f"{folder}/categories.json")
+        table = spark.read.schema(_SCHEMA).parquet(f"{folder}/categories")
+        return cls(table, {feature: Summary(*figures) for feature, figures in saved.items()})
+
+
+def _key(feature: Column, value: Column) -> Column:
+    """One key for all features, so that their joins share one broadcast."""
+    return F.concat(feature, F.lit("\0"), value)

@@ -10,22 +10,19 @@ from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
-from scorebook.functions.nested import array_literal, record
 from scorebook.functions.numbers import finite
 from scorebook.operators.quantiles import column_quantiles
+from scorebook.premium.categories import Categories, count_categories
 from scorebook.premium.policies import is_numeric, model_inputs
-from scorebook.session import checkpoint, run_concurrently
+from scorebook.session import run_concurrently
 from scorebook.sources import files
 
 # The compact form of a feature vector: the scaled numbers, and the position of each category.
 NUMBERS = "numbers"
 CODES = "codes"
 
-# Categories become part of the model, so their number is bounded. More would be identifiers, not categories.
-MAX_CATEGORIES = 100_000
-
 
 class Spread(NamedTuple):
     """The training values of one numeric feature."""
@@ -65,49 +62,11 @@ def scaled_number(name: str, spreads: Mapping[str, Spread]) -> Column:
     return ((filled_number(name, spreads) - minimum) / (maximum - minimum or 1.0)).alias(name)
 
 
-def count_categories(train: DataFrame) -> DataFrame:
-    """The ``count`` of each ``feature``'s non-null ``value``, as text; ``number`` orders numeric values."""
-    cells = [
-        record(
-            feature=F.lit(column.name),
-            number=F.col(column.name) if isinstance(column.dataType, NumericType) else F.lit(0),
-            value=F.col(column.name).cast("string"),
-        )
-        for column in categorical_inputs(train)
-    ]
-    values = train.select(F.inline(F.array(*cells))).where(F.col("value").isNotNull())
-    return values.groupBy("feature", "number", "value").count()
-
-
-def learn_modes(counts: DataFrame) -> dict[str, str]:
-    """Each feature's commonest value; among equally common ones, the smallest."""
-    commonest = F.min_by("value", F.struct(-F.col("count"), "number", "value"))
-    return dict(counts.groupBy("feature").agg(commonest).collect())
-
-
-def learn_categories(counts: DataFrame, limit: int = MAX_CATEGORIES) -> dict[str, list[str]]:
-    """Each feature's values in ascending order, however rare they are."""
-    found = counts.orderBy("feature", "number", "value").limit(limit + 1).collect()
-    if len(found) > limit:
-        widest = counts.groupBy("feature").count().orderBy(F.desc("count")).first()
-        raise ValueError(f"over {limit} categories; {widest.feature} alone has {widest['count']}")
-    categories: dict[str, list[str]] = {}
-    for row in found:
-        categories.setdefault(row.feature, []).append(row.value)
-    return categories
-
-
 def filled_category(column: StructField, modes: Mapping[str, str]) -> Column:
     """The feature, with its commonest training value, if there is one, in its gaps."""
     return F.coalesce(column.name, F.lit(modes.get(column.name)).cast(column.dataType)).alias(column.name)
 
 
-def category_code(value: Column, categories: Sequence[str]) -> Column:
-    """The value's position among the categories, from 1; 0 if it is null or not among them."""
-    position = F.array_position(array_literal(categories, "STRING"), value.cast("string"))
-    return F.coalesce(position.cast("int"), F.lit(0))
-
-
 def indicators(code: Column, n_categories: int) -> Column:
     """One int per category: 1 at the code's position, and 0 elsewhere."""
     zero = F.lit(0)
@@ -115,25 +74,29 @@ def indicators(code: Column, n_categories: int) -> Column:
     return F.when(code > 0, known).otherwise(F.array_repeat(zero, n_categories))
 
 
+def dense_features(category_sizes: Sequence[int]) -> Column:
+    """For encoded rows: the scaled numbers followed by the indicators of each categorical feature."""
+    blocks = [indicators(F.col(CODES)[index], size) for index, size in enumerate(category_sizes)]
+    return F.concat(NUMBERS, *[block.cast("array<double>") for block in blocks]).alias("features")
+
+
 @dataclass(frozen=True)
 class Preprocessor:
     """All that was learned about the inputs. An input without any training value is not a feature."""
 
     inputs: StructType
     spreads: dict[str, Spread]
-    modes: dict[str, str]
-    categories: dict[str, list[str]]
+    categories: Categories
 
     @classmethod
     def fit(cls, train: DataFrame) -> Self:
         """Learn from cleaned training rows, treating each input as its column type suggests."""
-
-        def learn_from_counts() -> tuple[dict[str, str], dict[str, list[str]]]:
-            counts = checkpoint(count_categories(train))
-            return learn_modes(counts), learn_categories(counts)
-
-        spreads, learned = run_concurrently(train.sparkSession, lambda: learn_spreads(train), learn_from_counts)
-        return cls(model_inputs(train.schema), spreads, *learned)
+        learned = run_concurrently(
+            train.sparkSession,
+            lambda: learn_spreads(train),
+            lambda: Categories.learn(count_categories(train, categorical_inputs(train))),
+        )
+        return cls(model_inputs(train.schema), *learned)
 
     @property
     def numeric_features(self) -> list[str]:
@@ -141,53 +104,48 @@ class Preprocessor:
         return [name for name in self.inputs.names if name in self.spreads]
 
     @property
-    def category_sizes(self) -> list[int]:
-        """The number of categories behind each of the ``codes``."""
-        return [len(self.categories[name]) for name in self.inputs.names if name in self.categories]
+    def categorical_features(self) -> list[str]:
+        """The inputs behind ``codes``, in order."""
+        return [name for name in self.inputs.names if self.categories.size(name)]
 
     @property
-    def feature_names(self) -> list[str]:
-        """A name for each element of :meth:`dense_features`."""
-        indicator_names = (f"{name}={value}" for name in self.inputs.names for value in self.categories.get(name, ()))
-        return [*self.numeric_features, *indicator_names]
+    def category_sizes(self) -> list[int]:
+        """The number of categories behind each of the ``codes``."""
+        return [self.categories.size(name) for name in self.categorical_features]
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the compact feature vector, ``numbers`` and ``codes``, whose size is that of the inputs."""
         numbers = [scaled_number(name, self.spreads) for name in self.numeric_features]
-        codes = [
-            category_code(filled_category(column, self.modes), self.categories[column.name])
-            for column in self.inputs
-            if column.name in self.categories
-        ]
-        return df.withColumns(
-            {NUMBERS: F.array(*numbers).cast("array<double>"), CODES: F.array(*codes).cast("array<int>")}
-        )
+        filled = {name: filled_category(self.inputs[name], self.categories.modes) for name in self.categorical_features}
+        return self.categories.with_codes(df, CODES, filled).withColumn(NUMBERS, F.array(*numbers).cast("array<double>"))
 
     def dense_features(self) -> Column:
-        """For encoded rows: the scaled numbers followed by the indicators of each categorical feature."""
-        blocks = [indicators(F.col(CODES)[index], size) for index, size in enumerate(self.category_sizes)]
-        return F.concat(NUMBERS, *[block.cast("array<double>") for block in blocks]).alias("features")
+        """For encoded rows: the whole feature vector."""
+        return dense_features(self.category_sizes)
 
     def count_filled(self) -> Column:
         """How many of a row's inputs are null."""
         return sum((F.isnull(name).cast("int") for name in self.inputs.names), F.lit(0))
 
     def count_unseen(self) -> Column:
-        """How many of a row's categorical inputs have a value that no training row had."""
+        """For encoded rows: how many categorical inputs have a value that no training row had."""
+        codes = {name: F.col(CODES)[index] for index, name in enumerate(self.categorical_features)}
         unseen = (
-            F.isnotnull(column.name) & (category_code(F.col(column.name), self.categories.get(column.name, [])) == 0)
+            F.isnotnull(column.name) & (codes.get(column.name, F.lit(0)) == 0)
             for column in self.inputs
             if not is_numeric(column)
         )
         return sum((flag.cast("int") for flag in unseen), F.lit(0))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write ``<folder>/preprocessor.json``."""
-        files.create_json(spark, f"{folder}/preprocessor.json", {**vars(self), "inputs": self.inputs.jsonValue()})
+        """Write the categories and ``<folder>/preprocessor.json``."""
+        self.categories.save(folder)
+        described = {"inputs": self.inputs.jsonValue(), "spreads": self.spreads}
+        files.create_json(spark, f"{folder}/preprocessor.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` wrote."""
         saved = files.read_json(spark, f"{folder}/preprocessor.json")
         spreads = {name: Spread(*figures) for name, figures in saved["spreads"].items()}
-        return cls(StructType.fromJson(saved["inputs"]), spreads, saved["modes"], saved["categories"])
+        return cls(StructType.fromJson(saved["inputs"]), spreads, Categories.load(spark, folder))

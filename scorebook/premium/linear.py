@@ -1,4 +1,4 @@
-"""Ordinary least squares in one pass over the training rows.
+"""Ordinary least squares in one pass over the training rows, for any number of features.
 
 The indicators of a feature add up to the intercept, so many weights fit equally well, and they price an
 unseen category differently. MLlib's solvers stop at an arbitrary one; this takes the smallest.
@@ -18,11 +18,9 @@ from scorebook.functions.nested import array_literal
 from scorebook.premium.features import CODES, NUMBERS, Preprocessor
 from scorebook.premium.policies import LABEL, PREDICTION
 
-# The matrix of cross products has the square of this many cells, 128 MB at most.
-MAX_FEATURES = 4096
-
 # Variation below this share of the whole is taken for floating-point noise.
 _NOISE = 1e-11
+_TOLERANCE = 1e-13
 
 
 @dataclass(frozen=True)
@@ -54,8 +52,8 @@ class LinearModel:
         return cls(**saved)
 
 
-def _cross_products(encoded: DataFrame, starts: list[int]) -> np.ndarray:
-    """The sums of products of every two among 1, the features and the label.
+def _cross_products(encoded: DataFrame, starts: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, column and sum of products of every two among 1, the features and the label that occur together.
 
     ``starts`` has the number of features before each block of indicators, and lastly that of all features.
     """
@@ -63,7 +61,6 @@ def _cross_products(encoded: DataFrame, starts: list[int]) -> np.ndarray:
     always_present = [*range(1 + starts[0]), width - 1]
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros(width * width)
         for batch in batches:
             numbers = batch[NUMBERS].flatten().to_numpy().reshape(len(batch), starts[0])
             codes = batch[CODES].flatten().to_numpy().reshape(len(batch), len(starts) - 1)
@@ -71,33 +68,46 @@ def _cross_products(encoded: DataFrame, starts: list[int]) -> np.ndarray:
             values = np.column_stack([np.ones(len(batch)), numbers, batch[LABEL], np.ones(codes.shape)])
             columns = np.column_stack([np.tile(always_present, (len(batch), 1)), codes + starts[:-1]]).astype(int)
             for column, value in zip(columns.T, values.T):
-                np.add.at(products, (column[:, None] * width + columns).ravel(), (value[:, None] * values).ravel())
-        cells = np.flatnonzero(products)
-        yield pa.record_batch({"cell": cells, "product": products[cells]})
+                cells = pa.array((column[:, None] * width + columns).ravel()).dictionary_encode()
+                products = np.bincount(cells.indices.to_numpy(), (value[:, None] * values).ravel())
+                yield pa.record_batch({"cell": cells.dictionary, "product": products})
 
     partial = encoded.select(NUMBERS, CODES, LABEL).mapInArrow(multiply, "cell BIGINT, product DOUBLE")
-    summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow()
-    products = np.zeros(width * width)
-    products[summed["cell"].to_numpy()] = summed["product"].to_numpy()
-    return products.reshape(width, width)
-
-
-def _smallest_solution(products: np.ndarray) -> tuple[float, np.ndarray]:
-    """The least-squares intercept and weights; of all that fit best, the weights with the smallest norm."""
-    means = products[0, 1:] / products[0, 0]
-    centred = products[1:, 1:] - np.outer(products[0, 1:], means)
-    varies = np.flatnonzero(np.diag(centred)[:-1] > _NOISE * np.diag(products)[1:-1])
-    # Rank is judged on correlations, so that a feature with a tiny spread is not mistaken for redundant.
-    scale = np.sqrt(np.diag(centred)[varies])
-    strengths, axes = np.linalg.eigh(centred[np.ix_(varies, varies)] / np.outer(scale, scale))
-    real = strengths > _NOISE * strengths.max(initial=0.0)
-    directions = axes / scale[:, None]
-    fitted = directions[:, real] @ (directions[:, real].T @ centred[varies, -1] / strengths[real])
-    redundant, _ = np.linalg.qr(directions[:, ~real])
-
-    weights = np.zeros(len(means) - 1)
-    weights[varies] = fitted - redundant @ (redundant.T @ fitted)
-    return float(means[-1] - weights @ means[:-1]), weights
+    summed = partial.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
+    return *np.divmod(summed["cell"].to_numpy(), width), summed["product"].to_numpy()
+
+
+def _smallest_solution(rows: np.ndarray, columns: np.ndarray, products: np.ndarray) -> tuple[float, np.ndarray]:
+    """The least-squares intercept and weights; of all that fit best, the weights with the smallest norm.
+
+    Conjugate gradients that start from zero on the centred, unscaled equations never leave the span of the data.
+    They end when no feature is correlated with the errors any more.
+    """
+    sums, squares = products[rows == 0], products[rows == columns]
+    means = sums / sums[0]
+    varies = squares - sums * means > _NOISE * squares
+    varies[-1] = False
+
+    def times_centred(vector: np.ndarray) -> np.ndarray:
+        return varies * (np.bincount(rows, products * vector[columns]) - sums * (means @ vector))
+
+    weights, scale = np.zeros(len(sums)), np.sqrt(squares * squares[-1])
+    residual = direction = times_centred(np.append(weights[1:], 1.0))
+    best, least_error = weights, np.inf
+    for _ in range(20 * len(sums) + 200):
+        error = np.max(np.abs(residual) / np.maximum(scale, 1e-300))
+        if error < least_error:
+            best, least_error = weights, error
+        image = times_centred(direction)
+        if error <= _TOLERANCE or direction @ image <= 0:
+            break
+        energy = residual @ residual
+        length = energy / (direction @ image)
+        weights, residual = weights + length * direction, residual - length * image
+        direction = residual + (residual @ residual) / energy * direction
+    if least_error > 1e-7:
+        raise ArithmeticError("least squares did not converge")
+    return float(means[-1] - best @ means), best[1:-1]
 
 
 @dataclass(frozen=True)
@@ -107,11 +117,9 @@ class LeastSquares:
     def fit(self, encoded: DataFrame, preprocessor: Preprocessor) -> LinearModel:
         """Fit to the encoded rows that ``preprocessor`` was learned from."""
         starts = list(accumulate(preprocessor.category_sizes, initial=len(preprocessor.numeric_features)))
-        if starts[-1] > MAX_FEATURES:
-            raise ValueError(f"least squares takes up to {MAX_FEATURES} features, not {starts[-1]}")
-        products = _cross_products(encoded, starts)
-        if not products[0, 0]:
+        rows, columns, products = _cross_products(encoded, starts)
+        if not len(products):
             raise ValueError("there are no training rows")
-        intercept, weights = _smallest_solution(products)
+        intercept, weights = _smallest_solution(rows, columns, products)
         numbers, *categories = (block.tolist() for block in np.split(weights, starts[:-1]))
         return LinearModel(intercept, numbers, categories)

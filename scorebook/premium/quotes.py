@@ -62,7 +62,7 @@ def price_requests(requests: DataFrame, model: PremiumModel) -> DataFrame:
     """The ``prediction`` for each acceptable request, with how many of its inputs were empty or unseen."""
     preprocessor = model.preprocessor
     accepted = conform_requests(requests, preprocessor.inputs).where(F.col(BAD_COLUMN).isNull())
-    return model.predict(accepted).select(
+    return model.fitted.predict(preprocessor.encode(accepted)).select(
         REQUEST_ID,
         PREDICTION,
         preprocessor.count_filled().alias("n_filled"),

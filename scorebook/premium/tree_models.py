@@ -1,0 +1,124 @@
+"""The three tree regressors, learned by MLlib. All reduce squared error and may split on any feature.
+
+MLlib leaves the training rows where they are and exchanges histograms, one pass per level of a tree.
+"""
+
+import math
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import Any, ClassVar, Self
+
+from pyspark.ml import regression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from scorebook.premium.features import CODES, NUMBERS, Preprocessor, dense_features
+from scorebook.premium.policies import ID, LABEL, PREDICTION, SEED
+from scorebook.session import checkpoint
+
+Learner = regression.DecisionTreeRegressor | regression.RandomForestRegressor | regression.GBTRegressor
+Trees = regression.DecisionTreeRegressionModel | regression.RandomForestRegressionModel | regression.GBTRegressionModel
+
+_VECTOR = "_feature_vector"
+
+
+@dataclass(frozen=True)
+class TreeModel:
+    """Fitted trees. The ``bounds``, if any, only stop rounding from taking a mean past the training labels."""
+
+    kind: ClassVar[str] = "trees"
+
+    trees: Trees
+    category_sizes: list[int]
+    bounds: list[float] | None
+
+    def predict(self, encoded: DataFrame) -> DataFrame:
+        """Add ``prediction``, to a table or a stream."""
+        vectors = encoded.withColumn(_VECTOR, array_to_vector(dense_features(self.category_sizes)))
+        predicted = self.trees.transform(vectors).drop(_VECTOR)
+        low, high = map(F.lit, self.bounds or (None, None))
+        return predicted.withColumn(PREDICTION, F.least(F.greatest(PREDICTION, low), high))
+
+    def export(self, folder: str) -> dict[str, Any]:
+        """Write the trees to ``<folder>/trees``, and describe the rest as JSON values."""
+        self.trees.save(f"{folder}/trees")
+        return {"trees": type(self.trees).__name__, "category_sizes": self.category_sizes, "bounds": self.bounds}
+
+    @classmethod
+    def restore(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> Self:
+        """The model that :meth:`export` described."""
+        trees = getattr(regression, saved["trees"]).read().session(spark).load(f"{folder}/trees")
+        return cls(**{**saved, "trees": trees})
+
+
+@dataclass(frozen=True, kw_only=True)
+class _TreeRegressor(ABC):
+    averages_labels: ClassVar[bool] = True
+
+    max_depth: int
+    n_bins: int = 32
+    rows_per_task: int = 50_000
+    seed: int = SEED
+
+    @abstractmethod
+    def _learner(self) -> Learner: ...
+
+    def fit(self, encoded: DataFrame, preprocessor: Preprocessor) -> TreeModel:
+        """Fit to the encoded rows that ``preprocessor`` was learned from."""
+        learner = self._learner().setParams(
+            featuresCol=_VECTOR, labelCol=LABEL, maxDepth=self.max_depth, maxBins=self.n_bins, seed=self.seed
+        )
+        n_rows, *bounds = encoded.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
+        if not n_rows:
+            raise ValueError("there are no training rows")
+        # Each level of each tree is a job, so the tasks are kept few and the lineage that they carry short.
+        dealt = encoded.repartition(math.ceil(n_rows / self.rows_per_task)).sortWithinPartitions(ID)
+        vectors = checkpoint(dealt.select(LABEL, array_to_vector(preprocessor.dense_features()).alias(_VECTOR)))
+        return TreeModel(learner.fit(vectors), preprocessor.category_sizes, bounds if self.averages_labels else None)
+
+
+@dataclass(frozen=True, kw_only=True)
+class DecisionTree(_TreeRegressor):
+    """One tree on all rows, split until its leaves are pure or 30 levels deep, which is MLlib's most."""
+
+    max_depth: int = 30
+
+    def _learner(self) -> Learner:
+        return regression.DecisionTreeRegressor()
+
+
+@dataclass(frozen=True, kw_only=True)
+class RandomForest(_TreeRegressor):
+    """The mean of trees that each see their own resample of the rows, drawn with replacement."""
+
+    n_trees: int = 100
+    max_depth: int = 15
+
+    def _learner(self) -> Learner:
+        return regression.RandomForestRegressor(numTrees=self.n_trees, featureSubsetStrategy="all", cacheNodeIds=True)
+
+
+@dataclass(frozen=True, kw_only=True)
+class BoostedTrees(_TreeRegressor):
+    """Gradient boosting: each tree fits what all the trees before it leave, on a random ``subsample`` of the rows.
+
+    The first tree, at full weight, is the starting value.
+    """
+
+    averages_labels: ClassVar[bool] = False
+
+    n_trees: int = 500
+    learning_rate: float = 0.01
+    max_depth: int = 8
+    subsample: float = 0.8
+
+    def _learner(self) -> Learner:
+        # MLlib fits the gradient of the squared error, which is twice the residual.
+        return regression.GBTRegressor(
+            maxIter=self.n_trees,
+            stepSize=self.learning_rate / 2,
+            subsamplingRate=self.subsample,
+            featureSubsetStrategy="all",
+            checkpointInterval=3,
+        )

@@ -20,13 +20,12 @@ def answer_requests(feed: DataFrame, model: PremiumModel, output: str) -> DataSt
     """
     store = Store(feed.sparkSession, output)
 
-    def answer(requests: DataFrame, name: str) -> None:
-        price = F.when(F.col(BAD_COLUMN).isNull(), F.col(PREDICTION)).alias(PREDICTION)
-        priced = model.predict(requests).select(REQUEST_ID, "requested_at", BAD_COLUMN, price)
+    def answer(priced: DataFrame, name: str) -> None:
         store.begin(name).write_all({ANSWERS: priced}).commit()
 
     conformed = conform_requests(thin_repeats(feed, [REQUEST_ID]), model.preprocessor.inputs, "requested_at")
-    return store_sink(conformed, store, answer)
+    price = F.when(F.col(BAD_COLUMN).isNull(), F.col(PREDICTION)).alias(PREDICTION)
+    return store_sink(model.predict(conformed).select(REQUEST_ID, "requested_at", BAD_COLUMN, price), store, answer)
 
 
 def answers(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook import schemas
@@ -13,12 +14,14 @@ from scorebook.operators.frames import small_frame
 from scorebook.plans import equivalent_sql
 from scorebook.plans.premium import queries
 from scorebook.premium import features, quotes, training
+from scorebook.premium.categories import Categories, count_categories
 from scorebook.premium.evaluation import cross_validate
 from scorebook.premium.linear import LeastSquares
+from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import model_inputs, with_folds
 from scorebook.premium.profiling import infer_export_schema
 from scorebook.premium.registry import Registry
-from scorebook.premium.trees.regressors import DecisionTree
+from scorebook.premium.tree_models import DecisionTree
 from scorebook.sources.tables import read_table
 from tests.support import plain_premium as plain
 from tests.support.compare import assert_rows, rows_of, run_sql, table_rows
@@ -84,11 +87,34 @@ def test_preprocessing_of_rows_unlike_the_training_rows(spark):
 
     train = table((1, 5, "b", 1000), (2, 5, "a", 999), (3, 5, "b", None), (9, 5, "a", None), (None, None, None, None))
     fitted = features.Preprocessor.fit(train)
-    assert fitted.feature_names == ["x", "flat", "kind=a", "kind=b", "start_year=999", "start_year=1000"]
+    categories = fitted.categories.table.orderBy("feature", "code")
+    assert [*fitted.numeric_features, *[row.value for row in categories.collect()]] == "x flat a b 999 1000".split()
     encoded = fitted.encode(table((17, 7, "zz", 1000), (None, math.nan, None, None))).select(fitted.dense_features())
     assert [row.features for row in encoded.collect()] == [[2, 2, 0, 0, 0, 1], [1.5 / 8, 0, 1, 0, 1, 0]]
-    with pytest.raises(ValueError, match="over 3 categories"):
-        features.learn_categories(features.count_categories(train), limit=3)
+
+
+def postcode_policies(spark, n_postcodes):
+    """Two policies per postcode, and as many again in postcode 0. The premium is exactly linear."""
+    postcode, x = F.when(F.col("id") < 2 * n_postcodes, F.col("id") % n_postcodes).otherwise(0), F.col("id") % 7
+    columns = {"x": x, "postcode": F.format_string("%06d", postcode), "start_year": F.lit(2024)}
+    return spark.range(4 * n_postcodes).withColumns({**columns, "premium_amount": 100.0 + 3 * x + postcode % 11})
+
+
+def test_categories_too_many_to_broadcast_get_their_codes_by_a_join(spark, as_if_large):
+    rows = postcode_policies(spark, 110_000)
+    categories = Categories.learn(count_categories(rows, [rows.schema["postcode"]]))
+    unseen = small_frame(spark, [{"postcode": "-1"}, {}], "postcode STRING")
+    coded = categories.with_codes(rows.select("postcode").union(unseen), "codes", {"postcode": F.col("postcode")}, 1000)
+    is_right = F.col("codes")[0] == F.coalesce(F.col("postcode").cast("int") + 1, F.lit(0))
+    assert coded.agg(F.count("*"), F.count_if(is_right)).first() == (440_002, 440_002)
+
+
+def test_least_squares_with_thousands_of_features(spark):
+    rows = postcode_policies(spark, 5000)
+    model = PremiumModel.fit(rows, LeastSquares())
+    effects = np.arange(5000) % 11
+    np.testing.assert_allclose(model.fitted.category_weights[0], effects - effects.mean(), atol=1e-6)
+    assert model.predict(rows).agg(F.max(F.abs(F.col("prediction") - F.col("premium_amount")))).first()[0] < 1e-6
 
 
 def test_the_manifest_lists_inputs_and_output(spark, data_dir, tmp_path):
