@@ -18,7 +18,7 @@ def write_inventory(unpacked: DataFrame, output: str) -> DataFrame:
 
     Writes ``<output>/inventory`` and ``<output>/unreadable_archives``, and returns the members.
     """
-    inventory = write_table(archives.with_digest(unpacked), f"{output}/inventory")
+    inventory = write_table(unpacked.drop("content"), f"{output}/inventory")
     unreadable = archives.archive_outcomes(inventory).where(F.col("error").isNotNull())
     write_table(unreadable, f"{output}/unreadable_archives")
     return archives.members(inventory)

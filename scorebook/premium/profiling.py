@@ -4,28 +4,40 @@ from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from scorebook import schemas
 from scorebook.functions.nested import record
 from scorebook.functions.numbers import finite
 from scorebook.premium.policies import ID, LABEL, START_DATE, is_numeric, model_inputs, premium_fences
-from scorebook.sources.csv_records import read_csv_headings
-from scorebook.sources.policy_csv import column_name, read_number, read_records
+from scorebook.sources.policy_csv import column_name, list_exports, read_number, read_values
 
 
-def column_roles(records: DataFrame) -> DataFrame:
+def column_roles(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV column's type, inferred from all its values, and the role in training that follows from it.
 
-    ``records`` comes from ``policy_csv.read_records``. Whole numbers with gaps count as doubles.
+    The columns are those that the files' own headers name; one that has different places gets the first.
+    Whole numbers with gaps count as doubles.
     """
-    value, is_header = F.col("value"), F.col("is_header")
-    cells = records.where(F.col("fault").isNull()).select(F.posexplode("fields").alias("index", "value"), is_header)
-    columns = cells.groupBy("index").agg(
-        F.min(F.when(is_header, value)).alias("column_name"),
+    exports, value = list_exports(spark, folder).withColumn("layout", F.md5(F.to_json("headings"))), F.col("value")
+    padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda index: F.get("fields", index))
+    cells = read_values(exports, "layout").where(F.isnull("fault")).select("layout", F.posexplode(padded).alias("index", "value"))
+    places = cells.groupBy("layout", "index").agg(
         F.count_if(value.isNull()).alias("n_missing"),
-        F.bool_and(is_header | read_number(value, LongType()).isNotNull()).alias("all_whole"),
-        F.bool_and(is_header | value.isNull() | read_number(value, DoubleType()).isNotNull()).alias("all_numbers"),
+        F.count_if(read_number(value, LongType()).isNull()).alias("n_not_whole"),
+        F.count_if(value.isNotNull() & read_number(value, DoubleType()).isNull()).alias("n_texts"),
+    )
+    headings = exports.select("layout", F.posexplode("headings").alias("index", "column_name")).distinct()
+    columns = (
+        headings.join(places, ["layout", "index"], "left")
+        .fillna(0)
+        .groupBy("column_name")
+        .agg(
+            F.min("index").alias("index"),
+            F.sum("n_missing").alias("n_missing"),
+            (F.sum("n_not_whole") == 0).alias("all_whole"),
+            (F.sum("n_texts") == 0).alias("all_numbers"),
+        )
     )
     name = column_name(F.col("column_name"))
     inferred_type = F.when(F.col("all_whole"), "bigint").when(F.col("all_numbers"), "double").otherwise("string")
@@ -50,13 +62,12 @@ def infer_export_schema(spark: SparkSession, folder: str) -> StructType:
 
     Raises ValueError if they lack the id, the start date or the premium, which keep their standard types.
     """
-    names = spark.range(1).select(F.transform(F.lit(read_csv_headings(spark, folder)), column_name)).first()[0]
+    roles = column_roles(spark, folder).orderBy("column_no", "column_name")
+    types = dict(roles.select(column_name(F.col("column_name")), "inferred_type").collect())
     standard = {name: schemas.POLICIES[name].dataType.simpleString() for name in (ID, START_DATE, LABEL)}
-    if missing := [name for name in standard if name not in names]:
+    if missing := [name for name in standard if name not in types]:
         raise ValueError(f"the exports lack the columns {', '.join(missing)}")
-    as_text = StructType([StructField(name, StringType()) for name in names])
-    roles = column_roles(read_records(spark, folder, as_text)).orderBy("column_no").collect()
-    types = {name: role.inferred_type for name, role in zip(names, roles)} | standard
+    types |= standard
     return StructType.fromDDL(", ".join(f"`{name}` {data_type}" for name, data_type in types.items()))
 
 

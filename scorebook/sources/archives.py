@@ -1,8 +1,9 @@
 """Unpack the JSON match documents from ZIP archives.
 
-Unpacking gives one row per archive, with a null ``member``, and one per JSON member, with its ``content``.
-An archive is unpacked whole or not at all: if it is no complete ZIP, or a JSON member is damaged, its own
-row states the ``error`` and it has no others.
+Unpacking gives one row per archive, with a null ``member``, and one per JSON member, with its ``n_bytes``,
+``sha256`` and ``content``. An archive is unpacked whole or not at all: if it is no complete ZIP, or a JSON
+member is damaged, its own row states the ``error`` and it has no others. A sound member that is too large
+for a Spark value costs only itself: it is listed and hashed, with an ``error`` in place of its content.
 """
 
 from functools import partial
@@ -10,73 +11,69 @@ from functools import partial
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from scorebook.sources import unzip
-from scorebook.sources.folders import read_archive_folder
+from scorebook.sources.folders import expand_rows, read_archive_folder
+from scorebook.sources.tables import scratch_table
 
 # The worker code travels with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
 SPLIT_BYTES = 32 << 20
-_NO_START, _NO_END = -(1 << 62), 1 << 62
+MAX_CONTENT_BYTES = 1 << 30
+
+_ARCHIVE = "archive STRUCT<archive_id BIGINT, match_format STRING, fetched_at TIMESTAMP_NTZ>"
+_UNPACKED = f"{_ARCHIVE}, member STRING, n_bytes BIGINT, sha256 STRING, content BINARY, error STRING"
+_ENTRY = f"member STRING, wanted BOOLEAN, {', '.join(f'{name} BIGINT' for name in unzip.ENTRY_FIELDS)}"
+_PART = f"{_ARCHIVE}, location STRING, entries ARRAY<STRUCT<{_ENTRY}>>, error STRING"
 
 
 def _identity() -> Column:
     return F.struct("archive_id", "match_format", "fetched_at").alias("archive")
 
 
-def _unpack(parts: DataFrame, sample_size: int | None) -> DataFrame:
+def unpack_archives(
+    archives: DataFrame, sample_size: int | None = None, max_content_bytes: int = MAX_CONTENT_BYTES
+) -> DataFrame:
+    """Unpack archives held in a ``content`` column; with ``sample_size``, only the first members by name."""
     if sample_size is not None and sample_size < 0:
         raise ValueError(f"sample_size must not be negative, but is {sample_size}")
-    schema = parts.select("archive").schema.add("member", "string").add("content", "binary").add("error", "string")
-    unpack = partial(unzip.unpack_parts, schema=to_arrow_schema(schema), first=sample_size)
-    return parts.mapInArrow(unpack, schema).select("archive.*", "member", "content", "error")
-
-
-def unpack_archives(archives: DataFrame, sample_size: int | None = None) -> DataFrame:
-    """Unpack archives held in a ``content`` column; with ``sample_size``, only the first members by name."""
-    whole = archives.select(_identity(), "content", F.lit(_NO_START).alias("start"), F.lit(_NO_END).alias("end"))
-    return _unpack(whole, sample_size)
-
-
-def _unpack_in_parts(archives: DataFrame, sample_size: int | None, split_bytes: int, n_parts: int) -> DataFrame:
-    """Unpack large archive files, each task seeking to the members that start in its own byte range."""
-    part, last = F.col("part"), F.floor((F.col("length") - 1) / split_bytes)
-    parts = (
-        archives.withColumn("part", F.explode(F.sequence(F.lit(0), last)))
-        .select(
-            _identity(),
-            "location",
-            F.lit(None).cast("binary").alias("content"),
-            F.when(part > 0, part * split_bytes).otherwise(_NO_START).alias("start"),
-            F.when(part < last, (part + 1) * split_bytes).otherwise(_NO_END).alias("end"),
-        )
-    )
-    errors = (
-        parts.repartition(n_parts)
-        .mapInArrow(unzip.check_parts, "location STRING, error STRING")
-        .groupBy("location")
-        .agg(F.min("error").alias("error"))
-    )
-    return _unpack(parts.join(errors, "location").repartition(n_parts), sample_size)
+    unpack = partial(unzip.unpack_whole, first=sample_size, max_bytes=max_content_bytes)
+    return _flattened(expand_rows(archives.select(_identity(), "content"), unpack, _UNPACKED))
 
 
 def unpack_archive_folder(
-    spark: SparkSession, folder: str, sample_size: int | None = None, split_bytes: int = SPLIT_BYTES
+    spark: SparkSession,
+    folder: str,
+    sample_size: int | None = None,
+    split_bytes: int = SPLIT_BYTES,
+    max_content_bytes: int = MAX_CONTENT_BYTES,
 ) -> DataFrame:
     """Unpack the ZIP files under a folder.
 
-    A file larger than ``split_bytes`` is shared out among several tasks, so its size limits neither memory
-    nor parallelism. Those tasks open it through PyArrow, which must be able to reach the file system.
+    The directory of a file larger than ``split_bytes`` is read once, and its members are shared out among
+    several tasks, so its size limits neither memory nor parallelism. They are inflated once, into a table,
+    from which the archives with a damaged part are then left out.
     """
-    archives = read_archive_folder(spark, folder)
-    is_large = F.col("length") > split_bytes
-    unpacked = unpack_archives(archives.where(~is_large), sample_size)
-    n_parts = archives.where(is_large).agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0]
+    archives = read_archive_folder(spark, folder, split_bytes)
+    large = archives.where(F.col("length") > split_bytes)
+    unpacked = unpack_archives(archives.where(F.col("length") <= split_bytes), sample_size, max_content_bytes)
+    n_parts = large.agg(F.sum(F.ceil(F.col("length") / split_bytes))).first()[0]
     if not n_parts:
         return unpacked
-    return unpacked.unionByName(_unpack_in_parts(archives.where(is_large), sample_size, split_bytes, n_parts))
+
+    list_entries = partial(unzip.list_entries, first=sample_size, split_bytes=split_bytes)
+    parts = expand_rows(large.select(_identity(), "location"), list_entries, _PART).repartition(n_parts)
+    inflated = expand_rows(parts, partial(unzip.unpack_part, max_bytes=max_content_bytes), _UNPACKED)
+    found = scratch_table(_flattened(inflated), "archive-members")
+    damaged = archive_outcomes(found).groupBy("archive_id").agg(F.min("error").alias("error"))
+    outcomes = _flattened(large.select(_identity())).join(damaged, "archive_id", "left")
+    sound = found.join(damaged, "archive_id", "left_anti")
+    return unpacked.unionByName(sound).unionByName(outcomes, allowMissingColumns=True)
+
+
+def _flattened(rows: DataFrame) -> DataFrame:
+    return rows.select("archive.*", "*").drop("archive")
 
 
 def members(unpacked: DataFrame) -> DataFrame:
@@ -87,9 +84,3 @@ def members(unpacked: DataFrame) -> DataFrame:
 def archive_outcomes(unpacked: DataFrame) -> DataFrame:
     """One row per archive among unpacked rows, with the ``error`` that makes it unreadable, if any."""
     return unpacked.where(F.col("member").isNull()).select("archive_id", "match_format", "fetched_at", "error")
-
-
-def with_digest(df: DataFrame) -> DataFrame:
-    """Replace ``content`` by its size, ``n_bytes``, and its ``sha256``."""
-    digest = {"n_bytes": F.octet_length("content").cast("long"), "sha256": F.sha2("content", 256)}
-    return df.withColumns(digest).drop("content")

@@ -1,89 +1,118 @@
 """The part of unpacking that runs in Python workers. It needs only the standard library and PyArrow."""
 
+import hashlib
 import io
 import lzma
-import re
+import struct
 import zipfile
 import zlib
-from collections.abc import Iterable, Iterator
-from typing import Any, BinaryIO
+from collections.abc import Iterator
+from typing import BinaryIO
 
-import pyarrow as pa
-import pyarrow.fs
+from scorebook.sources.task_files import Row, open_file
 
-MAX_MEMBER_BYTES = 1 << 30
-_BATCH_BYTES = 16 << 20
-_BATCH_ROWS = 10_000
+_CHUNK_BYTES = 4 << 20
+_HELD_BYTES = 256 << 20
 
 # What ``zipfile`` raises for damaged, encrypted or unsupported content.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, RuntimeError, OverflowError)
-
-
-def _open(part: dict[str, Any]) -> BinaryIO:
-    """The archive's bytes: those in the row, or else the file at its location, read on demand."""
-    if part["content"] is not None:
-        return io.BytesIO(part["content"])
-    scheme, authority, path = re.fullmatch(r"(\w+):(?://([^/]*))?(/.*)", part["location"], re.DOTALL).groups("")
-    file_system, prefix = pa.fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority}/")
-    return file_system.open_input_file(prefix.rstrip("/") + path)
-
-
-def _documents(archive: zipfile.ZipFile, part: dict[str, Any], first: int | None) -> list[zipfile.ZipInfo]:
-    """Of the ``first`` JSON members by name, those stored in the part's byte range. The last namesake wins."""
-    by_name = {entry.filename: entry for entry in archive.infolist() if entry.filename[-5:].lower() == ".json"}
-    chosen = [entry for _, entry in sorted(by_name.items())][:first]
-    return [entry for entry in chosen if part["start"] <= entry.header_offset < part["end"]]
-
-
-def find_damage(part: dict[str, Any]) -> str | None:
-    """Why the part's JSON members do not all unpack, or None if they do."""
-    # An I/O error on a remote file says nothing about the archive; it fails the task, which is retried.
-    damage = _DAMAGE if part["content"] is None else (*_DAMAGE, OSError)
-    with _open(part) as source:
-        try:
-            archive = zipfile.ZipFile(source)
-            for entry in _documents(archive, part, None):
-                if entry.file_size > MAX_MEMBER_BYTES:
-                    return f"{entry.filename} is too large to unpack"
-                archive.read(entry)
-        except damage as error:
-            return f"{type(error).__name__}: {error}"
-    return None
-
-
-def _unpack(part: dict[str, Any], first: int | None) -> Iterator[dict[str, Any]]:
-    """The part's members. The part at the start also gives the row that describes the whole archive."""
-    error = part["error"] if part["content"] is None else find_damage(part)
-    if part["start"] <= 0:
-        yield {"archive": part["archive"], "member": None, "content": None, "error": error}
-    if error is None:
-        with _open(part) as source, zipfile.ZipFile(source) as archive:
-            for entry in _documents(archive, part, first):
-                yield {"archive": part["archive"], "member": entry.filename, "content": archive.read(entry)}
-
-
-def _bounded_batches(rows: Iterable[dict[str, Any]], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    pending, n_bytes = [], 0
-    for row in rows:
-        pending.append(row)
-        n_bytes += len(row["content"] or b"")
-        if n_bytes >= _BATCH_BYTES or len(pending) >= _BATCH_ROWS:
-            yield pa.RecordBatch.from_pylist(pending, schema)
-            pending, n_bytes = [], 0
-    if pending:
-        yield pa.RecordBatch.from_pylist(pending, schema)
-
-
-def unpack_parts(
-    batches: Iterable[pa.RecordBatch], schema: pa.Schema, first: int | None
-) -> Iterator[pa.RecordBatch]:
-    """Unpack parts of archives, holding only one bounded batch of members at a time."""
-    parts = (part for batch in batches for part in batch.to_pylist())
-    return _bounded_batches((row for part in parts for row in _unpack(part, first)), schema)
-
-
-def check_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``location`` and any ``error`` of each part."""
-    for batch in batches:
-        errors = pa.array(map(find_damage, batch.to_pylist()), pa.string())
-        yield pa.record_batch({"location": batch["location"], "error": errors})
+_DAMAGE = (
+    *(zipfile.BadZipFile, zlib.error, lzma.LZMAError, struct.error),
+    *(EOFError, ValueError, RuntimeError, OverflowError),
+)
+
+# What the directory of an archive says about a member, under the names that ``zipfile`` gives it.
+ENTRY_FIELDS = ("header_offset", "flag_bits", "compress_type", "compress_size", "file_size", "CRC")
+
+# The header before each member's data: signature, flags, and the lengths of the name and the extra field.
+_LOCAL_HEADER = "<4s2xH18xHH"
+_SIGNATURE, _UTF8_NAME, _ENCRYPTED_OR_PATCHED = b"PK\x03\x04", 0x800, 0x61
+
+
+def unpack_whole(archive: Row, first: int | None, max_bytes: int) -> Iterator[Row]:
+    """The row that describes an archive held in ``content``, and if all its JSON members unpack, theirs.
+
+    Members are held back until the last has proved sound. Only what does not fit in memory is inflated again.
+    """
+    source, identity = io.BytesIO(archive["content"]), {"archive": archive["archive"]}
+    held, room = [], _HELD_BYTES
+    try:
+        for entry in _entries(source, first):
+            member = _inflate(source, entry, max_bytes)
+            if entry["wanted"]:
+                room -= len(member["content"] or b"")
+                held.append((entry, member if room >= 0 else None))
+    except (*_DAMAGE, OSError) as error:
+        yield identity | _failure(error)
+        return
+    yield identity
+    yield from (identity | (member or _inflate(source, entry, max_bytes)) for entry, member in held)
+
+
+def list_entries(archive: Row, first: int | None, split_bytes: int) -> Iterator[Row]:
+    """The JSON members of the archive at ``location``, in parts of about ``split_bytes``; or its ``error``.
+
+    An I/O error on a file says nothing about the archive; it fails the task, which is retried.
+    """
+    parts: dict[int, list[Row]] = {}
+    try:
+        with open_file(archive["location"]) as source:
+            for entry in _entries(source, first):
+                parts.setdefault(entry["header_offset"] // split_bytes, []).append(entry)
+    except _DAMAGE as error:
+        yield archive | _failure(error)
+    yield from (archive | {"entries": entries} for entries in parts.values())
+
+
+def unpack_part(part: Row, max_bytes: int) -> Iterator[Row]:
+    """The members of one part from :func:`list_entries`, up to a row without a member that reports damage."""
+    identity = {"archive": part["archive"]}
+    if part["error"]:
+        yield identity | {"error": part["error"]}
+        return
+    try:
+        with open_file(part["location"]) as source:
+            for entry in sorted(part["entries"], key=lambda entry: entry["header_offset"]):
+                member = _inflate(source, entry, max_bytes)
+                if entry["wanted"]:
+                    yield identity | member
+    except _DAMAGE as error:
+        yield identity | _failure(error)
+
+
+def _failure(error: Exception) -> Row:
+    return {"error": f"{type(error).__name__}: {error}"}
+
+
+def _entries(source: BinaryIO, first: int | None) -> list[Row]:
+    """The JSON members by name, of which the ``first`` are ``wanted``. The last namesake wins."""
+    by_name = {one.filename: one for one in zipfile.ZipFile(source).infolist() if one.filename[-5:].lower() == ".json"}
+    entries = [
+        {"member": name, "wanted": first is None or place < first, **{key: getattr(one, key) for key in ENTRY_FIELDS}}
+        for place, (name, one) in enumerate(sorted(by_name.items()))
+    ]
+    length = source.seek(0, io.SEEK_END)
+    if any(not 0 <= one["header_offset"] < length - one["compress_size"] or one["file_size"] >> 63 for one in entries):
+        raise zipfile.BadZipFile("a member lies outside the archive")
+    return entries
+
+
+def _inflate(source: BinaryIO, entry: Row, max_bytes: int) -> Row:
+    """Check, measure and hash a member in chunks, without the archive's directory. Keep it if it is small enough."""
+    source.seek(entry["header_offset"])
+    header = source.read(struct.calcsize(_LOCAL_HEADER))
+    signature, flags, name_length, extra_length = struct.unpack(_LOCAL_HEADER, header)
+    name = source.read(name_length + extra_length)[:name_length].decode("utf-8" if flags & _UTF8_NAME else "cp437")
+    described = zipfile.ZipInfo(name)
+    if signature != _SIGNATURE or described.filename != entry["member"] or entry["flag_bits"] & _ENCRYPTED_OR_PATCHED:
+        raise zipfile.BadZipFile(f"{entry['member']} is encrypted, or its header is damaged")
+    for field in ENTRY_FIELDS:
+        setattr(described, field, entry[field])
+
+    stream, digest, chunks, n_bytes = zipfile.ZipExtFile(source, "r", described), hashlib.sha256(), [], 0
+    while chunk := stream.read(_CHUNK_BYTES):
+        digest.update(chunk)
+        n_bytes += len(chunk)
+        if n_bytes <= max_bytes:
+            chunks.append(chunk)
+    kept = {"content": b"".join(chunks)} if n_bytes <= max_bytes else {"content": None, "error": "too large to parse"}
+    return {"member": entry["member"], "n_bytes": n_bytes, "sha256": digest.hexdigest(), **kept}

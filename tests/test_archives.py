@@ -1,5 +1,6 @@
 """Reading archives and documents from folders. The files are made up, and some are damaged on purpose."""
 
+import hashlib
 import os
 import random
 import zipfile
@@ -7,10 +8,14 @@ from datetime import datetime
 
 import pytest
 
+from scorebook import schemas
 from scorebook.cricket.documents import detect_layouts
 from scorebook.cricket.landing import write_inventory
+from scorebook.cricket.loading import load_unpacked, member_outcomes
+from scorebook.cricket.warehouse import Warehouse
+from scorebook.operators.frames import small_frame
 from scorebook.sources import archives
-from scorebook.sources.folders import read_document_folder
+from scorebook.sources.folders import MANIFEST, read_document_folder
 from tests.support.compare import assert_rows, rows_of
 from tests.support.documents import simple_match, zip_bytes
 
@@ -76,3 +81,29 @@ def test_loose_documents_include_empty_files(spark, tmp_path):
     found = {row["path"].rpartition("/")[2]: row for row in rows_of(documents)}
     assert {name: row["layout"] for name, row in found.items()} == {"a b.json": "v2", "50% é.JSON": "unreadable"}
     assert (found["a b.json"]["match_format"], found["a b.json"]["published_at"]) == ("T20", datetime(1970, 1, 2))
+
+
+@pytest.mark.parametrize("split_bytes", [archives.SPLIT_BYTES, 100], ids=["whole", "in parts"])
+def test_a_member_too_large_to_parse_costs_only_itself(spark, tmp_path, split_bytes):
+    huge = b" " * (9 << 20) + b"{}"
+    (tmp_path / "a.zip").write_bytes(zip_bytes([("huge.json", huge), ("1.json", simple_match("1", [4]))]))
+    unpacked = archives.unpack_archive_folder(spark, str(tmp_path), None, split_bytes, max_content_bytes=1 << 20)
+    listed = unpacked.where("member = 'huge.json'").select("n_bytes", "sha256", "content")
+    assert listed.collect() == [(len(huge), hashlib.sha256(huge).hexdigest(), None)]
+
+    warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
+    load_unpacked(warehouse, unpacked)
+    outcomes = member_outcomes(warehouse).select("member", "status", "reason")
+    assert sorted(outcomes.collect()) == [("1.json", "loaded", None), ("huge.json", "rejected", "size")]
+
+
+def test_every_file_is_read_once_whatever_its_name_and_the_manifest_say(spark, tmp_path):
+    names = ["T20/a.json", "ODI/a.json", "ODI/_b.json", "ODI/50% +é.json", "_old/.c.json", "unlisted.json"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    listed = [{"file_name": name, "file_id": number} for number, name in enumerate(names[:4])]
+    small_frame(spark, listed, f"file_name STRING, {schemas.MATCH_FILES.toDDL()}").write.parquet(f"{tmp_path}/{MANIFEST}")
+    found = [(row.content.decode(), row.file_id) for row in read_document_folder(spark, f"{tmp_path}/").collect()]
+    assert sorted(name for name, _ in found) == sorted(names)
+    assert [dict(found)[name] for name in names[:4]] == [0, 1, 2, 3] and len({number for _, number in found}) == 6
