@@ -102,12 +102,12 @@ def _first_fault() -> Column:
         ("shape", "a value in an innings is null or has the wrong type"): F.forall(
             innings, lambda one: one["well_formed"]
         ),
-        ("shape", "the runs or overs of an innings are too large to store"): F.forall(
-            innings, lambda one: one["runs"].isNotNull() & one["overs"].isNotNull()
-        ),
         ("date", "the date is no real date"): _date_text(info).isNull() | header["match_date"].isNotNull(),
         ("length", "a text in info is too long"): _fits_limits(header, _header_texts(info)),
         ("length", "a text in an innings is too long"): F.forall(innings, _innings_fits_limits),
+        ("range", "a number in an innings is too large for its column"): F.forall(
+            innings, lambda one: one["runs"].isNotNull() & one["overs"].isNotNull()
+        ),
     }
     return F.coalesce(
         *[
@@ -167,19 +167,19 @@ def _outline(text: Column) -> Column:
 
 @cache
 def _outline_steps() -> dict[str, Column]:
-    return {"_text": F.try_validate_utf8(F.col("content").cast("string")), "_outline": _outline(F.col("_text"))}
+    text = layouts.with_counts_in_64_bits(F.try_validate_utf8(F.col("content").cast("string")))
+    return {"_text": text, "_outline": _outline(F.col("_text"))}
 
 
 @cache
 def _parse_steps() -> dict[str, Column]:
-    """The columns of a full parse, each building on the earlier ones. They are large, so built only once."""
+    """The columns that follow the outline, each building on the earlier ones. They are large, so built once."""
     text, outline, header, innings, fault = map(F.col, ("_text", "_outline", "_header", "_innings", "_fault"))
     v2 = layouts.read_v2(text, outline["has_v2_types"])
     v1 = layouts.read_v1(outline["entries"], outline["quoted_brace"])
     either = F.when(outline["layout"] == "v2", v2).otherwise(v1)
     accepted = fault.isNull()
     return {
-        **_outline_steps(),
         "_header": _header(outline["info"], F.col("path")),
         "_innings": F.transform(either, lambda one: _totalled(one, header)),
         "_fault": _first_fault(),
@@ -204,23 +204,33 @@ def _apply(documents: DataFrame, steps: dict[str, Column]) -> DataFrame:
     return documents
 
 
+def _outlined(documents: DataFrame) -> DataFrame:
+    json.allow_repeated_keys(documents.sparkSession)
+    return _apply(documents, _outline_steps())
+
+
 def detect_layouts(documents: DataFrame) -> DataFrame:
     """Replace ``content`` by its ``layout`` (v1, v2, none or unreadable) and number of ``innings_entries``.
 
     The first innings alone decides: it is v2 if it has both a team and an overs key.
     """
-    return _apply(documents, _outline_steps()).select(
+    return _outlined(documents).select(
         *documents.drop("content").columns,
         F.coalesce("_outline.layout", F.lit("unreadable")).alias("layout"),
         F.col("_outline.n_entries").alias("innings_entries"),
     )
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
+def parse_documents(documents: DataFrame, layout: str | None = None) -> DataFrame:
     """Parse the bytes in ``content``, taking a missing match id from ``path``. Other columns pass through.
 
     Every document gets its ``layout`` and ``n_bytes``. An accepted one gets its ``header``, its ``innings``,
     the ``balls`` of each of those, and their numbers as ``innings_rows`` and ``delivery_rows``. A rejected one
-    gets a ``reason`` (encoding, json, shape, date or length) and a ``detail``, and only it keeps its ``content``.
+    gets a ``reason`` (encoding, json, shape, date, length or range) and a ``detail``, and only it keeps its
+    ``content``. With ``layout``, documents of any other are left out before their innings are read.
     """
-    return with_fields_computed_once(_apply(documents, _parse_steps()), "_result", documents.drop("content").columns)
+    others, outlined = documents.drop("content").columns, _outlined(documents)
+    if layout:
+        outlined = with_fields_computed_once(outlined, F.struct("_text", "_outline"), documents.columns)
+        outlined = outlined.where(F.col("_outline.layout") == layout)
+    return with_fields_computed_once(_apply(outlined, _parse_steps()), "_result", others)

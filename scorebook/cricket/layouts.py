@@ -18,17 +18,23 @@ PLAYER_ROLES = ("batter", "bowler", "non_striker")
 _RUN_PARTS = ("batter", "extras", "total")
 
 _EVENT_VALUES = """STRUCT<
-    batter STRING, bowler STRING, non_striker STRING, runs STRUCT<batter INT, extras INT, total INT>,
+    batter STRING, bowler STRING, non_striker STRING, runs STRUCT<batter BIGINT, extras BIGINT, total BIGINT>,
     extras MAP<STRING, STRING>, wickets VARIANT, wicket VARIANT>"""
 _EVENT_TYPES = """STRUCT<
     batter VARIANT, bowler VARIANT, non_striker VARIANT,
     runs STRUCT<batter VARIANT, extras VARIANT, total VARIANT>>"""
 _WICKETS = "ARRAY<STRUCT<kind VARIANT, player_out VARIANT>>"
 
-_V2 = "innings ARRAY<STRUCT<team VARIANT, overs ARRAY<STRUCT<over INT, deliveries ARRAY<{event}>>>>>"
+_V2 = "innings ARRAY<STRUCT<team VARIANT, overs ARRAY<STRUCT<over BIGINT, deliveries ARRAY<{event}>>>>>"
 V2_TYPES = _V2.format(event=_EVENT_TYPES)
 _V2_VALUES = _V2.format(event=_EVENT_VALUES)
 _V1_BODY = "team VARIANT, deliveries ARRAY<STRING>"
+_HUGE_COUNT = r'("(?:over|batter|extras|total)"\s*:\s*-?[1-9][0-9]{17})[0-9]+'
+
+
+def with_counts_in_64_bits(text: Column) -> Column:
+    """The document with overlong run and over numbers cut to 18 digits: still out of range, but readable."""
+    return F.regexp_replace(text, _HUGE_COUNT, "$1")
 
 
 def _has_event_types(event: Column) -> Column:
@@ -58,16 +64,21 @@ def _first_wicket(event: Column) -> Column:
 
 
 def _ball(event: Column, over: Column, ball: Column, ball_key: Column) -> Column:
-    """One event as a ball. Missing runs are 0, and a stated total is trusted even if it is not the sum."""
+    """One event as a ball. Missing runs are 0, and a stated total is trusted even if it is not the sum.
+
+    ``runs_total`` is null if any of the ball's numbers is too large for its column.
+    """
     off_bat, extras = (F.coalesce(event["runs"][part], F.lit(0)) for part in ("batter", "extras"))
+    numbers = (over, ball, off_bat, extras)
+    in_range = (F.least(*numbers) >= -(2**31)) & (F.greatest(*numbers) < 2**31)
     return record(
-        overs=over,
-        ball=ball,
+        overs=over.try_cast("int"),
+        ball=ball.try_cast("int"),
         ball_key=ball_key,
         **{role: event[role] for role in PLAYER_ROLES},
-        runs_batter=off_bat,
-        runs_extras=extras,
-        runs_total=F.coalesce(event["runs"]["total"], F.try_add(off_bat, extras)),
+        runs_batter=off_bat.try_cast("int"),
+        runs_extras=extras.try_cast("int"),
+        runs_total=F.when(in_range, F.coalesce(event["runs"]["total"], off_bat + extras).try_cast("int")),
         extras_type=F.get(F.map_keys(event["extras"]), 0),
         wicket=_first_wicket(event),
     )
@@ -127,9 +138,9 @@ def read_v2(text: Column, has_types: Column) -> Column:
 
 def split_ball_key(key: Column) -> Column:
     """``[over, ball]`` from a v1 key: "0.10" gives [0, 10], "7" gives [7, 0] and anything else null."""
-    parts = F.slice(F.split(F.concat(key, F.lit(".0")), r"\."), 1, 2).try_cast("array<int>")
-    numbers = F.when(key.rlike(rf"\A{INTEGER}(?:\.{INTEGER})?\z"), parts)
-    return let(numbers, lambda pair: F.when(pair[0].isNotNull() & pair[1].isNotNull(), pair))
+    parts = F.slice(F.split(F.concat(key, F.lit(".0")), r"\."), 1, 2)
+    numbers = F.transform(parts, lambda part: F.coalesce(part.try_cast("long"), F.lit(2**63 - 1)))
+    return F.when(key.rlike(rf"\A{INTEGER}(?:\.{INTEGER})?\z"), numbers)
 
 
 def read_v1(entries: Column, quoted_brace: Column) -> Column:

@@ -6,7 +6,7 @@ VARIANT, which keeps their JSON type. Objects whose key order matters are parsed
 sorts keys.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.functions.nested import let
@@ -20,6 +20,11 @@ _OPTIONS = {
 _QUOTED_BRACE = r'"(?:\{|\\u007[bB])'
 
 
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let the last of an object's repeated keys count inside a VARIANT too. Only a session setting can say so."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column, fields: str) -> Column:
     """Parse the ``fields``, given as DDL, out of an object. Check the result with :func:`fits`."""
     return F.from_json(text, f"{fields}, {_MISMATCH} STRING", _OPTIONS)

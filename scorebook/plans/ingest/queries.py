@@ -16,15 +16,15 @@ from scorebook.sources.tables import write_table
 def archive_sample(spark: SparkSession, data_dir: str, sample_size: int = DEFAULT_SAMPLE_SIZE) -> DataFrame:
     """The first few JSON members of each archive by name, with their sizes and hashes."""
     sampled = archives.members(unpacked_archives(spark, data_dir, sample_size))
-    return archives.with_digest(sampled.select("archive_id", "member", "match_format", "content"))
+    return sampled.select("archive_id", "member", "match_format", "n_bytes", "sha256")
 
 
 def raw_landing_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save every member's bytes under its base name, and list what the raw store then holds."""
     store = Store(spark, output or scratch_folder(spark, "raw"))
     landing.land_files(store, unpacked_archives(spark, data_dir))
-    landed = landing.landed_files(store)
-    return archives.with_digest(landed.select("file_name", "match_format", "archive_id", "member", "content"))
+    digest = [F.octet_length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
+    return landing.landed_files(store).select("file_name", "match_format", "archive_id", "member", *digest)
 
 
 def match_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def match_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _balls_of_layout(spark: SparkSession, data_dir: str, layout: str, *position: str) -> DataFrame:
-    balls = rows.delivery_rows(parsed_files(spark, data_dir).where(F.col("layout") == layout), "file_id")
+    balls = rows.delivery_rows(parsed_files(spark, data_dir, layout), "file_id")
     return balls.select("file_id", "inning_number", "seq", *position, "batting_team", "batter", "bowler")
 
 

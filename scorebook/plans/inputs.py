@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook import schemas
 from scorebook.cricket.documents import parse_documents
 from scorebook.operators.frames import spread
+from scorebook.operators.keyed import drop_repeats
 from scorebook.premium.linear import LeastSquares
 from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import clean_policies
@@ -24,10 +25,10 @@ def unpacked_archives(spark: SparkSession, data_dir: str, sample_size: int | Non
     return unpack_archives(spread(read_table(spark, data_dir, "match_archives")), sample_size)
 
 
-def parsed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents of ``match_files``, parsed. A repeated ``file_id`` counts once."""
+def parsed_files(spark: SparkSession, data_dir: str, layout: str | None = None) -> DataFrame:
+    """The documents of ``match_files``, or those of one ``layout``, parsed. A repeated ``file_id`` counts once."""
     files = read_table(spark, data_dir, "match_files")
-    return parse_documents(spread(files.dropDuplicates(["file_id"]), files))
+    return parse_documents(spread(drop_repeats(files, ["file_id"]), files), layout)
 
 
 def registered_linear_model(spark: SparkSession, data_dir: str, registry_root: str) -> PremiumModel:

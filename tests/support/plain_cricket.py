@@ -23,8 +23,7 @@ class Rejected(Exception):
 
 
 def _expect(value: Any, kind: type, nullable: bool = False) -> Any:
-    fits = type(value) is kind and (kind is not int or -(2**31) <= value < 2**31)
-    if not fits and not (nullable and value is None):
+    if type(value) is not kind and not (nullable and value is None):
         raise Rejected("shape")
     return value
 
@@ -47,7 +46,7 @@ def _first_members(entries: list) -> Iterator[tuple[int, str, Row]]:
 
 
 def _position(key: str) -> Row:
-    found = re.fullmatch(r"([+-]?[0-9]{1,9})(?:\.([+-]?[0-9]{1,9}))?", key)
+    found = re.fullmatch(r"([+-]?[0-9]+)(?:\.([+-]?[0-9]+))?", key)
     over, ball = map(int, found.groups("0")) if found else (None, None)
     return {"ball_key": key, "overs": over, "ball": ball}
 
@@ -117,10 +116,8 @@ def _tables(document: Row, layout: str, path: str) -> Row:
         bowling = {header["team1"]: header["team2"]}.get(batting, header["team1"])
         shared = dict(match_id=header["match_id"], inning_number=number, batting_team=batting, bowling_team=bowling)
         over, ball = ([0, *[one[name] for one in balls if one[name] is not None]][-1] for name in ("overs", "ball"))
-        length = round(over + Decimal(ball) / 6, 2)
-        if abs(length) >= 1000:
-            raise Rejected("shape")
-        runs = _expect(sum(one["runs_total"] for one in balls), int)
+        length = Decimal(f"{over + ball / 6:.2f}")
+        runs = sum(one["runs_total"] for one in balls)
         wickets = sum(one["fallen"] for one in balls)
         innings.append(shared | {"runs": runs, "wickets": wickets, "overs": length, "delivery_rows": len(balls)})
         deliveries += [shared | one | {"seq": seq} for seq, one in enumerate(balls, 1)]
@@ -129,6 +126,11 @@ def _tables(document: Row, layout: str, path: str) -> Row:
         texts = {name: value for name, value in row.items() if type(value) is str and name != "ball_key"}
         if any(len(value) > schemas.text_limit(name) for name, value in texts.items()):
             raise Rejected("length")
+    whole_numbers = [value for row in (*innings, *deliveries) for value in row.values() if type(value) is int]
+    if any(value not in range(-(2**31), 2**31) for value in whole_numbers):
+        raise Rejected("range")
+    if any(len(row["overs"].as_tuple().digits) > schemas.INNINGS["overs"].dataType.precision for row in innings):
+        raise Rejected("range")
     return header | {
         "innings": innings,
         "deliveries": deliveries,

@@ -2,7 +2,6 @@
 
 import json
 import random
-from collections import Counter
 from datetime import date
 from decimal import Decimal
 
@@ -88,6 +87,10 @@ def ball(event: str) -> bytes:
     return f'{{"innings": [{{"team": "A", "overs": [{{"deliveries": [{event}]}}]}}]}}'.encode()
 
 
+def keyed_balls(*keys: str) -> bytes:
+    return json.dumps({"innings": [{"1st": {"deliveries": [{key: {}} for key in keys]}}]}).encode()
+
+
 VERDICTS = {
     b"{}": None,
     b' \n{"innings": null}\t': None,
@@ -122,13 +125,24 @@ VERDICTS = {
     ball('{"runs": {"batter": null, "total": 1}}'): "shape",
     ball('{"runs": {"total": "1"}}'): "shape",
     ball('{"runs": {"total": 1.0}}'): "shape",
-    ball('{"runs": {"batter": 2147483647, "extras": 1}}'): "shape",
+    ball('{"runs": {"total": 12345678901234567890123.5}}'): "shape",
     ball('{"wickets": ["bowled"]}'): "shape",
     b'{"info": {"dates": ["2023-02-29"]}}': "date",
     b'{"info": {"dates": "2024-3-1"}}': "date",
     b'{"info": {"dates": [""], "match_type": "' + b"x" * 51 + b'"}}': "date",
     ball(f'{{"extras": {{"{"𝕏" * 50}": 1, "{"x" * 99}": 1}}}}'): None,
     ball(f'{{"extras": {{"{"x" * 51}": 1}}}}'): "length",
+    ball('{"runs": {"batter": 2147483647, "extras": 1}}'): "range",
+    ball('{"runs": {"total": 2147483647}}, {"runs": {"total": 1}}'): "range",
+    ball(f'{{"runs": {{"batter": -{"9" * 60}, "total": 1}}}}'): "range",
+    ball(f'{{"runs": {{"total": 2147483648}}, "bowler": "{"x" * 256}"}}'): "length",
+    keyed_balls("999.5"): None,
+    keyed_balls("1000.1", "0.1"): None,
+    keyed_balls("1000.1"): "range",
+    keyed_balls("9" * 30 + ".1", "0.1"): "range",
+    b'{"info": {"dates": [{"day": 1, "day": 2}]}}': None,
+    ball('{"wicket": {"kind": "a", "kind": "b"}}'): None,
+    ball('{"wickets": [{"kind": "caught", "fielders": [{"name": "A", "name": "B"}]}]}'): None,
 }
 
 
@@ -143,7 +157,7 @@ def test_randomly_damaged_documents_agree_with_plain_python(spark, damages):
     rng = random.Random(damages)
     contents = [random_bytes(rng, damages=damages) for _ in range(4000)]
     expected = [{"file_id": n} | plain.read_document(data, f"a.b/{n}.json") for n, data in enumerate(contents)]
-    assert Counter(one["reason"] for one in expected).keys() == {None, "encoding", "json", "shape", "date", "length"}
+    assert {one["reason"] for one in expected} == set(VERDICTS.values())
 
     documents = as_table(spark, contents)
     parsed, good = checkpoint(parse_documents(documents)), plain.accepted(expected)

@@ -6,6 +6,7 @@ import pytest
 
 from scorebook.cricket import dashboard, reports, rows
 from scorebook.cricket.documents import parse_documents
+from scorebook.operators.keyed import drop_repeats
 from scorebook.plans import named_queries
 from scorebook.sources.tables import read_table, staged
 
@@ -30,6 +31,17 @@ def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(spark, odd_dir,
     assert filtered.count("from_json") == plan_of(parsed).count("from_json")
 
 
+def test_only_repeated_documents_are_shuffled(spark, odd_dir, plan_of):
+    steps = operators(plan_of(drop_repeats(read_table(spark, odd_dir, "match_files"), ["file_id"])))
+    moves = [step for step in steps if step in ("Scan", "Filter", "Exchange", "Union")]
+    assert moves == ["Scan", "Filter", "Scan", "Filter", "Exchange", "Union"]
+
+
+def test_a_layout_is_chosen_before_the_innings_are_read(spark, odd_dir, plan_of):
+    plan = plan_of(parse_documents(read_table(spark, odd_dir, "match_files"), "v1"))
+    assert plan.index("AS _outline") < plan.index(") Filter") < plan.index("AS _innings")
+
+
 def test_innings_are_read_without_their_balls(spark, odd_dir, plan_of):
     with staged(parse_documents(read_table(spark, odd_dir, "match_files")), "test") as parsed:
         assert "balls" not in plan_of(rows.innings_rows(parsed))
