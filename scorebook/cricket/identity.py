@@ -1,12 +1,14 @@
 """Tell who is who, although the tables know players only by names of varying spelling."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions import measures
 from scorebook.functions.nested import record
 from scorebook.functions.text import fold_case_and_accents, fold_spelling
-from scorebook.operators.keyed import join_null_safe
+from scorebook.operators.keyed import join_lookup
 from scorebook.session import checkpoint
 
 
@@ -15,14 +17,23 @@ def _commonest(spelling: str) -> Column:
     return F.min_by(spelling, F.struct(-F.col("balls"), spelling))
 
 
+def _with_folded(rows: DataFrame, fold: Callable[[Column], Column], **keys: str) -> DataFrame:
+    """Add to stored rows each key, as the folded form of the named column. Each distinct name is folded once."""
+    stored = rows
+    for key, column in keys.items():
+        folded = checkpoint(stored.select(column).distinct().withColumn(key, fold(F.col(column))))
+        rows = join_lookup(rows, folded, [column])
+    return rows
+
+
 def batter_totals_folded(deliveries: DataFrame) -> DataFrame:
     """Batting totals with names compared regardless of case and accents, under their commonest spelling."""
     scores = checkpoint(
         deliveries.where(F.col("batter").isNotNull())
         .groupBy("batter", "match_id")
         .agg(measures.balls(), measures.player_runs())
-        .withColumn("name_key", fold_case_and_accents(F.col("batter")))
     )
+    scores = _with_folded(scores, fold_case_and_accents, name_key="batter")
     names = (
         scores.groupBy("name_key", "batter")
         .agg(*measures.sums("balls", "player_runs"))
@@ -45,14 +56,14 @@ def _appearances(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
         record(name=F.col("non_striker"), team=F.col("batting_team"), doubled=F.lit(False)),
         record(name=F.col("bowler"), team=F.col("bowling_team"), doubled=F.lit(False)),
     )
-    return (
+    played = checkpoint(
         deliveries.select("match_id", F.inline(roles))
         .where(F.col("name").isNotNull())
         .groupBy("match_id", "team", "name")
         .agg(measures.balls(), F.count_if("doubled").alias("doubled"))
         .join(headers.select("match_id", "match_date"), "match_id", "left")
-        .withColumns({"name_key": fold_spelling(F.col("name")), "team_key": fold_spelling(F.col("team"))})
     )
+    return _with_folded(played, fold_spelling, name_key="name", team_key="team")
 
 
 def _contested_names(appearances: DataFrame) -> DataFrame:
@@ -91,15 +102,15 @@ def resolve_players(
     """
     appearances = checkpoint(_appearances(deliveries, headers))
     scoped = checkpoint(
-        appearances.join(_contested_names(appearances), "name_key", "left").withColumns(
+        join_lookup(appearances, checkpoint(_contested_names(appearances)), ["name_key"], "left").withColumns(
             {"scope": F.when(F.col("contested"), F.col("team_key")), "year": F.year("match_date")}
         )
     )
     period = ["name_key", "scope", "year"]
     player_id = F.md5(F.to_json(F.struct("name_key", "scope", "career"))).alias("player_id")
-    careers = _careers(scoped, max_gap_years).select(*period, player_id)
-    identified = join_null_safe(scoped, careers, period)
-    players = (
+    careers = checkpoint(_careers(scoped, max_gap_years).select(*period, player_id))
+    identified = join_lookup(scoped, careers, period)
+    players = checkpoint(
         identified.groupBy("player_id", "name")
         .agg(*measures.sums("balls", "doubled"))
         .groupBy("player_id")
@@ -108,6 +119,6 @@ def resolve_players(
             (F.sum("doubled") > placeholder_share * F.sum("balls")).alias("is_placeholder"),
         )
     )
-    return identified.join(players, "player_id").select(
+    return join_lookup(identified, players, ["player_id"]).select(
         "match_id", "team", "name", "player_id", "player", "is_placeholder", "match_date", "balls"
     )

@@ -2,16 +2,14 @@
 
 import math
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import measures
 from scorebook.functions.nested import record
-from scorebook.operators.frames import small_frame
-from scorebook.operators.linear_system import both_ways, solve_sparse
+from scorebook.operators.linear_system import LinkLayout, both_ways, solve_sparse
 from scorebook.session import checkpoint
-from scorebook.sources.tables import scratch_table
+from scorebook.sources.tables import successive_tables
 
 _MAX_NEWTON_STEPS = 100
 
@@ -22,67 +20,48 @@ def _safe_fraction(largest_step: float) -> float:
     return math.log1p(reach) / reach if reach else 1.0
 
 
-def _log_strengths_dense(results: DataFrame, tolerance: float) -> DataFrame:
-    """Newton's method on the matrix of win counts, for a league small enough to hold it."""
-    counts = results.collect()
-    teams = sorted({team for row in counts for team in (row.a, row.b)})
-    slot = {team: index for index, team in enumerate(teams)}
-    # The last slot is the imaginary opponent, whose log strength stays 0.
-    wins = np.zeros((len(teams) + 1, len(teams) + 1))
-    wins[-1, :-1] = wins[:-1, -1] = 1
-    for row in counts:
-        wins[slot[row.a], slot[row.b]] = row.wins
-
-    level = np.zeros(len(wins))
-    for _ in range(_MAX_NEWTON_STEPS):
-        chance = 1 / (1 + np.exp(level[None, :] - level[:, None]))
-        variance = (wins + wins.T) * chance * chance.T
-        surprise = (wins * chance.T - wins.T * chance).sum(axis=1)
-        step = np.linalg.solve((np.diag(variance.sum(axis=1)) - variance)[:-1, :-1], surprise[:-1])
-        largest = np.abs(step).max(initial=0.0)
-        level[:-1] += _safe_fraction(largest) * step
-        if largest <= tolerance:
-            levels = [{"node": team, "level": level[index]} for team, index in slot.items()]
-            return small_frame(results.sparkSession, levels, "node STRING, level DOUBLE")
-    raise ArithmeticError("team strengths did not converge")
-
-
-def _log_strengths_sparse(results: DataFrame, tolerance: float) -> DataFrame:
-    """The same Newton steps with every vector and matrix as a table, for any number of teams."""
-    levels = results.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("level", F.lit(0.0))
+def _log_strengths(teams: DataFrame, results: DataFrame, tolerance: float) -> DataFrame:
+    """Newton's method with every vector and matrix as a table. Early steps are solved only roughly."""
+    levels = teams.select("node", F.lit(0.0).alias("level"))
+    layout = LinkLayout(both_ways(results.withColumnRenamed("wins", "weight")))
     upset = 1 / (1 + F.exp(F.col("level_a") - F.col("level_b")))
     against_imaginary = 1 / (1 + F.exp(-F.col("level")))
     sides = F.array(
         record(node=F.col("a"), level=F.col("level_a"), surprise=F.col("wins") * upset),
         record(node=F.col("b"), level=F.col("level_b"), surprise=-F.col("wins") * upset),
     )
-    largest = 1.0
-    for _ in range(_MAX_NEWTON_STEPS):
-        rated = results.join(levels.toDF("a", "level_a"), "a").join(levels.toDF("b", "level_b"), "b")
-        pairs = scratch_table(rated.withColumn("weight", -F.col("wins") * upset * (1 - upset)), "team-pairs")
-        equations = (
-            pairs.select(F.inline(sides), "weight")
-            .groupBy("node", "level")
-            .agg(
-                (2 * against_imaginary * (1 - against_imaginary) - F.sum("weight")).alias("diagonal"),
-                (F.sum("surprise") + 1 - 2 * against_imaginary).alias("rhs"),
+    spark = teams.sparkSession
+    with successive_tables(spark, "team-pairs") as next_pairs, successive_tables(spark, "teams") as next_equations:
+        for _ in range(_MAX_NEWTON_STEPS):
+            rated = results.join(levels.toDF("a", "level_a"), "a").join(levels.toDF("b", "level_b"), "b")
+            pairs = next_pairs(rated.withColumn("weight", -F.col("wins") * upset * (1 - upset)))
+            equations = next_equations(
+                pairs.select(F.inline(sides), "weight")
+                .groupBy("node", "level")
+                .agg(
+                    (2 * against_imaginary * (1 - against_imaginary) - F.sum("weight")).alias("diagonal"),
+                    (F.sum("surprise") + 1 - 2 * against_imaginary).alias("rhs"),
+                )
             )
-        )
-        step = solve_sparse(equations, both_ways(pairs), tolerance=max(min(largest, 1) ** 2, tolerance) / 1e4)
-        largest = step.agg(F.max(F.abs("solution"))).first()[0]
-        moved = F.col("level") + _safe_fraction(largest) * F.col("solution")
-        levels = scratch_table(levels.join(step, "node").select("node", moved.alias("level")), "team-levels")
-        if largest <= tolerance:
-            return levels
+            unexplained = equations.agg(F.max(F.abs("rhs"))).first()[0] or 0.0
+            if unexplained <= tolerance:
+                return checkpoint(equations.select("node", "level"))
+            reduction = min(0.05, max(unexplained, tolerance / unexplained) / 10)
+            step = solve_sparse(equations, both_ways(pairs), 0.0, reduction, layout)
+            largest = step.agg(F.max(F.abs("solution"))).first()[0]
+            moved = F.col("level") + _safe_fraction(largest) * F.col("solution")
+            levels = equations.join(step, "node").select("node", moved.alias("level"))
+            if largest <= tolerance:
+                return checkpoint(levels)
     raise ArithmeticError("team strengths did not converge")
 
 
-def team_strengths(headers: DataFrame, tolerance: float = 1e-7, max_dense_teams: int = 500) -> DataFrame:
+def team_strengths(headers: DataFrame, tolerance: float = 1e-8) -> DataFrame:
     """Bradley-Terry strengths: a team of strength s beats one of strength t with chance s / (s + t).
 
     Every team also gets an imaginary win and loss against an opponent of strength 1, which keeps unbeaten
-    and winless teams finite. The matches are first reduced to win counts per pair of teams; with more than
-    ``max_dense_teams`` teams, the fit to those counts is distributed as well.
+    and winless teams finite. The matches are first reduced to win counts per pair of teams. The fit ends when
+    every team's wins are explained to within ``tolerance``, or no log strength moves by more than that.
     """
     winner, team1, team2 = F.col("winner"), F.col("team1"), F.col("team2")
     decided = headers.where((team1 != team2) & ((winner == team1) | (winner == team2)))
@@ -95,8 +74,7 @@ def team_strengths(headers: DataFrame, tolerance: float = 1e-7, max_dense_teams:
         .groupBy("node")
         .agg(F.sum("wins").alias("played"), F.sum("won").alias("wins"))
     )
-    fit = _log_strengths_dense if records.count() <= max_dense_teams else _log_strengths_sparse
-    return records.join(fit(results, tolerance), "node").select(
+    return records.join(_log_strengths(records, results, tolerance), "node").select(
         F.col("node").alias("team"), "played", "wins", F.exp("level").alias("strength")
     )
 
