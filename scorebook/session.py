@@ -18,6 +18,11 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Match documents are small files; at the default cost of 4 MB each, a task would take only 32 of them.
     "spark.sql.files.openCostInBytes": "256k",
+    # Streams remember every id they have seen, which outgrows the default store on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line of every column expression makes large plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
