@@ -10,7 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook import schemas
 from scorebook.cricket import audit, loading, publishing
+from scorebook.cricket.catalog import publish_to_catalog
+from scorebook.cricket.compaction import compact_warehouse
 from scorebook.cricket.export import export_warehouse
+from scorebook.cricket.indexes import KEYS, DeliveryIndexes
+from scorebook.cricket.repair import repair_report, repair_warehouse
 from scorebook.cricket.warehouse import REJECTS, Warehouse
 from scorebook.plans import named_queries
 from scorebook.premium import quotes, training
@@ -61,8 +65,30 @@ def check(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a warehouse's tables without the rows of replaced matches."""
-    Warehouse.existing(spark, args.warehouse).compact()
+    """Rewrite a warehouse's tables without the rows of replaced matches, and log the folders that are left over."""
+    compact_warehouse(spark, args.warehouse)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a copy of a warehouse that keeps every key and text limit, and show what became of each match."""
+    tables = Warehouse.existing(spark, args.warehouse).tables()
+    return repair_report(tables, repair_warehouse(tables, args.output))
+
+
+def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a warehouse under lasting names in a database of the session's catalog."""
+    publish_to_catalog(Warehouse.existing(spark, args.warehouse).tables(), args.database, args.location)
+
+
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index a warehouse's deliveries by match and innings, by batter and by bowler."""
+    DeliveryIndexes.build(Warehouse.existing(spark, args.warehouse).table("deliveries"), args.indexes)
+
+
+def lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the deliveries of a match, an innings, a batter or a bowler."""
+    key = [args.key] if args.innings is None else [args.key, args.innings]
+    return DeliveryIndexes(spark, args.indexes).lookup(args.index, *key)
 
 
 def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -117,6 +143,13 @@ def _parser() -> argparse.ArgumentParser:
     add(sql, "warehouse", "statement")
     add(check, "warehouse")
     add(compact, "warehouse")
+    add(repair, "warehouse", "output")
+    add(catalog, "warehouse", "database", "location")
+    add(index, "warehouse", "indexes")
+    by_key = add(lookup, "indexes")
+    by_key.add_argument("index", choices=KEYS)
+    by_key.add_argument("key")
+    by_key.add_argument("innings", type=int, nargs="?")
     add(export, "warehouse", "connection", "output")
     add(train, "folder", "output").add_argument(
         "--infer-schema", action="store_true", help="take the features from the files instead of the standard columns"

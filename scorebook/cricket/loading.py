@@ -16,6 +16,7 @@ from scorebook.cricket.documents import parse_documents
 from scorebook.cricket.merging import LOAD_ORDER
 from scorebook.cricket.warehouse import LOAD_LOG, RAW_DOCUMENTS, REJECTS, VERSIONS, Warehouse
 from scorebook.operators.frames import spread
+from scorebook.operators.keyed import drop_repeats
 from scorebook.session import run_concurrently
 from scorebook.sources.archives import unpack_archive_folder
 from scorebook.sources.store import Batch
@@ -50,20 +51,11 @@ class LoadSummary:
 
 
 def _unseen(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
+    if not warehouse.store.has_table(LOAD_LOG):
+        return documents
     return documents.join(warehouse.table(LOAD_LOG), list(LOAD_ORDER), "left_anti")
 
 
-def _newer_than_stored(warehouse: Warehouse, versions: DataFrame) -> DataFrame:
-    """The versions that beat what is stored. An adopted match has no document, so any version beats it."""
-    held = warehouse.table(VERSIONS).select("match_id", F.struct(*LOAD_ORDER).alias("held"))
-    return (
-        versions.join(held, "match_id", "left")
-        .withColumn("replaced", F.col("held").isNotNull())
-        .where(~F.col("replaced") | (F.struct(*LOAD_ORDER) > F.col("held")))
-        .drop("held")
-    )
-
-
 def _summarise(parsed: DataFrame, versions: DataFrame) -> LoadSummary:
     documents = parsed.select(*LOAD_ORDER, "reason").join(versions, list(LOAD_ORDER), "left")
     totals = documents.agg(
@@ -83,7 +75,7 @@ def _store(
     store = warehouse.store
     last_innings_id, last_delivery_id = store.fact("last_innings_id", 0), store.fact("last_delivery_id", 0)
     with staged(unstaged, "parsed-documents") as parsed:
-        newer = _newer_than_stored(warehouse, merging.winning_versions(parsed))
+        newer = merging.newer_versions(merging.winning_versions(parsed), warehouse.table(VERSIONS))
         versions = merging.allot_ids(newer, last_innings_id, last_delivery_id)
         winners = merging.documents_of(parsed, versions)
         batch.write_all(
@@ -124,7 +116,7 @@ def load_documents(
     ``should_stop`` is asked after the headers are written and before the long write of the deliveries;
     if it says yes, the batch is abandoned with :class:`LoadStopped`.
     """
-    fresh = _unseen(warehouse, documents.dropDuplicates(list(LOAD_ORDER)))
+    fresh = _unseen(warehouse, drop_repeats(documents, LOAD_ORDER))
     return _store(warehouse, warehouse.store.begin(name), parse_documents(spread(fresh, documents)), should_stop)
 
 
@@ -143,7 +135,8 @@ def load_unpacked(warehouse: Warehouse, unpacked: DataFrame) -> LoadSummary:
     """Load unpacked archives as one batch, saving each member's bytes before it is parsed.
 
     A member's ``file_id`` is its archive's id, and it counts as published when the archive was fetched.
-    An unreadable archive is one rejected document with an empty path.
+    An unreadable archive is one rejected document with an empty path, and a member too large to parse is
+    rejected for its ``size``.
     """
     is_unreadable = F.col("error").isNotNull()
     documents = unpacked.where(F.col("member").isNotNull() | is_unreadable).select(
@@ -156,7 +149,8 @@ def load_unpacked(warehouse: Warehouse, unpacked: DataFrame) -> LoadSummary:
     )
     batch = warehouse.store.begin()
     raw = batch.write(RAW_DOCUMENTS, _unseen(warehouse, documents))
-    failures = raw.where(is_unreadable).withColumnRenamed("error", "detail").withColumn("reason", F.lit("archive"))
+    reason = F.when(F.col("path") == "", "archive").otherwise("size")
+    failures = raw.where(is_unreadable).withColumnRenamed("error", "detail").withColumn("reason", reason)
     parsed = parse_documents(spread(raw.where(~is_unreadable).drop("error")))
     return _store(warehouse, batch, parsed.unionByName(failures, allowMissingColumns=True))
 

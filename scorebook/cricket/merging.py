@@ -30,6 +30,20 @@ def winning_versions(parsed: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["match_id"], LOAD_ORDER)
 
 
+def newer_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The versions that beat the ``stored`` one of their match, marked ``replaced`` if there is one.
+
+    A stored match without a document loses to any version.
+    """
+    held = stored.select("match_id", F.struct(*LOAD_ORDER).alias("held"))
+    return (
+        versions.join(held, "match_id", "left")
+        .withColumn("replaced", F.col("held").isNotNull())
+        .where(~F.col("replaced") | (F.struct(*LOAD_ORDER) > F.col("held")))
+        .drop("held")
+    )
+
+
 def highest_id(table: DataFrame) -> int:
     """The table's highest ``id``, or 0 if it is empty."""
     return table.agg(F.coalesce(F.max("id"), F.lit(0))).first()[0]
@@ -125,16 +139,3 @@ def merge_deliveries(deliveries: DataFrame, parsed: DataFrame, last_id: int) ->
     """The deliveries table after the merge. ``parsed`` is read twice, so stage it first."""
     versions = allot_ids(winning_versions(parsed), last_delivery_id=last_id)
     return _replace_matches(deliveries, versions, numbered_deliveries(documents_of(parsed, versions)))
-
-
-def load_name(parsed: DataFrame) -> str:
-    """A name that two loads share if the same documents win in both."""
-    n_winners, digest = winning_versions(parsed).agg(F.count("*"), F.bit_xor(F.xxhash64(*LOAD_ORDER))).first()
-    return f"{n_winners}-documents-{digest}"
-
-
-def delivery_changes(deliveries: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stored deliveries that the merge removes, and those that it adds, without ids."""
-    versions = broadcast_if_small(checkpoint(winning_versions(parsed)))
-    added = rows.delivery_rows(parsed.join(versions, list(LOAD_ORDER), "left_semi"))
-    return deliveries.join(versions, "match_id", "left_semi"), added

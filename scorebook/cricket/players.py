@@ -3,12 +3,20 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.cricket import rows
+from scorebook.cricket.merging import LOAD_ORDER, newer_versions, winning_versions
 from scorebook.functions import measures
+from scorebook.operators.frames import broadcast_if_small, small_frame
+from scorebook.operators.keyed import latest_per_key
 from scorebook.operators.ordering import running_totals, trailing_totals
+from scorebook.session import checkpoint
 from scorebook.sources.store import Store
 
 BATTER_TOTALS = "batter_totals"
 
+_LEDGER, _VERSIONS = "match_contributions", "applied_versions"
+_VERSION_COLUMNS = "match_id STRING, published_at TIMESTAMP_NTZ, file_id BIGINT, path STRING"
+
 
 def batter_career_progress(deliveries: DataFrame, headers: DataFrame, recent_matches: int = 10) -> DataFrame:
     """Each batter's dated matches in order, with career runs and the strike rate over the latest few."""
@@ -59,33 +67,42 @@ def batter_bowler_matchups(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def batter_totals(deliveries: DataFrame) -> DataFrame:
-    """The ``balls`` and ``runs`` of every named batter."""
+def _contributions(deliveries: DataFrame) -> DataFrame:
+    """The ``balls`` and ``runs`` of every named batter in every match."""
     named = deliveries.where(F.col("batter").isNotNull())
-    return named.groupBy("batter").agg(measures.balls(), measures.player_runs().alias("runs"))
+    return named.groupBy("match_id", "batter").agg(measures.balls(), measures.player_runs().alias("runs"))
+
+
+def _totalled(contributions: DataFrame) -> DataFrame:
+    return contributions.groupBy("batter").agg(*measures.sums("balls", "runs")).where(F.col("balls") > 0)
 
 
 def save_batter_totals(store: Store, deliveries: DataFrame) -> None:
-    """Count the batters' totals from scratch, and store them."""
-    store.begin().write_all({BATTER_TOTALS: batter_totals(deliveries)}, replace=True).commit()
+    """Count the batters' totals from scratch, and store them with what each match contributes."""
+    batch = store.begin()
+    ledger = batch.write(_LEDGER, _contributions(deliveries), replace=True)
+    no_versions = small_frame(store.spark, [], _VERSION_COLUMNS)
+    batch.write_all({BATTER_TOTALS: _totalled(ledger), _VERSIONS: no_versions}, replace=True).commit()
 
 
-def update_batter_totals(store: Store, load_name: str, removed: DataFrame, added: DataFrame) -> DataFrame:
-    """Apply the deliveries that a load ``removed`` and ``added`` to the stored totals, and return those.
+def update_batter_totals(store: Store, parsed: DataFrame) -> DataFrame:
+    """Bring the stored totals up to date with staged, parsed documents, and return them.
 
-    No other deliveries are counted. A load is applied once, however often it is offered under its name.
+    Only a version newer than the one applied counts. The ledger says what its match had contributed, which is taken
+    back, so no stored delivery is read, and loads may overlap, repeat or come late.
     """
-    if not store.has_batch(load_name):
-        taken_back = batter_totals(removed).withColumns({"balls": -F.col("balls"), "runs": -F.col("runs")})
-        updated = (
-            store.read(BATTER_TOTALS)
-            .unionByName(taken_back)
-            .unionByName(batter_totals(added))
-            .groupBy("batter")
-            .agg(*measures.sums("balls", "runs"))
-            .where(F.col("balls") > 0)
-        )
-        store.begin(load_name).write_all({BATTER_TOTALS: updated}, replace=True).commit()
+    applied = latest_per_key(store.read(_VERSIONS), ["match_id"], LOAD_ORDER)
+    newer = checkpoint(newer_versions(winning_versions(parsed), applied).select("match_id", *LOAD_ORDER))
+    if not newer.isEmpty():
+        winners = broadcast_if_small(newer)
+        held = store.read(_LEDGER).join(winners, "match_id", "left_semi")
+        taken_back = held.withColumns({"balls": -F.col("balls"), "runs": -F.col("runs")})
+        added = _contributions(rows.delivery_rows(parsed.join(winners, list(LOAD_ORDER), "left_semi")))
+        batch = store.begin()
+        net = added.unionByName(taken_back).groupBy("match_id", "batter").agg(*measures.sums("balls", "runs"))
+        changes = batch.write(_LEDGER, net).drop("match_id")
+        batch.write(BATTER_TOTALS, _totalled(store.read(BATTER_TOTALS).unionByName(changes)), replace=True)
+        batch.write_all({_VERSIONS: newer}).commit()
     return store.read(BATTER_TOTALS)
 
 

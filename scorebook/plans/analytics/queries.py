@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.cricket import dashboard, exploration, identity, players, publishing, ratings, reports, sketches
 from scorebook.cricket.audit import drop_reloaded_copies
+from scorebook.cricket.scorecards import scorecards
 from scorebook.operators.frames import union_all
 from scorebook.session import scratch_folder
 from scorebook.sources.tables import read_table, write_table
@@ -226,6 +227,11 @@ def toss_advantage(spark: SparkSession, data_dir: str) -> DataFrame:
     return exploration.toss_advantage(_headers(spark, data_dir))
 
 
+def match_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every innings' batting and bowling card, with reloaded copies left out."""
+    return scorecards(drop_reloaded_copies(_deliveries(spark, data_dir)))
+
+
 def batter_career_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batter match by match, with career runs and recent strike rate."""
     return players.batter_career_progress(*_both(spark, data_dir))

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook import schemas
-from scorebook.cricket import audit, loading, merging, players
+from scorebook.cricket import audit, catalog, compaction, loading, merging, players, repair
 from scorebook.cricket.exploration import format_summary
 from scorebook.cricket.export import export_warehouse
+from scorebook.cricket.indexes import DeliveryIndexes
 from scorebook.cricket.publishing import load_and_publish
-from scorebook.cricket.warehouse import Warehouse
+from scorebook.cricket.warehouse import VERSIONS, Warehouse
 from scorebook.plans.inputs import parsed_files, stored_tables, unpacked_archives
 from scorebook.session import scratch_folder
 from scorebook.sources.database import Database, in_process_database
@@ -30,6 +31,11 @@ def _matches(warehouse: Warehouse) -> DataFrame:
     return warehouse.match_contents().join(warehouse.table("match_headers"), "match_id", "left")
 
 
+def _document_batches(spark: SparkSession, data_dir: str, n_batches: int) -> dict[str, DataFrame]:
+    documents, share = read_table(spark, data_dir, "match_files"), F.pmod(F.xxhash64("file_id"), n_batches)
+    return {f"part-{index + 1}-of-{n_batches}": documents.where(share == index) for index in range(n_batches)}
+
+
 def warehouse_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Start a warehouse from the stored tables, create its SQL views, and count each table through its view."""
     warehouse = _open(spark, output)
@@ -71,11 +77,7 @@ def warehouse_load_restart(
     spark: SparkSession, data_dir: str, output: str | None = None, n_batches: int = 2
 ) -> DataFrame:
     """A recovery drill: stop a load inside its last batch, start it again, and list the stored matches."""
-    documents = read_table(spark, data_dir, "match_files")
-    share = F.pmod(F.xxhash64("file_id"), n_batches)
-    batches = {f"part-{index + 1}-of-{n_batches}": documents.where(share == index) for index in range(n_batches)}
-
-    first_run = _open(spark, output)
+    batches, first_run = _document_batches(spark, data_dir, n_batches), _open(spark, output)
     with suppress(loading.LoadStopped):
         loading.load_batches(first_run, batches, should_stop=lambda: first_run.store.n_batches == n_batches - 1)
     restarted = Warehouse(spark, first_run.store.root)
@@ -93,6 +95,45 @@ def warehouse_database_export(
         return export_warehouse(stored_tables(spark, data_dir), target, output or scratch_folder(spark, "export"))
 
 
+def warehouse_catalog_publish(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: str = "cricket"
+) -> DataFrame:
+    """Publish the stored tables in a catalog database, and profile them from another session."""
+    output = output or scratch_folder(spark, "catalog")
+    catalog.publish_to_catalog(stored_tables(spark, data_dir), database, output)
+    profile = catalog.profile_published(spark.newSession(), database)
+    return spark.createDataFrame(profile.toArrow(), profile.schema)
+
+
+def warehouse_compact(spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 2) -> DataFrame:
+    """Merge the documents into a copy of the stored tables in several loads, compact it, and list what is stored."""
+    loaded = _open(spark, output)
+    if not loaded.store.n_batches:
+        loaded.adopt(stored_tables(spark, data_dir))
+    loading.load_batches(loaded, _document_batches(spark, data_dir, n_loads))
+    changed = compaction.compact_warehouse(spark, loaded.store.root).changed
+    compacted = Warehouse(spark, loaded.store.root)
+    return (
+        compacted.table(VERSIONS)
+        .select("match_id", "file_id")
+        .join(compaction.stored_contents(compacted), "match_id", "right")
+        .join(changed.groupBy("match_id").agg(F.sum("changed_rows").alias("changed_rows")), "match_id", "left")
+        .fillna(0, "changed_rows")
+    )
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write a copy of the stored tables that passes the audit, and tell what became of each match."""
+    stored = stored_tables(spark, data_dir)
+    return repair.repair_report(stored, repair.repair_warehouse(stored, output or scratch_folder(spark, "repaired")))
+
+
+def deliveries_index_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Index the deliveries by innings, batter and bowler, and describe every key from the stored indexes."""
+    deliveries = read_table(spark, data_dir, "deliveries")
+    return DeliveryIndexes.build(deliveries, output or scratch_folder(spark, "indexes")).contents()
+
+
 def teams_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the team list with the names that the documents add."""
     merged = merging.merge_teams(read_table(spark, data_dir, "teams"), parsed_files(spark, data_dir))
@@ -132,13 +173,11 @@ def player_totals_incremental(spark: SparkSession, data_dir: str, output: str |
     The totals are first counted from the stored deliveries, unless ``output`` holds them already.
     """
     store = Store(spark, output or scratch_folder(spark, "batter-totals"))
-    stored = read_table(spark, data_dir, "deliveries")
     if not store.has_table(players.BATTER_TOTALS):
-        players.save_batter_totals(store, stored)
+        players.save_batter_totals(store, read_table(spark, data_dir, "deliveries"))
     before = store.read(players.BATTER_TOTALS)
     with staged(parsed_files(spark, data_dir), "parsed-documents") as parsed:
-        removed, added = merging.delivery_changes(stored, parsed)
-        after = players.update_batter_totals(store, merging.load_name(parsed), removed, added)
+        after = players.update_batter_totals(store, parsed)
     return players.changed_batter_totals(before, after)
 
 

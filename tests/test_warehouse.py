@@ -9,11 +9,14 @@ import pytest
 from scorebook import schemas
 from scorebook.cricket import players, publishing
 from scorebook.cricket.audit import integrity_violations, reconcile_innings
+from scorebook.cricket.compaction import compact_warehouse
+from scorebook.cricket.documents import parse_documents
 from scorebook.cricket.loading import LoadStopped, load_batches, load_documents, load_unpacked, member_outcomes
 from scorebook.cricket.warehouse import Warehouse
 from scorebook.operators.frames import small_frame
 from scorebook.plans.inputs import unpacked_archives
 from scorebook.plans.warehouse import queries
+from scorebook.session import checkpoint
 from scorebook.sources.store import Store
 from tests.support import plain_cricket as plain
 from tests.support.compare import assert_rows, table_rows
@@ -56,7 +59,8 @@ def test_corrections_replace_and_late_versions_do_not(spark, tmp_path):
         assert [statuses[n][0] for n in range(1, 8)] == list("slslsrl")
         assert integrity_violations(reader.tables()).isEmpty()
         assert reconcile_innings(reader.table("innings"), reader.table("deliveries")).isEmpty()
-        warehouse.compact()
+        compact_warehouse(spark, str(tmp_path))
+        warehouse.store.refresh()
 
     load_documents(warehouse, documents(spark, (8, 9, simple_match("a", [2]))))
     warehouse.create_views()
@@ -181,12 +185,14 @@ def test_publishing_again_replaces_the_results(spark, tmp_path):
     assert Store(spark, f"{tmp_path}/reports").read("top_run_scorers").collect() == [(1, "Ash", 10)]
 
 
-def test_a_load_changes_the_batter_totals_once(spark, tmp_path):
-    def scored(**runs):
-        return small_frame(spark, [{"batter": k, "runs_batter": v} for k, v in runs.items()], schemas.DELIVERIES)
-
-    store = Store(spark, str(tmp_path))
-    players.save_batter_totals(store, scored(Ash=4, Bo=1))
-    for _ in range(2):
-        totals = players.update_batter_totals(store, "monday", removed=scored(Bo=1), added=scored(Ash=6, Cy=0))
-        assert sorted(totals.collect()) == [("Ash", 2, 10), ("Cy", 1, 0)]
+def test_batter_totals_equal_a_recount_after_overlapping_and_late_loads(spark, tmp_path):
+    stored = [("a", "Ash", 4), ("a", "Bo", 1), ("b", "Ash", 2), ("z", "Cy", 0)]
+    rows = [dict(zip(("match_id", "batter", "runs_batter"), ball)) for ball in stored]
+    players.save_batter_totals(Store(spark, str(tmp_path)), small_frame(spark, rows, schemas.DELIVERIES))
+    half = [(1, 5, simple_match("a", [1, 1])), (2, 5, simple_match("c", [3]))]
+    whole = [*half, (3, 6, simple_match("a", [6])), (4, 6, simple_match("b", []))]
+    late = [(5, 1, simple_match("a", [2, 2, 2])), (6, 1, simple_match("b", [4]))]
+    for feed, ash in ((half, (4, 1 + 1 + 2 + 3)), (whole, (2, 6 + 3)), (whole, (2, 6 + 3)), (late, (2, 6 + 3))):
+        parsed = checkpoint(parse_documents(documents(spark, *feed)))
+        totals = players.update_batter_totals(Store(spark, str(tmp_path)), parsed)
+        assert sorted(totals.collect()) == [("Ash", *ash), ("Cy", 1, 0)]
