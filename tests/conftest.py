@@ -1,12 +1,17 @@
 import os
-from collections.abc import Iterator
+import sys
+from collections.abc import Callable, Iterator
+from functools import wraps
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from scorebook.plans import named_queries
 from scorebook.session import build_session
 from tests.support.odd_tables import write_odd_tables
+from tests.support.result_columns import RESULT_COLUMNS
 
 # The tests run thousands of tiny jobs, for which the optimising compiler costs more than it saves.
 _QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
@@ -32,9 +37,30 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session", autouse=True)
+def promised_columns() -> Iterator[None]:
+    """Check a named query's columns and types whenever any test calls it."""
+
+    def checked(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(query)
+        def call(*args, **options) -> DataFrame:
+            result = query(*args, **options)
+            assert result.schema.simpleString() == StructType.fromDDL(RESULT_COLUMNS[query.__name__]).simpleString()
+            return result
+
+        return call
+
+    with pytest.MonkeyPatch.context() as patch:
+        for query in map(named_queries().get, RESULT_COLUMNS):
+            patch.setattr(sys.modules[query.__module__], query.__name__, checked(query))
+        yield
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small made-up tables, full of nulls, copies, ties and dominant keys."""
