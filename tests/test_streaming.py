@@ -12,8 +12,7 @@ from scorebook.premium import quotes as batch_quotes
 from scorebook.premium.linear import LeastSquares
 from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import clean_policies
-from scorebook.premium.trees.regressors import RandomForest
-from scorebook.sources import archives
+from scorebook.premium.tree_models import RandomForest
 from scorebook.sources.store import Batch, Store
 from scorebook.sources.tables import read_table
 from scorebook.streaming import deliveries, matches, quotes
@@ -53,7 +52,8 @@ def stream(request, spark, odd_dir, tmp_path, monkeypatch):
 
 def test_archives_land_once(stream, odd_dir):
     store = stream("match_archives", schemas.MATCH_ARCHIVES, matches.land_archives)
-    assert_rows(archives.with_digest(store.read(matches.RAW_MEMBERS)), plain.members(odd_dir))
+    landed = store.read(matches.RAW_MEMBERS).where("sha2(content, 256) = sha256")
+    assert_rows(landed.drop("content"), plain.members(odd_dir))
     expected = [
         {
             **archive,
