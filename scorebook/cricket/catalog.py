@@ -23,7 +23,7 @@ def publish_to_catalog(tables: Mapping[str, DataFrame], database: str, location:
     """
     spark = tables["teams"].sparkSession
     store = Store(spark, files.qualified(spark, location))
-    copies = {published: tables[name].select(schemas.WAREHOUSE[name].names) for name, published in PUBLISHED_NAMES.items()}
+    copies = {PUBLISHED_NAMES[name]: tables[name].select(schema.names) for name, schema in schemas.WAREHOUSE.items()}
     store.begin().write_all(copies, replace=True).commit()
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :root", {"root": store.root})
     for name in copies:

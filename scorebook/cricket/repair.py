@@ -33,7 +33,8 @@ def repair_warehouse(tables: Mapping[str, DataFrame], output: str) -> Warehouse:
         reasons = broadcast_if_small(unfit)
 
         kept = {name: rows.join(reasons, "match_id", "left_anti") for name, rows in mended.items()}
-        kept["teams"] = tables["teams"].where(~overlong_team).unionByName(_teams_named(kept).drop("match_id")).distinct()
+        needed = _teams_named(kept).select("team_name")
+        kept["teams"] = tables["teams"].where(~overlong_team).unionByName(needed).distinct()
         set_aside = {f"set_aside_{name}": tables[name].join(reasons, "match_id") for name in PER_MATCH}
         set_aside["set_aside_teams"] = tables["teams"].where(overlong_team).withColumn("reason", F.lit(LENGTH))
 
@@ -51,15 +52,15 @@ def repair_report(tables: Mapping[str, DataFrame], repaired: Warehouse) -> DataF
     written = repaired.tables()
     added = checkpoint(written["teams"].join(tables["teams"], "team_name", "left_anti"))
     statuses = repaired.store.read(UNFIT_MATCHES).withColumnRenamed("reason", "status")
-    return (
-        statuses.unionByName(written["match_headers"].select("match_id", F.lit(KEPT).alias("status")))
-        .join(tally(written["innings"], "innings_rows", F.sum("runs").alias("innings_runs")), "match_id", "left")
-        .join(tally(written["deliveries"], "delivery_rows", F.sum("runs_total").alias("delivery_runs")), "match_id", "left")
-        .join(tally(tables["deliveries"], "removed_deliveries"), "match_id", "left")
-        .join(tally(join_lookup(_teams_named(written), added, ["team_name"]).distinct(), "new_teams"), "match_id", "left")
-        .fillna(0)
-        .withColumn("removed_deliveries", F.col("removed_deliveries") - F.col("delivery_rows"))
-    )
+    report = statuses.unionByName(written["match_headers"].select("match_id", F.lit(KEPT).alias("status")))
+    for figures in (
+        tally(written["innings"], "innings_rows", F.sum("runs").alias("innings_runs")),
+        tally(written["deliveries"], "delivery_rows", F.sum("runs_total").alias("delivery_runs")),
+        tally(tables["deliveries"], "removed_deliveries"),
+        tally(join_lookup(_teams_named(written), added, ["team_name"]).distinct(), "new_teams"),
+    ):
+        report = report.join(figures, "match_id", "left")
+    return report.fillna(0).withColumn("removed_deliveries", F.col("removed_deliveries") - F.col("delivery_rows"))
 
 
 def _unfit_matches(stored: Mapping[str, DataFrame], mended: Mapping[str, DataFrame]) -> DataFrame:

@@ -24,22 +24,26 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """A null-safe join to a stored table with one row per key, however many of the stored ``rows`` share a key.
+def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A null-safe join to a table with one row per key, however many of the stored ``rows`` share a key.
 
-    The lookup is broadcast if it measures at most ``max_bytes``. Otherwise the rows are salted, and each lookup row
-    is copied for the salts that its key has.
+    Rows are salted by their own hash, and a lookup row is copied only for the salts that its key has.
     """
-    if measure_bytes(lookup) <= max_bytes:
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
     salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), lookup, keys)
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """As :func:`join_salted`, but a stored ``lookup`` that measures at most ``max_bytes`` is broadcast instead."""
+    if measure_bytes(lookup) <= max_bytes:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return join_salted(rows, lookup, keys, how)
+
+
 def drop_repeats(df: DataFrame, keys: Sequence[str], max_listed: int = _MAX_LISTED_KEYS) -> DataFrame:
     """One row per key, for bulky rows of which few repeat. The key columns show which, and only those are shuffled.
 

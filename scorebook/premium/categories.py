@@ -57,7 +57,9 @@ class Categories:
     @classmethod
     def learn(cls, counts: DataFrame) -> Self:
         """Number the output of :func:`count_categories`. Only a summary per feature is collected."""
-        numbered = running_totals(counts, ["number", "value"], {"code": F.lit(1)}, ["feature"], {"n_rows": F.col("count")})
+        numbered = running_totals(
+            counts, ["number", "value"], {"code": F.lit(1)}, ["feature"], overall={"n_rows": F.col("count")}
+        )
         columns = ("feature", "value", F.col("code").cast("int"), "count", "n_rows")
         table = scratch_table(numbered.select(*columns), "categories")
         summaries = table.groupBy("feature").agg(

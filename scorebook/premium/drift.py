@@ -36,8 +36,9 @@ def drift_report(train: DataFrame, requests: DataFrame, n_buckets: int = 10) ->
     accepted = checkpoint(accepted.withColumn("request_month", month))
     months = accepted.groupBy("request_month").agg(F.count("*").alias("n_requests"))
     unseen = F.isnull("outside") & F.isnotnull("bucket") & F.isnull("trained_share")
+    requested = _cells(accepted, inputs, edges).groupBy("request_month", *keys, "outside").count()
     buckets = (
-        join_null_safe(_cells(accepted, inputs, edges).groupBy("request_month", *keys, "outside").count(), known, keys, "left")
+        join_null_safe(requested, known, keys, "left")
         .groupBy("request_month", "feature", unseen, F.when(~unseen, F.col("bucket")), "trained_share", "if_empty")
         .agg(
             F.sum("count").alias("count"),

@@ -115,9 +115,9 @@ class Preprocessor:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Add the compact feature vector, ``numbers`` and ``codes``, whose size is that of the inputs."""
-        numbers = [scaled_number(name, self.spreads) for name in self.numeric_features]
+        numbers = F.array(*[scaled_number(name, self.spreads) for name in self.numeric_features])
         filled = {name: filled_category(self.inputs[name], self.categories.modes) for name in self.categorical_features}
-        return self.categories.with_codes(df, CODES, filled).withColumn(NUMBERS, F.array(*numbers).cast("array<double>"))
+        return self.categories.with_codes(df, CODES, filled).withColumn(NUMBERS, numbers.cast("array<double>"))
 
     def dense_features(self) -> Column:
         """For encoded rows: the whole feature vector."""

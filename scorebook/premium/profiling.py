@@ -21,7 +21,8 @@ def column_roles(spark: SparkSession, folder: str) -> DataFrame:
     """
     exports, value = list_exports(spark, folder).withColumn("layout", F.md5(F.to_json("headings"))), F.col("value")
     padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda index: F.get("fields", index))
-    cells = read_values(exports, "layout").where(F.isnull("fault")).select("layout", F.posexplode(padded).alias("index", "value"))
+    records = read_values(exports, "layout").where(F.isnull("fault"))
+    cells = records.select("layout", F.posexplode(padded).alias("index", "value"))
     places = cells.groupBy("layout", "index").agg(
         F.count_if(value.isNull()).alias("n_missing"),
         F.count_if(read_number(value, LongType()).isNull()).alias("n_not_whole"),

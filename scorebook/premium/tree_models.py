@@ -13,7 +13,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.premium.features import CODES, NUMBERS, Preprocessor, dense_features
+from scorebook.premium.features import Preprocessor, dense_features
 from scorebook.premium.policies import ID, LABEL, PREDICTION, SEED
 from scorebook.session import checkpoint
 

@@ -146,7 +146,9 @@ class Batch:
         self.written[table] = self._store.spark.read.schema(df.schema).parquet(path)
         return self.written[table]
 
-    def write_all(self, tables: Mapping[str, DataFrame], replace: bool = False, partition_by: str | None = None) -> "Batch":
+    def write_all(
+        self, tables: Mapping[str, DataFrame], replace: bool = False, partition_by: str | None = None
+    ) -> "Batch":
         """Write several tables side by side. ``written`` then has each as it was written."""
         map_concurrently(self._store.spark, lambda name: self.write(name, tables[name], replace, partition_by), tables)
         return self

@@ -103,7 +103,8 @@ def test_every_file_is_read_once_whatever_its_name_and_the_manifest_say(spark, t
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(name)
     listed = [{"file_name": name, "file_id": number} for number, name in enumerate(names[:4])]
-    small_frame(spark, listed, f"file_name STRING, {schemas.MATCH_FILES.toDDL()}").write.parquet(f"{tmp_path}/{MANIFEST}")
+    manifest = small_frame(spark, listed, f"file_name STRING, {schemas.MATCH_FILES.toDDL()}")
+    manifest.write.parquet(f"{tmp_path}/{MANIFEST}")
     found = [(row.content.decode(), row.file_id) for row in read_document_folder(spark, f"{tmp_path}/").collect()]
     assert sorted(name for name, _ in found) == sorted(names)
     assert [dict(found)[name] for name in names[:4]] == [0, 1, 2, 3] and len({number for _, number in found}) == 6
