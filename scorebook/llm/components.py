@@ -15,7 +15,7 @@ LINK_SCHEMA = "node long, parent long"
 
 
 def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
-    """For links between ``node`` and ``parent``, each ``node`` that is not its component's smallest, with that ``root``.
+    """From links of ``node`` and ``parent``: each ``node`` above its component's smallest, with that as ``root``.
 
     Each round contracts bounded groups of links into stars, and then points every node at its parent's parent.
     Links are grouped by their child end, so the root of a giant component is never gathered in one task. Every

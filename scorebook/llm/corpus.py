@@ -1,12 +1,8 @@
-"""Column expressions and joins that the corpus operators share."""
-
-from collections.abc import Sequence
+"""Column expressions and selections that the corpus operators share."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.keyed import join_null_safe
-
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -55,14 +51,3 @@ def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
 def shuffle_width(df: DataFrame) -> int:
     """The number of tasks that the session deals a shuffle out to."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its key's one row in ``lookup``, however many rows have that key.
-
-    Rows are salted by their own hash, and a lookup row is copied only for the salts that its key's rows have.
-    Null keys match. ``rows`` is read twice, so it should be a stored table.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(4 * shuffle_width(rows))))
-    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), lookup, keys)
-    return join_null_safe(salted, copies, [*keys, "_salt"]).drop("_salt")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import corpus
 from scorebook.operators.frames import MAX_BROADCAST_BYTES, broadcast_if_small
-from scorebook.operators.keyed import join_null_safe
+from scorebook.operators.keyed import join_null_safe, join_salted
 from scorebook.operators.ordering import running_totals
 from scorebook.sources.tables import scratch_table, staged
 
@@ -93,7 +93,7 @@ def _with_source_values(rows: DataFrame, sources: Sequence[Source], **values: np
     lookup = rows.sparkSession.createDataFrame(table)
     if table.nbytes <= MAX_BROADCAST_BYTES:
         return join_null_safe(rows, F.broadcast(lookup), ["source"])
-    return corpus.join_salted(rows, lookup, ["source"])
+    return join_salted(rows, lookup, ["source"])
 
 
 def _solve_tilts(

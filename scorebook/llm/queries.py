@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm import corpus, mixing, quality_rules, sharding, simhash, site_quality
 from scorebook.llm.exact_dedup import find_exact_duplicates
+from scorebook.llm.logistic import LinearClassifier
 from scorebook.llm.repeated_passages import remove_repeated_passages
 from scorebook.llm.sentence_pieces import encode_documents
 from scorebook.llm.token_files import read_token_documents, write_token_files
@@ -23,6 +24,16 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
 
+# What :func:`exact_duplicates` returns, in DuckDB's dialect. The tests compare the two.
+EXACT_DUPLICATES_SQL = r"""
+    SELECT doc_id, first(doc_id) OVER ranked AS keep_id, count(*) OVER equal AS group_size,
+           doc_id = keep_id AS kept, text_sha256
+    FROM (SELECT doc_id, length(coalesce(text, '')) AS code_points,
+                 sha256(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g')) AS text_sha256
+          FROM documents)
+    WINDOW equal AS (PARTITION BY text_sha256), ranked AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id)
+"""
+
 _MARKUP = r"(?is)<(script|style|head|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
 
@@ -46,15 +57,14 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality. Documents have no URL: their source is the host, and their language its section."""
-    docs = _documents(spark, data_dir)
-    classifier = site_quality.train_quality_classifier(docs, read_table(spark, data_dir, "labels"))
+    docs, classifier = _documents(spark, data_dir), _quality_classifier(spark, data_dir)
     scored = site_quality.score_quality(docs, classifier, host=F.col("source"), path=F.col("lang"))
     return scored.select("*", _held_out(), _predicted())
 
 
 def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's quality, from its text without markup and from the host and folder in its URL."""
-    classifier = site_quality.train_quality_classifier(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+    classifier = _quality_classifier(spark, data_dir)
     pages = read_table(spark, data_dir, "pages").select(
         F.col("page_id").alias("doc_id"), F.regexp_replace("html", _MARKUP, "\n").alias("text"), "url"
     )
@@ -121,18 +131,23 @@ def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard and slot among eight shards, and the shard it would have among nine."""
-    placed = sharding.assign_shards(corpus.texts(_documents(spark, data_dir)).select(*_sized()), sharding.even_topology(SHARDS))
+    sized = corpus.texts(_documents(spark, data_dir)).select(
+        "doc_id",
+        (F.octet_length("text").cast("long") + 1).alias("size"),
+        F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+        F.lit("key").alias("law"),
+    )
+    placed = sharding.assign_shards(sized, sharding.even_topology(SHARDS))
     grown = sharding.locate(F.col("row.doc_id"), sharding.even_topology(SHARDS + 1))["shard"]
-    return placed.select("row.*", F.lit("key").alias("law"), "shard", "slot", grown.alias("grown_shard"), "region", "rack")
+    return placed.select("row.*", "shard", "slot", grown.alias("grown_shard"), "region", "rack")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def _sized() -> list[Column]:
-    size, checksum = F.octet_length("text").cast("long") + 1, F.crc32(F.col("text").cast("binary"))
-    return [F.col("doc_id"), size.alias("size"), checksum.alias("text_crc32")]
+def _quality_classifier(spark: SparkSession, data_dir: str) -> LinearClassifier:
+    return site_quality.train_quality_classifier(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 
 def _held_out() -> Column:

@@ -65,8 +65,8 @@ def locate(key: Column, topology: Topology, seed: int = 0) -> Column:
         if len(path) == len(_LEVELS):
             return F.struct(*[node["number"].alias(level) for node, level in zip(path, _LEVELS)])
         arrivals = F.transform(nodes, lambda node: arrival(node, len(_LEVELS) - len(path) - 1))
-        chosen = let(arrivals, lambda times: F.get(nodes, (F.array_position(times, F.array_min(times)) - 1).cast("int")))
-        return let(chosen, lambda node: descend(node["children"], [*path, node]))
+        first = let(arrivals, lambda times: F.array_position(times, F.array_min(times)).cast("int"))
+        return let(F.element_at(nodes, first), lambda node: descend(node["children"], [*path, node]))
 
     return descend(regions, [])
 

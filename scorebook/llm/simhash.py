@@ -22,6 +22,7 @@ from scorebook.llm import corpus
 from scorebook.llm.batches import bounded_slices, expand_ranges, run_offsets
 from scorebook.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
 from scorebook.operators.frames import broadcast_if_small, spread, union_all
+from scorebook.operators.keyed import join_salted
 from scorebook.sources.files import temporary_folder
 from scorebook.sources.tables import scratch_table, write_table
 
@@ -92,7 +93,7 @@ def cluster_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, ma
     with temporary_folder(prints.sparkSession, "posting-lists") as folder:
         roots = connected_components(_links(nodes, max_distance, max_list, folder))
     labels = nodes.join(roots, "node", "left").select("fingerprint", F.coalesce("root", "node").alias("component_id"))
-    return corpus.join_salted(prints, labels, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
+    return join_salted(prints, labels, ["fingerprint"]).select("doc_id", "fingerprint", "component_id")
 
 
 def _links(nodes: DataFrame, max_distance: int, max_list: int, folder: str) -> DataFrame:

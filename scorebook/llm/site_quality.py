@@ -17,6 +17,7 @@ from scorebook.functions.nested import let
 from scorebook.llm import corpus, quality_rules
 from scorebook.llm.logistic import LinearClassifier, fit_logistic
 from scorebook.operators.frames import spread
+from scorebook.operators.keyed import join_salted
 from scorebook.sources.tables import scratch_table, staged
 
 _BASE_RATE = 0.8
@@ -83,14 +84,14 @@ def pool_over_sites(evidence: DataFrame) -> DataFrame:
 
     n, total = F.col("n"), F.col("total")
     hosts = paths.groupBy("host").agg(_sum(precision(n)).alias("precision"), _sum(pull(n, total)).alias("pull"))
-    sites = scratch_table(corpus.join_salted(paths, hosts, ["host"]), "site-sums")
+    sites = scratch_table(join_salted(paths, hosts, ["host"]), "site-sums")
     own_precision, own_pull = precision(n - 1), pull(n - 1, F.when(n > 1, total - score).otherwise(0.0))
     host_precision = F.col("precision") - precision(n) + own_precision
     host_pull = F.col("pull") - pull(n, total) + own_pull
     host_posterior = (priors.hosts * host_pull + priors.mean) / (priors.hosts * host_precision + 1)
     path_posterior = host_posterior + priors.paths * (own_pull - own_precision * host_posterior)
     pooled = _probability(_log_odds(score) + _log_odds(path_posterior) - _log_odds(F.lit(priors.mean)))
-    return corpus.join_salted(evidence, sites, ["host", "path"]).select(
+    return join_salted(evidence, sites, ["host", "path"]).select(
         "doc_id",
         pooled.alias("score"),
         (pooled >= 0.5).alias("kept"),

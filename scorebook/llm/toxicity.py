@@ -82,7 +82,8 @@ def train_toxicity(
 
 def _sample(rows: DataFrame, known: DataFrame, max_rows: int) -> DataFrame:
     ids = rows.select("doc_id").where(~corpus.is_held_out(F.col("doc_id"))).distinct().join(known, "doc_id", "left")
-    labelled, others = (corpus.bounded_sample(ids.where(F.col("label").isNull() == no), max_rows) for no in (False, True))
+    labelled = corpus.bounded_sample(ids.where(F.isnotnull("label")), max_rows)
+    others = corpus.bounded_sample(ids.where(F.isnull("label")), max_rows)
     chosen = rows.join(F.broadcast(labelled.unionByName(others)), "doc_id")
     return chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text"))
 
@@ -90,7 +91,8 @@ def _sample(rows: DataFrame, known: DataFrame, max_rows: int) -> DataFrame:
 def _originals(sample: DataFrame) -> DataFrame:
     """The ids that come first under all their signatures. Copies would pass their words off as a lexicon."""
     signed = _from_words(sample.drop("label"), "signatures array<long>", lambda words: [words.signatures()])
-    firsts = signed.select("doc_id", F.posexplode("signatures")).groupBy("pos", "col").agg(F.min("doc_id").alias("doc_id"))
+    signatures = signed.select("doc_id", F.posexplode("signatures").alias("seed", "hash"))
+    firsts = signatures.groupBy("seed", "hash").agg(F.min("doc_id").alias("doc_id"))
     return firsts.groupBy("doc_id").count().where(F.col("count") == SIGNATURES).select("doc_id")
 
 

@@ -25,7 +25,7 @@ ROWS = [
 
 
 def labels(docs):
-    return docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"), F.nullif("doc_id", F.lit(2)).alias("quality"))
+    return docs.select("doc_id").withColumns({"toxic": F.col("doc_id") % 2, "quality": F.expr("nullif(doc_id, 2) % 3")})
 
 
 def through_token_files(docs):
@@ -35,7 +35,7 @@ def through_token_files(docs):
 
 
 def through_quality_classifier(docs):
-    classifier = site_quality.train_quality_classifier(docs, labels(docs).withColumn("quality", F.col("quality") % 3))
+    classifier = site_quality.train_quality_classifier(docs, labels(docs))
     return site_quality.score_quality(docs, classifier, F.col("source"), F.col("lang"))
 
 
@@ -49,7 +49,7 @@ OPERATORS = {
     "repeated passages": remove_repeated_passages,
     "near duplicates": find_near_duplicates,
     "quality rules": quality_rules.judge_documents,
-    "shards": lambda docs: sharding.assign_shards(docs, sharding.even_topology(3)).select("row.doc_id", "shard", "slot"),
+    "shards": lambda docs: sharding.assign_shards(docs, sharding.even_topology(3)).select("row.doc_id", "slot"),
 }
 SURVIVORS = {
     "quality_rules": {1: 3, 2: 1},

@@ -51,13 +51,16 @@ def test_removed_bytes(spark, corpus_dir, documents):
     assert_rows(removed, by_set_of_windows(documents, 50))
 
 
-@pytest.mark.parametrize(("width", "sheet_bytes", "max_variants"), [(50, 1 << 20, 9999), (50, 2000, 3), (9, 9000, 0), (21, 9000, 1)])
+@pytest.mark.parametrize(
+    ("width", "sheet_bytes", "max_variants"), [(50, 1 << 20, 9999), (50, 2000, 3), (9, 9000, 0), (21, 9000, 1)]
+)
 def test_spans_do_not_depend_on_how_the_work_is_divided(spark, width, sheet_bytes, max_variants):
     rng, source = random.Random(width), prose(1, 300)
 
     def excerpt():
         at = rng.randrange(len(source))
-        return rng.choice([source[at : at + rng.randint(40, 110)], source[:45], "z" * rng.randint(1, 130), prose(rng.random(), 4)])
+        passage = source[at : at + rng.randint(40, 110)]
+        return rng.choice([passage, source[:45], "z" * rng.randint(1, 130), prose(rng.random(), 4)])
 
     texts = ["".join(excerpt() for _ in range(rng.randint(0, 6))) for _ in range(300)]
     # Two spans that only touch, and a window that exists only across two documents.

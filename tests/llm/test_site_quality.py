@@ -58,13 +58,15 @@ def test_posteriors_equal_direct_conditioning_on_the_other_documents(spark):
         covariance = shared[np.ix_(others, others)] + priors.documents * np.eye(others.sum())
         surprise = np.linalg.solve(covariance, values[others] - priors.mean)
         assert row.path_posterior == pytest.approx(priors.mean + shared[row.doc_id, others] @ surprise)
-        assert row.host_posterior == pytest.approx(priors.mean + priors.hosts * same_host[row.doc_id, others] @ surprise)
+        host_effect = priors.hosts * same_host[row.doc_id, others] @ surprise
+        assert row.host_posterior == pytest.approx(priors.mean + host_effect)
 
 
 def test_a_doubtful_text_follows_its_site_as_far_as_the_site_is_known(spark):
     doubtful = [(host, None, 0.6) for host in ("spam", "little spam", "new", None)]
     record = [("spam", None, p) for p in (0.05, 0.3) * 30] + [("little spam", None, 0.15)]
-    pooled = site_quality.pool_over_sites(evidence(spark, doubtful + record + [(None, None, p) for p in (0.7, 1.0) * 60]))
+    record += [(None, None, p) for p in (0.7, 1.0) * 60]
+    pooled = site_quality.pool_over_sites(evidence(spark, doubtful + record))
     spam, little_spam, new, good = (row.score for row in pooled.orderBy("doc_id").take(4))
     assert spam < little_spam < 0.5 < new < good and new == pytest.approx(0.6, abs=1e-3)
 

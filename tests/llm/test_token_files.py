@@ -21,7 +21,7 @@ def by_library(rows, name=queries.WORD_TOKENIZER, end_id=1):
     tokenizer, start = Tokenizer.from_file(queries.tokenizer_file(name)), 0
     for row in sorted(rows, key=lambda row: row["doc_id"]):
         ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, end_id], "<u4").tobytes()
-        yield {"doc_id": row["doc_id"], "start": start, "n_tokens": len(ids) // 4, "ids": ids, "ids_crc32": zlib.crc32(ids)}
+        yield {**row, "start": start, "n_tokens": len(ids) // 4, "ids": ids, "ids_crc32": zlib.crc32(ids)}
         start += len(ids) // 4
 
 
@@ -57,7 +57,8 @@ def test_random_access_across_batches_copies_nothing(spark, tmp_path):
 
 def test_encoding_word_by_word_equals_encoding_whole_texts():
     rng = random.Random(7)
-    parts = [*"aAJIsSſéÉßİΣ7.,!?'-< \t\n\x0b\x1c\x85\xa0\u030c\u0307\u2003漢", "'s", "'LL", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    parts = [*"aAJIsSſéÉßİΣ7.,!?'-< \t\n\x0b\x1c\x85\xa0\u030c\u0307\u2003漢", "'s", "'LL", "the"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
     encoder = TokenEncoder(Path(queries.tokenizer_file(queries.WORD_TOKENIZER)).read_text(encoding="utf-8"), 1)
     for _ in range(3):
         texts = ["".join(rng.choices(parts, k=rng.randrange(7))) for _ in range(4000)]

@@ -19,6 +19,10 @@ from tests.support.compare import table_rows
 LABELS = "doc_id BIGINT, toxic INT"
 
 
+def is_held_out(doc_id):
+    return zlib.crc32(b"%d" % doc_id) % 5 == 0
+
+
 def planted_corpus(abuse):
     """Made-up prose; every seventh document has a few words of ``abuse`` in it."""
     rng = random.Random(5)
@@ -28,7 +32,7 @@ def planted_corpus(abuse):
 def test_held_out_accuracy(spark, sample_dir):
     scores = {row.doc_id: row for row in queries.toxicity_scores(spark, sample_dir).collect()}
     assert len(scores) == len(table_rows(sample_dir, "documents"))
-    assert all(row.held_out == (zlib.crc32(b"%d" % n) % 5 == 0) for n, row in scores.items())
+    assert all(row.held_out == is_held_out(n) for n, row in scores.items())
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in scores.values())
     labels = [row for row in table_rows(sample_dir, "labels") if scores[row["doc_id"]].held_out]
     clean, toxic = (np.mean([scores[row["doc_id"]].predicted for row in labels if row["toxic"] == y]) for y in (0, 1))
@@ -39,7 +43,7 @@ def test_invented_abuse_is_learned_from_the_training_fold_alone(spark):
     docs = frame(spark, planted_corpus([stem + end for stem in ("zxqor", "qzyrk") for end in ("", "a", "en", "ish")]))
 
     def scores(held_out_label):
-        known = [{"doc_id": n, "toxic": int(n % 7 == 0) if zlib.crc32(b"%d" % n) % 5 else held_out_label} for n in range(200)]
+        known = [{"doc_id": n, "toxic": held_out_label if is_held_out(n) else int(n % 7 == 0)} for n in range(200)]
         return dict(train_toxicity(docs, small_frame(spark, known, LABELS)).score(docs).collect())
 
     first = scores(0)
@@ -72,8 +76,16 @@ def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
 
 def test_voters_see_whole_words_in_any_case():
     # Abusive phrases, made up for this test.
-    texts = ["", "«IDIOT»", "idiotypic", "You are such a joke", "Cabrón…", "oh, shut up", "f**k"]
-    votes = cast_votes(Words(pa.array(texts)), Lexicon.of_words([]))
+    expected = {
+        "": [],
+        "«IDIOT»": ["english_insults"],
+        "idiotypic": [],
+        "You are such a joke": ["name_calling"],
+        "Cabrón…": ["spanish_insults"],
+        "oh, shut up": ["dismissal"],
+        "f**k": ["masked_swearing"],
+    }
+    votes = cast_votes(Words(pa.array(list(expected))), Lexicon.of_words([]))
     fixed = VOTER_NAMES.index("english_insults")
     fired = [[name for name, vote in zip(VOTER_NAMES[fixed:], row[fixed:]) if vote] for row in votes]
-    assert fired == [[], ["english_insults"], [], ["name_calling"], ["spanish_insults"], ["dismissal"], ["masked_swearing"]]
+    assert fired == list(expected.values())
