@@ -17,7 +17,7 @@ _MAX_NEWTON_STEPS = 100
 def _safe_fraction(largest_step: float) -> float:
     """The part of a Newton step that is certain to raise a logistic likelihood; near the optimum, all of it."""
     reach = 2 * largest_step
-    return math.log1p(reach) / reach if reach else 1.0
+    return math.log1p(reach) / reach if reach > 1 else 1.0
 
 
 def _log_strengths(teams: DataFrame, results: DataFrame, tolerance: float) -> DataFrame:
@@ -46,7 +46,7 @@ def _log_strengths(teams: DataFrame, results: DataFrame, tolerance: float) -> Da
             unexplained = equations.agg(F.max(F.abs("rhs"))).first()[0] or 0.0
             if unexplained <= tolerance:
                 return checkpoint(equations.select("node", "level"))
-            reduction = min(0.05, max(unexplained, tolerance / unexplained) / 10)
+            reduction = min(0.3, max(unexplained, tolerance / unexplained) / 10)
             step = solve_sparse(equations, both_ways(pairs), 0.0, reduction, layout)
             largest = step.agg(F.max(F.abs("solution"))).first()[0]
             moved = F.col("level") + _safe_fraction(largest) * F.col("solution")
