@@ -25,6 +25,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -56,7 +57,8 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _BLOCKS_PER_BUCKET = 2
 _HASH_BYTES = 1 << 15
 _SORT_BYTES = 1 << 19
-_COMBINE_BYTES = 16 << 20
+_COMBINE_BYTES = 8 << 20
+_WORTH_COMPRESSING = 512
 
 
 def remove_repeated_passages(
@@ -167,7 +169,8 @@ class _Steps:
         blocks = (routes % np.uint64(self.blocks)).astype(np.int64)
         order = np.argsort(blocks)
 
-        sent, contents = sheet.excerpts(np.append(at[whole], singles)[order], np.append(sizes[whole], single_sizes)[order])
+        at, sizes = np.append(at[whole], singles), np.append(sizes[whole], single_sizes)
+        sent, contents = sheet.excerpts(at[order], sizes[order])
         sent["route"] = routes[order] >> np.uint64(48)
         first_seen = ~_has_earlier_twin(sent, contents)
         combined = _merge(_spans(np.append(origins[later], sent[~first_seen])))
@@ -178,7 +181,7 @@ class _Steps:
                 "sheet": np.full(len(rows) - 1, sheet.number),
                 "block": np.append(blocks[rows[:-2]], sheet.number),
                 "origins": pack(sent, rows),
-                "contents": pack(unpack(contents)[0], offsets_of(sent["size"])[rows]),
+                "contents": _compress(pack(unpack(contents)[0], offsets_of(sent["size"])[rows])),
                 "spans": pack(combined, np.append(np.zeros(len(rows) - 1), len(combined))),
             }
         )
@@ -190,7 +193,8 @@ class _Steps:
             yield batch.select(["sheet", "spans"]).filter(pc.greater(pc.binary_length(batch["spans"]), 0))
             for start, end in bounded_ranges(unpack(batch["contents"])[1], _COMBINE_BYTES):
                 arrived, offsets = unpack(batch["origins"][start:end], _ORIGIN)
-                excerpts = pack(unpack(batch["contents"][start:end])[0], offsets_of(arrived["size"]))
+                bounds = offsets_of(arrived["size"])
+                excerpts = pack(_expand(batch["contents"][start:end], np.diff(bounds[offsets])), bounds)
                 sheets = np.append(sheets, batch["sheet"].to_numpy()[start + owners(offsets)])
                 origins, contents = np.append(origins, arrived), pa.concat_arrays([contents, excerpts])
                 later = _has_earlier_twin(origins, contents)
@@ -225,7 +229,8 @@ class _Steps:
         by_segment = run_offsets(segment_at[repeats])
         first, last = repeats[by_segment[:-1]], repeats[by_segment[1:] - 1]
         lost, segments = np.zeros(len(doc_ids), _SPAN), segment_at[first]
-        lost["start"][segments], lost["end"][segments] = first - offsets[segments], last + self.window - offsets[segments]
+        lost["start"][segments] = first - offsets[segments]
+        lost["end"][segments] = last + self.window - offsets[segments]
         return lost
 
     def _segments(self, sheet: _Sheet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -275,6 +280,20 @@ def _hash_ranges(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndar
     return scramble(hashes)
 
 
+def _compress(rows: pa.Array) -> pa.Array:
+    """Each row, compressed where that shortens it. The shuffle's own codec gains little on short excerpts."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    shortest = [min(row, compress(row), key=len) if len(row) >= _WORTH_COMPRESSING else row for row in rows.to_pylist()]
+    return pa.array(shortest, pa.binary())
+
+
+def _expand(rows: pa.Array, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of rows from :func:`_compress`, end to end, given their true sizes."""
+    expand = zstandard.ZstdDecompressor().decompress
+    whole = (row if len(row) == size else expand(row) for row, size in zip(rows.to_pylist(), sizes.tolist()))
+    return np.frombuffer(b"".join(whole), np.uint8)
+
+
 def _has_earlier_twin(origins: np.ndarray, contents: pa.Array) -> np.ndarray:
     """Which segments have the very bytes of one from an earlier document, and so add nothing to a suffix array."""
     coded = pc.dictionary_encode(contents)

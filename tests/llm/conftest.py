@@ -33,3 +33,11 @@ def documents(corpus_dir):
     """The corpus in order of id, with empty texts in place of null ones."""
     rows = sorted(table_rows(corpus_dir, "documents"), key=lambda row: row["doc_id"])
     return [row | {"text": row["text"] or ""} for row in rows]
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    """Make groups of rows reach the Python workers in several Arrow batches."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

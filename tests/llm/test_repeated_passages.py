@@ -54,7 +54,7 @@ def test_removed_bytes(spark, corpus_dir, documents):
 @pytest.mark.parametrize(
     ("width", "sheet_bytes", "max_variants"), [(50, 1 << 20, 9999), (50, 2000, 3), (9, 9000, 0), (21, 9000, 1)]
 )
-def test_spans_do_not_depend_on_how_the_work_is_divided(spark, width, sheet_bytes, max_variants):
+def test_spans_do_not_depend_on_how_the_work_is_divided(spark, tiny_batches, width, sheet_bytes, max_variants):
     rng, source = random.Random(width), prose(1, 300)
 
     def excerpt():
