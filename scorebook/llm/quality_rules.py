@@ -159,7 +159,7 @@ def _repeated_words(words: Column) -> Column:
     """
     n_windows = F.size(words) - (_WINDOW_WORDS - 1)
     starts = F.sequence(F.lit(1), n_windows)
-    hashes = F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, _WINDOW_WORDS)))
+    hashes = F.slice(_window_hashes(words, _WINDOW_WORDS), 1, n_windows)
     windows = F.transform(
         starts, lambda at: F.struct(F.concat_ws(" ", F.slice(words, at, _WINDOW_WORDS)).alias("text"), at.alias("at"))
     )
@@ -179,3 +179,14 @@ def _repeated_words(words: Column) -> Column:
         .when(F.size(F.array_distinct(hashes)) == n_windows, 0)
         .otherwise(let(let(F.sort_array(windows), repeated_starts), covered))
     )
+
+
+def _window_hashes(words: Column, width: int) -> Column:
+    """A hash of the ``width`` words from each word on, built from the hashes of the window's two halves."""
+    if width == 1:
+        return F.transform(words, lambda word: F.xxhash64(word))
+
+    def joined(halves: Column) -> Column:
+        return F.zip_with(halves, F.slice(halves, width // 2 + 1, F.size(halves)), lambda a, b: F.xxhash64(a, b))
+
+    return let(_window_hashes(words, width - width // 2), joined)
