@@ -10,7 +10,7 @@ guaranteed count is cut into tiles. Tasks return spanning stars rather than pair
 """
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import corpus
-from scorebook.llm.batches import bounded_slices, expand_ranges, run_offsets
-from scorebook.llm.components import LINK_SCHEMA, connected_components, smallest_reachable
+from scorebook.llm.batches import bounded_ranges, bounded_slices, expand_ranges, offsets_of, owners, run_offsets
+from scorebook.llm.components import LINK_SCHEMA, connected_components, smallest_reachable, star_links
 from scorebook.operators.frames import broadcast_if_small, spread, union_all
 from scorebook.operators.keyed import join_salted
 from scorebook.sources.files import temporary_folder
@@ -33,7 +33,9 @@ MAX_LIST = 2048
 _SEED = 42
 _BYTES = 8
 _SHINGLES_AT_ONCE = 1 << 16
+_TALLY_CELLS = 1 << 22
 _LIST_KEY = ["positions", "bytes"]
+_TASK_KEY = [*_LIST_KEY, "tile"]
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -114,10 +116,12 @@ def _links(nodes: DataFrame, max_distance: int, max_list: int, folder: str) -> D
             parts.append(_tiled(postings, max_list))
         postings = postings.drop("count")
 
-    def linked(entries: pa.Table) -> pa.Table:
-        return _link_list(entries, max_distance)
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries, lists in _whole_lists(batches):
+            yield from _link_lists(entries, lists, max_distance).to_batches()
 
-    return union_all(parts).groupBy(*_LIST_KEY, "tile").applyInArrow(linked, LINK_SCHEMA)
+    gathered = union_all(parts).repartition(*_TASK_KEY).sortWithinPartitions(*_TASK_KEY)
+    return gathered.mapInArrow(linked, LINK_SCHEMA)
 
 
 def _file_under_next_position(postings: DataFrame, still_needed: int) -> DataFrame:
@@ -133,7 +137,7 @@ def _file_under_next_position(postings: DataFrame, still_needed: int) -> DataFra
 
 
 def _whole(postings: DataFrame) -> DataFrame:
-    return postings.select("fingerprint", "node", *_LIST_KEY, F.lit(0).cast("long").alias("tile"))
+    return postings.select("fingerprint", "node", "last", *_LIST_KEY, F.lit(0).cast("long").alias("tile"))
 
 
 def _tiled(postings: DataFrame, max_list: int) -> DataFrame:
@@ -144,33 +148,58 @@ def _tiled(postings: DataFrame, max_list: int) -> DataFrame:
     return (
         postings.withColumn("other", F.explode(F.sequence(F.lit(0), strips - 1)))
         .where(own != other)
-        .select("fingerprint", "node", *_LIST_KEY, tile.alias("tile"))
+        .select("fingerprint", "node", "last", *_LIST_KEY, tile.alias("tile"))
     )
 
 
-def _link_list(entries: pa.Table, max_distance: int) -> pa.Table:
-    """Tally, filter and verify the pairs of one posting list, and return their spanning stars."""
-    entries = entries.sort_by("node")
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Regroup sorted entries into runs of whole lists, with their offsets, that have a bounded number of pairs."""
+    pending: list[pa.RecordBatch] = []
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            pending.append(batch)
+        if pending:
+            entries = pa.Table.from_batches(pending)
+            lists = run_offsets(*[entries[name].to_numpy() for name in _TASK_KEY])
+            lists = lists if batch is None else lists[:-1]
+            for start, end in bounded_ranges(offsets_of(np.diff(lists) ** 2), _TALLY_CELLS):
+                yield entries[lists[start] : lists[end]], lists[start : end + 1] - lists[start]
+            pending = entries[lists[-1] :].to_batches()
+
+
+def _link_lists(entries: pa.Table, lists: np.ndarray, max_distance: int) -> pa.Table:
+    """Tally, filter and verify the pairs within each posting list, and return their spanning stars."""
     prints, nodes = entries["fingerprint"].to_numpy().astype("<u8"), entries["node"].to_numpy()
-    positions = entries["positions"][0].as_py()
-    later_bytes = prints.view(np.uint8).reshape(-1, _BYTES)[:, positions.bit_length() :]
-    left, right = pairs_sharing(later_bytes, _BYTES - max_distance - positions.bit_count())
+    lacking = _BYTES - max_distance - np.bitwise_count(entries["positions"].to_numpy()).astype(int)
+    # Where a list's key already has the guaranteed count, its last position is tallied to name the pairs.
+    first_column = entries["last"].to_numpy() + (lacking > 0)
+    left, right = pairs_sharing(prints.view(np.uint8).reshape(-1, _BYTES), lists, first_column, np.maximum(lacking, 1))
     close = np.bitwise_count(prints[left] ^ prints[right]) <= max_distance
     roots = nodes[smallest_reachable(len(nodes), left[close], right[close])]
-    return pa.table({"node": nodes[roots != nodes], "parent": roots[roots != nodes]})
-
-
-def pairs_sharing(rows: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows of a byte matrix that agree in ``least`` columns or more, from each column's posting lists."""
-    size = len(rows)
-    if least <= 0:
-        return np.triu_indices(size, 1)
-    tally, reached = np.zeros(size * size, np.uint8), []
-    for column in rows.T:
-        members = np.argsort(column, kind="stable")
-        lists = run_offsets(column[members])
-        after = np.repeat(lists[1:], np.diff(lists)) - np.arange(size) - 1
-        pairs = np.repeat(members, after) * size + members[expand_ranges(np.arange(size) + 1, after)]
+    return star_links(nodes[roots != nodes], roots[roots != nodes])
+
+
+def pairs_sharing(
+    rows: np.ndarray, lists: np.ndarray, first_column: np.ndarray, least: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of rows of a byte matrix that lie in one list and agree in ``least`` columns from ``first_column``.
+
+    ``lists`` holds offsets; the other two are given per row, and are equal within a list. Only pairs that meet
+    in a column's posting list are ever touched.
+    """
+    list_of, sizes = owners(lists), np.diff(lists)
+    place = np.arange(len(rows)) - lists[list_of]
+    cells = offsets_of(sizes**2)
+    tally, tally_row = np.zeros(cells[-1], np.uint8), cells[list_of] + place * sizes[list_of]
+    reached = []
+    for number, column in enumerate(rows.T):
+        members = np.flatnonzero(first_column <= number)
+        members = members[np.argsort(column[members], kind="stable")]
+        postings = run_offsets(column[members], list_of[members])
+        after = np.repeat(postings[1:], np.diff(postings)) - np.arange(len(members)) - 1
+        left, right = np.repeat(members, after), members[expand_ranges(np.arange(len(members)) + 1, after)]
+        pairs = tally_row[left] + place[right]
         tally[pairs] += 1
-        reached.append(pairs[tally[pairs] == least])
-    return np.divmod(np.concatenate(reached), size)
+        enough = tally[pairs] == least[left]
+        reached.append((left[enough], right[enough]))
+    return tuple(map(np.concatenate, zip(*reached)))
