@@ -4,6 +4,7 @@ MLlib leaves the training rows where they are and exchanges histograms, one pass
 """
 
 import math
+import random
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import Any, ClassVar, Self
@@ -15,41 +16,57 @@ from pyspark.sql import functions as F
 
 from scorebook.premium.features import Preprocessor, dense_features
 from scorebook.premium.policies import ID, LABEL, PREDICTION, SEED
-from scorebook.session import checkpoint
+from scorebook.session import checkpoint, map_concurrently
 
 Learner = regression.DecisionTreeRegressor | regression.RandomForestRegressor | regression.GBTRegressor
 Trees = regression.DecisionTreeRegressionModel | regression.RandomForestRegressionModel | regression.GBTRegressionModel
 
 _VECTOR = "_feature_vector"
+# Every core holds the histograms of one pass over a forest, so they get half of MLlib's default.
+_HISTOGRAM_MB = 128
 
 
 @dataclass(frozen=True)
 class TreeModel:
-    """Fitted trees. The ``bounds``, if any, only stop rounding from taking a mean past the training labels."""
+    """Fitted trees: one MLlib model, or the ``parts`` of a forest with their ``shares`` of its trees.
+
+    The ``bounds``, if any, only stop rounding from taking a mean past the training labels.
+    """
 
     kind: ClassVar[str] = "trees"
 
-    trees: Trees
+    parts: list[Trees]
+    shares: list[float]
     category_sizes: list[int]
     bounds: list[float] | None
 
     def predict(self, encoded: DataFrame) -> DataFrame:
         """Add ``prediction``, to a table or a stream."""
-        vectors = encoded.withColumn(_VECTOR, array_to_vector(dense_features(self.category_sizes)))
-        predicted = self.trees.transform(vectors).drop(_VECTOR)
+        rows = encoded.withColumn(_VECTOR, array_to_vector(dense_features(self.category_sizes)))
+        for part in self.parts:
+            rows = part.transform(rows)
+        names = [part.getPredictionCol() for part in self.parts]
+        mean = sum(share * F.col(name) for name, share in zip(names, self.shares))
         low, high = map(F.lit, self.bounds or (None, None))
-        return predicted.withColumn(PREDICTION, F.least(F.greatest(PREDICTION, low), high))
+        return rows.withColumn(PREDICTION, F.least(F.greatest(mean, low), high)).drop(_VECTOR, *names)
 
     def export(self, folder: str) -> dict[str, Any]:
-        """Write the trees to ``<folder>/trees``, and describe the rest as JSON values."""
-        self.trees.save(f"{folder}/trees")
-        return {"trees": type(self.trees).__name__, "category_sizes": self.category_sizes, "bounds": self.bounds}
+        """Write the parts under ``<folder>/trees``, and describe the rest as JSON values."""
+
+        def save(index: int) -> str:
+            self.parts[index].save(f"{folder}/trees/{index}")
+            return type(self.parts[index]).__name__
+
+        return {**vars(self), "parts": map_concurrently(SparkSession.active(), save, range(len(self.parts)))}
 
     @classmethod
     def restore(cls, spark: SparkSession, folder: str, saved: dict[str, Any]) -> Self:
         """The model that :meth:`export` described."""
-        trees = getattr(regression, saved["trees"]).read().session(spark).load(f"{folder}/trees")
-        return cls(**{**saved, "trees": trees})
+
+        def load(index: int) -> Trees:
+            return getattr(regression, saved["parts"][index]).read().session(spark).load(f"{folder}/trees/{index}")
+
+        return cls(**{**saved, "parts": map_concurrently(spark, load, range(len(saved["parts"])))})
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -62,20 +79,25 @@ class _TreeRegressor(ABC):
     seed: int = SEED
 
     @abstractmethod
-    def _learner(self) -> Learner: ...
+    def _learners(self) -> list[tuple[Learner, float]]:
+        """The learner of each independent part of the model, with that part's share of a prediction."""
 
     def fit(self, encoded: DataFrame, preprocessor: Preprocessor) -> TreeModel:
         """Fit to the encoded rows that ``preprocessor`` was learned from."""
-        learner = self._learner().setParams(
-            featuresCol=_VECTOR, labelCol=LABEL, maxDepth=self.max_depth, maxBins=self.n_bins, seed=self.seed
-        )
+        learners, shares = zip(*self._learners())
+        for index, learner in enumerate(learners):
+            learner.setParams(featuresCol=_VECTOR, labelCol=LABEL, maxDepth=self.max_depth, maxBins=self.n_bins)
+            learner.setPredictionCol(f"_{PREDICTION}_{index}")
         n_rows, *bounds = encoded.agg(F.count("*"), F.min(LABEL), F.max(LABEL)).first()
         if not n_rows:
             raise ValueError("there are no training rows")
         # Each level of each tree is a job, so the tasks are kept few and the lineage that they carry short.
-        dealt = encoded.repartition(math.ceil(n_rows / self.rows_per_task)).sortWithinPartitions(ID)
+        spark, n_tasks = encoded.sparkSession, math.ceil(n_rows / self.rows_per_task)
+        dealt = encoded.repartition(n_tasks).sortWithinPartitions(ID)
         vectors = checkpoint(dealt.select(LABEL, array_to_vector(preprocessor.dense_features()).alias(_VECTOR)))
-        return TreeModel(learner.fit(vectors), preprocessor.category_sizes, bounds if self.averages_labels else None)
+        at_once = math.ceil(spark.sparkContext.defaultParallelism / n_tasks)
+        parts = map_concurrently(spark, lambda learner: learner.fit(vectors), learners, at_once)
+        return TreeModel(parts, list(shares), preprocessor.category_sizes, bounds if self.averages_labels else None)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -84,19 +106,30 @@ class DecisionTree(_TreeRegressor):
 
     max_depth: int = 30
 
-    def _learner(self) -> Learner:
-        return regression.DecisionTreeRegressor()
+    def _learners(self) -> list[tuple[Learner, float]]:
+        return [(regression.DecisionTreeRegressor(seed=self.seed), 1.0)]
 
 
 @dataclass(frozen=True, kw_only=True)
 class RandomForest(_TreeRegressor):
-    """The mean of trees that each see their own resample of the rows, drawn with replacement."""
+    """The mean of trees that each see their own resample of all the rows, drawn with replacement.
+
+    No tree depends on another, so they are grown in ``n_parts`` groups, as many at a time as it takes to fill the
+    cores. The groups and their seeds do not depend on the cluster.
+    """
 
     n_trees: int = 100
     max_depth: int = 15
+    n_parts: int = 8
 
-    def _learner(self) -> Learner:
-        return regression.RandomForestRegressor(numTrees=self.n_trees, featureSubsetStrategy="all", cacheNodeIds=True)
+    def _learners(self) -> list[tuple[Learner, float]]:
+        sizes = [len(range(first, self.n_trees, self.n_parts)) for first in range(min(self.n_parts, self.n_trees))]
+        seeds = random.Random(self.seed).sample(range(2**31), len(sizes))
+        settings = {"featureSubsetStrategy": "all", "cacheNodeIds": True, "maxMemoryInMB": _HISTOGRAM_MB}
+        return [
+            (regression.RandomForestRegressor(numTrees=size, seed=seed, **settings), size / self.n_trees)
+            for size, seed in zip(sizes, seeds)
+        ]
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -113,12 +146,14 @@ class BoostedTrees(_TreeRegressor):
     max_depth: int = 8
     subsample: float = 0.8
 
-    def _learner(self) -> Learner:
+    def _learners(self) -> list[tuple[Learner, float]]:
         # MLlib fits the gradient of the squared error, which is twice the residual.
-        return regression.GBTRegressor(
+        booster = regression.GBTRegressor(
             maxIter=self.n_trees,
             stepSize=self.learning_rate / 2,
             subsamplingRate=self.subsample,
             featureSubsetStrategy="all",
             checkpointInterval=3,
+            seed=self.seed,
         )
+        return [(booster, 1.0)]
