@@ -6,26 +6,23 @@ exponentially: ``min(max_repeats, exp(tilt * size))``, with one dual variable, t
 thus move furthest from one copy. Newton's method finds the tilts, from gradients and curvatures summed on Spark,
 and systematic rounding turns the rates into whole copies.
 
-The application holds a few numbers per source, as it holds the weights. Documents never leave the executors.
+Weights, targets and tilts are columns of a table with a row per source, so every web host can be a source.
 """
 
 import math
 from collections.abc import Callable, Mapping, Sequence
-from itertools import cycle
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import corpus
-from scorebook.operators.frames import MAX_BROADCAST_BYTES, broadcast_if_small
-from scorebook.operators.keyed import join_null_safe, join_salted
-from scorebook.operators.ordering import running_totals
-from scorebook.sources.tables import scratch_table, staged
+from scorebook.operators.frames import broadcast_if_small, small_frame
+from scorebook.operators.keyed import join_lookup, join_null_safe
+from scorebook.operators.ordering import number_rows, running_totals
+from scorebook.sources.tables import scratch_table, staged, successive_tables
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+# Weights by source, or a function that adds ``weight`` to a table of ``source`` and ``source_size``.
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
 _ONE_COPY = 1 << 20
 _TOLERANCE = 1e-5
@@ -34,7 +31,13 @@ _MAX_STEPS = 200
 
 def cycling_weights(pattern: Sequence[float]) -> Weights:
     """Weights that repeat ``pattern`` over the sources, which come in code point order with null last."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        turn = ((F.col("place") - 1) % len(pattern)).cast("int")
+        numbered = number_rows(sources, [F.asc_nulls_last("source")])
+        return numbered.withColumn("weight", F.get(F.lit(list(map(float, pattern))), turn))
+
+    return weigh
 
 
 def plan_mixture(docs: DataFrame, weights: Weights, max_repeats: int = 3, budget: float = 1.0) -> DataFrame:
@@ -46,16 +49,15 @@ def plan_mixture(docs: DataFrame, weights: Weights, max_repeats: int = 3, budget
     """
     size = F.size(corpus.words(F.col("text"))).cast("long")
     sized = corpus.texts(docs, F.col("source").cast("string")).select("doc_id", "source", size.alias("size"))
-    with staged(sized, "sizes") as rows, staged(rows.groupBy("source", "size").count(), "size-counts") as histogram:
-        totals = dict(histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count"))).collect())
-        sources = sorted(totals, key=lambda source: (source is None, source))
-        weight_of = weights(sources) if callable(weights) else weights
-        sizes = np.array([totals[source] for source in sources], np.int64)
-        shares = np.array([weight_of.get(source, 0) for source in sources], float)
-        targets = capped_targets(shares, max_repeats * sizes, budget * sizes.sum())
-        tilts = _solve_tilts(histogram, sources, sizes, targets, max_repeats)
-        rated = _with_source_values(rows, sources, source_size=sizes, target=targets, tilt=tilts)
-        return _round_to_copies(rated.withColumn("rate", _rate(max_repeats)).drop("tilt"))
+    with (
+        staged(sized, "sizes") as rows,
+        staged(rows.groupBy("source", "size").count(), "size-counts") as histogram,
+        staged(_weighed_sources(histogram, weights), "source-weights") as sources,
+        successive_tables(docs.sparkSession, "tilts") as advance,
+    ):
+        tilted = _solve_tilts(histogram, with_targets(sources, max_repeats, budget), max_repeats, advance)
+        rated = join_lookup(rows, tilted, ["source"]).withColumn("rate", _rate(max_repeats))
+        return _round_to_copies(rated.drop("tilt"))
 
 
 def mix_sources(docs: DataFrame, weights: Weights, max_repeats: int = 3, budget: float = 1.0) -> DataFrame:
@@ -69,18 +71,44 @@ def mix_sources(docs: DataFrame, weights: Weights, max_repeats: int = 3, budget:
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
-def capped_targets(weights: np.ndarray, caps: np.ndarray, total: float) -> np.ndarray:
-    """Share ``total`` by weight. What exceeds a cap is shared again among the others, until none is above."""
-    if (weights < 0).any():
-        raise ValueError("weights must not be negative")
-    targets, free = np.zeros(len(weights)), weights > 0
-    while free.any():
-        targets[free] = (total - targets[~free].sum()) * weights[free] / weights[free].sum()
-        above = free & (targets > caps)
-        if not above.any():
-            break
-        targets[above], free[above] = caps[above], False
-    return targets
+def with_targets(sources: DataFrame, max_repeats: int, budget: float) -> DataFrame:
+    """To a stored table of ``source_size`` and ``weight``, add each source's ``target`` number of words.
+
+    What exceeds ``max_repeats`` times a source's size is shared again among the others, until none is above. That
+    only ever raises the ``level``, the words per unit of weight, which is all that is kept between the steps.
+    """
+    weight, cap = F.col("weight"), max_repeats * F.col("source_size")
+    level, n_capped = 0.0, -1
+    while True:
+        capped = level * weight > cap
+        sums = sources.agg(
+            F.sum("source_size").alias("words"),
+            F.count_if(capped).alias("n_capped"),
+            F.sum(F.when(capped, cap).otherwise(0)).alias("capped_words"),
+            _sum(F.when(~capped, weight), digits=18).alias("free_weight"),
+            F.bool_or(weight < 0).alias("any_negative"),
+        ).first()
+        if sums.any_negative:
+            raise ValueError("weights must not be negative")
+        if sums.n_capped <= n_capped or not sums.free_weight:
+            return sources.withColumn("target", F.least(level * weight, cap.cast("double")))
+        level, n_capped = (budget * sums.words - sums.capped_words) / sums.free_weight, sums.n_capped
+
+
+def _weighed_sources(histogram: DataFrame, weights: Weights) -> DataFrame:
+    sources = histogram.groupBy("source").agg(F.sum(F.col("size") * F.col("count")).alias("source_size"))
+    if callable(weights):
+        weighed = weights(sources)
+    else:
+        listed = [{"source": source, "weight": weight} for source, weight in weights.items()]
+        lookup = small_frame(sources.sparkSession, listed, "source string, weight double")
+        weighed = join_null_safe(sources, lookup, ["source"], "left")
+    return weighed.select(*sources.columns, F.coalesce(F.col("weight").cast("double"), F.lit(0.0)).alias("weight"))
+
+
+def _sum(term: Column, digits: int = 9) -> Column:
+    """A sum in decimals, which does not depend on the order of the rows."""
+    return F.sum(term.cast(f"decimal(38,{digits})")).cast("double")
 
 
 def _rate(max_repeats: int) -> Column:
@@ -88,50 +116,47 @@ def _rate(max_repeats: int) -> Column:
     return F.when(F.col("size") > 0, tilted).otherwise(0.0)
 
 
-def _with_source_values(rows: DataFrame, sources: Sequence[Source], **values: np.ndarray) -> DataFrame:
-    table = pa.table({"source": pa.array(sources, pa.string()), **values})
-    lookup = rows.sparkSession.createDataFrame(table)
-    if table.nbytes <= MAX_BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(lookup), ["source"])
-    return join_salted(rows, lookup, ["source"])
+def _slack() -> Column:
+    return _TOLERANCE * F.greatest("target", F.lit(1.0))
 
 
 def _solve_tilts(
-    histogram: DataFrame, sources: Sequence[Source], sizes: np.ndarray, targets: np.ndarray, max_repeats: int
-) -> np.ndarray:
-    """Minimise the dual. A document has one source, so the Hessian is diagonal and all tilts step side by side.
-
-    The cap flattens the dual, so a step that would leave the bracket found so far halves the bracket instead.
-    """
-    slack = _TOLERANCE * np.maximum(targets, 1)
-    tilts = np.select([targets <= 0, targets >= max_repeats * sizes - slack], [-np.inf, np.inf], 0.0)
+    histogram: DataFrame, sources: DataFrame, max_repeats: int, advance: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Minimise the dual. A document has one source, so the Hessian is diagonal and all tilts step side by side."""
+    size, target = F.col("source_size"), F.col("target")
+    extreme = F.when(target <= 0, -math.inf).when(target >= max_repeats * size - _slack(), math.inf)
+    start = {"tilt": F.coalesce(extreme, F.lit(0.0)), "solved": extreme.isNotNull()}
     # No size is below 1, so these tilts supply at most the target, and at least the target.
-    low = np.log(np.clip(targets / np.maximum(sizes, 1), 1e-300, 1))
-    high = np.full(len(sources), math.log(max_repeats))
+    share = F.least(target / F.greatest(size, F.lit(1)), F.lit(1.0))
+    bracket = {"low": F.log(F.greatest(share, F.lit(1e-300))), "high": F.lit(math.log(max_repeats))}
+    state = sources.withColumns(start | bracket)
     for _ in range(_MAX_STEPS):
-        supplied, curvature = _dual_derivatives(histogram, sources, tilts, max_repeats)
-        unsolved = np.isfinite(tilts) & (np.abs(supplied - targets) > slack)
-        if not unsolved.any():
-            return tilts
-        low, high = np.where(supplied < targets, tilts, low), np.where(supplied > targets, tilts, high)
-        stepped = tilts - (supplied - targets) / np.maximum(curvature, 1e-12)
-        tilts = np.where(unsolved, np.where((low < stepped) & (stepped < high), stepped, (low + high) / 2), tilts)
+        state = advance(_newton_step(histogram, state, max_repeats))
+        if state.where(~F.col("solved")).isEmpty():
+            return state.select("source", "source_size", "target", "tilt")
     raise ArithmeticError(f"the tilts did not converge in {_MAX_STEPS} steps")
 
 
-def _dual_derivatives(
-    histogram: DataFrame, sources: Sequence[Source], tilts: np.ndarray, max_repeats: int
-) -> np.ndarray:
-    """Per source, the words supplied at these tilts and their derivative. Decimal sums do not depend on order."""
-    rate = _rate(max_repeats)
-    supplied = rate * F.col("size") * F.col("count")
-    curvature = F.when(rate < max_repeats, supplied * F.col("size")).otherwise(0.0)
-    sums = (
-        _with_source_values(histogram, sources, place=np.arange(len(sources)), tilt=tilts)
-        .groupBy("place")
-        .agg(*[F.sum(term.cast("decimal(38,9)")).cast("double") for term in (supplied, curvature)])
+def _newton_step(histogram: DataFrame, state: DataFrame, max_repeats: int) -> DataFrame:
+    """Move each unsolved tilt. Even the largest source brings only one row per distinct size into the join.
+
+    The cap flattens the dual, so a step that would leave the bracket found so far halves the bracket instead.
+    """
+    rate, tilt, excess = _rate(max_repeats), F.col("tilt"), F.col("supplied") - F.col("target")
+    words = rate * F.col("size") * F.col("count")
+    terms = {"supplied": words, "curvature": F.when(rate < max_repeats, words * F.col("size")).otherwise(0.0)}
+    low, high = F.when(excess < 0, tilt).otherwise(F.col("low")), F.when(excess > 0, tilt).otherwise(F.col("high"))
+    stepped = tilt - excess / F.greatest("curvature", F.lit(1e-12))
+    solved = F.col("solved") | (F.abs(excess) <= _slack())
+    moved = F.when(solved, tilt).when((low < stepped) & (stepped < high), stepped).otherwise((low + high) / 2)
+    return (
+        join_null_safe(histogram, state, ["source"])
+        .groupBy(*state.columns)
+        .agg(*[_sum(term).alias(name) for name, term in terms.items()])
+        .withColumns({"tilt": moved, "solved": solved, "low": low, "high": high})
+        .drop(*terms)
     )
-    return np.array(sorted(sums.collect()), float).reshape(-1, 3).T[1:]
 
 
 def _round_to_copies(rated: DataFrame) -> DataFrame:

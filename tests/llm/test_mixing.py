@@ -4,8 +4,8 @@ import math
 from collections import Counter, defaultdict
 from fractions import Fraction
 
-import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from scorebook.llm import mixing, queries
 from tests.llm.support import awkward_rows, frame, words
@@ -50,7 +50,34 @@ def test_the_mix_repeats_rows_as_planned_whatever_their_order(spark, as_if_large
     assert {row.source for row in mixed} == weights.keys() and all(row.asDict() in rows for row in mixed)
 
 
-def test_excess_is_shared_again_until_no_cap_is_passed():
-    weights = np.array([5.0, 2, 1, 0])
-    assert mixing.capped_targets(weights, np.array([10, 40, 900, 900]), 100).tolist() == [10, 40, 50, 0]
-    assert mixing.capped_targets(weights, np.array([1, 0, 3, 900]), 100).tolist() == [1, 0, 3, 0]
+def targets_of(spark, weights, caps, total):
+    sources = spark.createDataFrame(list(zip(weights, caps)), "weight double, source_size long")
+    return [row.target for row in mixing.with_targets(sources, 1, total / sum(caps)).collect()]
+
+
+def test_excess_is_shared_again_until_no_cap_is_passed(spark):
+    weights = [5.0, 2.0, 1.0, 0.0]
+    assert targets_of(spark, weights, [10, 40, 900, 900], 100) == [10, 40, 50, 0]
+    assert targets_of(spark, weights, [1, 0, 3, 900], 100) == [1, 0, 3, 0]
+    with pytest.raises(ValueError, match="negative"):
+        targets_of(spark, [1.0, -1.0], [5, 5], 10)
+
+
+def test_thousands_of_sources_beside_one_with_a_third_of_the_rows(spark, as_if_large):
+    rows = [(n, "word " * (1 + n * n % 37), f"host{n % 2000}" if n % 3 else None) for n in range(9000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sizes, taken, targets = Counter(), Counter(), {}
+    for row in mixing.plan_mixture(docs, queries.SOURCE_WEIGHTS).collect():
+        sizes[row.source] += row.size
+        taken[row.source] += row.size * row.copies
+        targets[row.source] = row.target
+    assert len(targets) == 2001
+    for source, target in water_filling(sizes).items():
+        assert math.isclose(targets[source], target) and abs(taken[source] - target) <= 37
+
+
+def test_weights_may_follow_from_the_sizes_of_the_sources(spark):
+    rows = [(n, "one two three four", "small" if n < 10 else "large") for n in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mixing.mix_sources(docs, lambda sources: sources.withColumn("weight", F.sqrt("source_size")))
+    assert Counter(row.source for row in mixed.collect()) == {"small": 25, "large": 75}
