@@ -4,7 +4,8 @@ Every operator takes a frame with an integer ``doc_id`` and a ``text``, and all
 
 - A null text is an empty text. Texts are always read whole, however long.
 - A row without a ``doc_id`` cannot be referred to, and is left out.
-- Rows that share a ``doc_id`` are taken to be repeats of one row. Each operator says how it counts them.
+- Reports take rows that share a ``doc_id`` to be repeats of one row, and each operator says how it counts them.
+  Functions that filter or repeat rows judge each by its own text, so a reused id never costs a text.
 - Other columns are never read, whatever their names. Functions that filter or repeat rows pass them on unchanged.
 - An empty frame gives an empty result.
 """

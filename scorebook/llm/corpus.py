@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.operators.ordering import number_rows
+from scorebook.sources.tables import staged
+
 BLANKS = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -27,6 +30,20 @@ def boxed(docs: DataFrame, *beside: Column | str) -> DataFrame:
     return identified(docs).select(F.struct("*").alias("row"), *beside)
 
 
+def uniquely_keyed(docs: DataFrame) -> DataFrame:
+    """Each row as the struct ``row``, beside a ``doc_id`` that no other row has, by which a verdict finds it again.
+
+    That is the row's own id unless some id repeats. Then all rows are numbered, by id and a hash of their content.
+    """
+    rows = boxed(docs, F.col("doc_id").cast("long").alias("doc_id"))
+    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return rows
+    # The stored arrival number lets even identical rows be dealt out to many tasks.
+    ties = {"content": F.xxhash64(F.to_json("row")), "arrival": F.monotonically_increasing_id()}
+    with staged(rows.withColumns(ties), "arrivals") as arrived:
+        return number_rows(arrived, ["doc_id", *ties]).select("row", F.col("place").alias("doc_id"))
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.array_remove(F.split(text, BLANKS), "")

@@ -61,14 +61,15 @@ def plan_mixture(docs: DataFrame, weights: Weights, max_repeats: int = 3, budget
 
 
 def mix_sources(docs: DataFrame, weights: Weights, max_repeats: int = 3, budget: float = 1.0) -> DataFrame:
-    """Each row, with all its columns, as many times as :func:`plan_mixture` takes it."""
-    plan = plan_mixture(docs, weights, max_repeats, budget)
-    taken = plan.groupBy("doc_id").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
-    taken = scratch_table(taken.where(F.col("copies") > 0), "copies")
-    rows = corpus.boxed(docs, "doc_id").join(broadcast_if_small(taken.drop("rows")), "doc_id")
-    if not taken.where(F.col("rows") > 1).isEmpty():
-        rows = rows.dropDuplicates(["doc_id"])
-    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    """Each row, with all its columns, as many times as :func:`plan_mixture` takes it.
+
+    Rows that share a ``doc_id`` are each taken by their own size and source, ``max_repeats`` times at most.
+    """
+    rows = corpus.uniquely_keyed(docs)
+    plan = plan_mixture(rows.select("doc_id", "row.text", "row.source"), weights, max_repeats, budget)
+    taken = scratch_table(plan.where(F.col("copies") > 0).select("doc_id", "copies"), "copies")
+    chosen = rows.join(broadcast_if_small(taken), "doc_id")
+    return chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
 def with_targets(sources: DataFrame, max_repeats: int, budget: float) -> DataFrame:

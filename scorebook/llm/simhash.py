@@ -78,13 +78,14 @@ def find_near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Of each component, exactly one row with the smallest ``doc_id``, with all its columns."""
-    found = find_near_duplicates(docs, shingle_words, max_distance)
-    kept = scratch_table(found.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").count(), "kept")
-    rows = corpus.boxed(docs, "doc_id").join(broadcast_if_small(kept.select("doc_id")), "doc_id", "left_semi")
-    if not kept.where(F.col("count") > 1).isEmpty():
-        rows = rows.dropDuplicates(["doc_id"])
-    return rows.select("row.*")
+    """Of each component, exactly one row with the smallest ``doc_id``, with all its columns.
+
+    Rows that share a ``doc_id`` are each judged by their own text, and reruns choose the same one among them.
+    """
+    rows = corpus.uniquely_keyed(docs)
+    found = find_near_duplicates(rows.select("doc_id", "row.text"), shingle_words, max_distance)
+    kept = scratch_table(found.where(F.col("doc_id") == F.col("component_id")).select("doc_id"), "kept")
+    return rows.join(broadcast_if_small(kept), "doc_id", "left_semi").select("row.*")
 
 
 def cluster_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, max_list: int = MAX_LIST) -> DataFrame:

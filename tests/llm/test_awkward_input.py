@@ -81,6 +81,14 @@ def test_a_stage_passes_whole_rows_on(spark, docs, name):
     assert Counter(row.doc_id for row in kept) == (SURVIVORS[name] if given else {})
 
 
+@pytest.mark.parametrize("name", ["exact_dedup", "simhash_near_dedup"])
+def test_a_reused_id_neither_costs_a_text_nor_saves_a_copy(spark, as_if_large, name):
+    seeds = [(5, 1), (5, 2), (5, 3), (5, 3), (1, 1), (9, 2)]
+    docs = frame(spark, [{"doc_id": doc_id, "text": prose(seed)} for doc_id, seed in seeds])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(kept) == sorted([(1, prose(1)), (5, prose(2)), (5, prose(3))])
+
+
 @pytest.mark.parametrize("name", ["exact duplicates", "quality rules", "shards"])
 def test_built_in_functions_do_all_the_work(spark, name, capsys):
     OPERATORS[name](frame(spark, ROWS)).explain()

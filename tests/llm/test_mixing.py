@@ -50,6 +50,17 @@ def test_the_mix_repeats_rows_as_planned_whatever_their_order(spark, as_if_large
     assert {row.source for row in mixed} == weights.keys() and all(row.asDict() in rows for row in mixed)
 
 
+def test_rows_under_one_id_are_mixed_by_their_own_sources(spark, as_if_large):
+    rows = [{"doc_id": 7, "text": f"page {n % 50}", "source": "web"} for n in range(300)]
+    rows += [{"doc_id": 7, "text": "a book", "source": "books"}] * 100
+    mixed, again = (
+        Counter(mixing.mix_sources(frame(spark, given), {"web": 1, "books": 3}).select("source", "text").collect())
+        for given in (rows, rows[::-1])
+    )
+    assert Counter(row.source for row in mixed.elements()) == {"web": 100, "books": 300}
+    assert mixed == again
+
+
 def targets_of(spark, weights, caps, total):
     sources = spark.createDataFrame(list(zip(weights, caps)), "weight double, source_size long")
     return [row.target for row in mixing.with_targets(sources, 1, total / sum(caps)).collect()]
