@@ -1,10 +1,12 @@
-"""Missing numbers, and the error metrics of a regression."""
+"""Missing numbers, repeatable draws, and the error metrics of a regression."""
 
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SEED = 42
+
 
 def finite(number: Column) -> Column:
     """The number, with null in place of NaN and the infinities."""
@@ -12,6 +14,13 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number.cast("double")) < math.inf, number)
 
 
+def in_hashed_share(key: Column, share: float, seed: int = SEED) -> Column:
+    """Whether a key falls in a share of all keys, by a hash of the seed and its text."""
+    if not 0 <= share < 1:
+        raise ValueError(f"the share must be at least 0 and below 1, not {share}")
+    return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))), 1, 8) < f"{int(share * 16**8):08x}"
+
+
 def regression_metrics(actual: Column, predicted: Column) -> list[Column]:
     """The aggregates ``rmse``, ``mae``, ``r2`` and ``rmsle``.
 

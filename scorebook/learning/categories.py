@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, StructField
 
 from scorebook.functions.nested import record
+from scorebook.operators.frames import small_frame
+from scorebook.operators.keyed import with_lookups
 from scorebook.operators.ordering import running_totals
 from scorebook.sources import files
 from scorebook.sources.tables import scratch_table
 
 MAX_BROADCAST_FEATURE_BYTES = 8 << 20
-
-_SCHEMA = "feature STRING, value STRING, code INT, count BIGINT, n_rows BIGINT"
-_MAX_FREQUENT = 1000
+MAX_FREQUENT = 1000
+CATEGORY_TABLE = "feature STRING, value STRING, code INT, count BIGINT, n_rows BIGINT"
 
 
 class Summary(NamedTuple):
@@ -29,6 +30,8 @@ class Summary(NamedTuple):
 
 def count_categories(train: DataFrame, columns: Sequence[StructField]) -> DataFrame:
     """The ``count`` of each ``feature``'s non-null ``value``, as text; ``number`` orders numeric values."""
+    if not columns:
+        return small_frame(train.sparkSession, [], "feature STRING, number INT, value STRING, count BIGINT")
     cells = [
         record(
             feature=F.lit(column.name),
@@ -85,21 +88,15 @@ class Categories:
         its other values has no hot key.
         """
         large = [feature for feature, summary in self.summaries.items() if summary.n_bytes > max_bytes]
-        is_near = ~F.col("feature").isin(large) | (F.col("count") * _MAX_FREQUENT > F.col("n_rows"))
-        entry = [_key(F.col("feature"), F.col("value")).alias("_key"), F.col("code").alias("_code")]
-        near, far = F.broadcast(self.table.where(is_near).select(entry)), self.table.where(~is_near)
-
-        codes = [f"_code_{index}" for index in range(len(values))]
-        for code, (feature, value) in zip(codes, values.items()):
-            key = _key(F.lit(feature), value.cast("string"))
-            rows = rows.join(near, key == F.col("_key"), "left").drop("_key").withColumnRenamed("_code", code)
-            if feature in large:
-                # Rows that have their code already take a key that matches nothing and spreads them evenly.
-                wanted = F.when(F.isnull(code), key).otherwise(F.xxhash64(*rows.columns).cast("string"))
-                rows = rows.join(far.where(F.col("feature") == feature).select(entry), wanted == F.col("_key"), "left")
-                rows = rows.withColumn(code, F.coalesce(code, "_code")).drop("_key", "_code")
-        found = F.array(*[F.coalesce(code, F.lit(0)) for code in codes]).cast("array<int>")
-        return rows.withColumn(name, found).drop(*codes)
+        is_near = ~F.col("feature").isin(large) | (F.col("count") * MAX_FREQUENT > F.col("n_rows"))
+        entry = [_key(F.col("feature"), F.col("value")), "code"]
+        far = {
+            index: self.table.where(~is_near & (F.col("feature") == feature)).select(entry)
+            for index, feature in enumerate(values)
+            if feature in large
+        }
+        keys = [_key(F.lit(feature), value.cast("string")) for feature, value in values.items()]
+        return with_lookups(rows, name, keys, self.table.where(is_near).select(entry), far)
 
     def save(self, folder: str) -> None:
         """Write the table ``<folder>/categories`` and its summaries."""
@@ -110,7 +107,7 @@ class Categories:
     def load(cls, spark: SparkSession, folder: str) -> Self:
         """Read what :meth:`save` wrote."""
         saved = files.read_json(spark, f"{folder}/categories.json")
-        table = spark.read.schema(_SCHEMA).parquet(f"{folder}/categories")
+        table = spark.read.schema(CATEGORY_TABLE).parquet(f"{folder}/categories")
         return cls(table, {feature: Summary(*figures) for feature, figures in saved.items()})
 
 

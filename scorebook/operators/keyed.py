@@ -1,9 +1,10 @@
 """Picking and matching rows by key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from scorebook.operators.frames import MAX_BROADCAST_BYTES, measure_bytes
 
@@ -44,6 +45,29 @@ def join_lookup(
     return join_salted(rows, lookup, keys, how)
 
 
+def with_lookups(
+    rows: DataFrame, name: str, keys: Sequence[Column], near: DataFrame, far: Mapping[int, DataFrame]
+) -> DataFrame:
+    """Add an array with the number that each key has, or 0. Works on streams.
+
+    The tables have a key and a number. ``near`` is broadcast, once for all keys, so the caller must bound it. ``far``
+    has the remaining entries for the key at some positions; frequent ones belong in ``near``, so its join has no hot key.
+    """
+    found = [f"_found_{index}" for index in range(len(keys))]
+    near, (key_type, number_type) = F.broadcast(near.toDF("_key", "_number")), (one.dataType for one in near.schema)
+    for index, (number, key) in enumerate(zip(found, keys)):
+        rows = rows.join(near, key == F.col("_key"), "left").drop("_key").withColumnRenamed("_number", number)
+        if index in far:
+            # The other rows take keys that spread them evenly.
+            is_open = F.isnull(number) & key.isNotNull()
+            wanted = F.when(is_open, key).otherwise(F.xxhash64(*rows.columns).cast(key_type))
+            rows = rows.join(far[index].toDF("_key", "_number"), wanted == F.col("_key"), "left")
+            rows = rows.withColumn(number, F.when(is_open, F.col("_number")).otherwise(F.col(number)))
+            rows = rows.drop("_key", "_number")
+    numbers = F.array(*[F.coalesce(number, F.lit(0)) for number in found]).cast(ArrayType(number_type))
+    return rows.withColumn(name, numbers).drop(*found)
+
+
 def drop_repeats(df: DataFrame, keys: Sequence[str], max_listed: int = _MAX_LISTED_KEYS) -> DataFrame:
     """One row per key, for bulky rows of which few repeat. The key columns show which, and only those are shuffled.
 

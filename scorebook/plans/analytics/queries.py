@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scorebook.cricket import dashboard, exploration, identity, players, publishing, ratings, reports, sketches
 from scorebook.cricket.audit import drop_reloaded_copies
+from scorebook.cricket.forecast import forecast_held_out
 from scorebook.cricket.scorecards import scorecards
 from scorebook.operators.frames import union_all
 from scorebook.session import scratch_folder
@@ -262,6 +263,11 @@ def player_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.adjusted_player_rates(_deliveries(spark, data_dir))
 
 
+def innings_total_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """After every ball of the held-out matches, the innings' final total as a model of the other matches expects it."""
+    return forecast_held_out(*_both(spark, data_dir), f"{output or scratch_folder(spark, 'forecast')}/model")
+
+
 def approx_appearances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batter's estimated number of matches."""
     return sketches.approximate_appearances(_deliveries(spark, data_dir))

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook import schemas
 from scorebook.cricket.documents import parse_documents
+from scorebook.learning.linear import LeastSquares
 from scorebook.operators.frames import spread
 from scorebook.operators.keyed import drop_repeats
-from scorebook.premium.linear import LeastSquares
 from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import clean_policies
 from scorebook.premium.registry import Registry

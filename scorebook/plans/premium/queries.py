@@ -1,38 +1,45 @@
 """Cleaning and encoding ``policies``, training and tracking models, and pricing ``quote_requests``."""
 
 from collections.abc import Iterable
+from contextlib import suppress
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.functions.nested import record
-from scorebook.operators.frames import spread
+from scorebook.learning import features
+from scorebook.learning.categories import Categories, count_categories, learn_modes
+from scorebook.learning.linear import LeastSquares
+from scorebook.learning.stages import PREDICTION, Regressor
+from scorebook.learning.trees import BoostedTrees, DecisionTree, RandomForest
+from scorebook.operators.frames import small_frame, spread
 from scorebook.plans.inputs import registered_linear_model
-from scorebook.premium import features, profiling, quotes
-from scorebook.premium.categories import Categories, count_categories, learn_modes
+from scorebook.premium import export, profiling, quotes
 from scorebook.premium.drift import drift_report
 from scorebook.premium.evaluation import cross_validate, score_logged_runs
-from scorebook.premium.linear import LeastSquares
+from scorebook.premium.fits import FitsStopped
 from scorebook.premium.manifest import write_manifest
-from scorebook.premium.model import PremiumModel, Regressor
+from scorebook.premium.model import PremiumModel, premium_preprocessing
 from scorebook.premium.policies import (
     ID,
     LABEL,
-    PREDICTION,
     SPLIT,
+    categorical_inputs,
     clean_policies,
     model_inputs,
+    numeric_inputs,
     start_time,
     start_year,
     train_and_validation,
     with_split,
 )
 from scorebook.premium.registry import Registry, best_runs
-from scorebook.premium.tree_models import BoostedTrees, DecisionTree, RandomForest
+from scorebook.premium.tuning import settings_grid, tune
 from scorebook.session import checkpoint, scratch_folder
 from scorebook.sources import files
-from scorebook.sources.tables import read_table, write_table
+from scorebook.sources.tables import read_table, staged, write_table
 
 
 def _policies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,31 +102,31 @@ def feature_manifest(spark: SparkSession, data_dir: str, output: str | None = No
 def median_impute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The numeric features with their gaps filled by the training medians, which are saved."""
     rows = _split_policies(spark, data_dir)
-    spreads = features.learn_spreads(_training_rows(rows))
+    spreads = features.learn_spreads(_training_rows(rows), numeric_inputs(rows))
     files.create_json(spark, _path(spark, output, "spreads.json"), spreads)
-    return _per_policy(rows, (features.filled_number(one.name, spreads) for one in features.numeric_inputs(rows)))
+    return _per_policy(rows, (features.filled_number(one.name, spreads) for one in numeric_inputs(rows)))
 
 
 def minmax_scale(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The filled numeric features scaled by the training ranges, which are saved."""
     rows = _split_policies(spark, data_dir)
-    spreads = features.learn_spreads(_training_rows(rows))
+    spreads = features.learn_spreads(_training_rows(rows), numeric_inputs(rows))
     files.create_json(spark, _path(spark, output, "spreads.json"), spreads)
-    return _per_policy(rows, (features.scaled_number(one.name, spreads) for one in features.numeric_inputs(rows)))
+    return _per_policy(rows, (features.scaled_number(one.name, spreads) for one in numeric_inputs(rows)))
 
 
 def mode_impute(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The categorical features with their gaps filled by the commonest training values, which are saved."""
     rows = _split_policies(spark, data_dir)
-    modes = learn_modes(count_categories(_training_rows(rows), features.categorical_inputs(rows)))
+    modes = learn_modes(count_categories(_training_rows(rows), categorical_inputs(rows)))
     files.create_json(spark, _path(spark, output, "modes.json"), modes)
-    return _per_policy(rows, (features.filled_category(one, modes) for one in features.categorical_inputs(rows)))
+    return _per_policy(rows, (features.filled_category(one, modes) for one in categorical_inputs(rows)))
 
 
 def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each policy's categorical features as indicators over the training categories, which are saved."""
     rows = _split_policies(spark, data_dir)
-    inputs = features.categorical_inputs(rows)
+    inputs = categorical_inputs(rows)
     categories = Categories.learn(count_categories(_training_rows(rows), inputs))
     categories.save(_path(spark, output, "encoding"))
 
@@ -135,9 +142,9 @@ def one_hot_encode(spark: SparkSession, data_dir: str, output: str | None = None
 def feature_assemble(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each policy's feature vector, from preprocessing that is saved and loaded again."""
     rows, folder = _split_policies(spark, data_dir), _path(spark, output, "preprocessing")
-    features.Preprocessor.fit(_training_rows(rows)).save(spark, folder)
-    preprocessor = features.Preprocessor.load(spark, folder)
-    return preprocessor.encode(rows.distinct()).select(ID, SPLIT, preprocessor.dense_features(), LABEL)
+    premium_preprocessing(rows.schema).fit(_training_rows(rows)).write().session(spark).save(folder)
+    preprocessor = features.Preprocessor.read().session(spark).load(folder)
+    return preprocessor.transform(rows.distinct()).select(ID, SPLIT, preprocessor.space.dense_array(), LABEL)
 
 
 def _validation_predictions(
@@ -177,6 +184,37 @@ def cross_validate_rmse(spark: SparkSession, data_dir: str, regressor: Regressor
     return cross_validate(rows, {"model": regressor or LeastSquares()}).drop("model")
 
 
+def premium_model_export(
+    spark: SparkSession, data_dir: str, output: str | None = None, regressor: Regressor | None = None
+) -> DataFrame:
+    """Save a model, by default least squares, as a ``PipelineModel``, and list what another session finds in it."""
+    folder = _path(spark, output, "model")
+    with staged(_split_policies(spark, data_dir), "split-policies") as rows:
+        train, validation = train_and_validation(rows)
+        if train.isEmpty():
+            return small_frame(spark, [], f"{export.LEARNED}, validation_rmse DOUBLE")
+        rmse = export.export_model(train, validation, regressor or LeastSquares(), folder)
+    export.learned_values(PremiumModel.load(spark.newSession(), folder)).write.parquet(f"{folder}/learned")
+    learned = spark.read.schema(export.LEARNED).parquet(f"{folder}/learned")
+    return learned.withColumn("validation_rmse", F.lit(rmse).cast("double"))
+
+
+def premium_model_tuning(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Rank six settings of a tree by cross-validation and save the best. As a drill, the search is stopped halfway."""
+    grid, started = settings_grid(max_depth=(4, 8, 15), min_leaf_rows=(1, 20)), count(1)
+    folder, n_folds = _path(spark, output, "tuning"), 5
+    with staged(clean_policies(_policies(spark, data_dir)), "cleaned-policies") as rows:
+        with suppress(FitsStopped):
+            tune(rows, DecisionTree(), grid, folder, n_folds, should_stop=lambda: next(started) > len(grid) * n_folds / 2)
+        ranked = tune(rows, DecisionTree(), grid, folder, n_folds)
+    return small_frame(
+        spark,
+        [{**one.settings, **one._asdict(), "place": place} for place, one in enumerate(ranked, 1)],
+        """max_depth INT, min_leaf_rows INT, n_train BIGINT, fold_rmse ARRAY<DOUBLE>, rmse_cv DOUBLE, place INT,
+        validation_rmse DOUBLE""",
+    )
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE, R2 and RMSLE of every run in ``run_predictions``."""
     return score_logged_runs(read_table(spark, data_dir, "run_predictions"), _policies(spark, data_dir))

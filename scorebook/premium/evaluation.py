@@ -2,30 +2,24 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.functions.numbers import regression_metrics
+from scorebook.learning.stages import PREDICTION, Regressor
 from scorebook.operators.frames import small_frame
-from scorebook.premium.features import Preprocessor
-from scorebook.premium.model import PremiumModel, Regressor
-from scorebook.premium.policies import FOLD, ID, LABEL, PREDICTION, clean_policies, with_folds
-from scorebook.session import map_concurrently
-from scorebook.sources.tables import staged
+from scorebook.premium.fits import folds, run_fits
+from scorebook.premium.policies import ID, LABEL, clean_policies
 
-_FOLD_ERRORS = "model STRING, fold INT, n_rows BIGINT, min_id BIGINT, max_id BIGINT, rmse DOUBLE"
-
-
-def premium_metrics() -> list[Column]:
-    """The error metrics of ``prediction`` against the premium."""
-    return regression_metrics(F.col(LABEL), F.col(PREDICTION))
+_FOLD_ERRORS = "model STRING, fold INT, n_test BIGINT, min_id BIGINT, max_id BIGINT, rmse DOUBLE"
 
 
 def score_logged_runs(predictions: DataFrame, policies: DataFrame) -> DataFrame:
     """Each run's metrics over its predictions for policies within the fences. Repeated rows count once."""
     premiums = clean_policies(policies).select(F.col(ID).alias("policy_id"), LABEL).distinct()
     pairs = predictions.select("run_id", "policy_id", PREDICTION).distinct().join(premiums, "policy_id")
-    return pairs.groupBy("run_id").agg(F.count("*").alias("n_pairs"), *premium_metrics())
+    metrics = regression_metrics(F.col(LABEL), F.col(PREDICTION))
+    return pairs.groupBy("run_id").agg(F.count("*").alias("n_pairs"), *metrics)
 
 
 def cross_validate(rows: DataFrame, regressors: Mapping[str, Regressor], n_folds: int = 5) -> DataFrame:
@@ -34,23 +28,7 @@ def cross_validate(rows: DataFrame, regressors: Mapping[str, Regressor], n_folds
     Folds are consecutive runs in id order. For each, the preprocessing is learned anew from the other
     folds, once for all models. With fewer rows than folds the result is empty.
     """
-    spark, n_rows = rows.sparkSession, rows.count()
-    errors = []
-    if n_rows >= n_folds:
-        with staged(with_folds(rows, n_rows, n_folds), "folds") as folded:
-            by_fold = map_concurrently(spark, lambda fold: _test_fold(folded, fold, regressors), range(1, n_folds + 1))
-        errors = [error for fold_errors in by_fold for error in fold_errors]
+    with folds(rows, n_folds) as divisions:
+        errors = small_frame(rows.sparkSession, run_fits(regressors, divisions), _FOLD_ERRORS)
     mean_error = F.avg("rmse").over(Window.partitionBy("model"))
-    return small_frame(spark, errors, _FOLD_ERRORS).withColumn("rmse_cv", mean_error)
-
-
-def _test_fold(folded: DataFrame, fold: int, regressors: Mapping[str, Regressor]) -> list[dict]:
-    train, test = folded.where(F.col(FOLD) != fold), folded.where(F.col(FOLD) == fold)
-    preprocessor = Preprocessor.fit(train)
-    figures = [F.count("*").alias("n_rows"), F.min(ID).alias("min_id"), F.max(ID).alias("max_id")]
-
-    def measure(regressor: Regressor) -> dict:
-        predicted = PremiumModel.fit(train, regressor, preprocessor).predict(test)
-        return predicted.agg(*figures, *premium_metrics()).first().asDict()
-
-    return [{"model": name, "fold": fold, **measure(regressor)} for name, regressor in regressors.items()]
+    return errors.withColumnRenamed("n_test", "n_rows").withColumn("rmse_cv", mean_error)

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField, StructType
 
-from scorebook.functions.numbers import finite
+from scorebook.functions.numbers import SEED, finite, in_hashed_share
 from scorebook.functions.text import local_timestamp
 from scorebook.operators.ordering import number_rows
 from scorebook.operators.quantiles import column_quantiles
@@ -18,12 +18,10 @@ ID = "id"
 START_DATE = "policy_start_date"
 START_YEAR = "start_year"
 LABEL = "premium_amount"
-PREDICTION = "prediction"
 SPLIT = "split"
 FOLD = "fold"
 
 TRAIN, VALIDATION = "train", "validation"
-SEED = 42
 
 
 def model_inputs(schema: StructType) -> StructType:
@@ -38,6 +36,16 @@ def is_numeric(column: StructField) -> bool:
     return isinstance(column.dataType, NumericType) and column.name != START_YEAR
 
 
+def numeric_inputs(df: DataFrame) -> list[StructField]:
+    """The model inputs that are numbers."""
+    return [column for column in model_inputs(df.schema) if is_numeric(column)]
+
+
+def categorical_inputs(df: DataFrame) -> list[StructField]:
+    """The model inputs that are categories."""
+    return [column for column in model_inputs(df.schema) if not is_numeric(column)]
+
+
 def start_time() -> Column:
     """The moment at which a policy starts, as written; null if its start date is invalid."""
     return local_timestamp(F.col(START_DATE)).alias("start_time")
@@ -91,10 +99,7 @@ def with_split(policies: DataFrame, validation_share: float = 0.2, seed: int = S
 
     So it needs no shuffle, never changes with row order, and keeps the copies of a policy on one side.
     """
-    if not 0 <= validation_share < 1:
-        raise ValueError(f"validation_share must be at least 0 and below 1, not {validation_share}")
-    draw = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col(ID).cast("string"))), 1, 8)
-    is_validation = draw < f"{int(validation_share * 16**8):08x}"
+    is_validation = in_hashed_share(F.col(ID), validation_share, seed)
     return policies.withColumn(SPLIT, F.when(is_validation, VALIDATION).otherwise(TRAIN))
 
 

@@ -6,9 +6,11 @@ from pyspark.sql.types import IntegralType, StructField, StructType
 
 from scorebook.functions.nested import record
 from scorebook.functions.text import INTEGER, PLAIN_DECIMAL, cast_matching
+from scorebook.learning.features import CODES
+from scorebook.learning.stages import PREDICTION
 from scorebook.operators.frames import with_fields_computed_once
 from scorebook.premium.model import PremiumModel
-from scorebook.premium.policies import PREDICTION, START_DATE, START_YEAR, is_numeric, start_year
+from scorebook.premium.policies import START_DATE, START_YEAR, is_numeric, start_year
 from scorebook.sources.store import Store
 
 REQUEST_ID = "request_id"
@@ -60,14 +62,15 @@ def refused_requests(requests: DataFrame, inputs: StructType) -> DataFrame:
 
 def price_requests(requests: DataFrame, model: PremiumModel) -> DataFrame:
     """The ``prediction`` for each acceptable request, with how many of its inputs were empty or unseen."""
-    preprocessor = model.preprocessor
-    accepted = conform_requests(requests, preprocessor.inputs).where(F.col(BAD_COLUMN).isNull())
-    return model.fitted.predict(preprocessor.encode(accepted)).select(
-        REQUEST_ID,
-        PREDICTION,
-        preprocessor.count_filled().alias("n_filled"),
-        preprocessor.count_unseen().alias("n_unseen"),
-    )
+    preprocessor, inputs = model.preprocessor, model.preprocessor.inputs
+    accepted = conform_requests(requests, inputs).where(F.col(BAD_COLUMN).isNull())
+    codes = {name: F.col(CODES)[index] for index, name in enumerate(preprocessor.categorical_features)}
+    unseen = [F.isnotnull(one.name) & (codes.get(one.name, F.lit(0)) == 0) for one in inputs if not is_numeric(one)]
+    counts = [
+        sum((flag.cast("int") for flag in flags), F.lit(0)).alias(name)
+        for name, flags in {"n_filled": map(F.isnull, inputs.names), "n_unseen": unseen}.items()
+    ]
+    return model.fitted.transform(preprocessor.transform(accepted)).select(REQUEST_ID, PREDICTION, *counts)
 
 
 def publish_prices(requests: DataFrame, model: PremiumModel, output: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Track training runs and register the best models, in append-only tables."""
 
 from collections.abc import Sequence
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +79,10 @@ class Registry:
         """Where a run saves its model."""
         return f"{self._store.root}/models/{run_id}"
 
+    def fit_folder(self, experiment: str) -> str:
+        """Where the experiment keeps a record of each finished fit."""
+        return f"{self._store.root}/fits/experiment={quote(experiment, safe='')}"
+
     def log_runs(self, runs: DataFrame, metrics: Sequence[str]) -> None:
         """Append those :func:`tracking_entries` of the runs that are not logged yet."""
         entries = tracking_entries(runs, metrics)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from scorebook.learning.stages import PREDICTION
 from scorebook.premium.model import PremiumModel
-from scorebook.premium.policies import PREDICTION
 from scorebook.premium.quotes import BAD_COLUMN, REQUEST_ID, conform_requests
 from scorebook.sources.store import Store
 from scorebook.streaming.feeds import store_sink, thin_repeats

@@ -77,10 +77,17 @@ def feature_matrix(train: list[Row], rows: list[Row]) -> np.ndarray:
     return np.array(columns, dtype=float).T
 
 
+def smallest_weights(features: np.ndarray, labels: list[float], penalty: float = 0) -> np.ndarray:
+    """The intercept, followed by the weights."""
+    centre, mean, width = features.mean(axis=0), np.mean(labels), features.shape[1]
+    equations = np.vstack([features - centre, penalty**0.5 * np.eye(width)])
+    weights = np.linalg.lstsq(equations, np.append(labels - mean, np.zeros(width)), rcond=1e-10)[0]
+    return np.append(mean - centre @ weights, weights)
+
+
 def least_squares(train: list[Row]) -> Callable[[list[Row]], list[float]]:
-    features, labels = feature_matrix(train, train), np.array(known_values(train, "premium_amount"))
-    weights = np.linalg.lstsq(features - features.mean(axis=0), labels - labels.mean(), rcond=1e-10)[0]
-    return lambda rows: (labels.mean() + (feature_matrix(train, rows) - features.mean(axis=0)) @ weights).tolist()
+    intercept, *weights = smallest_weights(feature_matrix(train, train), known_values(train, "premium_amount"))
+    return lambda rows: (intercept + feature_matrix(train, rows) @ weights).tolist()
 
 
 def rmse(rows: list[Row], predictions: list[float]) -> float:

@@ -10,18 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scorebook import schemas
+from scorebook.learning.categories import Categories, count_categories
+from scorebook.learning.linear import LeastSquares
+from scorebook.learning.trees import DecisionTree
 from scorebook.operators.frames import small_frame
 from scorebook.plans import equivalent_sql
 from scorebook.plans.premium import queries
-from scorebook.premium import features, quotes, training
-from scorebook.premium.categories import Categories, count_categories
+from scorebook.premium import quotes, training
 from scorebook.premium.evaluation import cross_validate
-from scorebook.premium.linear import LeastSquares
-from scorebook.premium.model import PremiumModel
+from scorebook.premium.model import PremiumModel, premium_preprocessing
 from scorebook.premium.policies import model_inputs, with_folds
 from scorebook.premium.profiling import infer_export_schema
 from scorebook.premium.registry import Registry
-from scorebook.premium.tree_models import DecisionTree
 from scorebook.sources.tables import read_table
 from tests.support import plain_premium as plain
 from tests.support.compare import assert_rows, rows_of, run_sql, table_rows
@@ -86,10 +86,11 @@ def test_preprocessing_of_rows_unlike_the_training_rows(spark):
         return small_frame(spark, [dict(zip(("x", "flat", "kind", "start_year"), row)) for row in rows], schema)
 
     train = table((1, 5, "b", 1000), (2, 5, "a", 999), (3, 5, "b", None), (9, 5, "a", None), (None, None, None, None))
-    fitted = features.Preprocessor.fit(train)
+    fitted = premium_preprocessing(train.schema).fit(train)
     categories = fitted.categories.table.orderBy("feature", "code")
     assert [*fitted.numeric_features, *[row.value for row in categories.collect()]] == "x flat a b 999 1000".split()
-    encoded = fitted.encode(table((17, 7, "zz", 1000), (None, math.nan, None, None))).select(fitted.dense_features())
+    unlike = table((17, 7, "zz", 1000), (None, math.nan, None, None))
+    encoded = fitted.transform(unlike).select(fitted.space.dense_array())
     assert [row.features for row in encoded.collect()] == [[2, 2, 0, 0, 0, 1], [1.5 / 8, 0, 1, 0, 1, 0]]
 
 
@@ -113,7 +114,8 @@ def test_least_squares_with_thousands_of_features(spark):
     rows = postcode_policies(spark, 5000)
     model = PremiumModel.fit(rows, LeastSquares())
     effects = np.arange(5000) % 11
-    np.testing.assert_allclose(model.fitted.category_weights[0], effects - effects.mean(), atol=1e-6)
+    weights = [row.value for row in sorted(model.fitted.weights.collect())]
+    np.testing.assert_allclose(weights[1:-1], effects - effects.mean(), atol=1e-6)
     assert model.predict(rows).agg(F.max(F.abs(F.col("prediction") - F.col("premium_amount")))).first()[0] < 1e-6
 
 
@@ -171,7 +173,7 @@ def test_a_training_run_promotes_the_first_of_the_best(spark, odd_dir, tmp_path)
     assert (logged["model"].text_value, logged["max_depth"].text_value) == ("Stump", "1")
     for row in board.values():
         saved = {path.name for path in Path(registry.model_folder(row.run_id)).iterdir()}
-        assert {"model.json", "preprocessor.json", "signature.json", "training_columns.csv", "examples"} <= saved
+        assert {"metadata", "stages", "parameters.json", "signature.json", "training_columns.csv", "examples"} <= saved
     examples = spark.read.parquet(f"{registry.model_folder(board['Line'].run_id)}/examples")
     prices = registry.load_production_model(training.EXPERIMENT).predict(examples).select("prediction").collect()
     assert np.isfinite(prices).sum() == 5

@@ -8,11 +8,11 @@ import pytest
 
 from scorebook import schemas
 from scorebook.cricket.warehouse import Warehouse
+from scorebook.learning.linear import LeastSquares
+from scorebook.learning.trees import RandomForest
 from scorebook.premium import quotes as batch_quotes
-from scorebook.premium.linear import LeastSquares
 from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import clean_policies
-from scorebook.premium.tree_models import RandomForest
 from scorebook.sources.store import Batch, Store
 from scorebook.sources.tables import read_table
 from scorebook.streaming import deliveries, matches, quotes
