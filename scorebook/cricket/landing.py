@@ -1,16 +1,22 @@
-"""Keep what the archives hold before anything parses it: an inventory, and the untouched bytes."""
+"""Keep what the archives hold before anything parses it: an inventory, and the untouched bytes.
+
+Bytes are stored in the chunks in which they were unpacked, so a member of any size lands whole.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.text import base_name
+from scorebook.operators.digests import digest_chunks
+from scorebook.operators.frames import broadcast_if_small
 from scorebook.operators.keyed import latest_per_key
 from scorebook.sources import archives
 from scorebook.sources.store import Store
-from scorebook.sources.tables import write_table
+from scorebook.sources.tables import staged, write_table
 
 _RAW_FILES = "raw_files"
-_ARRIVAL = ("fetched_at", "archive_id", "member")
+_RAW_CHUNKS = "raw_chunks"
+_ARRIVAL = ["fetched_at", "archive_id", "member"]
 
 
 def write_inventory(unpacked: DataFrame, output: str) -> DataFrame:
@@ -18,24 +24,45 @@ def write_inventory(unpacked: DataFrame, output: str) -> DataFrame:
 
     Writes ``<output>/inventory`` and ``<output>/unreadable_archives``, and returns the members.
     """
-    inventory = write_table(unpacked.drop("content"), f"{output}/inventory")
+    inventory = write_table(archives.without_chunks(unpacked).drop("content"), f"{output}/inventory")
     unreadable = archives.archive_outcomes(inventory).where(F.col("error").isNotNull())
     write_table(unreadable, f"{output}/unreadable_archives")
     return archives.members(inventory)
 
 
 def land_files(store: Store, unpacked: DataFrame) -> None:
-    """Save each member's bytes under its base name, unless the store has that name from a later member."""
-    named = archives.members(unpacked).select(base_name(F.col("member")).alias("file_name"), "*")
-    newest = latest_per_key(named, ["file_name"], _ARRIVAL)
-    if store.has_table(_RAW_FILES):
-        held = store.read(_RAW_FILES).groupBy("file_name").agg(F.max(F.struct(*_ARRIVAL)).alias("held"))
-        is_later = F.col("held").isNull() | (F.struct(*_ARRIVAL) > F.col("held"))
-        newest = newest.join(held, "file_name", "left").where(is_later).drop("held")
-    store.begin().write_all({_RAW_FILES: newest}).commit(landings=store.fact("landings", 0) + 1)
+    """Save each member's bytes under its base name, unless the store has that name from a later member.
+
+    The members to save are chosen by their names and times, without reading or moving any bytes.
+    """
+    with staged(unpacked, "unpacked") as rows:
+        named = archives.members(rows).select(base_name(F.col("member")).alias("file_name"), "*").drop("content")
+        newest = latest_per_key(named, ["file_name"], _ARRIVAL)
+        if store.has_table(_RAW_FILES):
+            held = store.read(_RAW_FILES).groupBy("file_name").agg(F.max(F.struct(*_ARRIVAL)).alias("held"))
+            is_later = F.col("held").isNull() | (F.struct(*_ARRIVAL) > F.col("held"))
+            newest = newest.join(held, "file_name", "left").where(is_later).drop("held")
+        batch = store.begin()
+        chosen = broadcast_if_small(batch.write(_RAW_FILES, newest).select(_ARRIVAL))
+        batch.write(_RAW_CHUNKS, archives.chunks(rows).select(*_ARRIVAL, "chunk_no", "content").join(chosen, _ARRIVAL))
+        batch.commit(landings=store.fact("landings", 0) + 1)
 
 
 def landed_files(store: Store) -> DataFrame:
-    """The current bytes of each ``file_name``, and the archive member that they came from."""
+    """Each ``file_name``, with the archive member that its current bytes came from and their size and hash on arrival."""
     landed = store.read(_RAW_FILES)
     return landed if store.fact("landings") == 1 else latest_per_key(landed, ["file_name"], _ARRIVAL)
+
+
+def landed_chunks(store: Store) -> DataFrame:
+    """The current bytes of each ``file_name``: its ``content``, in order of ``chunk_no``. Chunk 0 is a whole file."""
+    current = landed_files(store).select("file_name", *_ARRIVAL)
+    return store.read(_RAW_CHUNKS).join(broadcast_if_small(current), _ARRIVAL).drop(*_ARRIVAL)
+
+
+def measure_landed_files(store: Store) -> DataFrame:
+    """As :func:`landed_files`, but with the ``n_bytes`` and ``sha256`` of the bytes that are read back now."""
+    chunks, is_whole = landed_chunks(store), F.col("chunk_no") == 0
+    digest = [F.octet_length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
+    measured = chunks.where(is_whole).select("file_name", *digest).union(digest_chunks(chunks.where(~is_whole), "file_name"))
+    return landed_files(store).drop("n_bytes", "sha256").join(measured, "file_name", "left")

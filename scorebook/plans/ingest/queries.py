@@ -19,12 +19,14 @@ def archive_sample(spark: SparkSession, data_dir: str, sample_size: int = DEFAUL
     return sampled.select("archive_id", "member", "match_format", "n_bytes", "sha256")
 
 
-def raw_landing_sink(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def raw_landing_sink(
+    spark: SparkSession, data_dir: str, output: str | None = None, chunk_bytes: int = archives.LANDED_CONTENT_BYTES
+) -> DataFrame:
     """Save every member's bytes under its base name, and list what the raw store then holds."""
     store = Store(spark, output or scratch_folder(spark, "raw"))
-    landing.land_files(store, unpacked_archives(spark, data_dir))
-    digest = [F.octet_length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
-    return landing.landed_files(store).select("file_name", "match_format", "archive_id", "member", *digest)
+    landing.land_files(store, unpacked_archives(spark, data_dir, max_content_bytes=chunk_bytes))
+    origin = ("match_format", "archive_id", "member")
+    return landing.measure_landed_files(store).select("file_name", *origin, "n_bytes", "sha256")
 
 
 def match_json_scan(spark: SparkSession, data_dir: str) -> DataFrame:

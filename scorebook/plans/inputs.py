@@ -11,7 +11,7 @@ from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import clean_policies
 from scorebook.premium.registry import Registry
 from scorebook.premium.training import EXPERIMENT, run_candidates
-from scorebook.sources.archives import unpack_archives
+from scorebook.sources.archives import MAX_CONTENT_BYTES, unpack_archives
 from scorebook.sources.tables import read_table
 
 
@@ -20,9 +20,11 @@ def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, data_dir, name) for name in schemas.WAREHOUSE}
 
 
-def unpacked_archives(spark: SparkSession, data_dir: str, sample_size: int | None = None) -> DataFrame:
+def unpacked_archives(
+    spark: SparkSession, data_dir: str, sample_size: int | None = None, max_content_bytes: int = MAX_CONTENT_BYTES
+) -> DataFrame:
     """The archives of ``match_archives``, unpacked."""
-    return unpack_archives(spread(read_table(spark, data_dir, "match_archives")), sample_size)
+    return unpack_archives(spread(read_table(spark, data_dir, "match_archives")), sample_size, max_content_bytes)
 
 
 def parsed_files(spark: SparkSession, data_dir: str, layout: str | None = None) -> DataFrame:

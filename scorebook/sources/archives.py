@@ -2,8 +2,8 @@
 
 Unpacking gives one row per archive, with a null ``member``, and one per JSON member, with its ``n_bytes``,
 ``sha256`` and ``content``. An archive is unpacked whole or not at all: if it is no complete ZIP, or a JSON
-member is damaged, its own row states the ``error`` and it has no others. A sound member that is too large
-for a Spark value costs only itself: it is listed and hashed, with an ``error`` in place of its content.
+member is damaged, its own row states the ``error`` and it has no others. A member's row has ``chunk_no`` 0.
+Above ``max_content_bytes`` it has an ``error`` in place of its content, and its bytes follow in chunks from 1.
 """
 
 from functools import partial
@@ -20,10 +20,12 @@ from scorebook.sources.tables import scratch_table
 cloudpickle.register_pickle_by_value(unzip)
 
 SPLIT_BYTES = 32 << 20
+# Parsing needs a document in one value. Landing does not, and keeps its rows small.
 MAX_CONTENT_BYTES = 1 << 30
+LANDED_CONTENT_BYTES = 4 << 20
 
 _ARCHIVE = "archive STRUCT<archive_id BIGINT, match_format STRING, fetched_at TIMESTAMP_NTZ>"
-_UNPACKED = f"{_ARCHIVE}, member STRING, n_bytes BIGINT, sha256 STRING, content BINARY, error STRING"
+_UNPACKED = f"{_ARCHIVE}, member STRING, n_bytes BIGINT, sha256 STRING, chunk_no INT, content BINARY, error STRING"
 _ENTRY = f"member STRING, wanted BOOLEAN, {', '.join(f'{name} BIGINT' for name in unzip.ENTRY_FIELDS)}"
 _PART = f"{_ARCHIVE}, location STRING, entries ARRAY<STRUCT<{_ENTRY}>>, error STRING"
 
@@ -76,9 +78,19 @@ def _flattened(rows: DataFrame) -> DataFrame:
     return rows.select("archive.*", "*").drop("archive")
 
 
+def without_chunks(unpacked: DataFrame) -> DataFrame:
+    """One row per archive and one per member, among unpacked rows."""
+    return unpacked.where(F.coalesce("chunk_no", F.lit(0)) == 0)
+
+
 def members(unpacked: DataFrame) -> DataFrame:
-    """The JSON members among unpacked rows."""
-    return unpacked.where(F.col("member").isNotNull()).drop("error")
+    """The JSON members among unpacked rows. One that came in chunks has no ``content`` here."""
+    return unpacked.where(F.col("chunk_no") == 0).drop("chunk_no", "error")
+
+
+def chunks(unpacked: DataFrame) -> DataFrame:
+    """All bytes of all members among unpacked rows: a member's ``content`` is its chunks in order of ``chunk_no``."""
+    return unpacked.where(F.col("content").isNotNull()).drop("error")
 
 
 def archive_outcomes(unpacked: DataFrame) -> DataFrame:

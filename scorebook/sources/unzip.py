@@ -7,6 +7,7 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from functools import partial
 from typing import BinaryIO
 
 from scorebook.sources.task_files import Row, open_file
@@ -45,7 +46,8 @@ def unpack_whole(archive: Row, first: int | None, max_bytes: int) -> Iterator[Ro
         yield identity | _failure(error)
         return
     yield identity
-    yield from (identity | (member or _inflate(source, entry, max_bytes)) for entry, member in held)
+    for entry, member in held:
+        yield from _member_rows(source, entry, identity | (member or _inflate(source, entry, max_bytes)), max_bytes)
 
 
 def list_entries(archive: Row, first: int | None, split_bytes: int) -> Iterator[Row]:
@@ -74,7 +76,7 @@ def unpack_part(part: Row, max_bytes: int) -> Iterator[Row]:
             for entry in sorted(part["entries"], key=lambda entry: entry["header_offset"]):
                 member = _inflate(source, entry, max_bytes)
                 if entry["wanted"]:
-                    yield identity | member
+                    yield from _member_rows(source, entry, identity | member, max_bytes)
     except _DAMAGE as error:
         yield identity | _failure(error)
 
@@ -96,8 +98,17 @@ def _entries(source: BinaryIO, first: int | None) -> list[Row]:
     return entries
 
 
-def _inflate(source: BinaryIO, entry: Row, max_bytes: int) -> Row:
-    """Check, measure and hash a member in chunks, without the archive's directory. Keep it if it is small enough."""
+def _member_rows(source: BinaryIO, entry: Row, member: Row, max_bytes: int) -> Iterator[Row]:
+    """A sound member's own row, followed by its chunks if that row cannot hold its bytes."""
+    yield member | {"chunk_no": 0}
+    if member["content"] is None:
+        read = partial(_open_member(source, entry).read, min(_CHUNK_BYTES, max(max_bytes, 1)))
+        for number, chunk in enumerate(iter(read, b""), 1):
+            yield member | {"chunk_no": number, "content": chunk, "error": None}
+
+
+def _open_member(source: BinaryIO, entry: Row) -> BinaryIO:
+    """A stream of a member's bytes, found without the archive's directory."""
     source.seek(entry["header_offset"])
     header = source.read(struct.calcsize(_LOCAL_HEADER))
     signature, flags, name_length, extra_length = struct.unpack(_LOCAL_HEADER, header)
@@ -107,8 +118,12 @@ def _inflate(source: BinaryIO, entry: Row, max_bytes: int) -> Row:
         raise zipfile.BadZipFile(f"{entry['member']} is encrypted, or its header is damaged")
     for field in ENTRY_FIELDS:
         setattr(described, field, entry[field])
+    return zipfile.ZipExtFile(source, "r", described)
 
-    stream, digest, chunks, n_bytes = zipfile.ZipExtFile(source, "r", described), hashlib.sha256(), [], 0
+
+def _inflate(source: BinaryIO, entry: Row, max_bytes: int) -> Row:
+    """Check, measure and hash a member in chunks. Keep it if it is small enough."""
+    stream, digest, chunks, n_bytes = _open_member(source, entry), hashlib.sha256(), [], 0
     while chunk := stream.read(_CHUNK_BYTES):
         digest.update(chunk)
         n_bytes += len(chunk)

@@ -19,13 +19,16 @@ ARCHIVES = "archives"
 DAILY_REPORT = "daily_report"
 
 
-def land_archives(feed: DataFrame, output: str) -> DataStreamWriter:
-    """Append each new archive's members to ``raw_members``, and the archive with any error to ``archives``."""
+def land_archives(feed: DataFrame, output: str, chunk_bytes: int = archives.LANDED_CONTENT_BYTES) -> DataStreamWriter:
+    """Append each new archive's members to ``raw_members``, and the archive with any error to ``archives``.
+
+    A member is one row, with ``chunk_no`` 0, or above ``chunk_bytes`` several, numbered from 1.
+    """
     store = Store(feed.sparkSession, output)
 
     def land(arrived: DataFrame, name: str) -> None:
-        with staged(archives.unpack_archives(arrived), "unpacked") as unpacked:
-            tables = {RAW_MEMBERS: archives.members(unpacked), ARCHIVES: archives.archive_outcomes(unpacked)}
+        with staged(archives.unpack_archives(arrived, max_content_bytes=chunk_bytes), "unpacked") as unpacked:
+            tables = {RAW_MEMBERS: archives.chunks(unpacked), ARCHIVES: archives.archive_outcomes(unpacked)}
             store.begin(name).write_all(tables).commit()
 
     return store_sink(feed.dropDuplicates(["archive_id"]), store, land)
@@ -33,9 +36,9 @@ def land_archives(feed: DataFrame, output: str) -> DataStreamWriter:
 
 def landed_archives(store: Store) -> DataFrame:
     """Per archive that :func:`land_archives` saw: whether it was readable, and what the raw table holds of it."""
-    raw = store.read(RAW_MEMBERS, "archive_id BIGINT, content BINARY")
+    raw = store.read(RAW_MEMBERS, "archive_id BIGINT, chunk_no INT, content BINARY")
     held = raw.groupBy("archive_id").agg(
-        F.count("*").alias("n_members"), F.sum(F.octet_length("content")).alias("n_bytes")
+        F.count_if(F.col("chunk_no") <= 1).alias("n_members"), F.sum(F.octet_length("content")).alias("n_bytes")
     )
     seen = store.read(ARCHIVES, "archive_id BIGINT, match_format STRING, error STRING")
     described = seen.select("archive_id", "match_format", F.col("error").isNull().alias("readable"))

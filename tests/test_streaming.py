@@ -1,6 +1,7 @@
 """Streams give the results of their batch counterparts, whatever the batches and despite a crash."""
 
-from collections import Counter
+import hashlib
+from collections import Counter, defaultdict
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -50,10 +51,16 @@ def stream(request, spark, odd_dir, tmp_path, monkeypatch):
     return run
 
 
-def test_archives_land_once(stream, odd_dir):
-    store = stream("match_archives", schemas.MATCH_ARCHIVES, matches.land_archives)
-    landed = store.read(matches.RAW_MEMBERS).where("sha2(content, 256) = sha256")
-    assert_rows(landed.drop("content"), plain.members(odd_dir))
+def test_archives_land_once_with_large_members_in_chunks(stream, odd_dir):
+    store = stream("match_archives", schemas.MATCH_ARCHIVES, partial(matches.land_archives, chunk_bytes=500))
+    landed = store.read(matches.RAW_MEMBERS)
+    assert_rows(landed.where("chunk_no <= 1").drop("chunk_no", "content"), plain.members(odd_dir))
+    contents = defaultdict(bytes)
+    for row in landed.orderBy("chunk_no").collect():
+        assert len(row.content) <= 500
+        contents[row.archive_id, row.member, row.sha256] += row.content
+    assert all(hashlib.sha256(data).hexdigest() == key[2] for key, data in contents.items())
+    assert max(map(len, contents.values())) > 1000
     expected = [
         {
             **archive,
