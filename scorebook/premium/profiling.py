@@ -10,18 +10,21 @@ from scorebook import schemas
 from scorebook.functions.nested import record
 from scorebook.functions.numbers import finite
 from scorebook.premium.policies import ID, LABEL, START_DATE, is_numeric, model_inputs, premium_fences
-from scorebook.sources.policy_csv import column_name, list_exports, read_number, read_values
+from scorebook.sources.csv_records import MAX_RECORD_BYTES
+from scorebook.sources.policy_csv import TOO_MANY_FIELDS, column_name, list_exports, read_number, read_values
 
 
-def column_roles(spark: SparkSession, folder: str) -> DataFrame:
+def column_roles(spark: SparkSession, folder: str, max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Each CSV column's type, inferred from all its values, and the role in training that follows from it.
 
     The columns are those that the files' own headers name; one that has different places gets the first.
-    Whole numbers with gaps count as doubles.
+    Whole numbers with gaps count as doubles. Only records with too many fields are left out. Those above
+    ``max_record_bytes`` are scanned piece by piece, so that limit bounds memory and never changes the result.
     """
     exports, value = list_exports(spark, folder).withColumn("layout", F.md5(F.to_json("headings"))), F.col("value")
     padded = F.transform(F.sequence(F.lit(0), F.col("width") - 1), lambda index: F.get("fields", index))
-    records = read_values(exports, "layout").where(F.isnull("fault"))
+    records = read_values(exports, "layout", max_record_bytes=max_record_bytes)
+    records = records.where(~F.col("fault").eqNullSafe(TOO_MANY_FIELDS))
     cells = records.select("layout", F.posexplode(padded).alias("index", "value"))
     places = cells.groupBy("layout", "index").agg(
         F.count_if(value.isNull()).alias("n_missing"),
