@@ -25,17 +25,17 @@ def publish_to_catalog(tables: Mapping[str, DataFrame], database: str, location:
     store = Store(spark, files.qualified(spark, location))
     copies = {PUBLISHED_NAMES[name]: tables[name].select(schema.names) for name, schema in schemas.WAREHOUSE.items()}
     store.begin().write_all(copies, replace=True).commit()
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :root", {"root": store.root})
+    create_database(spark, database, store.root)
     for name in copies:
         (folder,) = store.folders(name)
-        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS SELECT * FROM parquet.{_quoted(folder)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM parquet.{quoted(folder)}")
 
 
 def profile_published(spark: SparkSession, database: str) -> DataFrame:
     """Each published column's place, type, nulls and range, as a session finds them from the names alone."""
 
     def profile(name: str) -> DataFrame:
-        table = spark.sql(f"SELECT * FROM {_quoted(database)}.{name}")
+        table = spark.sql(f"SELECT * FROM {quoted(database)}.{name}")
         figures = [
             record(
                 table_name=F.lit(name),
@@ -54,5 +54,11 @@ def profile_published(spark: SparkSession, database: str) -> DataFrame:
     return union_all(map(profile, PUBLISHED_NAMES.values()))
 
 
-def _quoted(name: str) -> str:
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create a database in the session's catalog, unless it exists."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :root", {"root": location})
+
+
+def quoted(name: str) -> str:
+    """The name as a Spark SQL identifier."""
     return "`" + name.replace("`", "``") + "`"

@@ -32,21 +32,28 @@ class Storage(NamedTuple):
 class Compaction:
     """Each table's storage before and after, and the rows found to differ, by match: none, or it would have failed.
 
-    ``left_behind`` names the replaced folders that earlier runs wrote. Nothing reads them any more, but a job
-    removes only what it wrote itself, so they are for the warehouse's owner to delete.
+    ``replaced`` names the folders of the old state, which are kept for the readers that opened it.
     """
 
+    store: Store
     before: dict[str, Storage]
     after: dict[str, Storage]
     changed: DataFrame
-    left_behind: list[str]
+    replaced: list[str]
 
+    def free_storage(self) -> list[str]:
+        """Remove the replaced folders. Call this once the readers that started before the compaction have ended.
 
-def compact_warehouse(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES, free: bool = True) -> Compaction:
+        A job removes only what it wrote itself, so the folders of earlier runs are returned for their owner to delete.
+        """
+        return self.store.free(self.replaced)
+
+
+def compact_warehouse(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> Compaction:
     """Store each visible row once, in files of about ``file_bytes``, so that reading needs no join and few files.
 
     The new tables are compared with the old in full and then appear together. The record of versions, rejects and
-    ids is kept. Turn ``free`` off while readers that started earlier may still be running.
+    ids is kept. No file is removed, so no reader is disturbed; :meth:`Compaction.free_storage` is a step of its own.
     """
     warehouse = Warehouse.existing(spark, root)
     store, visible = warehouse.store, warehouse.tables()
@@ -60,8 +67,8 @@ def compact_warehouse(spark: SparkSession, root: str, file_bytes: int = FILE_BYT
         raise RuntimeError(f"compaction would change {example.table_name}, so it was abandoned: {example}")
     batch.commit(replaced_matches=0)
 
-    done = Compaction(before, _storage(store), changed, store.free(replaced) if free else replaced)
-    log.info("compacted %s from %s to %s; no longer read: %s", root, done.before, done.after, done.left_behind)
+    done = Compaction(store, before, _storage(store), changed, replaced)
+    log.info("compacted %s from %s to %s; replaced: %s", root, done.before, done.after, done.replaced)
     return done
 
 

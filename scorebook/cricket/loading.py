@@ -18,7 +18,7 @@ from scorebook.cricket.warehouse import LOAD_LOG, RAW_DOCUMENTS, REJECTS, VERSIO
 from scorebook.operators.frames import spread
 from scorebook.operators.keyed import drop_repeats
 from scorebook.session import run_concurrently
-from scorebook.sources.archives import unpack_archive_folder
+from scorebook.sources.archives import unpack_archive_folder, without_chunks
 from scorebook.sources.store import Batch
 from scorebook.sources.tables import staged
 
@@ -72,15 +72,15 @@ def _store(
     warehouse: Warehouse, batch: Batch, unstaged: DataFrame, should_stop: Callable[[], bool] | None = None
 ) -> LoadSummary:
     """Write parsed documents to all tables and commit the batch."""
-    store = warehouse.store
+    store, matching = warehouse.store, warehouse.matching
     last_innings_id, last_delivery_id = store.fact("last_innings_id", 0), store.fact("last_delivery_id", 0)
     with staged(unstaged, "parsed-documents") as parsed:
-        newer = merging.newer_versions(merging.winning_versions(parsed), warehouse.table(VERSIONS))
+        newer = merging.newer_versions(merging.winning_versions(parsed, matching), warehouse.table(VERSIONS), matching)
         versions = merging.allot_ids(newer, last_innings_id, last_delivery_id)
         winners = merging.documents_of(parsed, versions)
         batch.write_all(
             {
-                "teams": merging.new_teams(parsed, warehouse.table("teams")),
+                "teams": merging.new_teams(parsed, warehouse.table("teams"), matching),
                 "match_headers": rows.header_rows(winners),
                 VERSIONS: versions.select("match_id", *LOAD_ORDER, "replaced"),
                 LOAD_LOG: rows.outcome_rows(parsed, *LOAD_ORDER, "match_format"),
@@ -100,6 +100,7 @@ def _store(
         last_delivery_id=last_delivery_id + summary.delivery_rows,
         replaced_matches=store.fact("replaced_matches", 0) + summary.replaced_matches,
         summary=asdict(summary),
+        matching=matching,
     )
     log.info("batch %d of %s: %s", store.n_batches, store.root, summary)
     return summary
@@ -139,7 +140,7 @@ def load_unpacked(warehouse: Warehouse, unpacked: DataFrame) -> LoadSummary:
     rejected for its ``size``.
     """
     is_unreadable = F.col("error").isNotNull()
-    documents = unpacked.where(F.col("member").isNotNull() | is_unreadable).select(
+    documents = without_chunks(unpacked).where(F.col("member").isNotNull() | is_unreadable).select(
         F.col("fetched_at").alias("published_at"),
         F.col("archive_id").alias("file_id"),
         F.coalesce("member", F.lit("")).alias("path"),

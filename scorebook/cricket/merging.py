@@ -2,6 +2,7 @@
 
 Of all accepted documents for a match, the last in ``LOAD_ORDER`` wins and replaces the match as a whole.
 The ids of new innings and deliveries are consecutive, follow that order, and start above the stored ones.
+Where a function takes a ``matching``, that decides which match ids and team names are the same; none is respelt.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from scorebook.cricket import rows
 from scorebook.functions.nested import record
 from scorebook.operators.frames import broadcast_if_small
 from scorebook.operators.keyed import latest_per_key
+from scorebook.operators.matching import EXACT, Matching
 from scorebook.operators.ordering import running_totals
 from scorebook.session import checkpoint
 
@@ -19,25 +21,29 @@ from scorebook.session import checkpoint
 LOAD_ORDER = ("published_at", "file_id", "path")
 
 
-def winning_headers(parsed: DataFrame) -> DataFrame:
+def _latest_per_match(versions: DataFrame, matching: Matching) -> DataFrame:
+    return latest_per_key(versions.withColumn("_key", matching.key("match_id")), ["_key"], LOAD_ORDER).drop("_key")
+
+
+def winning_headers(parsed: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The header of each match's winning document."""
-    return latest_per_key(rows.header_rows(parsed, *LOAD_ORDER), ["match_id"], LOAD_ORDER).drop(*LOAD_ORDER)
+    return _latest_per_match(rows.header_rows(parsed, *LOAD_ORDER), matching).drop(*LOAD_ORDER)
 
 
-def winning_versions(parsed: DataFrame) -> DataFrame:
+def winning_versions(parsed: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """Which document wins each match, and how many rows it brings. Only these few columns are shuffled."""
     versions = rows.accepted(parsed).select("header.match_id", *LOAD_ORDER, "innings_rows", "delivery_rows")
-    return latest_per_key(versions, ["match_id"], LOAD_ORDER)
+    return _latest_per_match(versions, matching)
 
 
-def newer_versions(versions: DataFrame, stored: DataFrame) -> DataFrame:
+def newer_versions(versions: DataFrame, stored: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The versions that beat the ``stored`` one of their match, marked ``replaced`` if there is one.
 
     A stored match without a document loses to any version.
     """
-    held = stored.select("match_id", F.struct(*LOAD_ORDER).alias("held"))
+    held = matching.group(stored, "match_id", F.max(F.struct(*LOAD_ORDER)).alias("held"))
     return (
-        versions.join(held, "match_id", "left")
+        matching.join(versions, held, "match_id", "left")
         .withColumn("replaced", F.col("held").isNotNull())
         .where(~F.col("replaced") | (F.struct(*LOAD_ORDER) > F.col("held")))
         .drop("held")
@@ -84,30 +90,31 @@ def numbered_deliveries(documents: DataFrame) -> DataFrame:
     return rows.delivery_rows(documents, "delivery_base").withColumn("id", new_id).select(*schemas.DELIVERIES.names)
 
 
-def new_teams(parsed: DataFrame, teams: DataFrame) -> DataFrame:
+def new_teams(parsed: DataFrame, teams: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The non-empty team names in the headers of accepted documents that ``teams`` lacks."""
     named = rows.header_rows(parsed).select(F.explode(F.array(*schemas.HEADER_TEAM_COLUMNS)).alias("team_name"))
-    return named.where(F.col("team_name") != "").distinct().join(teams, "team_name", "left_anti")
+    candidates = matching.group(named.where(F.col("team_name") != ""), "team_name")
+    return matching.join(candidates, teams, "team_name", "left_anti")
 
 
-def merge_teams(teams: DataFrame, parsed: DataFrame) -> DataFrame:
+def merge_teams(teams: DataFrame, parsed: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The stored team names, and those that the documents add, marked ``is_new``."""
-    added = new_teams(parsed, teams).withColumn("is_new", F.lit(True))
+    added = new_teams(parsed, teams, matching).withColumn("is_new", F.lit(True))
     return teams.withColumn("is_new", F.lit(False)).unionByName(added)
 
 
-def _old_and_new(headers: DataFrame, parsed: DataFrame, how: str) -> DataFrame:
+def _old_and_new(headers: DataFrame, parsed: DataFrame, how: str, matching: Matching = EXACT) -> DataFrame:
     def packed(df: DataFrame, name: str) -> DataFrame:
-        return df.select("match_id", F.struct(*schemas.MATCH_HEADERS.names[1:]).alias(name))
+        return df.select(matching.key("match_id").alias("_key"), F.struct(*schemas.MATCH_HEADERS.names).alias(name))
 
-    return packed(headers, "old").join(packed(winning_headers(parsed), "new"), "match_id", how)
+    return packed(headers, "old").join(packed(winning_headers(parsed, matching), "new"), "_key", how)
 
 
-def merge_headers(headers: DataFrame, parsed: DataFrame) -> DataFrame:
+def merge_headers(headers: DataFrame, parsed: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The match table after the merge, with each row's ``action``: kept, replaced or inserted."""
     action = F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "inserted").otherwise("replaced")
-    merged = _old_and_new(headers, parsed, "full").withColumn("header", F.coalesce("new", "old"))
-    return merged.select("match_id", "header.*", action.alias("action"))
+    merged = _old_and_new(headers, parsed, "full", matching).withColumn("header", F.coalesce("new", "old"))
+    return merged.select("header.*", action.alias("action"))
 
 
 def header_corrections(headers: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -120,7 +127,7 @@ def header_corrections(headers: DataFrame, parsed: DataFrame) -> DataFrame:
         )
         for name in schemas.MATCH_HEADERS.names[1:]
     ]
-    compared = _old_and_new(headers, parsed, "inner").select("match_id", F.inline(F.array(*fields)))
+    compared = _old_and_new(headers, parsed, "inner").select("old.match_id", F.inline(F.array(*fields)))
     return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
 
 

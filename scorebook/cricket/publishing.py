@@ -5,15 +5,33 @@ previous run's. Read them with ``Store(spark, output).read(name)``.
 """
 
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorebook.cricket import dashboard, reports
 from scorebook.cricket.loading import load_unpacked
 from scorebook.cricket.warehouse import Warehouse
+from scorebook.operators.frames import union_all
+from scorebook.operators.matching import EXACT, Matching
 from scorebook.session import map_concurrently, run_concurrently
 from scorebook.sources.store import Store
 
+# The label and the amount by which each published report is summarised.
+_REPORT_COLUMNS = {
+    "top_run_scorers": ("batter", "total_runs"),
+    "top_wicket_takers": ("bowler", "total_wickets"),
+    "team_wins": ("winner", "wins"),
+    "team_runs": ("batting_team", "runs_scored"),
+    "avg_runs_by_format": ("match_type", "avg_runs_per_match"),
+    "dismissal_types": ("wicket_kind", "dismissals"),
+    "team_win_percentage": ("team", "replace(win_percentage, '%')"),
+    "boundary_counts": ("batter", "sixes"),
+    "highest_run_matches": ("match_id", "total_runs"),
+    "most_appearances": ("batter", "matches_played"),
+}
+
 
 def _publish(store: Store, results: Mapping[str, Callable[[], DataFrame]]) -> Store:
     """Compute the results side by side. Each scans only its own two or three columns of the deliveries."""
@@ -23,23 +41,39 @@ def _publish(store: Store, results: Mapping[str, Callable[[], DataFrame]]) -> St
     return store
 
 
-def publish_reports(deliveries: DataFrame, headers: DataFrame, output: str) -> Store:
+def publish_reports(deliveries: DataFrame, headers: DataFrame, output: str, matching: Matching = EXACT) -> Store:
     """Run the ten standard analyses and publish each under its name."""
-    results = {
-        "top_run_scorers": lambda: reports.top_run_scorers(deliveries),
-        "top_wicket_takers": lambda: reports.top_wicket_takers(deliveries),
-        "team_wins": lambda: reports.team_wins(headers),
-        "team_runs": lambda: reports.team_runs(deliveries),
-        "avg_runs_by_format": lambda: reports.avg_runs_by_format(deliveries, headers),
-        "dismissal_types": lambda: reports.dismissal_types(deliveries),
-        "team_win_percentage": lambda: reports.team_win_percentage(headers),
-        "boundary_counts": lambda: reports.boundary_counts(deliveries),
-        "highest_run_matches": lambda: reports.highest_run_matches(deliveries, headers),
-        "most_appearances": lambda: reports.most_appearances(deliveries),
+    inputs = {
+        reports.top_run_scorers: [deliveries],
+        reports.top_wicket_takers: [deliveries],
+        reports.team_wins: [headers],
+        reports.team_runs: [deliveries],
+        reports.avg_runs_by_format: [deliveries, headers],
+        reports.dismissal_types: [deliveries],
+        reports.team_win_percentage: [headers],
+        reports.boundary_counts: [deliveries],
+        reports.highest_run_matches: [deliveries, headers],
+        reports.most_appearances: [deliveries],
     }
+    results = {report.__name__: partial(report, *tables, matching=matching) for report, tables in inputs.items()}
     return _publish(Store(deliveries.sparkSession, output), results)
 
 
+def report_lines(published: Store) -> DataFrame:
+    """The ``label``, ``amount`` and ``place`` of every row of each ``report`` that :func:`publish_reports` wrote."""
+    return union_all(as_lines(name, published.read(name), *columns) for name, columns in _REPORT_COLUMNS.items())
+
+
+def as_lines(name: str, report: DataFrame, label: str, amount: str) -> DataFrame:
+    """One report in that form; ``amount`` is a SQL expression. A report without an order has no places."""
+    return report.select(
+        F.lit(name).alias("report"),
+        F.col(label).alias("label"),
+        F.expr(amount).cast("decimal(24,4)").alias("amount"),
+        (F.col("place") if "place" in report.columns else F.lit(None).cast("long")).alias("place"),
+    )
+
+
 def publish_dashboard(deliveries: DataFrame, headers: DataFrame, output: str) -> Store:
     """Rebuild the five datasets behind the dashboard and publish each under its name."""
     results = {
@@ -57,7 +91,7 @@ def publish_all(warehouse: Warehouse, output: str) -> None:
     deliveries, headers = warehouse.table("deliveries"), warehouse.table("match_headers")
     run_concurrently(
         warehouse.spark,
-        lambda: publish_reports(deliveries, headers, f"{output}/reports"),
+        lambda: publish_reports(deliveries, headers, f"{output}/reports", warehouse.matching),
         lambda: publish_dashboard(deliveries, headers, f"{output}/dashboard"),
     )
 

@@ -1,26 +1,28 @@
 """The standard leaderboards and summaries.
 
-Text compares exactly and null is a group of its own. Rankings carry a ``place`` from 1, and break ties by
-name, in code-point order with null last.
+Null is a group of its own. Rankings carry a ``place`` from 1, and break ties by name, in code-point order with null
+last. Text compares exactly, unless another ``matching`` is given. Groups, joins and ties then go by its keys, and
+each group shows one of its spellings.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions import measures
+from scorebook.operators.matching import EXACT, Matching
 from scorebook.operators.ordering import number_rows, top_rows
 
 
-def _ranking(*amounts: str, name: str) -> list[Column]:
+def _ranking(*amounts: str, name: Column) -> list[Column]:
     return [*map(F.desc, amounts), F.asc_nulls_last(name)]
 
 
-def match_totals(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
+def match_totals(deliveries: DataFrame, headers: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The header and ``total_runs`` of each match that has both.
 
     Summing before the join leaves one row per match to shuffle, however many balls a match holds.
     """
-    return deliveries.groupBy("match_id").agg(measures.total_runs()).join(headers, "match_id")
+    return matching.join(matching.totals(deliveries, "match_id", measures.total_runs()), headers, "match_id")
 
 
 def mean_match_total(total: str = "total_runs") -> Column:
@@ -28,93 +30,97 @@ def mean_match_total(total: str = "total_runs") -> Column:
     return F.avg(F.col(total).cast("decimal(20,0)")).alias("avg_runs_per_match")
 
 
-def team_records(headers: DataFrame) -> DataFrame:
+def team_records(headers: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """Each team's ``appearances``, ``wins`` and matches with ``no_winner``. Each side is one appearance."""
     sides = headers.select(F.explode(F.array("team1", "team2")).alias("team"), "winner")
-    return sides.groupBy("team").agg(
+    return matching.totals(
+        sides.withColumn("has_won", matching.key("winner") == matching.key("team")),
+        "team",
         F.count("*").alias("appearances"),
-        F.count_if(F.col("winner") == F.col("team")).alias("wins"),
+        F.count_if("has_won").alias("wins"),
         F.count_if(F.col("winner").isNull()).alias("no_winner"),
     )
 
 
-def dismissal_counts(deliveries: DataFrame) -> DataFrame:
+def dismissal_counts(deliveries: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The number of ``dismissals`` of each kind."""
     dismissals = deliveries.where(F.col("wicket_kind").isNotNull())
-    return dismissals.groupBy("wicket_kind").agg(F.count("*").alias("dismissals"))
+    return matching.totals(dismissals, "wicket_kind", F.count("*").alias("dismissals"))
 
 
-def top_run_scorers(deliveries: DataFrame, k: int = 10) -> DataFrame:
+def top_run_scorers(deliveries: DataFrame, k: int = 10, matching: Matching = EXACT) -> DataFrame:
     """The ``k`` batters with the most runs off the bat."""
-    totals = deliveries.groupBy("batter").agg(measures.player_runs().alias("total_runs"))
-    return top_rows(totals, _ranking("total_runs", name="batter"), k)
+    totals = matching.totals(deliveries, "batter", measures.player_runs().alias("total_runs"))
+    return top_rows(totals, _ranking("total_runs", name=matching.key("batter")), k)
 
 
-def top_bowlers(deliveries: DataFrame, k: int = 10) -> DataFrame:
+def top_bowlers(deliveries: DataFrame, k: int = 10, matching: Matching = EXACT) -> DataFrame:
     """The ``k`` bowlers with the most ``wickets``; those who never took one are eligible too."""
-    totals = deliveries.groupBy("bowler").agg(measures.total_wickets().alias("wickets"))
-    return top_rows(totals, _ranking("wickets", name="bowler"), k)
+    totals = matching.totals(deliveries, "bowler", measures.total_wickets().alias("wickets"))
+    return top_rows(totals, _ranking("wickets", name=matching.key("bowler")), k)
 
 
-def top_wicket_takers(deliveries: DataFrame, k: int = 10) -> DataFrame:
+def top_wicket_takers(deliveries: DataFrame, k: int = 10, matching: Matching = EXACT) -> DataFrame:
     """The ``k`` bowlers with the most dismissals of any kind, among those with at least one."""
     dismissals = deliveries.where(F.col("wicket_kind").isNotNull())
-    return top_bowlers(dismissals, k).withColumnRenamed("wickets", "total_wickets")
+    return top_bowlers(dismissals, k, matching).withColumnRenamed("wickets", "total_wickets")
 
 
-def team_wins(headers: DataFrame) -> DataFrame:
+def team_wins(headers: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """Every team that has won, ranked by wins."""
-    wins = headers.where(F.col("winner").isNotNull()).groupBy("winner").agg(F.count("*").alias("wins"))
-    return number_rows(wins, _ranking("wins", name="winner"))
+    wins = matching.totals(headers.where(F.col("winner").isNotNull()), "winner", F.count("*").alias("wins"))
+    return number_rows(wins, _ranking("wins", name=matching.key("winner")))
 
 
-def team_runs(deliveries: DataFrame) -> DataFrame:
+def team_runs(deliveries: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """Every batting team, ranked by runs scored, extras included."""
-    totals = deliveries.groupBy("batting_team").agg(measures.total_runs().alias("runs_scored"))
-    return number_rows(totals, _ranking("runs_scored", name="batting_team"))
+    totals = matching.totals(deliveries, "batting_team", measures.total_runs().alias("runs_scored"))
+    return number_rows(totals, _ranking("runs_scored", name=matching.key("batting_team")))
 
 
-def avg_runs_by_format(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
+def avg_runs_by_format(deliveries: DataFrame, headers: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The mean match total of each format. A match without deliveries is left out, not counted as 0."""
-    return match_totals(deliveries, headers).groupBy("match_type").agg(mean_match_total())
+    return matching.group(match_totals(deliveries, headers, matching), "match_type", mean_match_total())
 
 
-def dismissal_types(deliveries: DataFrame) -> DataFrame:
+def dismissal_types(deliveries: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The kinds of dismissal, ranked by how often they occur."""
-    return number_rows(dismissal_counts(deliveries), _ranking("dismissals", name="wicket_kind"))
+    counts = dismissal_counts(deliveries, matching)
+    return number_rows(counts, _ranking("dismissals", name=matching.key("wicket_kind")))
 
 
-def team_win_percentage(headers: DataFrame) -> DataFrame:
+def team_win_percentage(headers: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """Wins over appearances as text such as ``66.67%``.
 
     The ranking is by that text, so ``9.09%`` precedes ``66.67%``. ``dashboard.team_win_share`` has the
     same figure as a number.
     """
     share = F.round(F.col("wins").cast("decimal(20,0)") * 100 / F.col("appearances"), 2)
-    shares = team_records(headers).select("team", F.concat(share, F.lit("%")).alias("win_percentage"))
-    return number_rows(shares, _ranking("win_percentage", name="team"))
+    shares = team_records(headers, matching).select("team", F.concat(share, F.lit("%")).alias("win_percentage"))
+    return number_rows(shares, _ranking("win_percentage", name=matching.key("team")))
 
 
-def boundary_counts(deliveries: DataFrame) -> DataFrame:
+def boundary_counts(deliveries: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """Every batter, ranked by sixes and then fours."""
-    counts = deliveries.groupBy("batter").agg(
-        measures.total_fours().alias("fours"), measures.total_sixes().alias("sixes")
+    counts = matching.totals(
+        deliveries, "batter", measures.total_fours().alias("fours"), measures.total_sixes().alias("sixes")
     )
-    return number_rows(counts, _ranking("sixes", "fours", name="batter"))
+    return number_rows(counts, _ranking("sixes", "fours", name=matching.key("batter")))
 
 
-def highest_run_matches(deliveries: DataFrame, headers: DataFrame, k: int = 5) -> DataFrame:
+def highest_run_matches(deliveries: DataFrame, headers: DataFrame, k: int = 5, matching: Matching = EXACT) -> DataFrame:
     """The ``k`` matches with the most runs."""
-    totals = match_totals(deliveries, headers).select("match_id", "match_type", "total_runs")
-    return top_rows(totals, _ranking("total_runs", name="match_id"), k)
+    totals = match_totals(deliveries, headers, matching).select("match_id", "match_type", "total_runs")
+    return top_rows(totals, _ranking("total_runs", name=matching.key("match_id")), k)
 
 
-def most_appearances(deliveries: DataFrame, k: int = 10) -> DataFrame:
+def most_appearances(deliveries: DataFrame, k: int = 10, matching: Matching = EXACT) -> DataFrame:
     """The ``k`` batters who faced a ball in the most matches."""
-    counts = deliveries.groupBy("batter").agg(F.count_distinct("match_id").alias("matches_played"))
-    return top_rows(counts, _ranking("matches_played", name="batter"), k)
+    pairs = deliveries.select("batter", "match_id").distinct().withColumn("match_id", matching.key("match_id"))
+    counts = matching.group(pairs, "batter", F.count_distinct("match_id").alias("matches_played"))
+    return top_rows(counts, _ranking("matches_played", name=matching.key("batter")), k)
 
 
-def matches_by_format(headers: DataFrame) -> DataFrame:
+def matches_by_format(headers: DataFrame, matching: Matching = EXACT) -> DataFrame:
     """The number of stored matches of each format."""
-    return headers.groupBy("match_type").agg(F.count("*").alias("match_count"))
+    return matching.totals(headers, "match_type", F.count("*").alias("match_count"))

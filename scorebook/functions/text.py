@@ -41,8 +41,11 @@ def file_stem(path: Column) -> Column:
 def fold_case_and_accents(name: Column) -> Column:
     """The name in lower case, canonically decomposed and stripped of non-spacing marks."""
     # Spark has no normalisation function, but it ships the ICU library for its collations.
-    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), name, F.lit(False))
-    return F.when(name.isNotNull(), F.lower(F.regexp_replace(decomposed, r"\p{Mn}", "")))
+    # In a grouping or a sort, the call is made for every row, whatever condition stands around it.
+    never_null = F.coalesce(name, F.lit(""))
+    decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), never_null, F.lit(False))
+    has_other_than_ascii = F.octet_length(name) > F.char_length(name)
+    return F.lower(F.when(has_other_than_ascii, F.regexp_replace(decomposed, r"\p{Mn}", "")).otherwise(name))
 
 
 def fold_spelling(name: Column) -> Column:

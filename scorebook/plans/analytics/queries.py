@@ -15,20 +15,6 @@ from scorebook.operators.frames import union_all
 from scorebook.session import scratch_folder
 from scorebook.sources.tables import read_table, write_table
 
-# The label and the amount by which each published report is summarised.
-_REPORT_COLUMNS = {
-    "top_run_scorers": ("batter", "total_runs"),
-    "top_wicket_takers": ("bowler", "total_wickets"),
-    "team_wins": ("winner", "wins"),
-    "team_runs": ("batting_team", "runs_scored"),
-    "avg_runs_by_format": ("match_type", "avg_runs_per_match"),
-    "dismissal_types": ("wicket_kind", "dismissals"),
-    "team_win_percentage": ("team", "replace(win_percentage, '%')"),
-    "boundary_counts": ("batter", "sixes"),
-    "highest_run_matches": ("match_id", "total_runs"),
-    "most_appearances": ("batter", "matches_played"),
-}
-
 # The label of each published dashboard dataset, and a pattern for the columns that its visual shows.
 _DATASET_COLUMNS = {
     "kpi_cards": ("''", "total_.*"),
@@ -119,17 +105,7 @@ def matches_by_format(spark: SparkSession, data_dir: str) -> DataFrame:
 def analysis_report_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the ten standard reports, and list the label, amount and place of every published row."""
     published = publishing.publish_reports(*_both(spark, data_dir), output or scratch_folder(spark, "reports"))
-
-    def lines(name: str, label: str, amount: str) -> DataFrame:
-        report = published.read(name)
-        return report.select(
-            F.lit(name).alias("report"),
-            F.col(label).alias("label"),
-            F.expr(amount).cast("decimal(24,4)").alias("amount"),
-            (F.col("place") if "place" in report.columns else F.lit(None).cast("long")).alias("place"),
-        )
-
-    return union_all(lines(name, *columns) for name, columns in _REPORT_COLUMNS.items())
+    return publishing.report_lines(published)
 
 
 def kpi_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook import schemas
-from scorebook.cricket import audit, catalog, compaction, loading, merging, players, repair
+from scorebook.cricket import audit, buckets, catalog, compaction, enforced, loading, merging, players, repair, reports
 from scorebook.cricket.exploration import format_summary
 from scorebook.cricket.export import export_warehouse
 from scorebook.cricket.indexes import DeliveryIndexes
-from scorebook.cricket.publishing import load_and_publish
+from scorebook.cricket.publishing import as_lines, load_and_publish, publish_reports, report_lines
 from scorebook.cricket.warehouse import VERSIONS, Warehouse
+from scorebook.operators.matching import Matching
 from scorebook.plans.inputs import parsed_files, stored_tables, unpacked_archives
 from scorebook.session import scratch_folder
 from scorebook.sources.database import Database, in_process_database
-from scorebook.sources.store import Store
+from scorebook.sources.store import BATCH_NO, Store
 from scorebook.sources.tables import read_table, staged, write_table
 
 
@@ -95,6 +96,57 @@ def warehouse_database_export(
         return export_warehouse(stored_tables(spark, data_dir), target, output or scratch_folder(spark, "export"))
 
 
+def database_enforced_load(
+    spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Load the stored tables and the documents into a database that enforces the keys, and describe its keys and indexes.
+
+    Without a ``database``, a passing in-process one is used.
+    """
+    with nullcontext(database) if database else in_process_database(spark) as target:
+        with staged(parsed_files(spark, data_dir), "parsed-documents") as parsed:
+            output = output or scratch_folder(spark, "database-load")
+            store = enforced.load_database(target, stored_tables(spark, data_dir), parsed, output)
+        store.begin().write_all({"keys": enforced.describe_keys(target)}, replace=True).commit()
+    return store.read("keys")
+
+
+def warehouse_folded_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the documents into a copy of the stored tables and report on it, all regardless of case and accents.
+
+    Lists the rows of the ten reports, the matches per format, and the teams, with an amount of 1 for a new one.
+    """
+    output, matching = output or scratch_folder(spark, "folded"), Matching.FOLDED
+    warehouse = Warehouse(spark, f"{output}/warehouse", matching)
+    if not warehouse.store.n_batches:
+        warehouse.adopt(stored_tables(spark, data_dir))
+    loading.load_documents(warehouse, read_table(spark, data_dir, "match_files"))
+    headers = warehouse.table("match_headers")
+    with staged(warehouse.table("deliveries"), "merged-deliveries") as deliveries:
+        published = publish_reports(deliveries, headers, f"{output}/reports", matching)
+    published.begin().write_all({"matches_by_format": reports.matches_by_format(headers, matching)}, True).commit()
+    formats, teams = published.read("matches_by_format"), warehouse.store.read_with_batch_no("teams")
+    return (
+        report_lines(published)
+        .union(as_lines("matches_by_format", formats, "match_type", "match_count"))
+        .union(as_lines("teams", teams, "team_name", f"int({BATCH_NO} > 1)"))
+        .select("report", matching.key("label").alias("label_key"), "label", "amount", "place")
+    )
+
+
+def warehouse_bucketed_publish(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str = "cricket_by_match",
+    n_buckets: int | None = None,
+) -> DataFrame:
+    """Publish the stored matches, innings and deliveries in buckets by match, and list each match's bucket and rows."""
+    output = output or scratch_folder(spark, "buckets")
+    buckets.publish_in_buckets(stored_tables(spark, data_dir), database, output, n_buckets)
+    return buckets.bucketed_contents(spark, database)
+
+
 def warehouse_catalog_publish(
     spark: SparkSession, data_dir: str, output: str | None = None, database: str = "cricket"
 ) -> DataFrame:
@@ -106,13 +158,17 @@ def warehouse_catalog_publish(
 
 
 def warehouse_compact(spark: SparkSession, data_dir: str, output: str | None = None, n_loads: int = 2) -> DataFrame:
-    """Merge the documents into a copy of the stored tables in several loads, compact it, and list what is stored."""
+    """Merge the documents into a copy of the stored tables in several loads, compact it, and list what is stored.
+
+    The job is the only reader of its copy, so it frees the replaced files once it has compared them.
+    """
     loaded = _open(spark, output)
     if not loaded.store.n_batches:
         loaded.adopt(stored_tables(spark, data_dir))
     loading.load_batches(loaded, _document_batches(spark, data_dir, n_loads))
-    changed = compaction.compact_warehouse(spark, loaded.store.root).changed
-    compacted = Warehouse(spark, loaded.store.root)
+    done = compaction.compact_warehouse(spark, loaded.store.root)
+    done.free_storage()
+    changed, compacted = done.changed, Warehouse(spark, loaded.store.root)
     return (
         compacted.table(VERSIONS)
         .select("match_id", "file_id")

@@ -131,18 +131,22 @@ class Batch:
         self._store = store
         self._name = name
         self._number = store.n_batches + 1
-        self._attempt = f"a{uuid.uuid4().hex[:12]}"
+        self.attempt = f"a{uuid.uuid4().hex[:12]}"
         self._tables: dict[str, dict[str, Any]] = {}
         self._paths: list[str] = []
         self.written: dict[str, DataFrame] = {}
 
+    def reserve(self, table: str, schema: StructType, replace: bool = False) -> str:
+        """The new folder for this batch's rows of a table, which the caller must fill with Parquet files."""
+        folder = f"{table}/{BATCH_NO}={self._number}/attempt={self.attempt}"
+        self._paths.append(path := f"{self._store.root}/{folder}")
+        self._tables[table] = {"folder": folder, "replaces": replace, "schema": schema.jsonValue()}
+        return path
+
     def write(self, table: str, df: DataFrame, replace: bool = False, partition_by: str | None = None) -> DataFrame:
         """Add rows to a table, or with ``replace`` supersede all its rows. Returns the rows as written."""
-        folder = f"{table}/{BATCH_NO}={self._number}/attempt={self._attempt}"
-        path = f"{self._store.root}/{folder}"
+        path = self.reserve(table, df.schema, replace)
         df.write.parquet(path, partitionBy=partition_by)
-        self._paths.append(path)
-        self._tables[table] = {"folder": folder, "replaces": replace, "schema": df.schema.jsonValue()}
         self.written[table] = self._store.spark.read.schema(df.schema).parquet(path)
         return self.written[table]
 

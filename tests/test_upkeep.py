@@ -55,10 +55,21 @@ def test_compaction_fails_on_a_difference_and_spares_the_files_of_earlier_runs(s
     done = compaction.compact_warehouse(spark, str(tmp_path))
     assert (done.before["deliveries"].rows, done.after["deliveries"].rows) == (4, 2)
     assert done.after["deliveries"].files < done.before["deliveries"].files
-    assert len(done.left_behind) == 10 and all(Path(folder).is_dir() for folder in done.left_behind)
+    left_behind = done.free_storage()
+    assert len(left_behind) == 10 and all(Path(folder).is_dir() for folder in left_behind)
     assert balls(earlier_reader) == balls(Warehouse(spark, str(tmp_path))) == [(3, "a", 4), (4, "a", 6)]
 
 
+def test_a_reader_outlives_a_compaction_and_storage_is_freed_only_on_request(spark, tmp_path):
+    for day, runs in enumerate(([1, 2], [4, 6]), 1):
+        load_documents(Warehouse(spark, str(tmp_path)), documents(spark, (day, day, simple_match("a", runs))))
+    opened_earlier = Warehouse(spark, str(tmp_path)).table("deliveries").select("runs_batter")
+    done = compaction.compact_warehouse(spark, str(tmp_path))
+    assert sorted(opened_earlier.collect()) == [(4,), (6,)]
+    assert done.free_storage() == [] and not any(Path(folder).exists() for folder in done.replaced)
+    assert balls(Warehouse(spark, str(tmp_path))) == [(3, "a", 4), (4, "a", 6)]
+
+
 def test_a_repair_sets_rows_aside_and_a_second_changes_nothing(spark, odd_dir, tmp_path):
     once = repair.repair_warehouse(stored_tables(spark, odd_dir), f"{tmp_path}/once")
     twice = repair.repair_warehouse(once.tables(), f"{tmp_path}/twice")
