@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 _BATCH_ROWS = 10_000
 
 
-def digest_chunks(chunks: DataFrame, key: str) -> DataFrame:
+def digest_chunks(chunks: DataFrame, key: str, separator: bytes = b"") -> DataFrame:
     """Per ``key``, the ``n_bytes`` and hexadecimal ``sha256`` of its ``content``, joined in order of ``chunk_no``.
 
     SHA-256 cannot be computed in parts, so the chunks of one value pass through one task, which holds only a batch
@@ -26,8 +26,8 @@ def digest_chunks(chunks: DataFrame, key: str) -> DataFrame:
         rows = (row for batch in batches for row in zip(batch[key].to_pylist(), batch["content"]))
         for value, parts in groupby(rows, itemgetter(0)):
             digest, n_bytes = hashlib.sha256(), 0
-            for _, content in parts:
-                digest.update(data := content.as_buffer())
+            for place, (_, content) in enumerate(parts):
+                digest.update(data := separator * (place > 0) + content.as_py())
                 n_bytes += len(data)
             yield {key: value, "n_bytes": n_bytes, "sha256": digest.hexdigest()}
 

@@ -9,6 +9,8 @@ from pyspark.sql.types import ArrayType
 from scorebook.operators.frames import MAX_BROADCAST_BYTES, measure_bytes
 
 _MAX_LISTED_KEYS = 10_000
+# Salts are dealt to tasks by a hash, which is even only if each task gets many.
+_SALTS_PER_TASK = 16
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -30,7 +32,7 @@ def join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     Rows are salted by their own hash, and a lookup row is copied only for the salts that its key has.
     """
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), F.lit(salts)))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), lookup, keys)
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
