@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
 
+# The masks that keep the first 0 to 8 bytes of a little-endian number.
+FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+
 SLICE_BYTES = 2 << 20
 # A lookup scans the whole cache, so encoders take larger slices.
 ENCODING_SLICE_BYTES = 6 << 20
@@ -136,6 +139,26 @@ def eight_byte_view(data: np.ndarray, dtype: str = "<u8", padding: int = 8) -> n
     return np.ndarray(len(data) + padding, dtype, padded, strides=(1,))
 
 
+def runs_within(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of marked elements. No run continues across one of the ``offsets``."""
+    continues = np.zeros(len(marked) + 1, bool)
+    continues[1:-1] = marked[1:] & marked[:-1]
+    continues[offsets] = False
+    starts = np.flatnonzero(marked & ~continues[:-1])
+    return starts, np.flatnonzero(marked & ~continues[1:]) + 1 - starts
+
+
+def hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes, in which every byte and the length take part."""
+    eights, longer = eight_byte_view(data), np.flatnonzero(sizes > 8)
+    hashes = scramble(eights[starts] & FIRST_BYTES[np.minimum(sizes, 8)]) + sizes.astype(np.uint64)
+    n_more = (sizes[longer] - 1) // 8
+    owner, skipped = np.repeat(longer, n_more), 8 * expand_ranges(np.ones_like(n_more), n_more)
+    parts = eights[starts[owner] + skipped] & FIRST_BYTES[np.minimum(sizes[owner] - skipped, 8)]
+    hashes[longer] += np.add.reduceat(scramble(scramble(parts) + skipped.astype(np.uint64)), offsets_of(n_more)[:-1])
+    return scramble(hashes)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of unsigned 64-bit numbers, with the constants of the SplitMix64 generator."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -1,6 +1,6 @@
 """The corpus operators as named queries over a folder of tables, with their production settings.
 
-Each takes ``(spark, data_dir)`` and returns a row per document, with digests in place of bulky outputs.
+Each takes ``(spark, data_dir)`` and returns its operator's whole result, with digests in place of bulky outputs.
 """
 
 import os
@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm import corpus, mixing, quality_rules, sharding, simhash, site_quality
+from scorebook.llm.collocations import find_collocations, top_collocations
+from scorebook.llm.embedding_dedup import find_similar_vectors
 from scorebook.llm.exact_dedup import find_exact_duplicates
 from scorebook.llm.logistic import LinearClassifier
 from scorebook.llm.repeated_passages import remove_repeated_passages
@@ -23,6 +25,7 @@ SHARDS = 8
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
+PHRASES_PER_LANGUAGE = 2000
 
 # What :func:`exact_duplicates` returns, in DuckDB's dialect. The tests compare the two.
 EXACT_DUPLICATES_SQL = r"""
@@ -34,6 +37,37 @@ EXACT_DUPLICATES_SQL = r"""
     WINDOW equal AS (PARTITION BY text_sha256), ranked AS (PARTITION BY text_sha256 ORDER BY code_points DESC, doc_id)
 """
 
+# What :func:`leading_collocations` returns.
+LEADING_COLLOCATIONS_SQL = r"""
+    WITH pieces AS (
+        SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(unnest(regexp_split_to_array(
+                   translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+                   '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS words
+        FROM documents
+    ), counts AS (
+        SELECT lang, phrase, count(*) AS f, string_split(phrase, ' ') AS words
+        FROM (SELECT lang, unnest([array_to_string(words[at_word:at_word + size - 1], ' ')
+                                   FOR at_word IN range(1, len(words) - size + 2)]) AS phrase
+              FROM pieces, range(1, 4) sizes(size))
+        GROUP BY lang, phrase
+    ), cuts AS (
+        SELECT whole.lang, whole.phrase, whole.f AS a, k, head.phrase AS head, tail.phrase AS tail,
+               head.f AS l, tail.f AS r, (1000000::HUGEINT * a * a // (l::HUGEINT * r))::BIGINT AS score
+        FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts WHERE f >= 10) whole
+        JOIN counts head ON head.lang = whole.lang AND head.phrase = array_to_string(whole.words[:k], ' ')
+        JOIN counts tail ON tail.lang = whole.lang AND tail.phrase = array_to_string(whole.words[k + 1:], ' ')
+    ), kept AS (
+        SELECT * FROM cuts
+        ANTI JOIN (SELECT lang, unnest([head, tail]) AS part, a FROM cuts) longer
+            ON longer.lang = cuts.lang AND longer.part = cuts.phrase AND 100 * longer.a >= 50 * cuts.a
+        QUALIFY row_number() OVER (PARTITION BY lang, phrase ORDER BY score, k) = 1
+    )
+    SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+           phrase, a, l, r, n, score
+    FROM kept JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) USING (lang)
+    QUALIFY rank <= 2000
+"""
+
 _MARKUP = r"(?is)<(script|style|head|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
 
 
@@ -142,6 +176,18 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("row.*", "shard", "slot", grown.alias("grown_shard"), "region", "rack")
 
 
+def leading_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 tightest phrases of two or three words, among those that occur ten times or more."""
+    ranked = top_collocations(find_collocations(_documents(spark, data_dir)), PHRASES_PER_LANGUAGE)
+    counts = {"count": "a", "left_count": "l", "right_count": "r", "n_words": "n"}
+    return ranked.withColumnsRenamed(counts).select("lang", "rank", "phrase", *counts.values(), "score")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.95 or more, its group, and whether it is the one that stays."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings"))
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
