@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.nested import record
 from scorebook.llm import corpus
-from scorebook.llm.phrase_counts import PHRASE_COUNTS, count_all, count_newly_covered, unadmitted
+from scorebook.llm.phrase_counts import KEYED_COUNTS, count_all, count_newly_covered, unadmitted
 from scorebook.operators.frames import spread, union_all
 from scorebook.operators.keyed import join_lookup, join_salted
 from scorebook.operators.ordering import top_rows_per_group
@@ -59,7 +59,7 @@ def frequent_phrases(
     rows = spread(corpus.texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")))
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < sample_rate * (1 << 20))
     # Phrases of full length are counted whether proposed or on the border, and nothing extends them.
-    proposals = sample.mapInArrow(partial(count_all, max_words=max_words - 1), PHRASE_COUNTS)
+    proposals = sample.mapInArrow(partial(count_all, max_words=max_words - 1), KEYED_COUNTS)
     proposals = _at_least(proposals, round(_LOWERED * sample_rate * min_count))
     nothing = docs.sparkSession.sparkContext.broadcast(np.zeros(1, np.uint64))
     filters, found = [_admit(proposals, [], max_filter_bytes) or nothing], []
@@ -71,7 +71,7 @@ def frequent_phrases(
 
 
 def _full_pass(rows: DataFrame, filters: list[Broadcast], max_words: int) -> DataFrame:
-    return rows.mapInArrow(lambda batches: count_newly_covered(batches, _values(filters), max_words), PHRASE_COUNTS)
+    return rows.mapInArrow(lambda batches: count_newly_covered(batches, _values(filters), max_words), KEYED_COUNTS)
 
 
 def _values(filters: list[Broadcast]) -> list[np.ndarray]:
@@ -79,8 +79,10 @@ def _values(filters: list[Broadcast]) -> list[np.ndarray]:
 
 
 def _at_least(counts: DataFrame, min_count: int) -> DataFrame:
-    summed = counts.groupBy("lang", "phrase", "length").agg(F.sum("count").alias("count"))
-    return summed.where((F.col("count") >= min_count) | (F.col("length") == 0))
+    summed, phrase = counts.groupBy("key").agg(F.sum("count").alias("count")), F.substring_index("key", "\n", 1)
+    return summed.where((F.col("count") >= min_count) | F.col("key").startswith("\n")).select(
+        F.split("key", "\n", 2)[1].alias("lang"), phrase.alias("phrase"), F.size(corpus.words(phrase)).alias("length"), "count"
+    )
 
 
 def _admit(phrases: DataFrame, filters: list[Broadcast], max_bytes: int) -> Broadcast | None:

@@ -8,7 +8,8 @@ import pyarrow.compute as pc
 
 from scorebook.llm.batches import bounded_slices, hash_ranges, offsets_of, owners, pack, runs_within, scramble, unpack
 
-PHRASE_COUNTS = "lang string, phrase string, length int, count long"
+# Most of the shuffle is phrases that occur once, so each takes one key: its words, a line break and its language.
+KEYED_COUNTS = "key string, count long"
 
 _SLICE_BYTES = 4 << 20
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
@@ -39,17 +40,13 @@ class WordRuns:
 
     def count(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
         """The distinct phrases of a length among those at ``starts``, with their counts. Words are compared as text."""
-        keys = {f"word{at}": self._words.indices.take(starts + at) for at in range(length)}
-        table = pa.table({"lang": self._langs.indices.take(starts), **keys})
+        places = {f"word{at}": self._words.indices.take(starts + at) for at in range(length)}
+        table = pa.table({"lang": self._langs.indices.take(starts), **places})
         counts = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
-        words = [self._words.dictionary.take(counts[key].combine_chunks()) for key in keys]
-        columns = {
-            "lang": self._langs.dictionary.take(counts["lang"].combine_chunks()),
-            "phrase": pc.binary_join_element_wise(*words, " ") if words else pa.repeat("", len(counts)),
-            "length": np.full(len(counts), length, np.int32),
-            "count": counts["count_all"].combine_chunks(),
-        }
-        return pa.record_batch(columns)
+        words = [self._words.dictionary.take(counts[name].combine_chunks()) for name in places]
+        phrases = pc.binary_join_element_wise(*words, " ") if words else ""
+        keys = pc.binary_join_element_wise(phrases, self._langs.dictionary.take(counts["lang"].combine_chunks()), "\n")
+        return pa.record_batch({"key": keys, "count": counts["count_all"].combine_chunks()})
 
 
 def _hashes(texts: pa.DictionaryArray) -> np.ndarray:
