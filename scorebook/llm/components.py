@@ -5,43 +5,42 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.corpus import shuffle_width
-from scorebook.operators.keyed import join_salted
+from scorebook.operators.frames import MAX_BROADCAST_BYTES
+from scorebook.operators.keyed import join_lookup
 from scorebook.sources.files import temporary_folder
 from scorebook.sources.tables import scratch_table, write_table
 
 LINK_SCHEMA = "node long, parent long"
 
-# Groups are dealt to tasks by a hash, which is even only if each task gets several.
-_GROUPS_PER_TASK = 8
 
-
-def connected_components(links: DataFrame, links_per_task: int = 1_000_000) -> DataFrame:
+def connected_components(
+    links: DataFrame, links_per_task: int = 1_000_000, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """From links of ``node`` and ``parent``: each ``node`` above its component's smallest, with that as ``root``.
 
     Each round contracts bounded groups of links into stars, and then points every node at its parent's parent.
     The first round groups links at random, which leaves no node with more parents than there are groups. Later ones
-    group them by their child end, and the jump is a salted join, so no hub is ever gathered in one task. Every round
-    is written to the shared folder.
+    group them by their child end, and the jumps are broadcast or else joined with a salt, so no hub is ever gathered
+    in one task. Every round is written to the shared folder.
     """
     spark = links.sparkSession
     with temporary_folder(spark, "components") as folder:
         links = write_table(links.select("node", "parent").distinct(), f"{folder}/links")
-        groups = max(_GROUPS_PER_TASK * shuffle_width(links), math.ceil(links.count() / links_per_task))
+        groups = max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / links_per_task))
         for step in count():
             group = F.pmod(F.xxhash64("node", F.lit(step) if step else "parent"), F.lit(groups))
             contracted = links.withColumn("group", group).groupBy("group").applyInArrow(_contract, LINK_SCHEMA)
             stars = write_table(contracted, f"{folder}/stars-{step}")
             parents = stars.groupBy("node").agg(F.min("parent").alias("root"), F.max("parent").alias("rival"))
             grandparents = parents.select(F.col("node").alias("parent"), "root")
-            jumps = Observation()
-            jumped = join_salted(stars, grandparents, ["parent"], "left").observe(jumps, F.count("root").alias("count"))
-            links = write_table(jumped.select("node", F.coalesce("root", "parent").alias("parent")), f"{folder}/{step}")
-            if stars.isEmpty() or not jumps.get["count"] and parents.where(F.col("root") != F.col("rival")).isEmpty():
+            jumps = write_table(stars.select("parent").distinct().join(grandparents, "parent"), f"{folder}/{step}")
+            if jumps.isEmpty() and parents.where(F.col("root") != F.col("rival")).isEmpty():
                 return scratch_table(parents.drop("rival"), "components")
+            jumped = join_lookup(stars, jumps, ["parent"], "left", max_broadcast_bytes)
+            links = jumped.select("node", F.coalesce("root", "parent").alias("parent"))
 
 
 def smallest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
