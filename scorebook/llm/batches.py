@@ -13,9 +13,7 @@ Built = TypeVar("Built")
 # The masks that keep the first 0 to 8 bytes of a little-endian number.
 FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
-SLICE_BYTES = 2 << 20
-# A lookup scans the whole cache, so encoders take larger slices.
-ENCODING_SLICE_BYTES = 6 << 20
+SLICE_BYTES = 1 << 20
 
 
 class PerWorker(Generic[Built]):
@@ -34,30 +32,42 @@ class PerWorker(Generic[Built]):
 
 
 class PieceCache:
-    """The token ids, as 32-bit blobs, of the strings that a worker has met. Beyond ``max_bytes`` it starts afresh."""
+    """The token ids, as 32-bit blobs, of the strings that a worker has met. Beyond ``max_bytes`` it starts afresh.
 
-    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 64 << 20):
-        self._encode, self._max_bytes = encode, max_bytes
-        self._known: list[tuple[pa.Array, pa.Array]] = []
+    Strings and their ids alternate in one buffer. A table of slots points to the last string that had each hash, and
+    a hit is confirmed by comparing the strings. An empty slot points to the empty string, which has no ids.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], max_bytes: int = 20 << 20):
+        self._encode, self._n_rows = encode, 2
+        self._contents = np.zeros(max_bytes, np.uint8)
+        self._offsets = np.zeros(max_bytes // 12 + 3, np.int32)
+        self._slots = np.zeros(max_bytes // 8 + 1, np.int32)
 
     def lookup(self, pieces: pa.Array) -> pa.Array:
         """The ids of each piece. Only the distinct pieces that are new to the cache are encoded."""
         coded = pc.dictionary_encode(pieces)
-        known = pa.chunked_array([strings for strings, _ in self._known], pieces.type)
-        places = pc.index_in(known, coded.dictionary).combine_chunks()
-        found = pa.chunked_array([ids for _, ids in self._known], pa.binary()).filter(places.is_valid())
-        row_of = np.full(len(coded.dictionary), -1)
-        row_of[places.drop_null().to_numpy()] = np.arange(len(found))
-        new = np.flatnonzero(row_of < 0)
-        row_of[new] = len(found) + np.arange(len(new))
-
-        strings = coded.dictionary.take(new)
-        ids = self._encode(strings)
-        if sum(column.nbytes for pair in self._known for column in pair) > self._max_bytes:
-            self._known.clear()
-        if len(new):
-            self._known.append((strings, ids))
-        return pa.concat_arrays([*found.chunks, ids]).cast(pa.large_binary()).take(row_of[coded.indices.to_numpy()])
+        strings, (data, offsets) = coded.dictionary.cast(pa.binary()), unpack(coded.dictionary)
+        slots = hash_ranges(data, offsets[:-1], np.diff(offsets)) % np.uint64(len(self._slots))
+        buffers, rows = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._contents)], self._slots[slots]
+        held = pa.Array.from_buffers(pa.binary(), self._n_rows, buffers)
+        new = np.flatnonzero(pc.not_equal(held.take(rows), strings))
+        encoded = self._encode(coded.dictionary.take(new))
+        ids, place = pa.concat_arrays([held.take(rows + 1), encoded]), np.arange(len(strings))
+        place[new] = len(strings) + np.arange(len(new))
+        self._remember(slots[new], strings.take(new), encoded)
+        return ids.cast(pa.large_binary()).take(place[coded.indices.to_numpy()])
+
+    def _remember(self, slots: np.ndarray, strings: pa.Array, ids: pa.Array) -> None:
+        alternating = np.arange(2 * len(slots)).reshape(2, -1).T.ravel()
+        data, offsets = unpack(pa.concat_arrays([strings, ids]).take(alternating))
+        row, used = self._n_rows, int(self._offsets[self._n_rows])
+        if used + len(data) > len(self._contents) or row + len(offsets) > len(self._offsets):
+            self._slots[:], self._n_rows = 0, 2
+            return
+        self._contents[used : used + len(data)] = data
+        self._offsets[row : row + len(offsets)] = used + offsets
+        self._slots[slots], self._n_rows = row + 2 * np.arange(len(slots)), row + 2 * len(slots)
 
 
 def bounded_slices(

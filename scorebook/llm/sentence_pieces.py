@@ -10,7 +10,7 @@ The ids equal those of the ``sentencepiece`` library, which supplies the vocabul
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import ahocorasick
@@ -21,10 +21,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm import corpus
-from scorebook.llm.batches import ENCODING_SLICE_BYTES, PerWorker, PieceCache, bounded_slices, pack, unpack
+from scorebook.llm.batches import PerWorker, PieceCache, bounded_slices, pack, unpack
 from scorebook.operators.frames import spread
 
 _NEVER = float("-inf")
+_NO_PIECE = -1
+_REMEMBERED_PAIRS = 524_287
+_IDS_PER_DECODE = 1 << 15
 
 
 def encode_documents(docs: DataFrame, model_path: str, add_end: bool = True, decoded: bool = False) -> DataFrame:
@@ -35,7 +38,7 @@ def encode_documents(docs: DataFrame, model_path: str, add_end: bool = True, dec
     coder = PerWorker(docs.sparkSession, PieceCoder, Path(model_path).read_bytes())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_slices(batches, max_bytes=ENCODING_SLICE_BYTES):
+        for batch in bounded_slices(batches):
             columns = {"doc_id": batch["doc_id"], "ids": coder.get().encode(batch["text"], add_end)}
             yield pa.record_batch({**columns, "decoded": coder.get().decode(columns["ids"])} if decoded else columns)
 
@@ -74,11 +77,17 @@ class PieceCoder:
         self._joinable[:, 0x80:0xC0] = True
         for piece in self._id:
             if self._merge(piece) == [piece]:
-                self._automaton.add_word(piece, piece)
+                self._automaton.add_word(piece, self._id[piece])
                 data = list(piece.encode())
                 self._joinable[data[:-1], data[1:]] = True
         self._automaton.make_automaton()
-        self._compatible = lru_cache(1 << 18)(lambda left, right: self._merge(left + right) == [left, right])
+
+        # A character outside the vocabulary stands for itself, under the unknown id, until it is spelt in bytes.
+        self._unknown = library.unk_id()
+        self._piece = library.id_to_piece(list(range(len(library))))
+        self._length = [len(piece) if piece in self._id else 1 for piece in self._piece]
+        self._shorter = [self._longest_proper_prefix(piece) if piece in self._id else _NO_PIECE for piece in self._piece]
+        self._verdicts = array("q", [-1]) * _REMEMBERED_PAIRS
         self._cache = PieceCache(lambda new: pa.array(map(self._encode_stretch, new.to_pylist()), pa.binary()))
 
         probe = "".join(list(self._id)[:: max(1, len(self._id) // 200)])
@@ -104,39 +113,69 @@ class PieceCoder:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list of ids."""
-        return pa.array([self._model.decode(row.values.to_numpy().tolist()) or "" for row in ids], pa.string())
+        return pa.array([self._decode_in_parts(row.values.to_numpy()) for row in ids], pa.string())
+
+    def _decode_in_parts(self, ids: np.ndarray) -> str:
+        """The library needs hundreds of bytes per id, so a long list is cut between characters.
+
+        It drops the space that a list starts with, so later parts are decoded behind a piece that is then cut off.
+        """
+        if len(ids) <= _IDS_PER_DECODE:
+            return self._model.decode(ids.tolist()) or ""
+        starts_character = ~np.isin(ids, self._byte_ids[0x80:0xC0])
+        cuts = [at + starts_character[at : at + 4].argmax() for at in range(_IDS_PER_DECODE, len(ids), _IDS_PER_DECODE)]
+        parts: list[str] = []
+        for start, end in pairwise([0, *cuts, len(ids)]):
+            lead = [self._byte_ids[ord("a")]] * any(parts)
+            parts.append(self._model.decode(lead + ids[start:end].tolist())[len(lead) :])
+        return "".join(parts)
 
     def _encode_stretch(self, stretch: str) -> bytes:
-        ids = array("i")
-        for piece in self._backtrack(stretch):
-            if piece in self._id:
-                ids.append(self._id[piece])
-            else:
-                ids.extend(self._byte_ids[byte] for byte in piece.encode())
+        pieces = self._backtrack(stretch)
+        if self._unknown not in pieces:
+            return pieces.tobytes()
+        ids, at = array("i"), 0
+        for piece in pieces:
+            ids.extend([self._byte_ids[byte] for byte in stretch[at].encode()] if piece == self._unknown else [piece])
+            at += self._length[piece]
         return ids.tobytes()
 
-    def _backtrack(self, stretch: str) -> list[str]:
-        """The pieces that merging would give. A character outside the vocabulary stands for itself."""
-        matches = [[character] for character in stretch]
+    def _backtrack(self, stretch: str) -> array:
+        """The ids of the pieces that merging would give. Only the longest match at each position is stored."""
+        length, shorter, compatible = self._length, self._shorter, self._compatible
+        longest = array("i", [self._unknown]) * len(stretch)
         for last, piece in self._automaton.iter(stretch):
-            if len(piece) > 1:
-                matches[last + 1 - len(piece)].append(piece)
+            longest[last + 1 - length[piece]] = piece
 
-        failed = bytearray(len(stretch) // 8 + 1)
-        pieces: list[str] = []
-        at = 0
+        failed, pieces, at = bytearray(len(stretch) // 8 + 1), array("i"), 0
         while at < len(stretch):
-            for piece in reversed(matches[at]):
-                end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or self._compatible(pieces[-1], piece)):
+            piece = longest[at]
+            while piece != _NO_PIECE:
+                end = at + length[piece]
+                if not failed[end >> 3] >> (end & 7) & 1 and (not pieces or compatible(pieces[-1], piece)):
                     pieces.append(piece)
                     at = end
                     break
+                piece = shorter[piece]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                at -= len(pieces.pop())
+                at -= length[pieces.pop()]
         return pieces
 
+    def _compatible(self, left: int, right: int) -> int:
+        """Whether two pieces, merged again from their characters, come out as themselves. Recent answers are kept."""
+        pair = left * len(self._piece) + right
+        verdict = self._verdicts[pair % _REMEMBERED_PAIRS]
+        if verdict >> 1 != pair:
+            both = [self._piece[left], self._piece[right]]
+            verdict = pair << 1 | (self._unknown in (left, right) or self._merge("".join(both)) == both)
+            self._verdicts[pair % _REMEMBERED_PAIRS] = verdict
+        return verdict & 1
+
+    def _longest_proper_prefix(self, piece: str) -> int:
+        prefixes = (piece[:end] for end in range(len(piece) - 1, 0, -1))
+        return next((self._id[prefix] for prefix in prefixes if prefix in self._automaton), _NO_PIECE)
+
     def _merge(self, text: str) -> list[str]:
         """Merge characters by the model's rule: always the pair with the best score, the leftmost of equals."""
         score, parts = self._score.get, list(text)

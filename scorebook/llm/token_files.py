@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm import corpus
-from scorebook.llm.batches import ENCODING_SLICE_BYTES, PerWorker, bounded_slices, offsets_of
+from scorebook.llm.batches import PerWorker, bounded_slices, offsets_of
 from scorebook.llm.token_encoder import TokenEncoder
 from scorebook.operators.ordering import running_totals
 from scorebook.sources.files import qualified
@@ -46,7 +46,7 @@ def write_token_files(
     folder = qualified(docs.sparkSession, path)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = bounded_slices(batches, max_bytes=ENCODING_SLICE_BYTES)
+        slices = bounded_slices(batches)
         encoded = ((rows["doc_id"].to_numpy(), *encoder.get().encode(rows["text"])) for rows in slices)
         sequences = _sequence_batches(encoded, sequence_length)
         if (first := next(sequences, None)) is not None:

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 from pathlib import Path
 
 import pyarrow as pa
@@ -55,6 +56,22 @@ def test_runs_of_pieces_where_the_longest_match_is_often_wrong(coder, library):
     assert coder.encode(pa.array(texts), add_end=False).to_pylist() == library.encode(texts)
 
 
+def test_an_unbroken_text_takes_a_few_bytes_per_character(coder, library):
+    text = "".join(random.Random(2).choices(["the", "re", "in", "at", "on", "er"], k=50_000))
+    tracemalloc.start()
+    ids = coder.encode(pa.array([text]), add_end=False)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)] and peak < 25 * len(text)
+
+
+def test_long_lists_are_decoded_in_parts_as_the_library_decodes_them_whole(coder, library):
+    rng = random.Random(3)
+    lists = [library.encode("".join(rng.choices([" a", "  ", "𝔸", "ꙮ"], k=90_000)), add_eos=True)]
+    lists += [rng.choices(range(300), k=200_000), [library.eos_id()] * 40_000 + library.encode("late start")]
+    assert coder.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == library.decode(lists)
+
+
 def test_decoding_gives_the_texts_back(spark, model_path):
     texts = ["", "  two  spaces ", "tab\tand\nline 😀", prose(1)]
     decoded = decode_documents(encode_documents(frame(spark, numbered(texts)), model_path, add_end=False), model_path)
