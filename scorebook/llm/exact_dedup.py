@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.llm import corpus
+from scorebook.operators.frames import broadcast_if_small
 from scorebook.sources.tables import scratch_table
 
 COUNTERS = 998
@@ -36,17 +37,14 @@ def find_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFram
 
 
 def drop_exact_duplicates(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
-    """Exactly one row of each group of equal texts, with all its columns. A repeated row stays once."""
-    winners = heavy_groups(_stored_fingerprints(docs), counters)
-    place = F.row_number().over(Window.partitionBy("digest").orderBy(F.desc("length"), "doc_id"))
-    return (
-        corpus.boxed(docs, *_fingerprint())
-        .join(F.broadcast(winners), "digest", "left")
-        .where(F.col("keep_id").isNull() | (F.col("keep_id") == F.col("doc_id")))
-        .withColumn("place", place)
-        .where(F.col("place") == 1)
-        .select("row.*")
-    )
+    """Exactly one row of each group of equal texts, with all its columns. Only digests are shuffled to find them.
+
+    Rows that share a ``doc_id`` are each judged by their own text, and reruns choose the same one among equals.
+    """
+    rows = corpus.uniquely_keyed(docs)
+    found = find_exact_duplicates(rows.select("doc_id", "row.text"), counters)
+    losers = scratch_table(found.where(~F.col("kept")).select("doc_id"), "losers")
+    return rows.join(broadcast_if_small(losers), "doc_id", "left_anti").select("row.*")
 
 
 def heavy_groups(prints: DataFrame, counters: int) -> DataFrame:
