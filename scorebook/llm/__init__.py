@@ -1,6 +1,7 @@
 """Preparing text corpora for language-model training: filtering, deduplication, mixing, encoding and sharding.
 
-Every operator takes a frame with an integer ``doc_id`` and a ``text``, and all share these rules:
+The operators on conversations and embeddings state their own inputs. Every other one takes a frame with an integer
+``doc_id`` and a ``text``; mixing also reads ``source``, and phrase mining ``lang``. They share these rules:
 
 - A null text is an empty text. Texts are always read whole, however long.
 - A row without a ``doc_id`` cannot be referred to, and is left out.

@@ -1,9 +1,11 @@
 """Lexicons of words and word beginnings: matching them in texts, and mining them from labelled texts.
 
 A *term* is the 64-bit hash of a lower-cased word or of its first few bytes, its *stem*. Stems let a lexicon
-recognise inflections and compounds that it has not seen, in any language that writes spaces.
+recognise inflections and compounds that it has not seen, in any language that writes spaces. In the scripts that do
+not, every two neighbouring characters count as a word.
 """
 
+import unicodedata
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -13,14 +15,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.llm.batches import bounded_slices, eight_byte_view, find_sorted, owners, run_offsets, scramble, unpack
+from scorebook.llm.batches import (
+    FIRST_BYTES,
+    bounded_slices,
+    eight_byte_view,
+    expand_ranges,
+    find_sorted,
+    hash_ranges,
+    owners,
+    run_offsets,
+    runs_within,
+    scramble,
+    unpack,
+)
 from scorebook.sources.tables import staged
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 SIGNATURES = 4
 
 _IS_LETTER = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
-_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The code points of Thai and Lao, Myanmar, Khmer, kana, and the Han ideographs: from, and up to.
+_UNSPACED = np.ravel(
+    [(0x0E00, 0x0F00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0x20000, 0x40000)]
+)
 _MIN_ODDS_RATIO = 6.0
 _MIN_EVIDENCE = 11.0
 
@@ -31,34 +48,19 @@ class Words:
     def __init__(self, texts: pa.Array):
         self.lowered = pc.utf8_lower(texts)
         data, offsets = unpack(self.lowered)
-        is_letter = _IS_LETTER[data]
-        # Two-byte sequences from C2 and three-byte ones from E2 are punctuation and symbols.
-        for lead, length in ((0xC2, 2), (0xE2, 3)):
-            is_letter[(np.flatnonzero(data == lead)[:, None] + np.arange(length)).ravel()] = False
-        continues = np.zeros(len(data) + 1, bool)
-        continues[1:-1] = is_letter[1:] & is_letter[:-1]
-        continues[offsets] = False
-        starts = np.flatnonzero(is_letter & ~continues[:-1])
-        sizes = np.flatnonzero(is_letter & ~continues[1:]) + 1 - starts
-
-        eights = eight_byte_view(data)
-        heads = eights[starts] & _FIRST_BYTES[np.minimum(sizes, 8)]
-        self.hashes = ~scramble(heads)
-        longer = np.flatnonzero(sizes > 8)
-        for part in (np.minimum(sizes[longer] - 8, 8), sizes[longer] - 8):
-            self.hashes[longer] = scramble(self.hashes[longer] + eights[starts[longer] + part])
-
+        starts, sizes = _find_words(data, offsets)
+        self.hashes = hash_ranges(data, starts, sizes)
         bounds = np.searchsorted(starts, offsets)
         self.counts, self.text = np.diff(bounds), owners(bounds)
         coded = pc.dictionary_encode(pa.array(self.hashes))
         self.kind, self.distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         example = np.empty(len(self.distinct), np.int64)
         example[self.kind] = np.arange(len(starts))
-        self._heads, self._sizes = heads[example], sizes[example]
+        self._heads, self._sizes = eight_byte_view(data)[starts[example]], sizes[example]
 
     def stems(self, length: int) -> np.ndarray:
         """The stem of each distinct word, or 0 if the word is shorter."""
-        return np.where(self._sizes >= length, scramble(self._heads & _FIRST_BYTES[length]), np.uint64(0))
+        return np.where(self._sizes >= length, scramble(self._heads & FIRST_BYTES[length]), np.uint64(0))
 
     def once_per_text(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of text and kind among the ``chosen`` occurrences."""
@@ -78,6 +80,26 @@ class Words:
         return least.T
 
 
+def _find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and size of each run of letters, marks and digits of any script."""
+    leads = np.flatnonzero(data >= 0xC0)
+    four = eight_byte_view(data, ">u4")[leads].astype(np.int64)
+    widths = 2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0)
+    bits = (four >> 24 & 0x7F >> widths) << 18 | (four >> 16 & 63) << 12 | (four >> 8 & 63) << 6 | four & 63
+    code_points = pc.dictionary_encode(pa.array(np.minimum(bits >> 6 * (4 - widths), 0x10FFFF)))
+    distinct, kind = code_points.dictionary.to_numpy(), code_points.indices.to_numpy()
+    parts_words = np.array([unicodedata.category(chr(code))[0] not in "LMN" for code in distinct], bool)[kind]
+    is_unspaced = (np.searchsorted(_UNSPACED, distinct, "right") % 2 == 1)[kind] & ~parts_words
+
+    is_letter, widths = _IS_LETTER[data], np.minimum(widths, len(data) - leads)
+    is_letter[expand_ranges(leads[parts_words], widths[parts_words])] = False
+    alone, ends = leads[is_unspaced], (leads + widths)[is_unspaced]
+    starts, sizes = runs_within(is_letter, np.concatenate([offsets, alone, ends]))
+    paired = np.flatnonzero((ends[:-1] == alone[1:]) & ~np.isin(alone[1:], offsets))
+    sizes[np.searchsorted(starts, alone[paired])] = ends[paired + 1] - alone[paired]
+    return starts, sizes
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Sorted terms, each with its ``strength``: the log odds ratio of meeting it in a text with label 1."""
@@ -116,11 +138,11 @@ class Lexicon:
         return strengths
 
 
-def mine_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
+def mine_lexicon(examples: DataFrame) -> Lexicon:
     """The terms that mark texts with a high ``label``, from rows of ``text`` and a ``label`` between 0 and 1.
 
     A word counts once per text. A term needs a large odds ratio, and a likelihood ratio that chance rarely reaches
-    among so many terms. The ``max_terms`` with the best evidence make the lexicon.
+    among so many terms. All such terms are collected, so the caller must bound the ``examples``.
     """
     tallies = examples.select("text", "label").mapInArrow(_tally_terms, "term long, marked long, seen long")
     sums = [F.sum(name).alias(name) for name in ("marked", "seen")]
@@ -132,19 +154,14 @@ def mine_lexicon(examples: DataFrame, max_terms: int) -> Lexicon:
         share = (marked + base) / (seen + 1)
         strength = F.log(share / (1 - share) * (1 - base) / base)
         evidence = marked * F.log(share / base) + (seen - marked) * F.log((1 - share) / (1 - base))
-        best = (
-            counts.where((F.exp(strength) >= _MIN_ODDS_RATIO) & (evidence >= _MIN_EVIDENCE))
-            .orderBy(evidence.desc(), "term")
-            .limit(max_terms)
-            .select("term", strength.alias("strength"))
-            .toArrow()
-        )
+        telling = counts.where((F.exp(strength) >= _MIN_ODDS_RATIO) & (evidence >= _MIN_EVIDENCE))
+        best = telling.select("term", strength.alias("strength")).toArrow()
     return Lexicon.of(best["term"].to_numpy().view(np.uint64), best["strength"].to_numpy())
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labels are summed in thousandths, as whole numbers, so that the order of the sums cannot matter."""
-    for batch in bounded_slices(batches, max_bytes=8 << 20):
+    for batch in bounded_slices(batches, max_bytes=2 << 20):
         words = Words(batch["text"])
         texts, kinds = words.once_per_text()
         marked = np.bincount(kinds, np.round(1000 * batch["label"].to_numpy())[texts]).astype(np.int64)

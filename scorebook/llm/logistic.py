@@ -24,15 +24,17 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
-def fit_logistic(sample: DataFrame, width: int, base_rate: float, penalty: float = 1.0) -> LinearClassifier:
-    """Fit rows of ``features``, an array of ``width`` numbers, to a ``label`` from 0 to 1, by damped Newton steps.
+def fit_logistic(sample: DataFrame, expected: np.ndarray, base_rate: float, penalty: float = 1.0) -> LinearClassifier:
+    """Fit rows of ``features`` to a ``label`` from 0 to 1, by damped Newton steps.
 
-    ``sample`` is collected, so the caller must bound it. Without rows, every probability is ``base_rate``.
+    The penalty draws the weights to those ``expected``, and the intercept to ``base_rate``, so without rows these
+    are the result. ``sample`` is collected, so the caller must bound it.
     """
-    rows = sample.select("doc_id", "features", "label").toArrow().sort_by("doc_id")
+    rows = sample.select("doc_id", "features", "label").toArrow().sort_by("label").sort_by("doc_id")
+    width = len(expected)
     labels = rows["label"].to_numpy()
     design = np.column_stack([pc.list_flatten(rows["features"]).to_numpy().reshape(-1, width), np.ones(len(labels))])
-    prior = np.append(np.zeros(width), np.log(base_rate / (1 - base_rate)))
+    prior = np.append(expected, np.log(base_rate / (1 - base_rate)))
 
     def loss(weights: np.ndarray) -> float:
         log_odds = design @ weights

@@ -12,7 +12,6 @@ from scorebook.llm import corpus, mixing, quality_rules, sharding, simhash, site
 from scorebook.llm.collocations import find_collocations, top_collocations
 from scorebook.llm.embedding_dedup import find_similar_vectors
 from scorebook.llm.exact_dedup import find_exact_duplicates
-from scorebook.llm.logistic import LinearClassifier
 from scorebook.llm.repeated_passages import remove_repeated_passages
 from scorebook.llm.sentence_pieces import encode_documents
 from scorebook.llm.token_files import read_token_documents, write_token_files
@@ -68,7 +67,11 @@ LEADING_COLLOCATIONS_SQL = r"""
     QUALIFY rank <= 2000
 """
 
-_MARKUP = r"(?is)<(script|style|head|nav|footer)\b.*?(?:</\1>|\z)|<!--.*?(?:-->|\z)|<[^<>]*+>|&#?\w++;"
+# As in a browser, an unclosed script, style or comment runs to the end. Any other unclosed element loses only its tag.
+_MARKUP = (
+    r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    r"|<(head|nav|footer)\b(?:[^<]++|<(?!/?\2\b))*+</\2\s*>|<[^<>]*+>|&#?\w++;"
+)
 
 
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -76,6 +79,11 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def page_text(html: Column) -> Column:
+    """A web page without its markup, head, navigation and footer."""
+    return F.regexp_replace(html, _MARKUP, "\n")
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be toxic, by a classifier trained on weak labels."""
     docs = _documents(spark, data_dir)
@@ -100,7 +108,7 @@ def page_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each web page's quality, from its text without markup and from the host and folder in its URL."""
     classifier = _quality_classifier(spark, data_dir)
     pages = read_table(spark, data_dir, "pages").select(
-        F.col("page_id").alias("doc_id"), F.regexp_replace("html", _MARKUP, "\n").alias("text"), "url"
+        F.col("page_id").alias("doc_id"), page_text(F.col("html")).alias("text"), "url"
     )
     scored = site_quality.score_quality(pages, classifier, **site_quality.url_site(F.col("url")))
     return scored.withColumnRenamed("doc_id", "page_id")
@@ -192,7 +200,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def _quality_classifier(spark: SparkSession, data_dir: str) -> LinearClassifier:
+def _quality_classifier(spark: SparkSession, data_dir: str) -> site_quality.QualityClassifier:
     return site_quality.train_quality_classifier(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
 
 

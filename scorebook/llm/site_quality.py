@@ -1,20 +1,24 @@
 """Quality scores that weigh a document's own text against the record of its site, by hierarchical empirical Bayes.
 
-A logistic classifier turns each text's measures into a probability. These probabilities are modelled as varying
-around their path's mean, paths around their host's, and hosts around the corpus's. The three variances are
+A logistic classifier turns each text's measures, and the familiarity of its words and letter triples, into a
+probability. These probabilities are modelled as varying around their path's mean, paths around their host's, and hosts
+around the corpus's. The three variances are
 estimated from grouped sums over all documents, and decide how far a sparse path is shrunk toward its host, and a
 sparse host toward the corpus. The path's posterior, without the document itself, then replaces the corpus-wide
 prior in the document's odds. Where sites do not differ, the variances vanish and the text alone decides.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.nested import let
-from scorebook.llm import corpus, quality_rules
+from scorebook.llm import corpus, fluency, quality_rules
+from scorebook.llm.batches import bounded_slices
 from scorebook.llm.logistic import LinearClassifier, fit_logistic
 from scorebook.operators.frames import spread
 from scorebook.operators.keyed import join_salted
@@ -22,7 +26,15 @@ from scorebook.sources.tables import scratch_table, staged
 
 _BASE_RATE = 0.8
 _SURE = 1e-4
-_FEATURES = 2 * len(quality_rules.RATIOS) + 1
+_FEATURES = 2 * len(quality_rules.RATIOS) + 1 + fluency.N_FEATURES
+_GARBLE_EVERY = 4
+
+
+class QualityClassifier(NamedTuple):
+    """The words and letter triples of good documents, and the weights of all evidence."""
+
+    familiar: fluency.Fluency
+    linear: LinearClassifier
 
 
 class Priors(NamedTuple):
@@ -42,26 +54,52 @@ def url_site(url: Column) -> Mapping[str, Column]:
 
 def train_quality_classifier(
     docs: DataFrame, labels: DataFrame, label: str = "quality", max_train_rows: int = 20_000
-) -> LinearClassifier:
-    """Fit to at most ``max_train_rows`` labelled documents outside the held-out fold. Null labels are unknown."""
+) -> QualityClassifier:
+    """Fit to at most ``max_train_rows`` labelled documents outside the held-out fold. Null labels are unknown.
+
+    Labels seldom cover noise that has the shape of prose, so a garbled copy of every fourth good document is added
+    as a bad one. Of rows that share a ``doc_id``, the last text by code point is learned from.
+    """
     rows = corpus.texts(docs)
     known = corpus.training_labels(labels, label).join(rows, "doc_id", "left_semi")
-    with staged(corpus.bounded_sample(known, max_train_rows), "quality-labels") as chosen:
-        sample = spread(rows).join(F.broadcast(chosen), "doc_id").select("doc_id", "label", _features())
-        return fit_logistic(sample.dropDuplicates(["doc_id"]), _FEATURES, _BASE_RATE, penalty=0.1)
-
-
-def score_quality(docs: DataFrame, classifier: LinearClassifier, host: Column, path: Column) -> DataFrame:
+    chosen = rows.join(F.broadcast(corpus.bounded_sample(known, max_train_rows)), "doc_id")
+    with staged(chosen.groupBy("doc_id", "label").agg(F.max("text").alias("text")), "quality-sample") as sample:
+        is_good = F.col("label") > 0.5
+        familiar = fluency.Fluency.learn(sample.where(is_good))
+
+        def featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in bounded_slices(batches):
+                spoilt = batch.filter(batch["is_garbled"])
+                for part, texts, scale in ((batch, batch["text"], 1), (spoilt, fluency.garble(spoilt["text"]), 0)):
+                    features = pa.array(list(_evidence(part, texts, familiar)), pa.list_(pa.float64()))
+                    marks = scale * part["label"].to_numpy()
+                    yield pa.record_batch({"doc_id": part["doc_id"], "label": marks, "features": features})
+
+        has_letters_to_garble = F.regexp_count("text", F.lit("[a-z]{4}")) * 20 > F.length("text")
+        is_garbled = is_good & (F.xxhash64("text") % _GARBLE_EVERY == 0) & has_letters_to_garble
+        measured = spread(sample).select("*", _measures(), is_garbled.alias("is_garbled"))
+        examples = measured.mapInArrow(featured, "doc_id long, label double, features array<double>")
+        return QualityClassifier(familiar, fit_logistic(examples, np.zeros(_FEATURES), _BASE_RATE, penalty=0.1))
+
+
+def score_quality(docs: DataFrame, classifier: QualityClassifier, host: Column, path: Column) -> DataFrame:
     """Score every row by its text and by the site that the ``host`` and ``path`` expressions name.
 
     The columns are those of :func:`pool_over_sites`. A null or empty text has no evidence in its favour, and gets
     the lowest ``text_score``.
     """
     rows = spread(corpus.texts(docs, host.cast("string").alias("host"), path.cast("string").alias("path")))
-    terms = F.zip_with(_features(), F.lit(classifier.weights.tolist()), lambda value, weight: value * weight)
-    log_odds = F.aggregate(terms, F.lit(classifier.intercept), lambda total, term: total + term)
-    text_score = F.when(F.col("text").rlike(corpus.WORD), _probability(log_odds)).otherwise(0.0)
-    evidence = rows.select("doc_id", "host", "path", text_score.alias("text_score"))
+    shared = docs.sparkSession.sparkContext.broadcast(classifier.familiar.counts)
+    linear = classifier.linear
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in bounded_slices(batches):
+            scores = linear.probability(_evidence(batch, batch["text"], fluency.Fluency(shared.value)))
+            scores *= np.asarray(batch["has_words"])
+            yield batch.select(["doc_id", "host", "path"]).append_column("text_score", pa.array(scores))
+
+    measured = rows.select("*", _measures(), F.col("text").rlike(corpus.WORD).alias("has_words"))
+    evidence = measured.mapInArrow(scored, "doc_id long, host string, path string, text_score double")
     return pool_over_sites(scratch_table(evidence, "text-scores"))
 
 
@@ -127,7 +165,12 @@ def estimate_priors(paths: DataFrame) -> Priors:
     return Priors(mean, between_hosts, between_paths, within)
 
 
-def _features() -> Column:
+def _evidence(rows: pa.RecordBatch, texts: pa.Array, familiar: fluency.Fluency) -> np.ndarray:
+    measures = rows["measures"].flatten().to_numpy().reshape(len(rows), _FEATURES - fluency.N_FEATURES)
+    return np.hstack([measures, familiar.features(texts)])
+
+
+def _measures() -> Column:
     """Each ratio of the text on two scales, one of which saturates early, and its length."""
 
     def scaled(measures: Column) -> Column:
@@ -135,7 +178,7 @@ def _features() -> Column:
         early = [F.least(5 * ratio, F.lit(1.0)) for ratio in ratios]
         return F.array(*map(F.log1p, ratios), *early, F.log1p(measures["n_words"]) / 10)
 
-    return let(quality_rules.verdict(F.col("text"), rules=()), scaled).alias("features")
+    return let(quality_rules.verdict(F.col("text"), rules=()), scaled).alias("measures")
 
 
 def _sum(term: Column) -> Column:

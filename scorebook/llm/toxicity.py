@@ -24,7 +24,7 @@ from scorebook.llm.batches import bounded_slices
 from scorebook.llm.label_model import LabelModel, fit_label_model
 from scorebook.llm.lexicons import SIGNATURES, Lexicon, Words, mine_lexicon
 from scorebook.llm.logistic import LinearClassifier, fit_logistic
-from scorebook.llm.toxicity_voters import POLARITY, STRONG, WORD_LISTS, Hits, cast_votes
+from scorebook.llm.toxicity_voters import PATTERNS, POLARITY, STRONG, WORD_LISTS, Hits, cast_votes, match_patterns
 from scorebook.operators.frames import spread
 from scorebook.sources.tables import staged
 
@@ -34,6 +34,8 @@ _COUNT_STEPS = (1, 2, 4)
 _DENSITY_STEPS = (0.004, 0.008, 0.016, 0.032)
 _WORD_COLUMNS = 64
 _WIDTH = len(_STRENGTH_TIERS) * (2 * len(_COUNT_STEPS) + len(_DENSITY_STEPS)) + _WORD_COLUMNS
+# An abusive turn of phrase decides a text, unless the corpus shows otherwise. A sample may well hold none.
+_EXPECTED_WEIGHTS = np.append(np.zeros(_WIDTH), np.full(len(PATTERNS), 9.0))
 _VOTER_BITS = 1 << np.arange(len(POLARITY))
 
 
@@ -53,31 +55,31 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_train_rows: int = 15_000, max_terms: int = 5_000
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", max_train_rows: int = 15_000
 ) -> ToxicityModel:
     """Train on ``docs`` and the 0 or 1 in ``labels`` for some of them, or for none. Null labels are unknown.
 
-    The lexicons and the classifier are fitted to at most ``max_train_rows`` labelled documents and as many others,
-    and hold at most ``max_terms`` terms. The label model counts the votes on every row, repeats included.
+    The lexicons and the classifier are fitted to at most ``max_train_rows`` labelled documents and as many others.
+    The label model counts the votes on every row, repeats included.
     """
     rows, known = corpus.texts(docs), corpus.training_labels(labels, label)
     with staged(_sample(rows, known, max_train_rows), "toxicity-sample") as drawn:
         with staged(_originals(spread(drawn)), "toxicity-originals") as originals:
             sample = spread(drawn).join(F.broadcast(originals), "doc_id", "left_semi")
             labelled = sample.where(F.col("label").isNotNull())
-            mined = mine_lexicon(labelled, max_terms)
-            label_model = _fit_votes(spread(rows).unionByName(labelled, allowMissingColumns=True), mined)
+            mined = mine_lexicon(labelled)
+            label_model = _fit_votes(spread(rows).join(F.broadcast(labelled.drop("text")), "doc_id", "left"), mined)
 
             def posterior(words: Words) -> np.ndarray:
                 return label_model.posterior(cast_votes(words, mined))
 
             examples = sample.drop("label")
             relabelled = _from_words(examples, "label double, text string", lambda w: [posterior(w), w.lowered])
-            vocabulary = mine_lexicon(relabelled, max_terms) | Lexicon.of_words(chain(*WORD_LISTS.values()), STRONG)
+            vocabulary = mine_lexicon(relabelled) | Lexicon.of_words(chain(*WORD_LISTS.values()), STRONG)
             featured = _from_words(
                 examples, "label double, features array<double>", lambda w: [posterior(w), _features(w, vocabulary)]
             )
-            return ToxicityModel(vocabulary, fit_logistic(featured, _WIDTH, _BASE_RATE), label_model)
+            return ToxicityModel(vocabulary, fit_logistic(featured, _EXPECTED_WEIGHTS, _BASE_RATE), label_model)
 
 
 def _sample(rows: DataFrame, known: DataFrame, max_rows: int) -> DataFrame:
@@ -106,7 +108,7 @@ def _fit_votes(rows: DataFrame, mined: Lexicon) -> LabelModel:
 
 
 def _features(words: Words, vocabulary: Lexicon) -> np.ndarray:
-    """Saturating counts and densities of the vocabulary by strength, then its words hashed into a few columns."""
+    """Saturating counts and densities of the vocabulary by strength, its hashed words, and the patterns."""
     strengths = np.maximum(vocabulary.word_strengths(words), vocabulary.stem_strengths(words))
     columns = []
     for tier in _STRENGTH_TIERS:
@@ -116,7 +118,7 @@ def _features(words: Words, vocabulary: Lexicon) -> np.ndarray:
     texts, kinds = words.once_per_text(np.flatnonzero((strengths > 0)[words.kind]))
     bag = np.zeros((len(words.counts), _WORD_COLUMNS))
     bag[texts, words.distinct[kinds] % _WORD_COLUMNS] = np.minimum(5 / np.sqrt(words.counts[texts]), 1)
-    return np.column_stack([*columns, bag])
+    return np.column_stack([*columns, bag, *match_patterns(words)])
 
 
 def _from_words(rows: DataFrame, schema: str, compute: Callable[[Words], list]) -> DataFrame:

@@ -80,5 +80,9 @@ def cast_votes(words: Words, mined: Lexicon) -> np.ndarray:
     listed["any"] = np.logical_or.reduce(list(listed.values()))
     hits = {name: Hits.of(words, marks) for name, marks in listed.items()}
     by_lexicon = [voter.fires(hits[voter.lexicon]) for voter in LEXICON_VOTERS]
-    by_pattern = [pc.match_substring_regex(words.lowered, pattern) for pattern in PATTERNS.values()]
-    return np.column_stack(by_lexicon + [found.to_numpy(zero_copy_only=False) for found in by_pattern])
+    return np.column_stack(by_lexicon + match_patterns(words))
+
+
+def match_patterns(words: Words) -> list[np.ndarray]:
+    """For each pattern, which texts hold it."""
+    return [np.asarray(pc.match_substring_regex(words.lowered, pattern)) for pattern in PATTERNS.values()]

@@ -1,9 +1,12 @@
 """Shards fill by weight, and rows move only where the tree changes."""
 
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from scorebook.llm import queries, sharding
@@ -32,6 +35,27 @@ def test_slots_have_no_gaps_and_growth_moves_rows_only_to_the_new_shard(spark, c
     assert all(sorted(taken) == list(range(len(taken))) for taken in slots.values())
 
 
+def test_the_descent_equals_a_plain_one(spark):
+    topology = [[[Shard(0, 2), Shard(1)], [Shard(2, 0.5)]], [[Shard(3, 3), Shard(4)]]]
+
+    def weight(part):
+        return part.weight if isinstance(part, Shard) else sum(map(weight, part))
+
+    def wait(key, path, part):
+        hashed = 42
+        for data in (struct.pack("<q", key), "/".join(map(str, path)).encode(), struct.pack("<i", 0)):
+            hashed = xxhash.xxh64_intdigest(data, hashed)
+        return -math.log(((hashed >> 12) + 0.5) / 2**52) / weight(part)
+
+    def descend(key, part, path=()):
+        if isinstance(part, Shard):
+            return part.number
+        first = min(range(len(part)), key=lambda at: wait(key, (*path, at), part[at]))
+        return descend(key, part[first], (*path, first))
+
+    assert placements(spark, topology) == [tuple(descend(key, topology) for key in range(N_KEYS))]
+
+
 def test_every_shard_count_is_balanced_and_one_more_takes_only_its_own_rows(spark):
     trees = placements(spark, *map(even_topology, range(1, 12)))
     for count, (before, after) in enumerate(zip(trees, trees[1:]), start=1):

@@ -1,11 +1,15 @@
 """Quality scores are accurate on held-out documents, and sites weigh as much as their evidence warrants."""
 
+import random
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook.llm import queries, site_quality
 from scorebook.operators.frames import small_frame
+from tests.llm.support import frame
 from tests.support.compare import table_rows
 
 EVIDENCE = "doc_id BIGINT, host STRING, path STRING, text_score DOUBLE"
@@ -36,6 +40,31 @@ def test_held_out_accuracy(spark, sample_dir):
     assert np.mean([scores[row["doc_id"]].predicted == row["quality"] for row in labels]) > 0.97
 
 
+def test_noise_in_the_shape_of_good_prose_is_rejected(spark, sample_dir):
+    rng, good = random.Random(1), {row["doc_id"] for row in table_rows(sample_dir, "labels") if row["quality"]}
+
+    def consonants(word):
+        return "".join(rng.choices("bcdfghjklmnpqrstvwxz", k=len(word[0])))
+
+    originals = [row for row in table_rows(sample_dir, "documents") if row["doc_id"] in good]
+    noise = [row | {"text": re.sub(r"\w{5,}", consonants, row["text"])} for row in originals]
+    docs, labels = (spark.read.parquet(f"{sample_dir}/{name}.parquet") for name in ("documents", "labels"))
+    classifier = site_quality.train_quality_classifier(docs, labels)
+    scores = site_quality.score_quality(frame(spark, noise), classifier, F.col("source"), F.col("lang"))
+    assert np.mean([row.kept for row in scores.collect()]) < 0.02
+
+
+def test_awkward_and_very_long_texts_are_all_scored(spark, awkward_dir):
+    scores = queries.document_quality(spark, awkward_dir).collect()
+    assert len(scores) == len(table_rows(awkward_dir, "documents")) and all(0 <= row.score <= 1 for row in scores)
+
+
+def test_an_unclosed_element_does_not_take_the_page_with_it(spark):
+    pages = ["<head><title>t</title></head><nav><a>menu</a></nav>kept<script>1<2", "<head><meta><body><nav><p>kept"]
+    texts = spark.range(1).select(*[queries.page_text(F.lit(page)) for page in pages]).first()
+    assert [text.split() for text in texts] == [["kept"], ["kept"]]
+
+
 def test_every_page_is_scored_under_its_host(spark, sample_dir):
     scores = queries.page_quality(spark, sample_dir).collect()
     urls = {row["page_id"]: row["url"].lower() for row in table_rows(sample_dir, "pages")}

@@ -6,6 +6,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
 
 from scorebook.llm import queries
 from scorebook.llm.label_model import fit_label_model
@@ -54,8 +55,26 @@ def test_invented_abuse_is_learned_from_the_training_fold_alone(spark):
 def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     docs = frame(spark, planted_corpus(["idiot", "moron", "fool", "jerk", "zxqor", "qzyrk"]))
     model = train_toxicity(docs, small_frame(spark, [], LABELS))
-    unseen = frame(spark, numbered([prose(999), f"{prose(999)} Zxqor, qzyrk! zxqor qzyrk", None]))
-    assert [row.score >= 0.5 for row in model.score(unseen).orderBy("doc_id").collect()] == [False, True, False]
+    # This made-up threat has no listed word, and the corpus has nothing like it.
+    threat = f"{prose(998)} I will kill you."
+    unseen = frame(spark, numbered([prose(999), f"{prose(999)} Zxqor, qzyrk! zxqor qzyrk", None, threat]))
+    assert [row.score >= 0.5 for row in model.score(unseen).orderBy("doc_id").collect()] == [False, True, False, True]
+
+
+def test_awkward_and_very_long_texts_are_all_scored(spark, awkward_dir):
+    scores = queries.toxicity_scores(spark, awkward_dir).collect()
+    assert len(scores) == len(table_rows(awkward_dir, "documents")) and all(0 <= row.score <= 1 for row in scores)
+
+
+def test_words_are_those_of_a_plain_search_and_every_byte_of_them_counts():
+    long_words = " ".join("a" * 40 + middle + "a" * 40 for middle in ("", "a", "b", "c", "b"))
+    texts = [long_words, "Été—ÉTÉ «ΟΔΟΣ» x😀y", "漢字、漢字。ab漢", "字", "", prose(1, 30_000)]
+    pattern = r"(?=(\p{Han}{1,2})).|([[\p{L}\p{M}\p{N}]--\p{Han}]+)"
+    searched = [regex.findall(pattern, text.lower(), regex.V1) for text in texts]
+    expected = [(at, "".join(groups)) for at, matches in enumerate(searched) for groups in matches]
+    kinds = {word: kind for kind, word in enumerate(dict.fromkeys(word for _, word in expected))}
+    found = Words(pa.array(texts))
+    assert list(zip(found.text, found.kind)) == [(at, kinds[word]) for at, word in expected]
 
 
 def test_the_label_model_finds_accuracies_and_a_copying_voter_without_labels():
