@@ -1,5 +1,7 @@
 """Encoding batches of texts with a ``tokenizers`` model, without encoding any word twice."""
 
+import json
+import re
 from array import array
 from collections.abc import Iterable
 
@@ -12,14 +14,23 @@ from scorebook.llm.batches import PieceCache, offsets_of, unpack
 
 # The Latin letters, but for İ: its lower case ends in a combining dot, which joins the punctuation after it.
 _WORD_AND_MARKS = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-įı-ſ]+)(?P<marks>[.,;:!?]*)$"
+# The steps before the model that are known to treat each word alone, as a tokenizer's definition states them.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_STEPS = (
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+)
 _PROBE = " It's  two\tWords,\n\nthen\r\n3 .\x0b\x0cMORE unbelievabilities?! Été; Straße... "
 
 
 class TokenEncoder:
     """Gives the ids that the tokenizer gives for each whole text, followed by ``end_id``.
 
-    Many tokenizers drop white space and case, and part letters from punctuation. If a probe shows that this one
-    does, texts are encoded word by word through caches; otherwise the tokenizer gets them whole.
+    Many tokenizers drop white space and case, and part letters from punctuation. If its definition and a probe both
+    show that this one does, texts are encoded word by word through caches; otherwise the tokenizer gets them whole.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -28,7 +39,8 @@ class TokenEncoder:
         self._tokenizer.no_padding()
         self._dtype = np.uint16 if max(end_id, *self._tokenizer.get_vocab().values()) < 1 << 16 else np.uint32
         self._words, self._parts = PieceCache(self._encode_words), PieceCache(self._encode_parts)
-        self._by_word = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
+        passes_probe = self._encode_by_word(pa.array([_PROBE]))[0].tolist() == self._ids(_PROBE)
+        self._by_word = passes_probe and _treats_words_alone(json.loads(definition))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and where each text starts."""
@@ -61,5 +73,13 @@ class TokenEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _treats_words_alone(definition: dict) -> bool:
+    """Whether all steps are known ones, and no added token can span two words or lie inside a plain one."""
+    normalizer, splitter = (definition[name] or {} for name in ("normalizer", "pre_tokenizer"))
+    steps = [*normalizer.get("normalizers", [normalizer]), *splitter.get("pretokenizers", [splitter])]
+    known_steps = all(any(known.items() <= step.items() for known in _WORDWISE_STEPS) for step in steps)
+    return known_steps and all(re.fullmatch(r"[<\[]\S+", token["content"]) for token in definition["added_tokens"])
+
+
 def _blobs(lists: Iterable[list[int]]) -> pa.Array:
     return pa.array((array("i", ids).tobytes() for ids in lists), pa.binary())

@@ -68,10 +68,17 @@ def test_encoding_word_by_word_equals_encoding_whole_texts():
         assert found == [row["ids"] for row in by_library(numbered(texts))]
 
 
-@pytest.mark.parametrize("max_bytes", [0, 1 << 20])
-def test_a_full_cache_starts_afresh(max_bytes):
+@pytest.mark.parametrize("max_bytes, expected", [(0, "abcbac"), (59, "abcac"), (1 << 20, "abc")])
+def test_a_full_cache_starts_afresh(max_bytes, expected):
     encoded = []
     cache = PieceCache(lambda new: encoded.extend(new.to_pylist()) or new.cast(pa.binary()), max_bytes)
     for pieces in (["a", "b", "a"], ["c", "b"], ["a", "c", ""]):
         assert cache.lookup(pa.array(pieces)).to_pylist() == [piece.encode() for piece in pieces]
-    assert encoded == (["a", "b", "c", ""] if max_bytes else ["a", "b", "c", "a", ""])
+    assert encoded == list(expected)
+
+
+def test_added_tokens_give_the_librarys_ids():
+    tokenizer, text = Tokenizer.from_file(queries.tokenizer_file(queries.WORD_TOKENIZER)), "zorblax in new york"
+    tokenizer.add_tokens(["zorblax", "new york"])
+    ids, _ = TokenEncoder(tokenizer.to_str(), 1).encode(pa.array([text]))
+    assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1] and len(ids) == 4
