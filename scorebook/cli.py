@@ -9,36 +9,57 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook import schemas
-from scorebook.cricket import audit, loading, publishing
+from scorebook.cricket import audit, enforced, landing, loading, publishing
+from scorebook.cricket.buckets import publish_in_buckets
 from scorebook.cricket.catalog import publish_to_catalog
 from scorebook.cricket.compaction import compact_warehouse
+from scorebook.cricket.documents import parse_documents
 from scorebook.cricket.export import export_warehouse
+from scorebook.cricket.forecast import forecast_held_out
 from scorebook.cricket.indexes import KEYS, DeliveryIndexes
 from scorebook.cricket.repair import repair_report, repair_warehouse
 from scorebook.cricket.warehouse import REJECTS, Warehouse
+from scorebook.operators.frames import small_frame, spread
+from scorebook.operators.matching import Matching
 from scorebook.plans import named_queries
-from scorebook.premium import quotes, training
+from scorebook.premium import quotes, training, tuning
+from scorebook.premium.export import export_model, learned_values
+from scorebook.premium.model import PremiumModel
+from scorebook.premium.policies import clean_policies, train_and_validation, with_split
 from scorebook.premium.profiling import infer_export_schema
 from scorebook.premium.registry import Registry
 from scorebook.session import build_session
-from scorebook.sources.archives import unpack_archive_folder
+from scorebook.sources.archives import LANDED_CONTENT_BYTES, unpack_archive_folder
 from scorebook.sources.database import Database
 from scorebook.sources.folders import read_document_folder
-from scorebook.sources.tables import write_table
+from scorebook.sources.store import Store
+from scorebook.sources.tables import staged, write_table
 
 
 def _rejects(warehouse: Warehouse) -> DataFrame:
     return warehouse.table(REJECTS).select("file_id", "path", "reason", "detail")
 
 
+def _database(spark: SparkSession, connection: str) -> Database:
+    options = json.loads(Path(connection).read_text(encoding="utf-8"))
+    return Database(spark, options.pop("url"), options)
+
+
+def land(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Keep the untouched bytes of every document in a folder of ZIP archives, and list what the store holds."""
+    store = Store(spark, args.store)
+    landing.land_files(store, unpack_archive_folder(spark, args.folder, max_content_bytes=LANDED_CONTENT_BYTES))
+    return landing.landed_files(store)
+
+
 def load_archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of ZIP archives into a warehouse, and show the rejected documents."""
-    return _rejects(loading.load_archive_folder(spark, args.folder, args.warehouse, args.sample))
+    return _rejects(loading.load_archive_folder(spark, args.folder, args.warehouse, args.sample, args.matching))
 
 
 def load_documents(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load a folder of JSON documents into a warehouse, and show the rejected ones."""
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = Warehouse(spark, args.warehouse, args.matching)
     loading.load_documents(warehouse, read_document_folder(spark, args.folder))
     return _rejects(warehouse)
 
@@ -80,6 +101,11 @@ def catalog(spark: SparkSession, args: argparse.Namespace) -> None:
     publish_to_catalog(Warehouse.existing(spark, args.warehouse).tables(), args.database, args.location)
 
 
+def buckets(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish a warehouse as catalog tables in buckets by match, which sum and join per match without a shuffle."""
+    publish_in_buckets(Warehouse.existing(spark, args.warehouse).tables(), args.database, args.location, args.count)
+
+
 def index(spark: SparkSession, args: argparse.Namespace) -> None:
     """Index a warehouse's deliveries by match and innings, by batter and by bowler."""
     DeliveryIndexes.build(Warehouse.existing(spark, args.warehouse).table("deliveries"), args.indexes)
@@ -93,17 +119,46 @@ def lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy a warehouse to a database. The connection is a JSON file of JDBC options: url, user and so on."""
-    options = json.loads(Path(args.connection).read_text(encoding="utf-8"))
-    database = Database(spark, options.pop("url"), options)
-    return export_warehouse(Warehouse.existing(spark, args.warehouse).tables(), database, args.output)
+    tables = Warehouse.existing(spark, args.warehouse).tables()
+    return export_warehouse(tables, _database(spark, args.connection), args.output)
+
+
+def load_database(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a warehouse and a folder of JSON documents into a database that enforces the keys, and list those."""
+    tables, database = Warehouse.existing(spark, args.warehouse).tables(), _database(spark, args.connection)
+    with staged(parse_documents(spread(read_document_folder(spark, args.folder))), "parsed-documents") as parsed:
+        enforced.load_database(database, tables, parsed, args.output)
+    return enforced.describe_keys(database)
+
+
+def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit and save a model of innings totals, and show its forecasts for the matches that were held out."""
+    warehouse = Warehouse.existing(spark, args.warehouse)
+    return forecast_held_out(warehouse.table("deliveries"), warehouse.table("match_headers"), args.model)
 
 
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Train and compare the premium models on a folder of CSV exports, and promote the best."""
+    """Train and compare the premium models on a folder of CSV exports, and promote the best. A rerun resumes."""
     schema = infer_export_schema(spark, args.folder) if args.infer_schema else schemas.POLICIES
     return training.train_from_exports(spark, args.folder, args.output, schema)
 
 
+def tune(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Search a model's settings on a Parquet table of policies. The grid is JSON, such as {"max_depth": [4, 8]}."""
+    grid = tuning.settings_grid(**json.loads(args.grid))
+    with staged(clean_policies(spark.read.parquet(args.policies)), "cleaned-policies") as rows:
+        ranked = tuning.tune(rows, training.CANDIDATES[args.model], grid, args.output)
+    listed = [one._asdict() | {"settings": json.dumps(one.settings)} for one in ranked]
+    return small_frame(spark, listed, "settings STRING, rmse_cv DOUBLE, validation_rmse DOUBLE, folder STRING")
+
+
+def save_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fit a model to a Parquet table of policies, save it as a PipelineModel, and show what it has learned."""
+    with staged(with_split(clean_policies(spark.read.parquet(args.policies))), "split-policies") as rows:
+        export_model(*train_and_validation(rows), training.CANDIDATES[args.model], args.output)
+    return learned_values(PremiumModel.load(spark, args.output))
+
+
 def price(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Price a Parquet table of quote requests with a registry's production model."""
     model = Registry(spark, args.registry).load_production_model(training.EXPERIMENT)
@@ -119,6 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="scorebook", description=__doc__)
     parser.add_argument("--show", type=int, default=20, metavar="N", help="how many result rows to print")
     parser.add_argument("--save", metavar="PATH", help="write the whole result to a new Parquet table")
+    parser.add_argument("--matching", type=Matching, choices=Matching, help="how a new warehouse compares text")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Callable[..., DataFrame | None], *positionals: str) -> argparse.ArgumentParser:
@@ -129,6 +185,7 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(positional)
         return subparser
 
+    add(land, "folder", "store")
     add(load_archives, "folder", "warehouse").add_argument(
         "--sample",
         type=int,
@@ -145,15 +202,20 @@ def _parser() -> argparse.ArgumentParser:
     add(compact, "warehouse")
     add(repair, "warehouse", "output")
     add(catalog, "warehouse", "database", "location")
+    add(buckets, "warehouse", "database", "location").add_argument("--count", type=int, help="the number of buckets")
     add(index, "warehouse", "indexes")
     by_key = add(lookup, "indexes")
     by_key.add_argument("index", choices=KEYS)
     by_key.add_argument("key")
     by_key.add_argument("innings", type=int, nargs="?")
     add(export, "warehouse", "connection", "output")
+    add(load_database, "warehouse", "folder", "connection", "output")
+    add(forecast, "warehouse", "model")
     add(train, "folder", "output").add_argument(
         "--infer-schema", action="store_true", help="take the features from the files instead of the standard columns"
     )
+    for command in (add(tune, "policies", "grid", "output"), add(save_model, "policies", "output")):
+        command.add_argument("--model", choices=training.CANDIDATES, default="Linear Regression")
     add(price, "registry", "requests", "output")
     add(query, "tables").add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     return parser

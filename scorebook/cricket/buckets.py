@@ -18,7 +18,9 @@ DEFAULT_BUCKETS = 8
 _BUCKET_IN_FILE_NAME = r"_(\d+)\.[^_]*$"
 
 
-def publish_in_buckets(tables: Mapping[str, DataFrame], database: str, location: str, n_buckets: int | None = None) -> None:
+def publish_in_buckets(
+    tables: Mapping[str, DataFrame], database: str, location: str, n_buckets: int | None = None
+) -> None:
     """Copy the headers, innings and deliveries to ``location``, as the catalog tables matches, innings and deliveries.
 
     Without ``n_buckets``, tables that were published there before keep their number. The names move to the new copies
@@ -31,6 +33,8 @@ def publish_in_buckets(tables: Mapping[str, DataFrame], database: str, location:
     if n_buckets < 2:
         raise ValueError(f"there must be at least 2 buckets, not {n_buckets}")
     create_database(spark, database, store.root)
+    names = {name: f"{quoted(database)}.{PUBLISHED_NAMES[name]}" for name in PER_MATCH}
+    existing = {name: _n_buckets(spark, table) for name, table in names.items() if spark.catalog.tableExists(table)}
     batch = store.begin()
 
     def write(name: str) -> None:
@@ -44,12 +48,9 @@ def publish_in_buckets(tables: Mapping[str, DataFrame], database: str, location:
 
     map_concurrently(spark, write, PER_MATCH)
     batch.commit(n_buckets=n_buckets)
-    for name in PER_MATCH:
-        table, (folder,) = f"{quoted(database)}.{PUBLISHED_NAMES[name]}", store.folders(PUBLISHED_NAMES[name])
-        described = _describe(spark, table) if spark.catalog.tableExists(table) else {}
-        if described and (described["Type"], described.get("Bucket Columns")) != ("EXTERNAL", "[`match_id`]"):
-            raise ValueError(f"{table} exists, and was not published in buckets")
-        if described.get("Num Buckets") == str(n_buckets):
+    for name, table in names.items():
+        (folder,) = store.folders(PUBLISHED_NAMES[name])
+        if existing.get(name) == n_buckets:
             spark.sql(f"ALTER TABLE {table} SET LOCATION :folder", {"folder": folder})
         else:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -75,7 +76,7 @@ def bucketed_contents(spark: SparkSession, database: str) -> DataFrame:
         named = [value.alias(f"{prefix}_{what}") for what, value in figures.items()]
         return rows.groupBy("match_id").agg(*named, *[F.max(column).alias(column) for column in described])
 
-    n_buckets = int(_describe(spark, f"{quoted(database)}.deliveries")["Num Buckets"])
+    n_buckets = _n_buckets(spark, f"{quoted(database)}.deliveries")
     totals = ["header_rows", "innings_rows", "delivery_rows", "innings_runs", "delivery_runs"]
     return (
         tally("matches", "header", F.lit(0), "match_type")
@@ -87,5 +88,9 @@ def bucketed_contents(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
-def _describe(spark: SparkSession, table: str) -> dict[str, str]:
-    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+def _n_buckets(spark: SparkSession, table: str) -> int:
+    """The number of buckets in the catalog. Raises ValueError for any other kind of table, which is never replaced."""
+    described = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()}
+    if (described["Type"], described.get("Bucket Columns")) != ("EXTERNAL", "[`match_id`]"):
+        raise ValueError(f"{table} exists, and was not published in buckets")
+    return int(described["Num Buckets"])

@@ -49,7 +49,7 @@ def land_files(store: Store, unpacked: DataFrame) -> None:
 
 
 def landed_files(store: Store) -> DataFrame:
-    """Each ``file_name``, with the archive member that its current bytes came from and their size and hash on arrival."""
+    """Each ``file_name``, with the archive member that its current bytes came from, as listed on arrival."""
     landed = store.read(_RAW_FILES)
     return landed if store.fact("landings") == 1 else latest_per_key(landed, ["file_name"], _ARRIVAL)
 
@@ -64,5 +64,6 @@ def measure_landed_files(store: Store) -> DataFrame:
     """As :func:`landed_files`, but with the ``n_bytes`` and ``sha256`` of the bytes that are read back now."""
     chunks, is_whole = landed_chunks(store), F.col("chunk_no") == 0
     digest = [F.octet_length("content").cast("long").alias("n_bytes"), F.sha2("content", 256).alias("sha256")]
-    measured = chunks.where(is_whole).select("file_name", *digest).union(digest_chunks(chunks.where(~is_whole), "file_name"))
+    in_parts = digest_chunks(chunks.where(~is_whole), "file_name")
+    measured = chunks.where(is_whole).select("file_name", *digest).unionByName(in_parts)
     return landed_files(store).drop("n_bytes", "sha256").join(measured, "file_name", "left")

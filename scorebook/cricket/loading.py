@@ -17,6 +17,7 @@ from scorebook.cricket.merging import LOAD_ORDER
 from scorebook.cricket.warehouse import LOAD_LOG, RAW_DOCUMENTS, REJECTS, VERSIONS, Warehouse
 from scorebook.operators.frames import spread
 from scorebook.operators.keyed import drop_repeats
+from scorebook.operators.matching import Matching
 from scorebook.session import run_concurrently
 from scorebook.sources.archives import unpack_archive_folder, without_chunks
 from scorebook.sources.store import Batch
@@ -157,10 +158,10 @@ def load_unpacked(warehouse: Warehouse, unpacked: DataFrame) -> LoadSummary:
 
 
 def load_archive_folder(
-    spark: SparkSession, folder: str, output: str, sample_size: int | None = None
+    spark: SparkSession, folder: str, output: str, sample_size: int | None = None, matching: Matching | None = None
 ) -> Warehouse:
     """Load the ZIP files under ``folder`` into the warehouse at ``output``, and create its SQL views."""
-    warehouse = Warehouse(spark, output)
+    warehouse = Warehouse(spark, output, matching)
     load_unpacked(warehouse, unpack_archive_folder(spark, folder, sample_size))
     warehouse.create_views()
     return warehouse

@@ -53,7 +53,7 @@ def with_lookups(
     """Add an array with the number that each key has, or 0. Works on streams.
 
     The tables have a key and a number. ``near`` is broadcast, once for all keys, so the caller must bound it. ``far``
-    has the remaining entries for the key at some positions; frequent ones belong in ``near``, so its join has no hot key.
+    has the remaining entries for the key at some positions. Frequent ones belong in ``near``, to leave no hot key.
     """
     found = [f"_found_{index}" for index in range(len(keys))]
     near, (key_type, number_type) = F.broadcast(near.toDF("_key", "_number")), (one.dataType for one in near.schema)

@@ -1,7 +1,6 @@
 """Landing, checking and flattening the feeds ``match_archives`` and ``match_files``."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.cricket import landing, rows

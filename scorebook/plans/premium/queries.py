@@ -205,7 +205,8 @@ def premium_model_tuning(spark: SparkSession, data_dir: str, output: str | None
     folder, n_folds = _path(spark, output, "tuning"), 5
     with staged(clean_policies(_policies(spark, data_dir)), "cleaned-policies") as rows:
         with suppress(FitsStopped):
-            tune(rows, DecisionTree(), grid, folder, n_folds, should_stop=lambda: next(started) > len(grid) * n_folds / 2)
+            half = len(grid) * n_folds / 2
+            tune(rows, DecisionTree(), grid, folder, n_folds, should_stop=lambda: next(started) > half)
         ranked = tune(rows, DecisionTree(), grid, folder, n_folds)
     return small_frame(
         spark,

@@ -99,7 +99,7 @@ def warehouse_database_export(
 def database_enforced_load(
     spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
-    """Load the stored tables and the documents into a database that enforces the keys, and describe its keys and indexes.
+    """Load the stored tables and the documents into a database that enforces the keys, and list its keys and indexes.
 
     Without a ``database``, a passing in-process one is used.
     """

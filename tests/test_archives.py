@@ -101,18 +101,21 @@ def test_a_member_too_large_to_parse_costs_only_itself(spark, tmp_path, split_by
 @pytest.mark.parametrize("split_bytes", [archives.SPLIT_BYTES, 100], ids=["whole", "in parts"])
 def test_a_member_above_the_limit_lands_in_chunks_and_comes_back_unchanged(spark, tmp_path, split_bytes):
     store, current = Store(spark, f"{tmp_path}/raw"), {}
-    for day, sizes in enumerate(({"a.json": 10, "b.json": 9000, "c.json": 1001}, {"a.json": 12_000, "b.json": 1000, "d.json": 0})):
+    downloads = [{"a.json": 10, "b.json": 9000, "c.json": 1001}, {"a.json": 12_000, "b.json": 1000, "d.json": 0}]
+    for day, sizes in enumerate(downloads):
         members = {name: NOISE.randbytes(size) for name, size in sizes.items()}
         (tmp_path / f"{day}.zip").write_bytes(zip_bytes(members.items()))
         os.utime(tmp_path / f"{day}.zip", (0, 86_400 * (day + 1)))
-        land_files(store, archives.unpack_archive_folder(spark, str(tmp_path), None, split_bytes, max_content_bytes=1000))
+        unpacked = archives.unpack_archive_folder(spark, str(tmp_path), None, split_bytes, max_content_bytes=1000)
+        land_files(store, unpacked)
         current |= members
 
     chunks = landed_chunks(store).orderBy("chunk_no").collect()
     assert max(len(row.content) for row in chunks) == 1000
     assert {name: b"".join(row.content for row in chunks if row.file_name == name) for name in current} == current
     measured = measure_landed_files(store).select("file_name", "n_bytes", "sha256")
-    assert sorted(measured.collect()) == [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in current.items()]
+    expected = [(name, len(data), hashlib.sha256(data).hexdigest()) for name, data in current.items()]
+    assert sorted(measured.collect()) == expected
 
 
 def test_every_file_is_read_once_whatever_its_name_and_the_manifest_say(spark, tmp_path):

@@ -33,7 +33,8 @@ def test_all_rows_of_a_match_lie_unchanged_in_one_bucket(spark, odd_dir, publish
     def described(match_id, bucket):
         headers, innings, balls = ([row for row in rows if row["match_id"] == match_id] for rows in tables.values())
         runs = sum(row["runs"] for row in innings), sum(row["runs_total"] for row in balls)
-        return match_id, bucket, 3, headers[0]["match_type"] if headers else None, *map(len, (headers, innings, balls)), *runs
+        match_type = headers[0]["match_type"] if headers else None
+        return match_id, bucket, 3, match_type, len(headers), len(innings), len(balls), *runs
 
     assert Counter(listed.collect()) == Counter(described(*place) for place in places)
     for name, rows in tables.items():
@@ -57,7 +58,8 @@ def test_publishing_again_replaces_the_rows_and_keeps_the_division_unless_told_o
         publish_in_buckets(tables | {"deliveries": tables["deliveries"].limit(n_balls)}, "again", str(tmp_path), asked)
         totals = bucketed_contents(spark, "again").groupBy("n_buckets").sum("delivery_rows")
         assert totals.collect() == [(expected, n_balls)]
-    assert {row.tableName for row in spark.sql("SHOW TABLES IN again").where("NOT isTemporary").collect()} == {"matches", "innings", "deliveries"}
+    lasting = spark.sql("SHOW TABLES IN again").where("NOT isTemporary")
+    assert {row.tableName for row in lasting.collect()} == {"matches", "innings", "deliveries"}
 
 
 def test_tables_of_another_kind_and_a_single_bucket_are_refused(spark, odd_dir, tmp_path):

@@ -16,11 +16,12 @@ def encoded(spark):
     """Streets lie within towns, one number repeats another, and two inputs never vary."""
     rng = np.random.default_rng(3)
     rows = [
-        {"x": x, "twice": 2 * x, "flat": 1.0, "town": str(street // 3), "street": str(street), "land": "one", "label": y}
+        dict(x=x, twice=2 * x, flat=1.0, town=str(street // 3), street=str(street), land="one", label=y)
         for street, x in zip(rng.choice(7, 90, p=np.arange(1, 8) / 28), rng.normal(size=90))
         for y in [40 + 3 * x + street**2 + rng.normal()]
     ]
-    table = small_frame(spark, rows, "x DOUBLE, twice DOUBLE, flat DOUBLE, town STRING, street STRING, land STRING, label DOUBLE")
+    schema = "x DOUBLE, twice DOUBLE, flat DOUBLE, town STRING, street STRING, land STRING, label DOUBLE"
+    table = small_frame(spark, rows, schema)
     return scratch_table(Preprocessing(input_cols=table.columns[:-1]).fit(table).transform(table), "test")
 
 
@@ -30,7 +31,8 @@ def test_the_weights_are_the_smallest_that_fit_best(encoded, max_direct, penalty
     model = LeastSquares(penalty=penalty, max_direct=max_direct).fit(encoded)
     rows = model.transform(encoded).select(FeatureSpace.of(encoded).dense_array(), "label", "prediction").collect()
     features, labels, predictions = map(np.array, zip(*rows))
-    weights, expected = [row.value for row in sorted(model.weights.collect())], smallest_weights(features, labels, penalty)
+    weights = [row.value for row in sorted(model.weights.collect())]
+    expected = smallest_weights(features, labels, penalty)
     np.testing.assert_allclose([model.settings.intercept, *weights], expected, atol=1e-6)
     np.testing.assert_allclose(predictions, expected[0] + features @ expected[1:], atol=1e-6)
     assert weights[2] == weights[-1] == 0
@@ -51,7 +53,7 @@ def test_crossed_categories_never_reach_the_driver(spark, monkeypatch):
 
 
 def test_weights_too_many_to_broadcast_are_found_by_a_join(spark, as_if_large):
-    weights = [{"feature_no": number, "value": number / 2, "share": 0.5 if number == 4 else 1e-6} for number in range(1, 9)]
+    weights = [dict(feature_no=number, value=number / 2, share=0.5 if number == 4 else 1e-6) for number in range(1, 9)]
     rows = small_frame(spark, [{"codes": [code % 3, code]} for code in range(6)], "codes ARRAY<INT>")
     found = FeatureSpace(1, [2, 5]).with_values(rows, "found", small_frame(spark, weights, FEATURE_VALUES), [0, 1], 2)
     expected = [([code % 3, code], [code % 3 and (1 + code % 3) / 2, code and (3 + code) / 2]) for code in range(6)]

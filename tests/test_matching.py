@@ -36,10 +36,12 @@ def test_a_folded_run_equals_an_exact_one_on_tables_that_were_folded_beforehand(
     for name in PER_MATCH:
         rows = [row for row in table_rows(data_dir, name) if fold(row["match_id"]) not in winning]
         if name == "match_headers":
-            rows = list({fold(row["match_id"]): row for row in sorted(rows, key=lambda row: row["match_id"])[::-1]}.values())
+            descending = sorted(rows, key=lambda row: row["match_id"], reverse=True)
+            rows = list({fold(row["match_id"]): row for row in descending}.values())
         rows += [row for one in winning.values() for row in one.get(name, [one])]
         folded = [{column: fold(value) for column, value in row.items()} for row in rows]
-        pq.write_table(pa.Table.from_pylist(folded, to_arrow_schema(schemas.WAREHOUSE[name])), tmp_path / f"{name}.parquet")
+        table = pa.Table.from_pylist(folded, to_arrow_schema(schemas.WAREHOUSE[name]))
+        pq.write_table(table, tmp_path / f"{name}.parquet")
     lines = f"""{equivalent_sql()["analysis_report_run"]}
         UNION ALL SELECT 'matches_by_format', match_type, count(*), NULL FROM match_headers GROUP BY match_type"""
     teams = {fold(one[column]): 1 for one in accepted for column in schemas.HEADER_TEAM_COLUMNS if one[column]}
