@@ -56,7 +56,9 @@ class CellSettings:
     max_broadcast_bytes: int = MAX_BROADCAST_BYTES
 
 
-def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, cells: CellSettings = CellSettings()) -> DataFrame:
+def find_similar_vectors(
+    vectors: DataFrame, threshold: float = 0.95, cells: CellSettings = CellSettings()
+) -> DataFrame:
     """Per ``vec_id``: its ``n_links`` to others whose ``embedding`` has at least that cosine, and its group.
 
     ``component_id`` is the smallest id that links lead to, and that vector is the one ``kept``.
@@ -87,9 +89,12 @@ def find_similar_vectors(vectors: DataFrame, threshold: float = 0.95, cells: Cel
     )
 
 
-def drop_similar_vectors(vectors: DataFrame, threshold: float = 0.95, cells: CellSettings = CellSettings()) -> DataFrame:
+def drop_similar_vectors(
+    vectors: DataFrame, threshold: float = 0.95, cells: CellSettings = CellSettings()
+) -> DataFrame:
     """The rows of each group's smallest ``vec_id``, with all their columns."""
-    losers = scratch_table(find_similar_vectors(vectors, threshold, cells).where(~F.col("kept")).select("vec_id"), "losers")
+    found = find_similar_vectors(vectors, threshold, cells)
+    losers = scratch_table(found.where(~F.col("kept")).select("vec_id"), "losers")
     rows = vectors.where(F.isnotnull("vec_id")).select(F.struct("*").alias("row"), "vec_id")
     return rows.join(broadcast_if_small(losers), "vec_id", "left_anti").select("row.*")
 
@@ -97,7 +102,8 @@ def drop_similar_vectors(vectors: DataFrame, threshold: float = 0.95, cells: Cel
 def _one_per_id(vectors: DataFrame) -> DataFrame:
     """Single precision is kept for the shuffles. Only the vectors of repeated ids move here."""
     kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector")).dropna(subset="vec_id")
+    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
+    rows = rows.where(F.isnotnull("vec_id"))
     repeated = scratch_table(rows.groupBy("vec_id").count().where(F.col("count") > 1), "repeated-ids")
     if repeated.isEmpty():
         return rows
@@ -126,8 +132,10 @@ def _split(placed: DataFrame, crowded: DataFrame, threshold: float, cells: CellS
     most_rows, n_rows, recall = F.ceil(cells.max_sample_values / F.col("width")), F.col("n_rows"), cells.recall
     n_cells = F.least(F.ceil(n_rows / cells.cell_rows), F.ceil(most_rows / _SAMPLE_PER_CELL), F.lit(cells.fan_out))
     rate = F.least(F.greatest(n_cells * _SAMPLE_PER_CELL, F.lit(_MIN_SAMPLE)), most_rows) / n_rows
-    plans = crowded.select("cell", n_cells.alias("n_cells"), rate.alias("rate"), F.ceil(n_rows / cells.block_rows).alias("n_parts"))
-    planned = join_lookup(placed, plans, ["cell"], "left").withColumn("draw", F.pmod(F.xxhash64("vec_id", "cell"), F.lit(1 << 48)))
+    n_parts = F.ceil(n_rows / cells.block_rows)
+    plans = crowded.select("cell", n_cells.alias("n_cells"), rate.alias("rate"), n_parts.alias("n_parts"))
+    draw = F.pmod(F.xxhash64("vec_id", "cell"), F.lit(1 << 48))
+    planned = join_lookup(placed, plans, ["cell"], "left").withColumn("draw", draw)
 
     def fit(sample: pa.Table) -> pa.Table:
         split = fit_split(unit_rows(sample.sort_by("draw")["vector"]), sample["n_cells"][0].as_py(), threshold, recall)
@@ -138,7 +146,8 @@ def _split(placed: DataFrame, crowded: DataFrame, threshold: float, cells: CellS
         return place(rows, Split(np.frombuffer(centroids).reshape(-1, len(rows["vector"][0])), slack), threshold)
 
     samples = planned.where(F.col("draw") < F.col("rate") * (1 << 48)).groupBy("cell")
-    splits = scratch_table(samples.applyInArrow(fit, "cell long, n_parts long, centroids binary, slack double"), "centroids")
+    fitted = samples.applyInArrow(fit, "cell long, n_parts long, centroids binary, slack double")
+    splits = scratch_table(fitted, "centroids")
     schema = f"vec_id long, vector {dict(placed.dtypes)['vector']}, cell long, earlier array<long>, is_core boolean"
     if (splits.agg(F.sum(F.length("centroids") + 64)).first()[0] or 0) <= cells.max_broadcast_bytes:
         shared = placed.sparkSession.sparkContext.broadcast({row.cell: row[2:] for row in splits.collect()})
@@ -174,7 +183,8 @@ def _compare(placed: DataFrame, sizes: DataFrame, threshold: float, block_rows:
     draw = F.xxhash64("cell", "vec_id")
     block = F.when(is_apart, n_ordinary + F.pmod(draw, n_apart)).otherwise(F.pmod(draw, n_ordinary))
     partner = F.explode(F.sequence(F.lit(0).cast("long"), n_ordinary + F.when(is_apart, 0).otherwise(n_apart) - 1))
-    core = F.when(is_apart & (F.col("settled_by") == F.col("cell")), record(n_links=F.col("n_settled") - 1, parent=F.col("first_id")))
+    in_core = is_apart & (F.col("settled_by") == F.col("cell"))
+    core = F.when(in_core, record(n_links=F.col("n_settled") - 1, parent=F.col("first_id")))
     dealt = join_lookup(placed, sizes.where(F.col("n_rows") > block_rows), ["cell"], "left").select(
         "vec_id", "vector", "earlier", "cell", core.alias("core"), block.alias("block"), partner.alias("partner")
     )
@@ -185,7 +195,8 @@ def _compare(placed: DataFrame, sizes: DataFrame, threshold: float, block_rows:
         n_left = np.count_nonzero(blocks <= partners)
         is_one_sided = n_left == len(tile) and blocks[0] != partners[0]
         n_links, root = compare_blocks(tile, 0 if is_one_sided else n_left, threshold)
-        compared = pa.table({"node": ids, "n_links": n_links, "parent": ids[root]}).filter(n_links > 0)
+        np.minimum.at(smallest := ids.copy(), root, ids)
+        compared = pa.table({"node": ids, "n_links": n_links, "parent": smallest[root]}).filter(n_links > 0)
         counted = tile.filter(partners == 0).select(["vec_id", "core"]).drop_null().flatten()
         return pa.concat_tables([compared, pa.table(counted.columns, compared.column_names)])
 

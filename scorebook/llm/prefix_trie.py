@@ -47,7 +47,9 @@ def number_turns(turns: DataFrame) -> DataFrame:
             return running_totals(stored, ["turn", "tie_break"], {"depth": F.lit(1)}, ["conv_id"]).drop("tie_break")
 
 
-def prefix_trie(numbered: DataFrame, conversations: DataFrame | None = None, band_height: int = BAND_HEIGHT) -> DataFrame:
+def prefix_trie(
+    numbered: DataFrame, conversations: DataFrame | None = None, band_height: int = BAND_HEIGHT
+) -> DataFrame:
     """One row per node, for the rows of :func:`number_turns` and the ``conv_id`` of any turnless ``conversations``.
 
     A node is named by its smallest member, ``conv_id``, and its ``depth``; the root has depth 0 and no
@@ -97,7 +99,8 @@ def _steps(numbered: DataFrame, conversations: DataFrame | None) -> DataFrame:
     if conversations is not None:
         ids = ids.union(conversations.select("conv_id").dropna()).distinct()
     placed = F.struct(F.sha2(F.concat("digest", F.col("depth").cast("string").cast("binary")), 256).alias("hash"))
-    lanes = {lane: F.conv(F.substring("hash", 8 * at + 1, 8), 16, 10).cast("long") % 2**31 for at, lane in enumerate(_LANES)}
+    digits = {lane: F.substring("hash", 8 * at + 1, 8) for at, lane in enumerate(_LANES)}
+    lanes = {lane: F.conv(text, 16, 10).cast("long") % 2**31 for lane, text in digits.items()}
     hashed = with_fields_computed_once(numbered, placed, ["conv_id", "depth", "words"]).withColumns(lanes).drop("hash")
     terms = hashed.unionByName(ids, allowMissingColumns=True).fillna(0)
     sums = {f"{lane}_sum": F.col(lane) for lane in _LANES}
@@ -131,17 +134,20 @@ def _roll_up(shared: DataFrame, steps: DataFrame, height: int) -> DataFrame:
         path = F.array_sort(F.collect_list(F.struct("depth", "node")))["node"].alias("path")
         paths = write_table(walked.groupBy(place).agg(path), f"{folder}/paths")
         ancestors = F.explode(F.slice("path", 1, (F.col("depth") % height + 1).cast("int"))).alias("node")
-        inside = scratch_table(nodes.join(paths, place).select(ancestors, *_TOTALS).groupBy("node").agg(*sums), "in-band")
+        exploded = nodes.join(paths, place).select(ancestors, *_TOTALS)
+        inside = scratch_table(exploded.groupBy("node").agg(*sums), "in-band")
         if not (deepest := roots.agg(F.max("band")).first()[0]):
             return inside
 
         # From here on, a root's band and path are those above it.
         hanging = roots.withColumn("band", in_band_above).join(paths, place).join(inside, "node")
-        hanging = write_table(hanging.select("node", "path", *_TOTALS, "band").hint("rebalance", "band"), f"{folder}/roots", "band")
+        by_band = hanging.select("node", "path", *_TOTALS, "band").hint("rebalance", "band")
+        hanging = write_table(by_band, f"{folder}/roots", partition_by="band")
         carried = inside.limit(0)
         for number in reversed(range(deepest)):
             parts = hanging.where(F.col("band") == number).unionByName(carried, allowMissingColumns=True)
-            completed = write_table(parts.groupBy("node").agg(F.max("path").alias("path"), *sums), f"{folder}/done/band={number}")
+            totals = parts.groupBy("node").agg(F.max("path").alias("path"), *sums)
+            completed = write_table(totals, f"{folder}/done/band={number}")
             carried = completed.select(F.col("path")[0].alias("node"), *_TOTALS)
         done = shared.sparkSession.read.parquet(f"{folder}/done").select(F.explode("path").alias("node"), *_TOTALS)
         return scratch_table(inside.union(done).groupBy("node").agg(*sums), "subtrees")

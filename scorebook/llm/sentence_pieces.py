@@ -86,7 +86,7 @@ class PieceCoder:
         self._unknown = library.unk_id()
         self._piece = library.id_to_piece(list(range(len(library))))
         self._length = [len(piece) if piece in self._id else 1 for piece in self._piece]
-        self._shorter = [self._longest_proper_prefix(piece) if piece in self._id else _NO_PIECE for piece in self._piece]
+        self._shorter = [self._longest_proper_prefix(one) if one in self._id else _NO_PIECE for one in self._piece]
         self._verdicts = array("q", [-1]) * _REMEMBERED_PAIRS
         self._cache = PieceCache(lambda new: pa.array(map(self._encode_stretch, new.to_pylist()), pa.binary()))
 

@@ -44,7 +44,8 @@ def fit_split(sample: np.ndarray, n_cells: int, threshold: float, recall: float)
     probes, rows = sample[:n_probes], sample[n_probes:]
     centroids = rows[:n_cells]
     for _ in range(_ITERATIONS):
-        twins = [np.tril(centroids[strip] @ centroids.T >= threshold, strip.start - 1).any(axis=1) for strip in _strips(len(centroids))]
+        links = ((strip, centroids[strip] @ centroids.T >= threshold) for strip in _strips(len(centroids)))
+        twins = [np.tril(linked, strip.start - 1).any(axis=1) for strip, linked in links]
         centroids = centroids[~np.concatenate(twins)]
         nearest = np.concatenate([(rows[strip] @ centroids.T).argmax(axis=1) for strip in _strips(len(rows))])
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=len(centroids))
@@ -76,7 +77,8 @@ def place(rows: pa.Table, split: Split, threshold: float) -> Iterator[pa.Table]:
     A copy lists the ``earlier`` cells that the vector is in as well. It ``is_core`` within half the linking angle of
     its centroid, so that any two such copies link.
     """
-    children = scramble(scramble(rows["cell"][:1].to_numpy().view(np.uint64)) + np.arange(len(split.centroids), dtype=np.uint64)).view(np.int64)
+    parent = scramble(rows["cell"][:1].to_numpy().view(np.uint64))
+    children = scramble(parent + np.arange(len(split.centroids), dtype=np.uint64)).view(np.int64)
     for strip in _strips(len(rows), 4 * _STRIP_ROWS):
         part = rows[strip]
         cosines = unit_rows(part["vector"]) @ split.centroids.T
@@ -84,14 +86,16 @@ def place(rows: pa.Table, split: Split, threshold: float) -> Iterator[pa.Table]:
         copies, first = part.take(row), np.searchsorted(row, row)
 
         n_inherited, n_siblings = pc.list_value_length(copies["earlier"]).to_numpy(), np.arange(len(row)) - first
-        listed = np.append(pc.list_flatten(copies["earlier"]).to_numpy(), children[child[expand_ranges(first, n_siblings)]])
+        siblings = children[child[expand_ranges(first, n_siblings)]]
+        listed = np.append(pc.list_flatten(copies["earlier"]).to_numpy(), siblings)
+        bounds = offsets_of(n_inherited + n_siblings).astype(np.int32)
         by_copy = np.argsort(np.append(owners(offsets_of(n_inherited)), owners(offsets_of(n_siblings))), kind="stable")
         yield pa.table(
             {
                 "vec_id": copies["vec_id"],
                 "vector": copies["vector"],
                 "cell": children[child],
-                "earlier": pa.ListArray.from_arrays(offsets_of(n_inherited + n_siblings).astype(np.int32), listed[by_copy]),
+                "earlier": pa.ListArray.from_arrays(bounds, listed[by_copy]),
                 "is_core": cosines[row, child] >= math.sqrt((1 + threshold) / 2) + _CORE_MARGIN,
             }
         )

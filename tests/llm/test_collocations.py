@@ -60,14 +60,16 @@ def test_the_query_equals_its_sql(spark, corpus_dir):
 )
 def test_border_failures_are_expanded_until_nothing_is_missing(spark, tiny_batches, passes, mining, n_passes):
     rows = awkward_rows() + awkward_rows()[11:14] + [{"doc_id": 1, "text": "no lang " * 9, "lang": ""}]
-    docs = frame(spark, [*rows, {"text": "no id " * 9}]).withColumns(dict.fromkeys([*CLASHING, "phrase", "part"], F.lit(1)))
+    clashing = dict.fromkeys([*CLASHING, "phrase", "part"], F.lit(1))
+    docs = frame(spark, [*rows, {"text": "no id " * 9}]).withColumns(clashing)
     assert_rows(collocations.find_collocations(docs, min_count=4, max_words=4, **mining), brute_force(rows, 4, 4))
     assert len(passes) == n_passes
 
 
 def test_a_worked_case(spark):
     texts = ["New York, new\tYORK. york new", "ha ha ha ha", "new; york", None]
-    ranked = collocations.top_collocations(collocations.find_collocations(frame(spark, numbered(texts)), min_count=2), 5)
+    scored = collocations.find_collocations(frame(spark, numbered(texts)), min_count=2)
+    ranked = collocations.top_collocations(scored, 5)
     assert ranked.orderBy("rank").select("rank", "phrase", "count", "cut", "score", "n_words").collect() == [
         (1, "ha ha ha", 2, 1, 10**6 * 2 * 2 // (4 * 3), 12),
         (2, "new york", 2, 1, 10**6 * 2 * 2 // (4 * 4), 12),
@@ -76,7 +78,7 @@ def test_a_worked_case(spark):
 
 def test_scores_are_exact_beyond_64_bits(spark):
     counts = {"": 10**15, "a": 10**14 + 1, "b": 10**14, "a b": 10**14}
-    rows = [{"lang": "en", "phrase": text, "length": len(text.split()), "count": count} for text, count in counts.items()]
+    rows = [dict(lang="en", phrase=text, length=len(text.split()), count=count) for text, count in counts.items()]
     frequent = small_frame(spark, rows, "lang STRING, phrase STRING, length INT, count BIGINT")
     assert collocations.score_phrases(frequent).first().score == 999_999
 

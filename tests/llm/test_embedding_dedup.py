@@ -92,12 +92,14 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
 
 
 def test_unusable_vectors_other_lengths_and_repeated_ids(spark, tiny_batches):
-    alone = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, math.inf], [1.0, 1.0, 1.0], [-1.0, -1.0]]
-    together = [(-(2**63), [1e300, 1e300]), (20, [1e-320, 1e-320]), (21, [2.0, 2.1]), (21, [2.0, 2.1]), (21, [9.0, 0.0])]
+    unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, math.inf]]
+    alone = [*unusable, [1.0, 1.0, 1.0], [-1.0, -1.0]]
+    together = [(-(2**63), [1e300, 1e300]), (20, [1e-320, 1e-320]), *[(21, [2.0, 2.1])] * 2, (21, [9.0, 0.0])]
     rows = [*enumerate(alone), *together, (30, [3.0]), (31, [5.0]), (None, [1.0, 1.0])]
     vectors = small_frame(spark, [{"vec_id": key, "embedding": vector} for key, vector in rows], SCHEMA)
     vectors = vectors.withColumns(dict.fromkeys([*CLASHING, "vector", "cell"], F.lit(1)))
-    expected = [(key, 2, -(2**63)) for key in (-(2**63), 20, 21)] + [(key, 0, key) for key in range(9)] + [(30, 1, 30), (31, 1, 30)]
+    expected = [(key, 2, -(2**63)) for key in (-(2**63), 20, 21)] + [(30, 1, 30), (31, 1, 30)]
+    expected += [(key, 0, key) for key in range(len(alone))]
     assert sorted(find_similar_vectors(vectors).drop("kept").collect()) == sorted(expected)
     kept = drop_similar_vectors(vectors)
     assert kept.columns == vectors.columns and sorted(row.vec_id for row in kept.collect()) == [-(2**63), *range(9), 30]

@@ -18,7 +18,8 @@ SCHEMA = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 def awkward_turns():
     """Conversations that fork at every depth, with copies, gaps, ties, nulls and turns that only look alike."""
     rng, scripts = random.Random(5), [[]]
-    turns = [("user", "hi"), ("user", "hi "), ("userh", "i"), (None, None), ("", ""), ("bot", "a b\tc"), ("bot", prose(1, 9000))]
+    turns = [("user", "hi"), ("user", "hi "), ("userh", "i"), (None, None), ("", "")]
+    turns += [("bot", "a b\tc"), ("bot", prose(1, 9000))]
     for _ in range(70):
         opening = rng.choice(scripts[-8:])
         scripts.append(opening[: len(opening) - rng.randrange(3)] + rng.choices(turns, k=rng.randrange(4)) or turns[:1])
@@ -38,12 +39,14 @@ def sha256_of_ids(ids):
 
 def brute_force(rows, turnless=()):
     scripts, members = defaultdict(tuple, dict.fromkeys(turnless, ())), defaultdict(list)
-    for row in sorted(rows, key=lambda row: (row["turn"] is not None, row["turn"], row["role"] or "", row["text"] or "")):
-        scripts[row["conv_id"]] += ((row["role"] or "", row["text"] or ""),)
+    filled = [row | {"role": row["role"] or "", "text": row["text"] or ""} for row in rows]
+    for row in sorted(filled, key=lambda row: (row["turn"] is not None, row["turn"], row["role"], row["text"])):
+        scripts[row["conv_id"]] += ((row["role"], row["text"]),)
     for conv_id, script in scripts.items():
         for depth in range(len(script) + 1):
             members[script[:depth]].append(conv_id)
-    parents, n_words = [node[:-1] for node in members if node], {node: len(words(node[-1][1])) if node else 0 for node in members}
+    parents = [node[:-1] for node in members if node]
+    n_words = {node: len(words(node[-1][1])) if node else 0 for node in members}
     for node, ids in members.items():
         subtree = [other for other in members if other[: len(node)] == node]
         yield {
@@ -76,7 +79,8 @@ def test_every_node_equals_brute_force(spark, as_if_large, tiny_batches, numbere
 def test_thousands_of_copies_and_one_very_long_conversation(spark, as_if_large):
     copies = spark.range(1, 30_001).select(F.col("id").alias("conv_id"), F.lit(0).alias("turn"))
     long_one = spark.range(30_000).select(F.lit(0), "id")
-    nodes = prefix_trie(number_turns(copies.union(long_one).withColumns({"role": F.lit("user"), "text": F.lit("good day")})))
+    turns = copies.union(long_one).withColumns({"role": F.lit("user"), "text": F.lit("good day")})
+    nodes = prefix_trie(number_turns(turns))
     assert nodes.count() == 30_001
     assert nodes.where("depth IN (1, 2, 30000)").orderBy("depth").drop("words").collect() == [
         (0, 1, 0, 30_001, 1, 1, 60_000, sha256_of_ids(range(1, 30_001))),
