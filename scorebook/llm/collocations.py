@@ -26,14 +26,13 @@ from scorebook.llm import corpus
 from scorebook.llm.phrase_counts import KEYED_COUNTS, count_all, count_newly_covered, unadmitted
 from scorebook.operators.frames import spread, union_all
 from scorebook.operators.keyed import join_lookup, join_salted
-from scorebook.operators.ordering import top_rows_per_group
+from scorebook.operators.ordering import running_totals
 from scorebook.sources.tables import scratch_table, staged
 
 MAX_FILTER_BYTES = 32 << 20
 
 _LOWERED = 0.8
 _PHRASES_PER_SLOT = 4
-_RANKING_PARTS = 64
 
 
 def find_collocations(
@@ -81,7 +80,10 @@ def _values(filters: list[Broadcast]) -> list[np.ndarray]:
 def _at_least(counts: DataFrame, min_count: int) -> DataFrame:
     summed, phrase = counts.groupBy("key").agg(F.sum("count").alias("count")), F.substring_index("key", "\n", 1)
     return summed.where((F.col("count") >= min_count) | F.col("key").startswith("\n")).select(
-        F.split("key", "\n", 2)[1].alias("lang"), phrase.alias("phrase"), F.size(corpus.words(phrase)).alias("length"), "count"
+        F.split("key", "\n", 2)[1].alias("lang"),
+        phrase.alias("phrase"),
+        F.size(corpus.words(phrase)).alias("length"),
+        "count",
     )
 
 
@@ -139,8 +141,6 @@ def score_phrases(frequent: DataFrame, max_words: int = 3, absorbing_percent: in
 
 
 def top_collocations(scored: DataFrame, k: int) -> DataFrame:
-    """Each language's first ``k`` by score, count and phrase, with their ``rank``. Large ones are trimmed in parts first."""
+    """Each language's first ``k`` by score, count and phrase, with their ``rank``. Languages are ranked in slices."""
     order = [F.desc("score"), F.desc("count"), "phrase"]
-    dealt = scored.withColumn("part", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_PARTS)))
-    leaders = top_rows_per_group(dealt, ["lang", "part"], order, k).drop("part", "place")
-    return top_rows_per_group(leaders, ["lang"], order, k).withColumn("rank", F.col("place").cast("long")).drop("place")
+    return running_totals(scored, order, {"rank": F.lit(1)}, ["lang"]).where(F.col("rank") <= k)
