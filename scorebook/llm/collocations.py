@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.nested import record
 from scorebook.llm import corpus
-from scorebook.llm.phrase_counts import KEYED_COUNTS, count_all, count_newly_covered, unadmitted
+from scorebook.llm.packed_counts import Counter, sum_by_key
+from scorebook.llm.phrase_counts import count_all, count_newly_covered, unadmitted
 from scorebook.operators.frames import spread, union_all
 from scorebook.operators.keyed import join_lookup, join_salted
 from scorebook.operators.ordering import running_totals
@@ -32,6 +33,7 @@ from scorebook.sources.tables import scratch_table, staged
 MAX_FILTER_BYTES = 32 << 20
 
 _LOWERED = 0.8
+_TEXT_BYTES_PER_BUCKET = 2 << 20
 _PHRASES_PER_SLOT = 4
 
 
@@ -57,29 +59,32 @@ def frequent_phrases(
         raise ValueError("min_count must be at least 1, and max_words at least 2")
     rows = spread(corpus.texts(docs, F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang")))
     sample = rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < sample_rate * (1 << 20))
+    n_buckets = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET + 1
     # Phrases of full length are counted whether proposed or on the border, and nothing extends them.
-    proposals = sample.mapInArrow(partial(count_all, max_words=max_words - 1), KEYED_COUNTS)
-    proposals = _at_least(proposals, round(_LOWERED * sample_rate * min_count))
+    lowered = round(_LOWERED * sample_rate * min_count)
+    proposals = _frequent(sample, partial(count_all, max_words=max_words - 1), n_buckets, lowered)
     nothing = docs.sparkSession.sparkContext.broadcast(np.zeros(1, np.uint64))
-    filters, found = [_admit(proposals, [], max_filter_bytes) or nothing], []
+    with staged(proposals, "proposed-phrases") as proposed:
+        filters, found = [_admit(proposed, [], max_filter_bytes) or nothing], []
     while filters[-1]:
-        found.append(scratch_table(_at_least(_full_pass(rows, [*filters], max_words), min_count), "frequent-phrases"))
+        counted = _frequent(rows, _full_pass([*filters], max_words), n_buckets, min_count)
+        found.append(scratch_table(counted, "frequent-phrases"))
         extensible = found[-1].where(F.col("length").between(1, max_words - 1))
         filters.append(_admit(extensible, [*filters], max_filter_bytes))
     return union_all(found)
 
 
-def _full_pass(rows: DataFrame, filters: list[Broadcast], max_words: int) -> DataFrame:
-    return rows.mapInArrow(lambda batches: count_newly_covered(batches, _values(filters), max_words), KEYED_COUNTS)
+def _full_pass(filters: list[Broadcast], max_words: int) -> Counter:
+    return lambda batches: count_newly_covered(batches, _values(filters), max_words)
 
 
 def _values(filters: list[Broadcast]) -> list[np.ndarray]:
     return [shared.value for shared in filters]
 
 
-def _at_least(counts: DataFrame, min_count: int) -> DataFrame:
-    summed, phrase = counts.groupBy("key").agg(F.sum("count").alias("count")), F.substring_index("key", "\n", 1)
-    return summed.where((F.col("count") >= min_count) | F.col("key").startswith("\n")).select(
+def _frequent(rows: DataFrame, count: Counter, n_buckets: int, min_count: int) -> DataFrame:
+    phrase = F.substring_index("key", "\n", 1)
+    return sum_by_key(rows, count, n_buckets, min_count, always_prefix="\n").select(
         F.split("key", "\n", 2)[1].alias("lang"),
         phrase.alias("phrase"),
         F.size(corpus.words(phrase)).alias("length"),

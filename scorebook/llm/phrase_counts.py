@@ -8,9 +8,7 @@ import pyarrow.compute as pc
 
 from scorebook.llm.batches import bounded_slices, hash_ranges, offsets_of, owners, pack, runs_within, scramble, unpack
 
-# Most of the shuffle is phrases that occur once, so each takes one key: its words, a line break and its language.
-KEYED_COUNTS = "key string, count long"
-
+_SLICE_BYTES = 3 << 19
 _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\x0a\x0b\x0c\x0d"))
 _IN_WORD = ~_ENDS_PIECE & ~np.isin(np.arange(256), list(b"\x20\x09"))
 
@@ -38,7 +36,7 @@ class WordRuns:
             hashes, is_phrase = hashes[:-1], is_phrase[:-1] & self._continues[length:-1]
 
     def count(self, starts: np.ndarray, length: int) -> pa.RecordBatch:
-        """The distinct phrases of a length among those at ``starts``, with their counts. Words are compared as text."""
+        """The ``count`` of each phrase of a length at ``starts``. Its ``key`` is it, a line break and its language."""
         places = {f"word{at}": self._words.indices.take(starts + at) for at in range(length)}
         table = pa.table({"lang": self._langs.indices.take(starts), **places})
         counts = table.group_by(table.column_names, use_threads=False).aggregate([([], "count_all")])
@@ -68,10 +66,10 @@ def admission(filters: Sequence[np.ndarray], hashes: np.ndarray) -> np.ndarray:
 
 def count_all(batches: Iterator[pa.RecordBatch], max_words: int) -> Iterator[pa.RecordBatch]:
     """Count every phrase of up to ``max_words``."""
-    for batch in bounded_slices(batches):
+    for batch in bounded_slices(batches, max_bytes=_SLICE_BYTES):
         runs = WordRuns(batch["lang"], batch["text"])
-        for length, is_phrase, _ in runs.by_length(max_words):
-            yield runs.count(np.flatnonzero(is_phrase), length)
+        levels = runs.by_length(max_words)
+        yield pa.concat_batches([runs.count(np.flatnonzero(is_phrase), length) for length, is_phrase, _ in levels])
 
 
 def count_newly_covered(
@@ -83,15 +81,15 @@ def count_newly_covered(
     all words, and the empty phrase, which occurs once per word.
     """
     latest = len(filters) - 1
-    for batch in bounded_slices(batches):
+    for batch in bounded_slices(batches, max_bytes=_SLICE_BYTES):
         runs, covered_by = WordRuns(batch["lang"], batch["text"]), 0
-        if not latest:
-            yield runs.count(np.arange(runs.text_starts[-1]), 0)
+        counts = [] if latest else [runs.count(np.arange(runs.text_starts[-1]), 0)]
         for length, is_phrase, hashes in runs.by_length(max_words):
-            yield runs.count(np.flatnonzero(is_phrase & (covered_by == latest)), length)
+            counts.append(runs.count(np.flatnonzero(is_phrase & (covered_by == latest)), length))
             if length < max_words:
                 admitted_by = admission(filters, hashes)
                 covered_by = np.maximum(admitted_by[:-1], admitted_by[1:])
+        yield pa.concat_batches(counts)
 
 
 def unadmitted(batches: Iterator[pa.RecordBatch], filters: Sequence[np.ndarray]) -> Iterator[pa.RecordBatch]:

@@ -3,10 +3,13 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.llm import collocations, queries
+from scorebook.llm import collocations, packed_counts, queries
+from scorebook.llm.phrase_counts import count_all
 from scorebook.operators.frames import small_frame
 from tests.llm.support import CLASHING, awkward_rows, frame, numbered
 from tests.support.compare import assert_matches_sql, assert_rows
@@ -66,6 +69,19 @@ def test_border_failures_are_expanded_until_nothing_is_missing(spark, tiny_batch
     assert len(passes) == n_passes
 
 
+def test_packed_counts_meet_in_one_bucket_and_add_up():
+    rows, buckets = [{"lang": row["lang"] or "und", "text": row["text"] or ""} for row in awkward_rows()], {}
+    for counts in count_all(pa.Table.from_pylist(rows).to_batches(max_chunksize=9), max_words=3):
+        packed = packed_counts._pack_by_bucket(counts, n_buckets=7)
+        for at, bucket in enumerate(packed["bucket"].to_pylist()):
+            so_far = buckets.get(bucket, (pa.array([], pa.binary()), np.zeros(0, np.int64)))
+            buckets[bucket] = packed_counts._add(*so_far, [packed[at : at + 1]])
+    found = [pair for keys, totals in buckets.values() for pair in zip(keys.to_pylist(), totals.tolist())]
+    everything = count_everything(rows, 3).items()
+    expected = [(f"{' '.join(words)}\n{lang}".encode(), count) for (lang, words), count in everything if words]
+    assert len(buckets) == 7 and sorted(found) == sorted(expected)
+
+
 def test_a_worked_case(spark):
     texts = ["New York, new\tYORK. york new", "ha ha ha ha", "new; york", None]
     scored = collocations.find_collocations(frame(spark, numbered(texts)), min_count=2)
