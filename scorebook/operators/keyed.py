@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType
 from scorebook.operators.frames import MAX_BROADCAST_BYTES, measure_bytes
 
 _MAX_LISTED_KEYS = 10_000
+_FILTER_SLOTS = 1 << 20
 # Salts are dealt to tasks by a hash, which is even only if each task gets many.
 _SALTS_PER_TASK = 16
 
@@ -70,14 +71,30 @@ def with_lookups(
     return rows.withColumn(name, numbers).drop(*found)
 
 
-def drop_repeats(df: DataFrame, keys: Sequence[str], max_listed: int = _MAX_LISTED_KEYS) -> DataFrame:
+def drop_repeats(
+    df: DataFrame, keys: Sequence[str], max_listed: int = _MAX_LISTED_KEYS, n_slots: int = _FILTER_SLOTS
+) -> DataFrame:
     """One row per key, for bulky rows of which few repeat. The key columns show which, and only those are shuffled.
 
-    Up to ``max_listed`` repeated keys become a filter of the scan. With more, all rows are shuffled.
+    Up to ``max_listed`` repeated keys become a filter of the scan. More become a Bloom filter, broadcast as a table of
+    at most ``n_slots`` rows. The fuller it gets, the more single rows are shuffled too; the result stays the same.
     """
-    digest = F.xxhash64(*keys).alias("_digest")
-    repeated = df.groupBy(digest).count().where(F.col("count") > 1).limit(max_listed + 1).collect()
-    if len(repeated) > max_listed:
-        return df.dropDuplicates(list(keys))
-    may_repeat = F.xxhash64(*keys).isin([row[0] for row in repeated])
-    return df.where(~may_repeat).unionByName(df.where(may_repeat).dropDuplicates(list(keys)))
+    digest = F.xxhash64(*keys)
+    repeated = df.groupBy(digest.alias("_digest")).count().where(F.col("count") > 1)
+    listed = repeated.limit(max_listed + 1).collect()
+    if len(listed) <= max_listed:
+        rows, may_repeat = df, digest.isin([row[0] for row in listed])
+    else:
+        slot, bits = _filter_place(F.col("_digest"), n_slots)
+        filled = repeated.groupBy(slot.alias("_slot")).agg(F.bit_or(bits).alias("_bits"))
+        slot, bits = _filter_place(digest, n_slots)
+        rows = df.join(F.broadcast(filled), slot == F.col("_slot"), "left")
+        may_repeat = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return rows.where(~may_repeat).unionByName(rows.where(may_repeat).dropDuplicates(list(keys))).drop("_slot", "_bits")
+
+
+def _filter_place(digest: Column, n_slots: int) -> tuple[Column, Column]:
+    """A digest's slot in a Bloom filter, from its low bits, and the two bits that it sets there, from its high ones."""
+    places = [F.shiftrightunsigned(digest, low).bitwiseAND(63).cast("int") for low in (52, 58)]
+    first, second = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    return F.pmod(digest, F.lit(n_slots)), first.bitwiseOR(second)
