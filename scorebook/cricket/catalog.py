@@ -13,22 +13,38 @@ from scorebook.sources.store import Store
 
 PUBLISHED_NAMES = {name: "matches" if name == "match_headers" else name for name in schemas.WAREHOUSE}
 
+_STATE = "_current_state"
+
 
 def publish_to_catalog(tables: Mapping[str, DataFrame], database: str, location: str) -> None:
     """Copy the four tables to ``location``, and name the copies teams, matches, innings and deliveries.
 
-    The names are permanent views of plain Parquet folders, in the session's own catalog. They move to the new
-    copies only once all four are complete; other sessions follow at their next query, and running ones finish
-    on the earlier copies.
+    The names are permanent views in the session's own catalog. All four select from one further view, which stacks
+    the plain Parquet folders, so a single statement moves them to the new copies and no query sees two states. A query
+    lists the files of all four copies, but scans only those that it names. Other sessions follow at their next query,
+    and running ones finish on the earlier copies.
     """
     spark = tables["teams"].sparkSession
     store = Store(spark, files.qualified(spark, location))
     copies = {PUBLISHED_NAMES[name]: tables[name].select(schema.names) for name, schema in schemas.WAREHOUSE.items()}
     store.begin().write_all(copies, replace=True).commit()
     create_database(spark, database, store.root)
-    for name in copies:
+    state, cells = f"{quoted(database)}.{_STATE}", [(name, one) for name in copies for one in copies[name].columns]
+
+    def padded(name: str) -> str:
         (folder,) = store.folders(name)
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted(database)}.{name} AS SELECT * FROM parquet.{quoted(folder)}")
+        columns = ", ".join(f"{column if table == name else 'NULL'} AS {table}_{column}" for table, column in cells)
+        return f"SELECT '{name}' AS table_name, {columns} FROM parquet.{quoted(folder)}"
+
+    _define_view(spark, state, " UNION ALL ".join(map(padded, copies)))
+    for name, copy in copies.items():
+        columns = ", ".join(f"{name}_{column} AS {column}" for column in copy.columns)
+        _define_view(spark, f"{quoted(database)}.{name}", f"SELECT {columns} FROM {state} WHERE table_name = '{name}'")
+
+
+def _define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Replacing a view would drop it for a moment, so one that exists is altered."""
+    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
 
 
 def profile_published(spark: SparkSession, database: str) -> DataFrame:

@@ -125,3 +125,26 @@ def test_published_names_follow_later_loads(spark, tmp_path):
         catalog.publish_to_catalog(warehouse.tables(), "league", f"{tmp_path}/published")
         joined = reader.sql("SELECT runs_total FROM league.deliveries JOIN league.matches USING (match_id)")
         assert joined.agg(F.sum("runs_total")).first()[0] == sum(runs)
+
+
+def test_published_names_move_together_and_each_scans_only_its_own_copy(spark, tmp_path, monkeypatch, capsys):
+    warehouse, reader, seen = Warehouse(spark, f"{tmp_path}/warehouse"), spark.newSession(), set()
+    counts = [f"(SELECT count(DISTINCT match_id) FROM together.{one})" for one in ("matches", "innings", "deliveries")]
+
+    def publish(day):
+        load_documents(warehouse, documents(spark, (day, day, simple_match(f"match {day}", [1, 2]))))
+        catalog.publish_to_catalog(warehouse.tables(), "together", f"{tmp_path}/published")
+
+    def define_and_look(*given, define=catalog._define_view):
+        define(*given)
+        seen.add(tuple(reader.sql(f"SELECT {', '.join(counts)}").first()))
+
+    publish(1)
+    monkeypatch.setattr(catalog, "_define_view", define_and_look)
+    publish(2)
+    assert seen == {(2, 2, 2)}
+
+    reader.sql("SELECT batter FROM together.deliveries WHERE runs_total = 2").explain("formatted")
+    plan = capsys.readouterr().out
+    assert plan.count("ReadSchema") == 1 and "struct<batter:string,runs_total:int>" in plan
+    assert "EqualTo(runs_total,2)" in plan
