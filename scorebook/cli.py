@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from scorebook import schemas
-from scorebook.cricket import audit, enforced, landing, loading, publishing
+from scorebook.cricket import audit, enforced, landing, lineups, loading, publishing
 from scorebook.cricket.buckets import publish_in_buckets
 from scorebook.cricket.catalog import publish_to_catalog
 from scorebook.cricket.compaction import compact_warehouse
@@ -137,6 +137,15 @@ def forecast(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return forecast_held_out(warehouse.table("deliveries"), warehouse.table("match_headers"), args.model)
 
 
+def sheets(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the identities, transfers and changes in a Parquet table of team sheets, and show the transfers."""
+    found = lineups.Lineups(spark.read.schema(schemas.TEAM_SHEETS).parquet(args.sheets), args.max_gap_days)
+    store = Store(spark, args.output)
+    tables = {"identities": found.identities(), "transfers": found.transfers(), "changes": found.changes()}
+    store.begin().write_all(tables, replace=True).commit()
+    return store.read("transfers")
+
+
 def train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train and compare the premium models on a folder of CSV exports, and promote the best. A rerun resumes."""
     schema = infer_export_schema(spark, args.folder) if args.infer_schema else schemas.POLICIES
@@ -211,6 +220,9 @@ def _parser() -> argparse.ArgumentParser:
     add(export, "warehouse", "connection", "output")
     add(load_database, "warehouse", "folder", "connection", "output")
     add(forecast, "warehouse", "model")
+    add(sheets, "sheets", "output").add_argument(
+        "--max-gap-days", type=int, default=lineups.MAX_GAP_DAYS, help="the longest pause between a player's two teams"
+    )
     add(train, "folder", "output").add_argument(
         "--infer-schema", action="store_true", help="take the features from the files instead of the standard columns"
     )

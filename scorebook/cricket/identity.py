@@ -12,12 +12,12 @@ from scorebook.operators.keyed import join_lookup
 from scorebook.session import checkpoint
 
 
-def _commonest(spelling: str) -> Column:
-    """The spelling with the most balls; among equals, the first by code point."""
-    return F.min_by(spelling, F.struct(-F.col("balls"), spelling))
+def commonest(spelling: str, count: str = "balls") -> Column:
+    """The spelling with the highest ``count``; among equals, the first by code point."""
+    return F.min_by(spelling, F.struct(-F.col(count), spelling))
 
 
-def _with_folded(rows: DataFrame, fold: Callable[[Column], Column], **keys: str) -> DataFrame:
+def with_folded(rows: DataFrame, fold: Callable[[Column], Column], **keys: str) -> DataFrame:
     """Add to stored rows each key, as the folded form of the named column. Each distinct name is folded once."""
     stored = rows
     for key, column in keys.items():
@@ -33,13 +33,13 @@ def batter_totals_folded(deliveries: DataFrame) -> DataFrame:
         .groupBy("batter", "match_id")
         .agg(measures.balls(), measures.player_runs())
     )
-    scores = _with_folded(scores, fold_case_and_accents, name_key="batter")
+    scores = with_folded(scores, fold_case_and_accents, name_key="batter")
     names = (
         scores.groupBy("name_key", "batter")
         .agg(*measures.sums("balls", "player_runs"))
         .groupBy("name_key")
         .agg(
-            _commonest("batter").alias("batter"),
+            commonest("batter").alias("batter"),
             F.count("*").alias("spellings"),
             F.sum("player_runs").alias("total_runs"),
         )
@@ -63,7 +63,7 @@ def _appearances(deliveries: DataFrame, headers: DataFrame) -> DataFrame:
         .agg(measures.balls(), F.count_if("doubled").alias("doubled"))
         .join(headers.select("match_id", "match_date"), "match_id", "left")
     )
-    return _with_folded(played, fold_spelling, name_key="name", team_key="team")
+    return with_folded(played, fold_spelling, name_key="name", team_key="team")
 
 
 def _contested_names(appearances: DataFrame) -> DataFrame:
@@ -115,7 +115,7 @@ def resolve_players(
         .agg(*measures.sums("balls", "doubled"))
         .groupBy("player_id")
         .agg(
-            _commonest("name").alias("player"),
+            commonest("name").alias("player"),
             (F.sum("doubled") > placeholder_share * F.sum("balls")).alias("is_placeholder"),
         )
     )

@@ -1,4 +1,4 @@
-"""Reports, dashboard datasets, explorations and ratings over ``deliveries`` and ``match_headers``."""
+"""Reports, dashboard datasets, explorations and ratings over ``deliveries``, ``match_headers`` and ``team_sheets``."""
 
 import re
 from collections.abc import Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.cricket import dashboard, exploration, identity, players, publishing, ratings, reports, sketches
 from scorebook.cricket.audit import drop_reloaded_copies
 from scorebook.cricket.forecast import forecast_held_out
+from scorebook.cricket.lineups import Lineups
 from scorebook.cricket.scorecards import scorecards
 from scorebook.operators.frames import union_all
 from scorebook.session import scratch_folder
@@ -37,6 +38,10 @@ def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return _deliveries(spark, data_dir), _headers(spark, data_dir)
 
 
+def _lineups(spark: SparkSession, data_dir: str) -> Lineups:
+    return Lineups(read_table(spark, data_dir, "team_sheets"))
+
+
 def top_run_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten batters with the most runs off the bat."""
     return reports.top_run_scorers(_deliveries(spark, data_dir))
@@ -229,6 +234,21 @@ def player_identity_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.resolve_players(*_both(spark, data_dir))
 
 
+def lineup_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The real player behind each name on each team sheet, followed through transfers and told from namesakes."""
+    return _lineups(spark, data_dir).identities()
+
+
+def player_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moves of players between teams that the team sheets imply."""
+    return _lineups(spark, data_dir).transfers()
+
+
+def lineup_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many players each side kept, tried, recalled and dropped since its match before."""
+    return _lineups(spark, data_dir).changes()
+
+
 def team_strength_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Team strengths that allow for the strength of the opponents."""
     return ratings.team_strengths(_headers(spark, data_dir))

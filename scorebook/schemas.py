@@ -1,6 +1,7 @@
 """Columns, keys and text limits of the match feeds, the cricket warehouse and the insurance feeds."""
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DateType,
@@ -80,6 +81,7 @@ DELIVERIES = _table(
     wicket_kind=_TEXT,
     player_out=_TEXT,
 )
+TEAM_SHEETS = _table(sheet_id=_LONG, match_id=_TEXT, match_date=DateType(), team=_TEXT, players=ArrayType(_TEXT))
 
 POLICIES = _table(
     id=_LONG,

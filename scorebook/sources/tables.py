@@ -10,7 +10,7 @@ from scorebook import schemas
 from scorebook.session import scratch_folder
 from scorebook.sources import files
 
-_DECLARED = {**schemas.WAREHOUSE, **schemas.FEEDS}
+_DECLARED = {**schemas.WAREHOUSE, **schemas.FEEDS, "team_sheets": schemas.TEAM_SHEETS}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
