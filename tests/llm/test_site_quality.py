@@ -1,15 +1,21 @@
 """Quality scores are accurate on held-out documents, and sites weigh as much as their evidence warrants."""
 
+import math
 import random
 import re
+from collections import Counter
+from statistics import fmean
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook.llm import queries, site_quality
+from scorebook.llm.fluency import Fluency
+from scorebook.llm.logistic import fit_logistic
 from scorebook.operators.frames import small_frame
-from tests.llm.support import frame
+from tests.llm.support import frame, numbered, prose
 from tests.support.compare import table_rows
 
 EVIDENCE = "doc_id BIGINT, host STRING, path STRING, text_score DOUBLE"
@@ -54,6 +60,35 @@ def test_noise_in_the_shape_of_good_prose_is_rejected(spark, sample_dir):
     assert np.mean([row.kept for row in scores.collect()]) < 0.02
 
 
+def test_fluency_equals_plain_counts_of_triples_and_words(spark):
+    good = [prose(1, 40)] * 3 + [prose(2, 40)]
+    judged = [prose(1, 40).upper(), prose(2, 20), prose(3, 20), "a", "", "42"]
+    familiar, expected = Fluency.learn(frame(spark, numbered(good))), []
+    for pattern in (rb"(?s)(?=([a-z\x80-\xff]..))", rb"[a-z\x80-\xff]+"):
+        units = {text: re.findall(pattern, text.encode().lower() + b"  ") for text in good + judged}
+        counts = Counter(unit for text in good for unit in units[text])
+        usual = counts.total() / familiar.counts.shape[1]
+        for evidence in (lambda seen: math.log((usual + 1) / (seen + 1)) / 4, lambda seen: seen <= 2):
+            expected.append([fmean([evidence(counts[unit]) for unit in units[text]] or [0]) for text in judged])
+    assert familiar.features(pa.array(judged)) == pytest.approx(np.transpose(expected), abs=1e-5)
+
+
+def test_the_classifier_equals_plain_gradient_descent(spark):
+    rng, prior = random.Random(2), [0.0, 1.5, math.log(0.8 / 0.2)]
+    rows = [{"doc_id": n, "features": [rng.gauss(n % 2, 1), rng.random()], "label": n % 2 * 0.9} for n in range(30)]
+    weights = prior
+    for _ in range(3000):
+        slopes = [2 * (weight - expected) for weight, expected in zip(weights, prior)]
+        for row in rows:
+            inputs = [*row["features"], 1]
+            error = 1 / (1 + math.exp(-sum(weight * x for weight, x in zip(weights, inputs)))) - row["label"]
+            slopes = [slope + error * x for slope, x in zip(slopes, inputs)]
+        weights = [weight - slope / 50 for weight, slope in zip(weights, slopes)]
+    sample = small_frame(spark, rows, "doc_id BIGINT, features ARRAY<DOUBLE>, label DOUBLE")
+    fitted = fit_logistic(sample, np.array(prior[:2]), base_rate=0.8, penalty=2)
+    assert [*fitted.weights, fitted.intercept] == pytest.approx(weights, abs=1e-5)
+
+
 def test_awkward_and_very_long_texts_are_all_scored(spark, awkward_dir):
     scores = queries.document_quality(spark, awkward_dir).collect()
     assert len(scores) == len(table_rows(awkward_dir, "documents")) and all(0 <= row.score <= 1 for row in scores)

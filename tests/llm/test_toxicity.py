@@ -1,5 +1,6 @@
 """The label model recovers planted voters, and the classifier is accurate on documents that it never saw."""
 
+import math
 import random
 import zlib
 
@@ -11,8 +12,9 @@ import regex
 from scorebook.llm import queries
 from scorebook.llm.label_model import fit_label_model
 from scorebook.llm.lexicons import Lexicon, Words
-from scorebook.llm.toxicity import train_toxicity
-from scorebook.llm.toxicity_voters import VOTER_NAMES, cast_votes
+from scorebook.llm.logistic import LinearClassifier
+from scorebook.llm.toxicity import ToxicityModel, train_toxicity
+from scorebook.llm.toxicity_voters import PATTERNS, VOTER_NAMES, cast_votes
 from scorebook.operators.frames import small_frame
 from tests.llm.support import frame, numbered, prose
 from tests.support.compare import table_rows
@@ -61,6 +63,31 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     assert [row.score >= 0.5 for row in model.score(unseen).orderBy("doc_id").collect()] == [False, True, False, True]
 
 
+def test_scores_equal_a_plain_count_of_the_vocabulary(spark):
+    # The abuse, its strengths and the weights are all made up for this test.
+    strengths = {"zxqor": 0.5, "qzyrk": 2.0, "vlupf": 3.5, "grawp": 5.0}
+    texts = [None, "Grawp! GRAWP", "oh, shut up", *[f"{prose(n, 40 * n)} {'qzyrk vlupf ' * n} zxqor" for n in range(4)]]
+    texts.append(f"{prose(9, 30_000)} grawp")
+    terms = dict(zip(strengths, Words(pa.array(list(strengths))).hashes))
+    weights = np.random.default_rng(1).normal(0, 0.3, 98)
+
+    def score(text):
+        found, features, bag = regex.findall(r"\w+", text), [], [0.0] * 64
+        for tier in (1, 3, 4):
+            hits = [word for word in found if strengths.get(word, 0) >= tier]
+            density = len(hits) / max(len(found), 1)
+            features += [len(counted) >= step for counted in (hits, set(hits)) for step in (1, 2, 4)]
+            features += [min(max(2 * density / step - 1, 0), 1) for step in (0.004, 0.008, 0.016, 0.032)]
+        for word in terms.keys() & found:
+            bag[terms[word] % 64] = min(5 / math.sqrt(len(found)), 1)
+        features += bag + [bool(regex.search(pattern, text)) for pattern in PATTERNS.values()]
+        return 1 / (1 + math.exp(1 - sum(weight * x for weight, x in zip(weights, features, strict=True))))
+
+    vocabulary = Lexicon.of(np.array(list(terms.values())), np.array(list(strengths.values())))
+    scores = ToxicityModel(vocabulary, LinearClassifier(weights, -1.0), None).score(frame(spark, numbered(texts)))
+    assert dict(scores.collect()) == pytest.approx({n: score((text or "").lower()) for n, text in enumerate(texts)})
+
+
 def test_awkward_and_very_long_texts_are_all_scored(spark, awkward_dir):
     scores = queries.toxicity_scores(spark, awkward_dir).collect()
     assert len(scores) == len(table_rows(awkward_dir, "documents")) and all(0 <= row.score <= 1 for row in scores)
