@@ -25,7 +25,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,6 +42,7 @@ from scorebook.llm.batches import (
     scramble,
     unpack,
 )
+from scorebook.llm.compressed_rows import compress_rows, expand_rows
 from scorebook.llm.suffix_array import common_prefixes, suffix_array
 
 _ANCHOR_SCHEMA = "sheet long, bucket long, anchors binary, variants binary"
@@ -176,12 +176,13 @@ class _Steps:
         combined = _merge(_spans(np.append(origins[later], sent[~first_seen])))
         sent, contents, blocks = sent[first_seen], contents.filter(first_seen), blocks[order][first_seen]
         rows = np.append(run_offsets(blocks), len(blocks))
+        by_block = pack(unpack(contents)[0], offsets_of(sent["size"])[rows])
         return pa.table(
             {
                 "sheet": np.full(len(rows) - 1, sheet.number),
                 "block": np.append(blocks[rows[:-2]], sheet.number),
                 "origins": pack(sent, rows),
-                "contents": _compress(pack(unpack(contents)[0], offsets_of(sent["size"])[rows])),
+                "contents": compress_rows(by_block, _WORTH_COMPRESSING),
                 "spans": pack(combined, np.append(np.zeros(len(rows) - 1), len(combined))),
             }
         )
@@ -194,7 +195,7 @@ class _Steps:
             for start, end in bounded_ranges(unpack(batch["contents"])[1], _COMBINE_BYTES):
                 arrived, offsets = unpack(batch["origins"][start:end], _ORIGIN)
                 bounds = offsets_of(arrived["size"])
-                excerpts = pack(_expand(batch["contents"][start:end], np.diff(bounds[offsets])), bounds)
+                excerpts = pack(expand_rows(batch["contents"][start:end], np.diff(bounds[offsets])), bounds)
                 sheets = np.append(sheets, batch["sheet"].to_numpy()[start + owners(offsets)])
                 origins, contents = np.append(origins, arrived), pa.concat_arrays([contents, excerpts])
                 later = _has_earlier_twin(origins, contents)
@@ -280,20 +281,6 @@ def _hash_ranges(data: np.ndarray, at: np.ndarray, sizes: np.ndarray) -> np.ndar
     return scramble(hashes)
 
 
-def _compress(rows: pa.Array) -> pa.Array:
-    """Each row, compressed where that shortens it. The shuffle's own codec gains little on short excerpts."""
-    compress = zstandard.ZstdCompressor(level=3).compress
-    shortest = [min(row, compress(row), key=len) if len(row) >= _WORTH_COMPRESSING else row for row in rows.to_pylist()]
-    return pa.array(shortest, pa.binary())
-
-
-def _expand(rows: pa.Array, sizes: np.ndarray) -> np.ndarray:
-    """The bytes of rows from :func:`_compress`, end to end, given their true sizes."""
-    expand = zstandard.ZstdDecompressor().decompress
-    whole = (row if len(row) == size else expand(row) for row, size in zip(rows.to_pylist(), sizes.tolist()))
-    return np.frombuffer(b"".join(whole), np.uint8)
-
-
 def _has_earlier_twin(origins: np.ndarray, contents: pa.Array) -> np.ndarray:
     """Which segments have the very bytes of one from an earlier document, and so add nothing to a suffix array."""
     coded = pc.dictionary_encode(contents)
