@@ -1,7 +1,7 @@
 """Sum counts by a text key, where there are billions of keys and most occur once.
 
 As Spark rows, such counts fill the executors' heaps with hash tables that combine next to nothing. Here a batch
-travels as one row per bucket of keys instead, and tasks sum each bucket with NumPy.
+travels as one compressed row per bucket of keys instead, and tasks sum each bucket with NumPy.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,11 +12,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from scorebook.llm.batches import hash_ranges, offsets_of, pack, run_offsets, unpack
+from scorebook.llm.compressed_rows import compress_rows, expand_rows
 
 Counter = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]]
 
-_PACKED = "bucket long, keys binary, sizes binary, counts binary"
-_PENDING_BYTES = 32 << 20
+_PACKED = "bucket long, n_keys long, keys binary, sizes binary, counts binary"
+_PENDING_KEYS = 1 << 20
+_WORTH_COMPRESSING = 128
 
 
 def sum_by_key(rows: DataFrame, count: Counter, n_buckets: int, min_count: int, always_prefix: str) -> DataFrame:
@@ -30,12 +32,12 @@ def sum_by_key(rows: DataFrame, count: Counter, n_buckets: int, min_count: int,
         return (_pack_by_bucket(counts, n_buckets) for counts in count(batches) if len(counts))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, totals, pending, n_bytes = pa.array([], pa.binary()), np.zeros(0, np.int64), [], 0
+        keys, totals, pending, n_pending = pa.array([], pa.binary()), np.zeros(0, np.int64), [], 0
         for batch in batches:
-            if n_bytes > _PENDING_BYTES:
-                (keys, totals), pending, n_bytes = _add(keys, totals, pending), [], 0
+            if n_pending > _PENDING_KEYS:
+                (keys, totals), pending, n_pending = _add(keys, totals, pending), [], 0
             pending.append(batch)
-            n_bytes += batch.nbytes
+            n_pending += pc.sum(batch["n_keys"]).as_py()
         keys, totals = _add(keys, totals, pending)
         is_kept = pc.or_(totals >= min_count, pc.starts_with(keys, always_prefix))
         yield pa.record_batch({"key": keys.view(pa.string()), "count": totals}).filter(is_kept)
@@ -49,18 +51,21 @@ def _pack_by_bucket(counts: pa.RecordBatch, n_buckets: int) -> pa.RecordBatch:
     order = np.argsort(buckets)
     (data, offsets), bounds = unpack(counts["key"].take(order)), run_offsets(buckets[order])
     columns = {
-        "bucket": buckets[order[bounds[:-1]]],
         "keys": pack(data, offsets[bounds]),
         "sizes": pack(np.diff(offsets).astype(np.int32), bounds),
         "counts": pack(counts["count"].cast(pa.int32()).to_numpy()[order], bounds),
     }
-    return pa.record_batch(columns)
+    compressed = {name: compress_rows(rows, _WORTH_COMPRESSING) for name, rows in columns.items()}
+    return pa.record_batch({"bucket": buckets[order[bounds[:-1]]], "n_keys": np.diff(bounds), **compressed})
 
 
 def _add(keys: pa.Array, totals: np.ndarray, packed: list[pa.RecordBatch]) -> tuple[pa.Array, np.ndarray]:
     table = pa.Table.from_batches(packed)
-    sizes, counts = (unpack(table[name], np.int32)[0] for name in ("sizes", "counts"))
-    coded = pc.dictionary_encode(pa.concat_arrays([keys, pack(unpack(table["keys"])[0], offsets_of(sizes))]))
+    n_keys = table["n_keys"].to_numpy()
+    sizes, counts = (expand_rows(table[name], 4 * n_keys).view(np.int32) for name in ("sizes", "counts"))
+    offsets = offsets_of(sizes)
+    arrived = pack(expand_rows(table["keys"], np.diff(offsets[offsets_of(n_keys)])), offsets)
+    coded = pc.dictionary_encode(pa.concat_arrays([keys, arrived]))
     sums = np.zeros(len(coded.dictionary), np.int64)
     np.add.at(sums, coded.indices.to_numpy(), np.append(totals, counts))
     return coded.dictionary, sums

@@ -69,17 +69,18 @@ def test_border_failures_are_expanded_until_nothing_is_missing(spark, tiny_batch
     assert len(passes) == n_passes
 
 
-def test_packed_counts_meet_in_one_bucket_and_add_up():
+@pytest.mark.parametrize("n_buckets", [7, 300], ids=["long rows", "short rows"])
+def test_packed_counts_meet_in_one_bucket_and_add_up(n_buckets):
     rows, buckets = [{"lang": row["lang"] or "und", "text": row["text"] or ""} for row in awkward_rows()], {}
     for counts in count_all(pa.Table.from_pylist(rows).to_batches(max_chunksize=9), max_words=3):
-        packed = packed_counts._pack_by_bucket(counts, n_buckets=7)
+        packed = packed_counts._pack_by_bucket(counts, n_buckets)
         for at, bucket in enumerate(packed["bucket"].to_pylist()):
             so_far = buckets.get(bucket, (pa.array([], pa.binary()), np.zeros(0, np.int64)))
             buckets[bucket] = packed_counts._add(*so_far, [packed[at : at + 1]])
     found = [pair for keys, totals in buckets.values() for pair in zip(keys.to_pylist(), totals.tolist())]
     everything = count_everything(rows, 3).items()
     expected = [(f"{' '.join(words)}\n{lang}".encode(), count) for (lang, words), count in everything if words]
-    assert len(buckets) == 7 and sorted(found) == sorted(expected)
+    assert len(buckets) == n_buckets and sorted(found) == sorted(expected)
 
 
 def test_a_worked_case(spark):
