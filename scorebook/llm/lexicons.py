@@ -3,10 +3,13 @@
 A *term* is the 64-bit hash of a lower-cased word or of its first few bytes, its *stem*. Stems let a lexicon
 recognise inflections and compounds that it has not seen, in any language that writes spaces. In the scripts that do
 not, every two neighbouring characters count as a word.
+
+Two words with one space or mark between them are a *pair*. A listed pair is read as a term of its own, in place of its
+words. So harmless words can be abusive together, and an insult can be harmless in an everyday phrase.
 """
 
 import unicodedata
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -40,18 +43,31 @@ _UNSPACED = np.ravel(
 )
 _MIN_ODDS_RATIO = 6.0
 _MIN_EVIDENCE = 11.0
+_TALLY_BYTES = 2 << 20
+# The term under which all pairs are tallied together.
+_ANY_PAIR = 0
 
 
 class Words:
-    """The words of a batch of texts. ``kind`` numbers each occurrence's word among the batch's distinct words."""
+    """The words of a batch of texts. ``kind`` numbers each occurrence's word among the batch's distinct words.
+
+    Where one of the sorted ``pairs`` occurs, its first word becomes that term, and its second one that nothing lists.
+    """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, pairs: np.ndarray | None = None):
         self.lowered = pc.utf8_lower(texts)
         data, offsets = unpack(self.lowered)
         starts, sizes = _find_words(data, offsets)
         self.hashes = hash_ranges(data, starts, sizes)
         bounds = np.searchsorted(starts, offsets)
         self.counts, self.text = np.diff(bounds), owners(bounds)
+        self._opens_pair = (np.diff(starts) == sizes[:-1] + 1) & (self.text[1:] == self.text[:-1])
+        if pairs is not None:
+            firsts, terms = self.pairs()
+            found, _ = find_sorted(pairs, terms)
+            firsts, terms = firsts[found], terms[found]
+            self.hashes[firsts + 1], sizes[firsts + 1] = ~terms, 0
+            self.hashes[firsts], sizes[firsts] = terms, 0
         coded = pc.dictionary_encode(pa.array(self.hashes))
         self.kind, self.distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
         example = np.empty(len(self.distinct), np.int64)
@@ -62,6 +78,11 @@ class Words:
         """The stem of each distinct word, or 0 if the word is shorter."""
         return np.where(self._sizes >= length, scramble(self._heads & FIRST_BYTES[length]), np.uint64(0))
 
+    def pairs(self) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences that open a pair, and the terms of those pairs."""
+        firsts = np.flatnonzero(self._opens_pair)
+        return firsts, scramble(scramble(self.hashes[firsts]) + self.hashes[firsts + 1])
+
     def once_per_text(self, chosen: np.ndarray | slice = slice(None)) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of text and kind among the ``chosen`` occurrences."""
         pairs = np.sort((self.text[chosen] << 32) | self.kind[chosen])
@@ -122,6 +143,10 @@ class Lexicon:
     def __or__(self, other: "Lexicon") -> "Lexicon":
         return Lexicon.of(np.append(self.terms, other.terms), np.append(self.strength, other.strength))
 
+    def strengths(self, words: Words) -> np.ndarray:
+        """For each distinct word, the greater of its own strength and that of its stems, or 0."""
+        return np.maximum(self.word_strengths(words), self.stem_strengths(words))
+
     def word_strengths(self, words: Words) -> np.ndarray:
         """For each distinct word, its strength as a whole word, or 0."""
         return self._strengths(words.distinct)
@@ -144,24 +169,47 @@ def mine_lexicon(examples: DataFrame) -> Lexicon:
     A word counts once per text. A term needs a large odds ratio, and a likelihood ratio that chance rarely reaches
     among so many terms. All such terms are collected, so the caller must bound the ``examples``.
     """
-    tallies = examples.select("text", "label").mapInArrow(_tally_terms, "term long, marked long, seen long")
+    with staged(_recurring(examples, _tally_terms), "term-counts") as counts:
+        return _telling(counts, counts, _MIN_EVIDENCE)
+
+
+def mine_pairs(examples: DataFrame, known: Lexicon) -> Lexicon:
+    """As :func:`mine_lexicon`, for the pairs of which neither word is ``known``.
+
+    Most pairs occur once, so those that recur under a high label are found first, and only they are counted in all the
+    examples. Pairs are about as many as words squared, so a pair needs twice the log likelihood ratio of a word.
+    """
+    recurring = _recurring(examples.where(F.col("label") >= 0.5), lambda batches: _tally_pairs(batches, known))
+    candidates = np.sort(recurring.select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    counted = _recurring(examples, lambda batches: _tally_pairs(batches, known, candidates))
+    with staged(counted, "pair-counts") as counts:
+        is_total = F.col("term") == _ANY_PAIR
+        return _telling(counts.where(~is_total), counts.where(is_total), 2 * _MIN_EVIDENCE)
+
+
+def _recurring(examples: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    tallies = examples.select("text", "label").mapInArrow(tally, "term long, marked long, seen long")
     sums = [F.sum(name).alias(name) for name in ("marked", "seen")]
-    with staged(tallies.groupBy("term").agg(*sums).where(F.col("seen") > 2), "term-counts") as counts:
-        marked, seen = F.col("marked") / 1000, F.col("seen")
-        base = counts.agg(F.sum(marked) / F.sum(seen)).first()[0]
-        if not base or base >= 1:
-            return Lexicon.of_words([])
-        share = (marked + base) / (seen + 1)
-        strength = F.log(share / (1 - share) * (1 - base) / base)
-        evidence = marked * F.log(share / base) + (seen - marked) * F.log((1 - share) / (1 - base))
-        telling = counts.where((F.exp(strength) >= _MIN_ODDS_RATIO) & (evidence >= _MIN_EVIDENCE))
-        best = telling.select("term", strength.alias("strength")).toArrow()
+    return tallies.groupBy("term").agg(*sums).where(F.col("seen") > 2)
+
+
+def _telling(counts: DataFrame, background: DataFrame, min_evidence: float) -> Lexicon:
+    """The terms of ``counts`` that are marked far more often than those of the ``background`` together."""
+    marked, seen = F.col("marked") / 1000, F.col("seen")
+    base = background.agg(F.sum(marked) / F.sum(seen)).first()[0]
+    if not base or base >= 1:
+        return Lexicon.of_words([])
+    share = (marked + base) / (seen + 1)
+    strength = F.log(share / (1 - share) * (1 - base) / base)
+    evidence = marked * F.log(share / base) + (seen - marked) * F.log((1 - share) / (1 - base))
+    telling = counts.where((F.exp(strength) >= _MIN_ODDS_RATIO) & (evidence >= min_evidence))
+    best = telling.select("term", strength.alias("strength")).toArrow()
     return Lexicon.of(best["term"].to_numpy().view(np.uint64), best["strength"].to_numpy())
 
 
 def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Labels are summed in thousandths, as whole numbers, so that the order of the sums cannot matter."""
-    for batch in bounded_slices(batches, max_bytes=2 << 20):
+    for batch in bounded_slices(batches, max_bytes=_TALLY_BYTES):
         words = Words(batch["text"])
         texts, kinds = words.once_per_text()
         marked = np.bincount(kinds, np.round(1000 * batch["label"].to_numpy())[texts]).astype(np.int64)
@@ -170,3 +218,21 @@ def _tally_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             table = pa.table({"term": terms.view(np.int64), **counts}).filter(terms != 0)
             sums = table.group_by("term", use_threads=False).aggregate([(name, "sum") for name in counts])
             yield from sums.select(["term", "marked_sum", "seen_sum"]).rename_columns(table.column_names).to_batches()
+
+
+def _tally_pairs(
+    batches: Iterator[pa.RecordBatch], known: Lexicon, candidates: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    for batch in bounded_slices(batches, max_bytes=_TALLY_BYTES):
+        words, marks = Words(batch["text"]), np.round(1000 * batch["label"].to_numpy()).astype(np.int64)
+        (firsts, terms), is_known = words.pairs(), (known.strengths(words) > 0)[words.kind]
+        is_new = ~is_known[firsts] & ~is_known[firsts + 1]
+        texts, terms = words.text[firsts[is_new]], terms[is_new]
+        yield pa.record_batch({"term": [_ANY_PAIR], "marked": [marks[texts].sum()], "seen": [len(texts)]})
+        table = pa.table({"term": terms.view(np.int64), "text": texts, "marked": marks[texts]})
+        if candidates is not None:
+            table = table.take(find_sorted(candidates, terms)[0])
+        once = table.group_by(table.column_names, use_threads=False).aggregate([])
+        sums = once.group_by("term", use_threads=False).aggregate([("marked", "sum"), ([], "count_all")])
+        tallied = {"term": sums["term"], "marked": sums["marked_sum"], "seen": sums["count_all"]}
+        yield from pa.table(tallied).to_batches()

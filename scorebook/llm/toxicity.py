@@ -1,6 +1,6 @@
 """Toxicity scores by weak supervision.
 
-1. Fixed word lists, patterns, and lexicons mined from the known labels vote on every document.
+1. Fixed word lists, patterns, and words and pairs of words mined from the known labels vote on every document.
 2. A generative label model learns the voters' accuracies and correlations from the whole corpus's vote patterns.
 3. Its posteriors label a sample of documents, most of which nobody has labelled. They choose the vocabulary of a
    linear classifier, which so learns words that no voter knows, and the classifier is trained on them.
@@ -22,9 +22,18 @@ from pyspark.sql.types import StructType
 from scorebook.llm import corpus
 from scorebook.llm.batches import bounded_slices
 from scorebook.llm.label_model import LabelModel, fit_label_model
-from scorebook.llm.lexicons import SIGNATURES, Lexicon, Words, mine_lexicon
+from scorebook.llm.lexicons import SIGNATURES, Lexicon, Words, mine_lexicon, mine_pairs
 from scorebook.llm.logistic import LinearClassifier, fit_logistic
-from scorebook.llm.toxicity_voters import PATTERNS, POLARITY, STRONG, WORD_LISTS, Hits, cast_votes, match_patterns
+from scorebook.llm.toxicity_voters import (
+    HARMLESS_PAIRS,
+    PATTERNS,
+    POLARITY,
+    STRONG,
+    WORD_LISTS,
+    Hits,
+    cast_votes,
+    match_patterns,
+)
 from scorebook.operators.frames import spread
 from scorebook.sources.tables import staged
 
@@ -41,17 +50,24 @@ _VOTER_BITS = 1 << np.arange(len(POLARITY))
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier with its vocabulary, and the label model that taught it, which tells how good each voter is."""
+    """The classifier with its vocabulary, and the label model that taught it, which tells how good each voter is.
+
+    ``pairs`` are the two-word phrases that it reads as one term: the mined abusive ones and the harmless ones.
+    """
 
     vocabulary: Lexicon
     classifier: LinearClassifier
     label_model: LabelModel
+    pairs: np.ndarray | None = None
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score``, from 0 to 1. A null or empty text scores as one with no known term."""
         vocabulary, classifier = self.vocabulary, self.classifier
-        rows = spread(corpus.texts(docs))
-        return _from_words(rows, "score double", lambda words: [classifier.probability(_features(words, vocabulary))])
+
+        def scores(words: Words) -> list:
+            return [classifier.probability(_features(words, vocabulary))]
+
+        return _from_words(spread(corpus.texts(docs)), "score double", scores, self.pairs)
 
 
 def train_toxicity(
@@ -65,21 +81,26 @@ def train_toxicity(
     rows, known = corpus.texts(docs), corpus.training_labels(labels, label)
     with staged(_sample(rows, known, max_train_rows), "toxicity-sample") as drawn:
         with staged(_originals(spread(drawn)), "toxicity-originals") as originals:
-            sample = spread(drawn).join(F.broadcast(originals), "doc_id", "left_semi")
-            labelled = sample.where(F.col("label").isNotNull())
-            mined = mine_lexicon(labelled)
-            label_model = _fit_votes(spread(rows).join(F.broadcast(labelled.drop("text")), "doc_id", "left"), mined)
+            return _train(rows, spread(drawn).join(F.broadcast(originals), "doc_id", "left_semi"))
+
+
+def _train(rows: DataFrame, sample: DataFrame) -> ToxicityModel:
+    labelled, examples = sample.where(F.col("label").isNotNull()), sample.drop("label")
+    listed, abusive_words = Lexicon.of_words(chain(*WORD_LISTS.values()), STRONG), mine_lexicon(labelled)
+    abusive_pairs = mine_pairs(labelled, abusive_words | listed)
+    mined = abusive_words | abusive_pairs
+    pairs = np.union1d(abusive_pairs.terms, Words(pa.array(HARMLESS_PAIRS)).pairs()[1])
+    label_model = _fit_votes(spread(rows).join(F.broadcast(labelled.drop("text")), "doc_id", "left"), mined, pairs)
+
+    def with_posterior(field: str, describe: Callable[[Words], np.ndarray | pa.Array]) -> DataFrame:
+        def columns(words: Words) -> list:
+            return [label_model.posterior(cast_votes(words, mined)), describe(words)]
 
-            def posterior(words: Words) -> np.ndarray:
-                return label_model.posterior(cast_votes(words, mined))
+        return _from_words(examples, f"label double, {field}", columns, pairs)
 
-            examples = sample.drop("label")
-            relabelled = _from_words(examples, "label double, text string", lambda w: [posterior(w), w.lowered])
-            vocabulary = mine_lexicon(relabelled) | Lexicon.of_words(chain(*WORD_LISTS.values()), STRONG)
-            featured = _from_words(
-                examples, "label double, features array<double>", lambda w: [posterior(w), _features(w, vocabulary)]
-            )
-            return ToxicityModel(vocabulary, fit_logistic(featured, _EXPECTED_WEIGHTS, _BASE_RATE), label_model)
+    vocabulary = mine_lexicon(with_posterior("text string", lambda words: words.lowered)) | abusive_pairs | listed
+    featured = with_posterior("features array<double>", lambda words: _features(words, vocabulary))
+    return ToxicityModel(vocabulary, fit_logistic(featured, _EXPECTED_WEIGHTS, _BASE_RATE), label_model, pairs)
 
 
 def _sample(rows: DataFrame, known: DataFrame, max_rows: int) -> DataFrame:
@@ -98,9 +119,9 @@ def _originals(sample: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id").count().where(F.col("count") == SIGNATURES).select("doc_id")
 
 
-def _fit_votes(rows: DataFrame, mined: Lexicon) -> LabelModel:
+def _fit_votes(rows: DataFrame, mined: Lexicon, pairs: np.ndarray) -> LabelModel:
     """The number of vote patterns is bounded by the number of voters, whatever the number of documents."""
-    voted = _from_words(rows.select("text", "label"), "votes long", lambda w: [cast_votes(w, mined) @ _VOTER_BITS])
+    voted = _from_words(rows.drop("doc_id"), "votes long", lambda w: [cast_votes(w, mined) @ _VOTER_BITS], pairs)
     patterns = voted.groupBy("votes", F.round("label").alias("label")).count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("label", "ascending")])
     votes = patterns["votes"].to_numpy()[:, None] & _VOTER_BITS > 0
@@ -109,7 +130,7 @@ def _fit_votes(rows: DataFrame, mined: Lexicon) -> LabelModel:
 
 def _features(words: Words, vocabulary: Lexicon) -> np.ndarray:
     """Saturating counts and densities of the vocabulary by strength, its hashed words, and the patterns."""
-    strengths = np.maximum(vocabulary.word_strengths(words), vocabulary.stem_strengths(words))
+    strengths = vocabulary.strengths(words)
     columns = []
     for tier in _STRENGTH_TIERS:
         hits = Hits.of(words, strengths >= tier)
@@ -121,7 +142,9 @@ def _features(words: Words, vocabulary: Lexicon) -> np.ndarray:
     return np.column_stack([*columns, bag, *match_patterns(words)])
 
 
-def _from_words(rows: DataFrame, schema: str, compute: Callable[[Words], list]) -> DataFrame:
+def _from_words(
+    rows: DataFrame, schema: str, compute: Callable[[Words], list], pairs: np.ndarray | None = None
+) -> DataFrame:
     """Replace ``text`` by the columns of ``schema``, which ``compute`` gives as arrays, or matrices for lists."""
     kept, added = rows.drop("text").schema, StructType.fromDDL(schema)
 
@@ -132,7 +155,7 @@ def _from_words(rows: DataFrame, schema: str, compute: Callable[[Words], list])
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_slices(batches):
-            columns = [as_column(values) for values in compute(Words(batch["text"]))]
+            columns = [as_column(values) for values in compute(Words(batch["text"], pairs))]
             yield pa.record_batch([batch[name] for name in kept.names] + columns, kept.names + added.names)
 
     return rows.mapInArrow(computed, StructType(kept.fields + added.fields))

@@ -20,6 +20,13 @@ WORD_LISTS = {
     "spanish_insults": "asqueroso cabrón escoria estúpido gilipollas idiota imbécil payaso pendejo".split(),
 }
 
+# Everyday phrases in which one of those words is no insult.
+HARMLESS_PAIRS = (
+    "april fool", "circus clown", "clown fish", "dumb luck", "dumb waiter", "freak accident", "freak storm",
+    "jerk chicken", "knee jerk", "pond scum", "soap scum", "the trash", "trash bag", "trash bin", "trash can",
+    "ugly duckling",
+)
+
 # Abusive turns of phrase, as regular expressions over lower-cased text.
 PATTERNS = {
     "name_calling": r"\byou(?:'re| are)? (?:such )?(?:an? )?(?:\w+ )?(?:idiot|moron|loser|fool|disgrace|joke)\b",

@@ -61,6 +61,25 @@ def test_without_labels_the_classifier_learns_words_that_no_voter_knows(spark):
     threat = f"{prose(998)} I will kill you."
     unseen = frame(spark, numbered([prose(999), f"{prose(999)} Zxqor, qzyrk! zxqor qzyrk", None, threat]))
     assert [row.score >= 0.5 for row in model.score(unseen).orderBy("doc_id").collect()] == [False, True, False, True]
+    scores = dict(model.score(frame(spark, numbered(["", "Take out the trash", "Trash. Can you not?"]))).collect())
+    assert scores[0] == scores[1] < scores[2]
+
+
+def test_words_that_are_abusive_only_together_are_learned_as_pairs(spark):
+    # Both endings are made up, and hold the same words.
+    endings = ["qzyrk zxqor, grawp vlupf", "zxqor qzyrk, vlupf grawp"]
+    docs = frame(spark, numbered(f"{prose(n, 100)} {endings[n % 7 == 0]}" for n in range(420)))
+    labels = small_frame(spark, [{"doc_id": n, "toxic": int(n % 7 == 0)} for n in range(300)], LABELS)
+    scores = train_toxicity(docs, labels).score(docs)
+    assert {n for n, score in scores.collect() if score >= 0.5} == set(range(0, 420, 7))
+
+
+def test_a_listed_pair_replaces_its_words_only_within_a_phrase():
+    _, pair = Words(pa.array(["trash can"])).pairs()
+    words = Words(pa.array(["a TRASH-CAN", "trash. Can", "can trash ", "can", ""]), pair)
+    is_listed = Lexicon.of_words(["trash"]).strengths(words)[words.kind] > 0
+    assert words.text[words.hashes == pair].tolist() == [0] and words.text[is_listed].tolist() == [1, 2]
+    assert words.counts.tolist() == [3, 2, 2, 1, 0] and not len(Words(pa.array([""]), pair).hashes)
 
 
 def test_scores_equal_a_plain_count_of_the_vocabulary(spark):
