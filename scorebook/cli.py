@@ -23,6 +23,7 @@ from scorebook.operators.frames import small_frame, spread
 from scorebook.operators.matching import Matching
 from scorebook.plans import named_queries
 from scorebook.premium import quotes, training, tuning
+from scorebook.premium.explanation import input_importance, segment_errors
 from scorebook.premium.export import export_model, learned_values
 from scorebook.premium.model import PremiumModel
 from scorebook.premium.policies import clean_policies, train_and_validation, with_split
@@ -168,6 +169,14 @@ def save_model(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return learned_values(PremiumModel.load(spark, args.output))
 
 
+def explain(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a saved model's errors by segment of the validation policies, and write and show its inputs' importance."""
+    model = PremiumModel.load(spark, args.model)
+    _, validation = train_and_validation(with_split(clean_policies(spark.read.parquet(args.policies))))
+    write_table(segment_errors(model, validation), f"{args.output}/segments")
+    return write_table(input_importance(model, validation), f"{args.output}/importance").orderBy("place")
+
+
 def price(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Price a Parquet table of quote requests with a registry's production model."""
     model = Registry(spark, args.registry).load_production_model(training.EXPERIMENT)
@@ -228,6 +237,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     for command in (add(tune, "policies", "grid", "output"), add(save_model, "policies", "output")):
         command.add_argument("--model", choices=training.CANDIDATES, default="Linear Regression")
+    add(explain, "model", "policies", "output")
     add(price, "registry", "requests", "output")
     add(query, "tables").add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     return parser

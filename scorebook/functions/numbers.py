@@ -21,6 +21,11 @@ def in_hashed_share(key: Column, share: float, seed: int = SEED) -> Column:
     return F.substring(F.md5(F.concat(F.lit(f"{seed}:"), key.cast("string"))), 1, 8) < f"{int(share * 16**8):08x}"
 
 
+def log_error(actual: Column, predicted: Column) -> Column:
+    """The error on the scale of ``log1p``; null unless the prediction is finite and both values are above -1."""
+    return F.log1p(actual) - F.log1p(finite(predicted))
+
+
 def regression_metrics(actual: Column, predicted: Column) -> list[Column]:
     """The aggregates ``rmse``, ``mae``, ``r2`` and ``rmsle``.
 
@@ -31,13 +36,12 @@ def regression_metrics(actual: Column, predicted: Column) -> list[Column]:
     def mean_of_all(value: Column) -> Column:
         return F.when(F.count(value) == F.count("*"), F.avg(value))
 
-    error = actual - finite(predicted)
-    log_error = F.log1p(actual) - F.log1p(finite(predicted))
+    error, relative = actual - finite(predicted), log_error(actual, predicted)
     squared_error = mean_of_all(error * error)
     explained = 1 - F.try_divide(squared_error, F.var_pop(actual))
     return [
         F.sqrt(squared_error).alias("rmse"),
         mean_of_all(F.abs(error)).alias("mae"),
         F.when(F.min(actual) < F.max(actual), explained).alias("r2"),
-        F.sqrt(mean_of_all(log_error * log_error)).alias("rmsle"),
+        F.sqrt(mean_of_all(relative * relative)).alias("rmsle"),
     ]

@@ -17,8 +17,10 @@ from scorebook.learning.trees import BoostedTrees, DecisionTree, RandomForest
 from scorebook.operators.frames import small_frame, spread
 from scorebook.plans.inputs import registered_linear_model
 from scorebook.premium import export, profiling, quotes
+from scorebook.premium.comparison import compare_runs
 from scorebook.premium.drift import drift_report
-from scorebook.premium.evaluation import cross_validate, score_logged_runs
+from scorebook.premium.evaluation import cross_validate, logged_pairs, score_logged_runs
+from scorebook.premium.explanation import input_importance, segment_errors
 from scorebook.premium.fits import FitsStopped
 from scorebook.premium.manifest import write_manifest
 from scorebook.premium.model import PremiumModel, premium_preprocessing
@@ -216,11 +218,29 @@ def premium_model_tuning(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def premium_input_importance(spark: SparkSession, data_dir: str, regressor: Regressor | None = None) -> DataFrame:
+    """How much worse a model, by default least squares, prices the validation policies with each input permuted."""
+    train, validation = train_and_validation(_split_policies(spark, data_dir))
+    return input_importance(PremiumModel.fit(train, regressor or LeastSquares()), validation)
+
+
+def premium_segment_errors(spark: SparkSession, data_dir: str, regressor: Regressor | None = None) -> DataFrame:
+    """The validation errors of a model, by default least squares, in every category and decile of its inputs."""
+    train, validation = train_and_validation(_split_policies(spark, data_dir))
+    return segment_errors(PremiumModel.fit(train, regressor or LeastSquares()), validation)
+
+
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE, MAE, R2 and RMSLE of every run in ``run_predictions``."""
     return score_logged_runs(read_table(spark, data_dir, "run_predictions"), _policies(spark, data_dir))
 
 
+def run_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounds on each eligible run's RMSLE and on its gap to the best, and how often a resample would promote it."""
+    pairs = logged_pairs(read_table(spark, data_dir, "run_predictions"), _policies(spark, data_dir))
+    return compare_runs(read_table(spark, data_dir, "model_runs"), pairs)
+
+
 def _scored_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = read_table(spark, data_dir, "model_runs")
     return checkpoint(runs.join(regression_metrics(spark, data_dir), "run_id", "left"))

@@ -14,12 +14,16 @@ from scorebook.premium.policies import ID, LABEL, clean_policies
 _FOLD_ERRORS = "model STRING, fold INT, n_test BIGINT, min_id BIGINT, max_id BIGINT, rmse DOUBLE"
 
 
-def score_logged_runs(predictions: DataFrame, policies: DataFrame) -> DataFrame:
-    """Each run's metrics over its predictions for policies within the fences. Repeated rows count once."""
+def logged_pairs(predictions: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each run's predictions for policies within the fences, beside the true premiums. Repeated rows count once."""
     premiums = clean_policies(policies).select(F.col(ID).alias("policy_id"), LABEL).distinct()
-    pairs = predictions.select("run_id", "policy_id", PREDICTION).distinct().join(premiums, "policy_id")
+    return predictions.select("run_id", "policy_id", PREDICTION).distinct().join(premiums, "policy_id")
+
+
+def score_logged_runs(predictions: DataFrame, policies: DataFrame) -> DataFrame:
+    """Each run's metrics over its :func:`logged_pairs`."""
     metrics = regression_metrics(F.col(LABEL), F.col(PREDICTION))
-    return pairs.groupBy("run_id").agg(F.count("*").alias("n_pairs"), *metrics)
+    return logged_pairs(predictions, policies).groupBy("run_id").agg(F.count("*").alias("n_pairs"), *metrics)
 
 
 def cross_validate(rows: DataFrame, regressors: Mapping[str, Regressor], n_folds: int = 5) -> DataFrame:

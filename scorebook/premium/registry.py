@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.operators.frames import small_frame
@@ -45,14 +45,18 @@ def tracking_entries(runs: DataFrame, metrics: Sequence[str]) -> DataFrame:
     return parameters.unionByName(measured, allowMissingColumns=True)
 
 
-def best_runs(runs: DataFrame) -> DataFrame:
-    """Per experiment, the finished run with the lowest ``rmsle``; all null if no run is eligible.
+def run_merit() -> Column:
+    """What orders runs for promotion, the least first; null unless the run has finished and has an ``rmsle``.
 
     Scores that agree to nine decimals tie, and then the earlier start and the first ``run_id`` win.
     """
     is_eligible = (F.col("status") == FINISHED) & F.col("rmsle").isNotNull()
-    merit = F.when(is_eligible, F.struct(F.round("rmsle", 9), "started_at", "run_id"))
-    best = F.min_by(F.struct("run_id", "model_name", "rmsle"), merit)
+    return F.when(is_eligible, F.struct(F.round("rmsle", 9), "started_at", "run_id"))
+
+
+def best_runs(runs: DataFrame) -> DataFrame:
+    """Per experiment, the run that comes first by :func:`run_merit`; all null if no run is eligible."""
+    best = F.min_by(F.struct("run_id", "model_name", "rmsle"), run_merit())
     return runs.groupBy("experiment").agg(best.alias("best")).select("experiment", "best.*")
 
 
