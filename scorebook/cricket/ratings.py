@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorebook.functions import measures
@@ -21,8 +21,10 @@ def _safe_fraction(largest_step: float) -> float:
 
 
 def _log_strengths(teams: DataFrame, results: DataFrame, tolerance: float) -> DataFrame:
-    """Newton's method with every vector and matrix as a table. Early steps are solved only roughly."""
-    levels = teams.select("node", F.lit(0.0).alias("level"))
+    """Newton's method from each team's own odds, with all vectors as tables. Early steps are solved only roughly."""
+    levels = teams.select("node", (F.log1p("wins") - F.log1p(F.col("played") - F.col("wins"))).alias("level"))
+    if results.isEmpty():
+        return levels
     layout = LinkLayout(both_ways(results.withColumnRenamed("wins", "weight")))
     upset = 1 / (1 + F.exp(F.col("level_a") - F.col("level_b")))
     against_imaginary = 1 / (1 + F.exp(-F.col("level")))
@@ -35,6 +37,7 @@ def _log_strengths(teams: DataFrame, results: DataFrame, tolerance: float) -> Da
         for _ in range(_MAX_NEWTON_STEPS):
             rated = results.join(levels.toDF("a", "level_a"), "a").join(levels.toDF("b", "level_b"), "b")
             pairs = next_pairs(rated.withColumn("weight", -F.col("wins") * upset * (1 - upset)))
+            observed = Observation()
             equations = next_equations(
                 pairs.select(F.inline(sides), "weight")
                 .groupBy("node", "level")
@@ -42,8 +45,9 @@ def _log_strengths(teams: DataFrame, results: DataFrame, tolerance: float) -> Da
                     (2 * against_imaginary * (1 - against_imaginary) - F.sum("weight")).alias("diagonal"),
                     (F.sum("surprise") + 1 - 2 * against_imaginary).alias("rhs"),
                 )
+                .observe(observed, F.max(F.abs("rhs")).alias("unexplained"))
             )
-            unexplained = equations.agg(F.max(F.abs("rhs"))).first()[0] or 0.0
+            unexplained = observed.get["unexplained"]
             if unexplained <= tolerance:
                 return checkpoint(equations.select("node", "level"))
             reduction = min(0.3, max(unexplained, tolerance / unexplained) / 10)
