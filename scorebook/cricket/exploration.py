@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from scorebook.cricket.dashboard import tally_per_match, with_match_year
 from scorebook.cricket.reports import match_totals, mean_match_total
 from scorebook.functions import measures
+from scorebook.operators.frames import in_bounded_tasks
 from scorebook.operators.keyed import join_null_safe
 from scorebook.operators.ordering import running_totals, top_rows_per_group
 from scorebook.operators.quantiles import exact_quantiles
@@ -95,16 +96,15 @@ def batting_partnerships(deliveries: DataFrame, block_ids: int = 65536) -> DataF
     """
     fell = F.col("wicket_kind").isNotNull()
     before = Window.partitionBy(*_INNINGS, "block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
-    stretches = (
-        deliveries.withColumn("block", F.floor(F.col("id") / block_ids))
+    blocked = deliveries.withColumn("block", F.floor(F.col("id") / block_ids))
+    # An aggregate over text sorts its input, so the balls are summed first, with the dismissed player as a key.
+    stretches = checkpoint(
+        in_bounded_tasks(blocked, [*_INNINGS, "block"], deliveries.count())
         .withColumn("stretch", F.count("wicket_kind").over(before))
+        .groupBy(*_INNINGS, "block", "stretch", F.when(fell, F.col("player_out")).alias("dismissed"))
+        .agg(measures.balls(), measures.total_runs().alias("runs"), measures.total_wickets().alias("wickets"))
         .groupBy(*_INNINGS, "block", "stretch")
-        .agg(
-            measures.balls(),
-            measures.total_runs().alias("runs"),
-            measures.total_wickets().alias("wickets"),
-            F.max(F.when(fell, F.col("player_out"))).alias("player_out"),
-        )
+        .agg(*measures.sums("balls", "runs", "wickets"), F.max("dismissed").alias("player_out"))
     )
     chained = running_totals(
         stretches, ["block", "stretch"], {"team_score": F.col("runs"), "fallen": F.col("wickets")}, _INNINGS
