@@ -5,12 +5,13 @@ import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook import schemas
 from scorebook.cricket.warehouse import VERSIONS, Warehouse
-from scorebook.operators.frames import union_all
+from scorebook.functions.nested import any_of
+from scorebook.operators.frames import broadcast_if_small, union_all
 from scorebook.session import checkpoint, map_concurrently
 from scorebook.sources import files
 from scorebook.sources.store import Store
@@ -52,7 +53,7 @@ class Compaction:
 def compact_warehouse(spark: SparkSession, root: str, file_bytes: int = FILE_BYTES) -> Compaction:
     """Store each visible row once, in files of about ``file_bytes``, so that reading needs no join and few files.
 
-    The new tables are compared with the old in full and then appear together. The record of versions, rejects and
+    All rows of the new tables are compared with the old and then appear together. The record of versions, rejects and
     ids is kept. No file is removed, so no reader is disturbed; :meth:`Compaction.free_storage` is a step of its own.
     """
     warehouse = Warehouse.existing(spark, root)
@@ -73,14 +74,28 @@ def compact_warehouse(spark: SparkSession, root: str, file_bytes: int = FILE_BYT
 
 
 def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
-    """Per ``match_id``, how many rows only one of two versions of a table has. Nulls are equal, and copies count."""
+    """Per ``match_id``, how many rows only one of two versions of a table has. Nulls are equal, and copies count.
+
+    Every row goes into its match's 128-bit checksum. Only matches whose checksums differ are shuffled row by row.
+    """
     signed = old.withColumn("_sign", F.lit(1)).unionByName(new.withColumn("_sign", F.lit(-1)))
-    surplus = signed.groupBy(*old.columns).agg(F.abs(F.sum("_sign")).alias("_surplus")).where("_surplus > 0")
     match_id = F.col("match_id") if "match_id" in old.columns else F.lit(None).cast("string")
+    unequal = broadcast_if_small(checkpoint(_unequal_matches(signed, old.columns, match_id)))
+    suspects = signed.join(unequal, match_id.eqNullSafe(F.col("_match")), "left_semi")
+    surplus = suspects.groupBy(*old.columns).agg(F.abs(F.sum("_sign")).alias("_surplus")).where("_surplus > 0")
     by_match = surplus.groupBy(F.lit(name).alias("table_name"), match_id.alias("match_id"))
     return by_match.agg(F.sum("_surplus").alias("changed_rows"))
 
 
+def _unequal_matches(signed: DataFrame, columns: list[str], match_id: Column) -> DataFrame:
+    # A hash passes over nulls, so their places are hashed too. It is summed in halves, which cannot overflow.
+    hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)) for seed in range(2)}
+    halves = [half for name in hashes for half in (F.shiftright(name, 32), F.col(name).bitwiseAND(2**32 - 1))]
+    sums = [F.sum(F.col("_sign") * part).alias(f"_sum_{at}") for at, part in enumerate([F.lit(1), *halves])]
+    balances = signed.withColumns(hashes).groupBy(match_id.alias("_match")).agg(*sums)
+    return balances.where(any_of(F.col(name) != 0 for name in balances.columns[1:])).select("_match")
+
+
 def stored_contents(warehouse: Warehouse) -> DataFrame:
     """Per match, the rows and runs that are physically in storage, with nothing hidden."""
     read, one = warehouse.store.read, F.lit(1)
