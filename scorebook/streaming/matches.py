@@ -59,9 +59,12 @@ def report_daily_loads(feed: DataFrame, output: str) -> DataStreamWriter:
     """Keep ``daily_report`` current: documents, rejects, bytes and balls per publication day and format.
 
     A late document counts in its own day. The state is one id per document and one row per day and format.
+    Documents are parsed first, by all cores, so only their figures pass through the search for repeats.
     """
+    figures = ("published_at", "match_format", "reason", "n_bytes", "delivery_rows")
+    parsed = parse_documents(feed.repartition(feed.sparkSession.sparkContext.defaultParallelism))
     counts = (
-        parse_documents(first_sightings(feed, ["file_id"]))
+        first_sightings(parsed.select("file_id", *figures), ["file_id"])
         .groupBy(F.col("published_at").cast("date").alias("published_day"), "match_format")
         .agg(
             F.count("*").alias("attempted"),
