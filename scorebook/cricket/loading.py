@@ -5,7 +5,8 @@ an older version never displaces a newer one, so loads may be repeated, split or
 """
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,11 @@ from scorebook.cricket.warehouse import LOAD_LOG, RAW_DOCUMENTS, REJECTS, VERSIO
 from scorebook.operators.frames import spread
 from scorebook.operators.keyed import drop_repeats
 from scorebook.operators.matching import Matching
-from scorebook.session import run_concurrently
+from scorebook.session import run_concurrently, scratch_folder
+from scorebook.sources import files
 from scorebook.sources.archives import unpack_archive_folder, without_chunks
 from scorebook.sources.store import Batch
-from scorebook.sources.tables import staged
+from scorebook.sources.tables import staged, write_table
 
 log = logging.getLogger(__name__)
 
@@ -69,13 +71,45 @@ def _summarise(parsed: DataFrame, versions: DataFrame) -> LoadSummary:
     return LoadSummary(**totals.first().asDict())
 
 
+def _fingerprint(documents: DataFrame) -> str:
+    """Tells one set of documents from another, by all but their bytes."""
+    described = F.xxhash64(F.to_json(F.struct(*documents.drop("content").columns)), *LOAD_ORDER)
+    return "{}:{}".format(*documents.agg(F.count("*"), F.sum(described.cast("decimal(38,0)"))).first())
+
+
+@contextmanager
+def _parsed_once(warehouse: Warehouse, documents: DataFrame) -> Iterator[DataFrame]:
+    """The unseen documents, parsed into a table. A stopped batch leaves it for a restart with the same documents."""
+    spark, store = warehouse.spark, warehouse.store
+    note_path = f"{store.root}/_stopped/{store.n_batches + 1:08d}.json"
+    note = files.read_json(spark, note_path) if files.exists(spark, note_path) else None
+    if note and files.exists(spark, f"{note['folder']}/_SUCCESS") and note["documents"] == _fingerprint(documents):
+        yield spark.read.parquet(note["folder"])
+        return
+    fresh = _unseen(warehouse, drop_repeats(documents, LOAD_ORDER))
+    folder, is_noted = scratch_folder(spark, "parsed-documents"), False
+    try:
+        yield write_table(parse_documents(spread(fresh, documents)), folder)
+    except LoadStopped:
+        if not note:
+            files.create_json(spark, note_path, {"folder": folder, "documents": _fingerprint(documents)})
+            is_noted = True
+        raise
+    finally:
+        if not is_noted:
+            files.remove_own_folder(spark, folder)
+
+
 def _store(
-    warehouse: Warehouse, batch: Batch, unstaged: DataFrame, should_stop: Callable[[], bool] | None = None
+    warehouse: Warehouse,
+    batch: Batch,
+    staging: AbstractContextManager[DataFrame],
+    should_stop: Callable[[], bool] | None = None,
 ) -> LoadSummary:
-    """Write parsed documents to all tables and commit the batch."""
+    """Write the parsed documents that ``staging`` provides to all tables, and commit the batch."""
     store, matching = warehouse.store, warehouse.matching
     last_innings_id, last_delivery_id = store.fact("last_innings_id", 0), store.fact("last_delivery_id", 0)
-    with staged(unstaged, "parsed-documents") as parsed:
+    with staging as parsed:
         newer = merging.newer_versions(merging.winning_versions(parsed, matching), warehouse.table(VERSIONS), matching)
         versions = merging.allot_ids(newer, last_innings_id, last_delivery_id)
         winners = merging.documents_of(parsed, versions)
@@ -116,10 +150,9 @@ def load_documents(
     """Load rows shaped like ``schemas.MATCH_FILES`` as one batch, recorded under ``name``.
 
     ``should_stop`` is asked after the headers are written and before the long write of the deliveries;
-    if it says yes, the batch is abandoned with :class:`LoadStopped`.
+    if it says yes, the batch is abandoned with :class:`LoadStopped`. Its restart need not parse the documents again.
     """
-    fresh = _unseen(warehouse, drop_repeats(documents, LOAD_ORDER))
-    return _store(warehouse, warehouse.store.begin(name), parse_documents(spread(fresh, documents)), should_stop)
+    return _store(warehouse, warehouse.store.begin(name), _parsed_once(warehouse, documents), should_stop)
 
 
 def load_batches(
@@ -154,7 +187,7 @@ def load_unpacked(warehouse: Warehouse, unpacked: DataFrame) -> LoadSummary:
     reason = F.when(F.col("path") == "", "archive").otherwise("size")
     failures = raw.where(is_unreadable).withColumnRenamed("error", "detail").withColumn("reason", reason)
     parsed = parse_documents(spread(raw.where(~is_unreadable).drop("error")))
-    return _store(warehouse, batch, parsed.unionByName(failures, allowMissingColumns=True))
+    return _store(warehouse, batch, staged(parsed.unionByName(failures, allowMissingColumns=True), "parsed-documents"))
 
 
 def load_archive_folder(
