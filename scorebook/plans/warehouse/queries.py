@@ -122,8 +122,7 @@ def warehouse_folded_run(spark: SparkSession, data_dir: str, output: str | None
         warehouse.adopt(stored_tables(spark, data_dir))
     loading.load_documents(warehouse, read_table(spark, data_dir, "match_files"))
     headers = warehouse.table("match_headers")
-    with staged(warehouse.table("deliveries"), "merged-deliveries") as deliveries:
-        published = publish_reports(deliveries, headers, f"{output}/reports", matching)
+    published = publish_reports(warehouse.table("deliveries"), headers, f"{output}/reports", matching)
     published.begin().write_all({"matches_by_format": reports.matches_by_format(headers, matching)}, True).commit()
     formats, teams = published.read("matches_by_format"), warehouse.store.read_with_batch_no("teams")
     return (
