@@ -30,11 +30,13 @@ V2_TYPES = _V2.format(event=_EVENT_TYPES)
 _V2_VALUES = _V2.format(event=_EVENT_VALUES)
 _V1_BODY = "team VARIANT, deliveries ARRAY<STRING>"
 _HUGE_COUNT = r'("(?:over|batter|extras|total)"\s*:\s*-?[1-9][0-9]{17})[0-9]+'
+# Far cheaper to search for, since nearly every position fails on its first character.
+_MANY_DIGITS = "[1-9][0-9]{18}"
 
 
 def with_counts_in_64_bits(text: Column) -> Column:
     """The document with overlong run and over numbers cut to 18 digits: still out of range, but readable."""
-    return F.regexp_replace(text, _HUGE_COUNT, "$1")
+    return F.when(text.rlike(_MANY_DIGITS), F.regexp_replace(text, _HUGE_COUNT, "$1")).otherwise(text)
 
 
 def _has_event_types(event: Column) -> Column:
