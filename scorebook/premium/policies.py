@@ -145,7 +145,8 @@ def _with_places(policies: DataFrame, n_rows: int, ends: list[int]) -> DataFrame
     reach = 2 * math.isqrt(len(ids))
     places = [end * len(ids) // n_rows + side for end in ends for side in (-reach, reach)]
     pivots = [ids[min(max(place, 0), len(ids) - 1)] for place in places]
-    row_zone = sum(F.when(F.col(ID) > F.lit(pivot), 1).otherwise(0) for pivot in pivots)
+    beyond = [F.isnotnull(ID) if pivot is None else F.col(ID) > F.lit(pivot) for pivot in pivots]
+    row_zone = sum(F.when(is_beyond, 1).otherwise(0) for is_beyond in beyond)
 
     sizes = dict(policies.groupBy(row_zone).count().collect())
     offsets, cut_zones, n_before, n_sorted = [], [], 0, 0
