@@ -2,14 +2,15 @@
 
 import logging
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook import schemas
-from scorebook.cricket.warehouse import VERSIONS, Warehouse
+from scorebook.cricket.warehouse import IS_STALE, VERSIONS, Warehouse
 from scorebook.functions.nested import any_of
 from scorebook.operators.frames import broadcast_if_small, union_all
 from scorebook.session import checkpoint, map_concurrently
@@ -59,41 +60,53 @@ def compact_warehouse(spark: SparkSession, root: str, file_bytes: int = FILE_BYT
     warehouse = Warehouse.existing(spark, root)
     store, visible = warehouse.store, warehouse.tables()
     rewritten = {**visible, VERSIONS: warehouse.table(VERSIONS).withColumn("replaced", F.lit(False))}
-    before, replaced = _storage(store), [folder for name in rewritten for folder in store.folders(name)]
+    replaced = [folder for name in rewritten for folder in store.folders(name)]
 
-    merged = {name: rows.coalesce(math.ceil(before[name].bytes / file_bytes) or 1) for name, rows in rewritten.items()}
+    n_bytes = {name: _files_and_bytes(store, name)[1] for name in rewritten}
+    merged = {name: rows.coalesce(math.ceil(n_bytes[name] / file_bytes) or 1) for name, rows in rewritten.items()}
     batch = store.begin().write_all(merged, replace=True)
-    changed = checkpoint(union_all(changed_rows(name, rows, batch.written[name]) for name, rows in visible.items()))
+    counts = {name: Observation() for name in visible}
+    found = [changed_rows(name, warehouse.with_stale_rows(name), batch.written[name], counts[name]) for name in visible]
+    changed = checkpoint(union_all(found))
     if example := changed.first():
         raise RuntimeError(f"compaction would change {example.table_name}, so it was abandoned: {example}")
+    before = _storage(store, {name: counted.get["old_rows"] for name, counted in counts.items()})
     batch.commit(replaced_matches=0)
+    after = _storage(store, {name: counted.get["new_rows"] for name, counted in counts.items()})
 
-    done = Compaction(store, before, _storage(store), changed, replaced)
+    done = Compaction(store, before, after, changed, replaced)
     log.info("compacted %s from %s to %s; replaced: %s", root, done.before, done.after, done.replaced)
     return done
 
 
-def changed_rows(name: str, old: DataFrame, new: DataFrame) -> DataFrame:
+def changed_rows(name: str, old: DataFrame, new: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Per ``match_id``, how many rows only one of two versions of a table has. Nulls are equal, and copies count.
 
     Every row goes into its match's 128-bit checksum. Only matches whose checksums differ are shuffled row by row.
+    Rows of ``old`` that are marked ``IS_STALE`` are not compared. The same pass gives ``counts`` the number of
+    ``old_rows``, stale ones included, and of ``new_rows``.
     """
-    signed = old.withColumn("_sign", F.lit(1)).unionByName(new.withColumn("_sign", F.lit(-1)))
+    old_sign = F.when(F.col(IS_STALE), 0).otherwise(1) if IS_STALE in old.columns else F.lit(1)
+    signed = old.withColumn("_sign", old_sign).drop(IS_STALE).unionByName(new.withColumn("_sign", F.lit(-1)))
     match_id = F.col("match_id") if "match_id" in old.columns else F.lit(None).cast("string")
-    unequal = broadcast_if_small(checkpoint(_unequal_matches(signed, old.columns, match_id)))
+    unequal = broadcast_if_small(checkpoint(_unequal_matches(signed, new.columns, match_id, counts or Observation())))
     suspects = signed.join(unequal, match_id.eqNullSafe(F.col("_match")), "left_semi")
-    surplus = suspects.groupBy(*old.columns).agg(F.abs(F.sum("_sign")).alias("_surplus")).where("_surplus > 0")
+    surplus = suspects.groupBy(*new.columns).agg(F.abs(F.sum("_sign")).alias("_surplus")).where("_surplus > 0")
     by_match = surplus.groupBy(F.lit(name).alias("table_name"), match_id.alias("match_id"))
     return by_match.agg(F.sum("_surplus").alias("changed_rows"))
 
 
-def _unequal_matches(signed: DataFrame, columns: list[str], match_id: Column) -> DataFrame:
+def _unequal_matches(signed: DataFrame, columns: list[str], match_id: Column, counts: Observation) -> DataFrame:
     # A hash passes over nulls, so their places are hashed too. It is summed in halves, which cannot overflow.
     hashes = {f"_hash_{seed}": F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns)) for seed in range(2)}
     halves = [half for name in hashes for half in (F.shiftright(name, 32), F.col(name).bitwiseAND(2**32 - 1))]
-    sums = [F.sum(F.col("_sign") * part).alias(f"_sum_{at}") for at, part in enumerate([F.lit(1), *halves])]
-    balances = signed.withColumns(hashes).groupBy(match_id.alias("_match")).agg(*sums)
-    return balances.where(any_of(F.col(name) != 0 for name in balances.columns[1:])).select("_match")
+    sign = F.col("_sign")
+    sums = {f"_sum_{at}": F.sum(sign * part) for at, part in enumerate([F.lit(1), *halves])}
+    sizes = {"old_rows": F.count_if(sign >= 0), "new_rows": F.count_if(sign < 0)}
+    by_match = signed.withColumns(hashes).groupBy(match_id.alias("_match"))
+    balances = by_match.agg(*[total.alias(name) for name, total in (sums | sizes).items()])
+    counted = balances.observe(counts, *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sizes])
+    return counted.where(any_of(F.col(name) != 0 for name in sums)).select("_match")
 
 
 def stored_contents(warehouse: Warehouse) -> DataFrame:
@@ -108,10 +121,15 @@ def stored_contents(warehouse: Warehouse) -> DataFrame:
     return stacked.groupBy("match_id").agg(*[F.sum(name).alias(name) for name in stacked.columns[1:]])
 
 
-def _storage(store: Store) -> dict[str, Storage]:
+def _files_and_bytes(store: Store, table: str) -> tuple[int, int]:
+    n_files, n_bytes = zip(*[files.usage(store.spark, folder) for folder in store.folders(table)])
+    return sum(n_files), sum(n_bytes)
+
+
+def _storage(store: Store, known_rows: Mapping[str, int]) -> dict[str, Storage]:
     def measure(table: str) -> Storage:
-        usage = [files.usage(store.spark, folder) for folder in store.folders(table)]
-        return Storage(store.read(table).count(), *map(sum, zip(*usage)))
+        n_rows = known_rows[table] if table in known_rows else store.read(table).count()
+        return Storage(n_rows, *_files_and_bytes(store, table))
 
     names = [*schemas.WAREHOUSE, VERSIONS]
     return dict(zip(names, map_concurrently(store.spark, measure, names)))
